@@ -78,21 +78,15 @@ def approx_frequent_keys(
         raise ValueError("min_share must lie between 0.002 and 1")
     cutoff = min_share - 0.001
     tracked, most = F.lit(_TRACKED_VALUES), F.lit(int(1 / cutoff) + 1)
-    sketches = (
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    return (
         standardized.withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns),
-        )
-        .agg(
-            F.sum("rows").alias("rows"),
-            *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns),
-        )
-    )
-    top_values = [(name, F.call_function("approx_top_k_estimate", F.col(name), most)) for name in columns]
-    return (
-        sketches.select("rows", as_rows(("column_name", "top"), top_values))
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_estimate", merged, most).alias("top"))
         .select("rows", "column_name", F.inline("top").alias("column_value", "approx_rows"))
         .where(F.isnotnull("column_value") & (F.col("approx_rows") >= F.col("rows") * cutoff))
         .drop("rows")

@@ -12,7 +12,7 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _PRINTABLE_ASCII = r"\A[ -~]*\z"
 
 # An uncased character other than the space that stands right before a letter. Ruling out a-z first is a shortcut.
-_JOINER_BEFORE_WORD = rf"[^a-z](?<![ {_CASED}])(?=[{_CASED}])"
+_JOINER_BEFORE_WORD = rf"[[^a-z]&&[^ {_CASED}]](?=[{_CASED}])"
 _WORD_BREAK = "\t "
 
 # Capitalized words, digits and common punctuation, separated by at most one space. Most cells look like this.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.cleaning import clean_rows, cleaned_content
 from orderlens.operators.duplicates import is_conflict, mark_duplicates
 from orderlens.operators.rules import RULES, apply_rules, flag_text
-from orderlens.schema import CLEANED_COLUMNS, ROW_ID
+from orderlens.schema import CLEANED_COLUMNS, ROW_ID, UNCLEANED_COLUMNS
 from orderlens.settings import DEFAULTS, Settings
 
 AUDIT_TRAIL_COLUMNS = (ROW_ID, *CLEANED_COLUMNS, *RULES, "kept")
@@ -25,8 +25,9 @@ def audit_orders(scanned: DataFrame, settings: Settings = DEFAULTS, also_compare
         settings: Thresholds, date layouts and the conflict rule.
         also_compare: Further columns on which two rows must agree to be duplicates.
     """
+    version = cleaned_content(settings, tuple(also_compare))
     return (
-        mark_duplicates(scanned, "order_id", cleaned_content(settings, tuple(also_compare)), ROW_ID)
+        mark_duplicates(scanned, "order_id", version, ROW_ID, block_by=UNCLEANED_COLUMNS)
         .transform(clean_rows, settings)
         .transform(flag_duplicates, settings)
     )

@@ -28,13 +28,13 @@ def _tidied(name: str) -> Column:
 
 
 @cache
-def _parsed_date(name: str, layouts: tuple[str, ...]) -> Column:
-    return pinned(dates.parse_date(F.col(name), layouts))
-
-
-@cache
-def _parsed_discount() -> Column:
-    return pinned(parse_fraction(F.col("discount")))
+def _parsed_cells(settings: Settings) -> Mapping[str, Column]:
+    return {
+        **{name: _tidied(name) for name in TEXT_COLUMNS},
+        **{name: pinned(dates.parse_date(F.col(name), settings.date_layouts)) for name in DATE_COLUMNS},
+        "parsed_discount": pinned(parse_fraction(F.col("discount"))),
+        "is_percent_string": is_percent_string(F.col("discount")),
+    }
 
 
 def filled_discount(parsed: Column) -> Column:
@@ -46,28 +46,15 @@ def _cleaned_discount(parsed: Column) -> Column:
     return round_scaled(filled_discount(parsed), amounts.RATIO_PLACES)
 
 
-def standardize_text(orders: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Tidy spacing and case, so that ``NORTH`` and `` north`` roll up together. Ids are left alone."""
-    return orders.withColumns({name: _tidied(name) for name in columns})
-
-
-def parse_dates(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace both date texts by dates, and add the shipping delay and the order's month and year."""
+@cache
+def _derived_fields() -> Mapping[str, Column]:
     order_date = F.col("order_date")
-    return orders.withColumns({name: _parsed_date(name, settings.date_layouts) for name in DATE_COLUMNS}).withColumns(
-        {
-            "shipping_delay_days": dates.shipping_delay_days(F.col("ship_date"), order_date),
-            "order_month": dates.order_month(order_date),
-            "order_year": dates.order_year(order_date),
-        }
-    )
-
-
-def parse_discounts(orders: DataFrame) -> DataFrame:
-    """Add the discount as read (``parsed_discount``) and as filled and rounded (``cleaned_discount``)."""
-    return orders.withColumns(
-        {"parsed_discount": _parsed_discount(), "is_percent_string": is_percent_string(F.col("discount"))}
-    ).withColumn("cleaned_discount", _cleaned_discount(F.col("parsed_discount")))
+    return {
+        "cleaned_discount": _cleaned_discount(F.col("parsed_discount")),
+        "shipping_delay_days": dates.shipping_delay_days(F.col("ship_date"), order_date),
+        "order_month": dates.order_month(order_date),
+        "order_year": dates.order_year(order_date),
+    }
 
 
 @cache
@@ -78,6 +65,21 @@ def _calculated_amounts() -> Mapping[str, Column]:
     return {"calculated_sales": sales, "calculated_profit": profit, "profit_margin": margin}
 
 
+def standardize_text(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Tidy spacing and case in any text columns, so that ``NORTH`` and `` north`` roll up together."""
+    return rows.withColumns({name: _tidied(name) for name in columns})
+
+
+def parse_cells(scanned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tidy the text columns, turn the date texts into dates and add the discount as read. Ids are left alone."""
+    return scanned.withColumns(_parsed_cells(settings))
+
+
+def derive_fields(parsed: DataFrame) -> DataFrame:
+    """Add the filled and rounded discount, the shipping delay, and the order's month and year."""
+    return parsed.withColumns(_derived_fields())
+
+
 def recalculate_amounts(orders: DataFrame) -> DataFrame:
     """Derive sales, profit and margin from quantity, price, discount and cost; reported figures stay as they are."""
     return orders.withColumns(_calculated_amounts())
@@ -86,12 +88,12 @@ def recalculate_amounts(orders: DataFrame) -> DataFrame:
 def clean_rows(scanned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give scanned orders their cleaned and derived values and one boolean per rule in ``ROW_RULES``.
 
-    Other columns pass through. Spark prunes whatever the caller does not select, down to the scan.
+    Missing regions and ship modes are filled last, once the rules have seen them. Other columns pass through.
+    Spark prunes whatever the caller does not select, down to the scan.
     """
     return (
-        scanned.transform(standardize_text)
-        .transform(parse_dates, settings)
-        .transform(parse_discounts)
+        scanned.transform(parse_cells, settings)
+        .transform(derive_fields)
         .transform(recalculate_amounts)
         .transform(apply_rules, row_rules(settings))
         .fillna(settings.fill_value, FILLED_COLUMNS)
@@ -104,9 +106,8 @@ def cleaned_content(settings: Settings, extra_columns: tuple[str, ...] = ()) ->
 
     Being a single expression, it can be evaluated for just those rows that need comparing.
     """
-    cleaned = {name: _tidied(name) for name in TEXT_COLUMNS}
+    cleaned = dict(_parsed_cells(settings))
     cleaned |= {name: F.coalesce(cleaned[name], F.lit(settings.fill_value)) for name in FILLED_COLUMNS}
-    cleaned |= {name: _parsed_date(name, settings.date_layouts) for name in DATE_COLUMNS}
-    cleaned["cleaned_discount"] = _cleaned_discount(_parsed_discount())
+    cleaned["cleaned_discount"] = _cleaned_discount(cleaned["parsed_discount"])
     fields = [cleaned[name].alias(name) if name in cleaned else name for name in CONTENT_COLUMNS]
     return F.struct(*fields, *map(column, extra_columns))

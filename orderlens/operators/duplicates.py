@@ -1,22 +1,33 @@
 """Exact duplicates and conflicting keys, found with one shuffle of the rows.
 
-Equal rows share their key, so rows are shuffled by key and compared in windows. Only rows that share a key are
-compared at all, which saves most of the work when comparing means cleaning every cell first.
+Equal rows share their key, so rows are shuffled by key and compared in windows. Only rows that meet another row
+there are compared at all, which saves most of the work when comparing means cleaning every cell first.
 
-A key with too many rows for one task (a placeholder, or null) is handled differently, with the same results: its
-totals come from an aggregate, which combines before it shuffles, and its rows are spread by version. A version
-with too many copies gets its totals the same way, and its rows are spread one by one.
+No task gets an outsized group. Each row travels in the first of these lanes that is not heavy:
+
+1. its key;
+2. its block, that is, its key and the columns that can be compared as they are;
+3. its version;
+4. a lane of its own.
+
+A window sees only part of a key or version that is split in this way. The totals of those few come from an
+aggregate instead, which combines before it shuffles, and are broadcast to their rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Mapping, Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.skew import heavy_key_filter, heavy_threshold
+from orderlens.operators.skew import find_heavy_groups
 from orderlens.settings import ConflictRule
-from orderlens.sources.workspace import materialize
 
 _LANE = "_lane"
 _VERSION = "_version"
+_WEIGHT = "_weight"
+_POSITION = "_position"
+_SPLIT_TOTALS = "_split_totals"
 
 
 def is_conflict(rule: ConflictRule) -> Column:
@@ -26,15 +37,21 @@ def is_conflict(rule: ConflictRule) -> Column:
 
 
 def mark_duplicates(
-    rows: DataFrame, key: str, version: Column, position: str, weight: Column | None = None
+    rows: DataFrame,
+    key: str,
+    version: Column,
+    position: str,
+    block_by: Sequence[str] = (),
+    weight: Column | None = None,
 ) -> DataFrame:
     """Describe how each row relates to the other rows of its key.
 
     Args:
         rows: Read more than once, so it should be a scan or be materialized.
         key: The business key. Rows without one can be copies of each other but form no key.
-        version: A struct of everything that two copies have in common, the key included.
+        version: A struct of everything that two copies have in common, the key included. It may be costly.
         position: A unique, orderable column; the lowest position among copies is the original.
+        block_by: Columns in which two copies are equal as they stand.
         weight: How many source rows a row stands for; 1 by default.
 
     Returns:
@@ -42,65 +59,70 @@ def mark_duplicates(
         is its group's first), and, null for rows without a key, the key's ``key_rows``, ``version_count`` and
         ``lone_rows``.
     """
-    weight = F.lit(1) if weight is None else weight
-    laned = _assign_lanes(rows, key, version, position, weight)
-    same_key = Window.partitionBy(_LANE, key)
-    same_version = Window.partitionBy(_LANE, key, _VERSION)
-    precomputed = set(laned.columns) - set(rows.columns)
+    block = [key, *block_by]
+    threshold, (in_heavy_key, in_heavy_block) = find_heavy_groups(rows, [[key], block])
+    rows = rows.withColumns({_WEIGHT: F.lit(1) if weight is None else weight, _POSITION: F.col(position)})
+
+    laned, lane = rows, F.xxhash64(key)
+    if in_heavy_key is not None:
+        lane = F.when(in_heavy_key, F.xxhash64(*block)).otherwise(lane)
+    if in_heavy_block is not None:
+        heavy_versions = _versions(rows.where(in_heavy_block), version).where(F.col("rows") > threshold)
+        laned = rows.withColumn(_VERSION, F.when(in_heavy_block, version))
+        laned = _with_split_totals(laned, heavy_versions, _VERSION)
+        own_lane = F.when(F.isnotnull(_SPLIT_TOTALS), F.xxhash64(position))
+        lane = own_lane.when(in_heavy_block, F.xxhash64(_VERSION)).otherwise(lane)
+
+    marked = _compare_in_lanes(laned.withColumn(_LANE, lane).repartition(_LANE), key, version)
+    if in_heavy_key is not None:
+        versions = _versions(rows.where(in_heavy_key & F.isnotnull(key)), version).withColumn("kept", F.lit(True))
+        heavy_keys = versions.groupBy(F.col(_VERSION)[key].alias(key)).agg(*_named(_key_totals()))
+        marked = _prefer_split_totals(_with_split_totals(marked, heavy_keys, key), _key_totals())
+    return marked.drop(_LANE, _VERSION, _WEIGHT, _POSITION)
+
+
+@cache
+def _version_totals() -> Mapping[str, Column]:
+    return {"copies": F.sum(_WEIGHT), "first_position": F.min(_POSITION)}
+
+
+@cache
+def _key_totals() -> Mapping[str, Column]:
+    copies = F.when(F.col("kept"), F.col("copies"))
+    return {"key_rows": F.sum(copies), "version_count": F.count(copies), "lone_rows": F.count_if(copies == 1)}
 
-    def unless_known(name: str, value: Column) -> Column:
-        return F.coalesce(name, value) if name in precomputed else value
 
-    def totals(window: WindowSpec, **aggregates: Column) -> dict[str, Column]:
-        return {name: unless_known(name, total.over(window)) for name, total in aggregates.items()}
+def _named(totals: Mapping[str, Column]) -> list[Column]:
+    return [total.alias(name) for name, total in totals.items()]
 
+
+def _compare_in_lanes(laned: DataFrame, key: str, version: Column) -> DataFrame:
+    same_key, same_version = Window.partitionBy(_LANE, key), Window.partitionBy(_LANE, key, _VERSION)
+    version = F.when(F.col("_lane_rows") > 1, version)
     has_key = F.isnotnull(key)
     return (
-        laned.repartition(_LANE)
-        .withColumns(totals(same_key, key_rows=F.sum(weight)))
-        .withColumn(_VERSION, unless_known(_VERSION, F.when(F.col("key_rows") > 1, version)))
-        .withColumns(totals(same_version, copies=F.sum(weight), first_position=F.min(position)))
-        .withColumn("kept", F.col(position) == F.col("first_position"))
-        .withColumns(totals(same_key, version_count=F.count_if("kept"), lone_rows=F.count_if(F.col("copies") == 1)))
-        .withColumns({name: F.when(has_key, F.col(name)) for name in ("key_rows", "version_count", "lone_rows")})
-        .drop(_LANE, _VERSION)
+        laned.withColumn("_lane_rows", F.count(_POSITION).over(same_key))
+        .withColumn(_VERSION, F.coalesce(_VERSION, version) if _VERSION in laned.columns else version)
+        .withColumns({name: total.over(same_version) for name, total in _version_totals().items()})
+        .transform(_prefer_split_totals, _version_totals())
+        .withColumn("kept", F.equal_null(_POSITION, "first_position"))
+        .withColumns({name: F.when(has_key, total.over(same_key)) for name, total in _key_totals().items()})
+        .drop("_lane_rows")
     )
 
 
-def _assign_lanes(rows: DataFrame, key: str, version: Column, position: str, weight: Column) -> DataFrame:
-    """Add the value to shuffle by and, for groups that are spread over several tasks, their exact totals."""
-    threshold = heavy_threshold(rows)
-    is_heavy = heavy_key_filter(rows, key, threshold)
-    if is_heavy is None:
-        return rows.withColumn(_LANE, F.xxhash64(key))
+def _versions(rows: DataFrame, version: Column) -> DataFrame:
+    totals = _named(_version_totals())
+    return rows.withColumn(_VERSION, version).groupBy(_VERSION).agg(*totals, F.count("*").alias("rows"))
 
-    versions = (
-        rows.where(is_heavy)
-        .withColumn(_VERSION, version)
-        .groupBy(_VERSION)
-        .agg(F.sum(weight).alias("copies"), F.min(position).alias("first_position"), F.count("*").alias("_rows"))
-    )
-    # One row per heavy version, and one for all other versions of a heavy key; see ``heavy_threshold`` for the bound.
-    heavy_version = F.when(F.col("_rows") > threshold, F.col(_VERSION))
-    summary = (
-        versions.groupBy(F.col(_VERSION)[key].alias(key), heavy_version.alias(_VERSION))
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min("first_position").alias("first_position"),
-            F.count("*").alias("version_count"),
-            F.count_if(F.col("copies") == 1).alias("lone_rows"),
-        )
-        .transform(materialize)
-    )
-    heavy_versions = summary.where(F.isnotnull(_VERSION)).select(_VERSION, "copies", "first_position")
-    heavy_keys = summary.groupBy(key).agg(
-        F.sum("copies").alias("key_rows"),
-        F.sum("version_count").alias("version_count"),
-        F.sum("lone_rows").alias("lone_rows"),
-    )
-    return (
-        rows.withColumn(_VERSION, F.when(is_heavy, version))
-        .join(F.broadcast(heavy_keys), key, "left")
-        .join(F.broadcast(heavy_versions), _VERSION, "left")
-        .withColumn(_LANE, F.when(F.isnull("copies"), F.xxhash64(key, _VERSION)).otherwise(F.xxhash64(position)))
-    )
+
+def _with_split_totals(rows: DataFrame, totals: DataFrame, on: str) -> DataFrame:
+    """Attach the totals of heavy groups, whose number ``find_heavy_groups`` bounds."""
+    packed = totals.select(on, F.struct(*totals.drop(on).columns).alias(_SPLIT_TOTALS))
+    return rows.join(F.broadcast(packed), on, "left")
+
+
+def _prefer_split_totals(rows: DataFrame, names: Mapping[str, Column]) -> DataFrame:
+    if _SPLIT_TOTALS not in rows.columns:
+        return rows
+    return rows.withColumns({name: F.coalesce(f"{_SPLIT_TOTALS}.{name}", name) for name in names}).drop(_SPLIT_TOTALS)

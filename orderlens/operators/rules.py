@@ -29,6 +29,7 @@ NO_FLAG = "OK"
 FLAG_SEPARATOR = "; "
 
 
+@cache
 def all_amounts_present() -> Column:
     """True when quantity, price, sales, cost and profit are all there, which makes a zero discount a safe guess."""
     return reduce(and_, (F.isnotnull(name) for name in AMOUNT_COLUMNS))

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+MAX_HEAVY_GROUPS = 16_384
 
 # Splitting a group smaller than this costs more than it saves.
 _MIN_HEAVY_ROWS = 4096
 _PIECES_PER_PARTITION = 4
+_BUCKETS_PER_PIECE = 4
 _FIELD_OVERHEAD_BYTES = 16
 _SALT = "_salt"
 _DIGEST = "_key_digest"
@@ -19,20 +21,32 @@ def _piece_count(rows: DataFrame) -> int:
     return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_threshold(rows: DataFrame) -> int:
-    """The size above which a group would unbalance a shuffle: a quarter of the mean partition.
+def find_heavy_groups(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> tuple[int, list[Column | None]]:
+    """Find the groups that would unbalance a shuffle: those over a quarter of the mean partition.
 
-    Fewer than four groups per shuffle partition can be larger, whatever the size of the table. That bound is
-    what makes it safe to collect or broadcast one row for each of them.
-    """
-    return max(_MIN_HEAVY_ROWS, rows.count() // _piece_count(rows))
+    A histogram of hashed keys, which shuffles next to nothing, shows where such groups can be; only there are
+    groups counted one by one. No grouping has more than ``MAX_HEAVY_GROUPS``, however large the table is.
 
+    Args:
+        rows: Read once or twice, in the grouping columns only.
+        groupings: Lists of columns, each of which includes the first list. Null is a value like any other.
 
-def heavy_key_filter(rows: DataFrame, key: str, threshold: int) -> Column | None:
-    """A condition for rows whose key, null included, occurs over ``threshold`` times; None if no key does."""
-    digest = F.xxhash64(key)
-    heavy = rows.groupBy(digest.alias(_DIGEST)).count().where(F.col("count") > threshold).collect()
-    return digest.isin([row[_DIGEST] for row in heavy]) if heavy else None
+    Returns:
+        The number of rows above which a group is heavy, and for each grouping a condition that holds on the rows
+        of its heavy groups, or None if it has none.
+    """
+    pieces = min(_piece_count(rows), MAX_HEAVY_GROUPS)
+    digests = [F.xxhash64(*columns) for columns in groupings]
+    bucket = F.pmod(digests[0], pieces * _BUCKETS_PER_PIECE)
+    histogram = dict(rows.groupBy(bucket).count().collect())
+    threshold = max(_MIN_HEAVY_ROWS, sum(histogram.values()) // pieces)
+
+    heavy: list[list[int]] = [[] for _ in groupings]
+    if full_buckets := [number for number, count in histogram.items() if count > threshold]:
+        groups = rows.where(bucket.isin(full_buckets)).select(F.posexplode(F.array(*digests)))
+        for grouping, digest, _ in groups.groupBy("pos", "col").count().where(F.col("count") > threshold).collect():
+            heavy[grouping].append(digest)
+    return threshold, [digest.isin(sorted(found)) if found else None for digest, found in zip(digests, heavy)]
 
 
 def salted_join(

@@ -67,7 +67,8 @@ class MergedOrders:
                 "stored_flag": F.col("data_quality_flag"),
             }
         )
-        marked = mark_duplicates(pool, "order_id", F.struct(*CONTENT_COLUMNS), "source_order", F.col("stands_for"))
+        content = F.struct(*CONTENT_COLUMNS)
+        marked = mark_duplicates(pool, "order_id", content, "source_order", CONTENT_COLUMNS, F.col("stands_for"))
         kept = F.col("kept")
         changed = F.when(kept, ~F.equal_null("stored_flag", "data_quality_flag")).otherwise(F.isnotnull("stored_flag"))
         return flag_duplicates(marked, self.settings).where(changed).withColumn(DELETED, ~kept)

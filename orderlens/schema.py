@@ -48,6 +48,9 @@ TEXT_COLUMNS = tuple(
     name for name in ORDER_COLUMNS if name not in (*ID_COLUMNS, *DATE_COLUMNS, *AMOUNT_COLUMNS, "discount")
 )
 
+# Cleaning leaves these as they are, so rows that differ in one of them need not be cleaned to be told apart.
+UNCLEANED_COLUMNS = (*ID_COLUMNS, *AMOUNT_COLUMNS)
+
 # The order columns after cleaning. Two rows that agree on all of them are exact duplicates.
 CONTENT_COLUMNS = tuple("cleaned_discount" if name == "discount" else name for name in ORDER_COLUMNS)
 
@@ -143,7 +146,7 @@ _PUBLISHED_TYPES = {
     **dict.fromkeys((*ID_COLUMNS, *TEXT_COLUMNS), StringType()),
     **dict.fromkeys(("data_quality_flag", "Metric", "origin", "source_system"), StringType()),
     **dict.fromkeys((*DATE_COLUMNS, "event_day"), DateType()),
-    **dict.fromkeys(("quantity", *MONEY_COLUMNS, *RATIO_COLUMNS), DoubleType()),
+    **dict.fromkeys(("quantity", "avg_shipping_delay_days", *MONEY_COLUMNS, *RATIO_COLUMNS), DoubleType()),
 }
 
 

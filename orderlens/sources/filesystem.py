@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, a file's own name, or nothing if the path does not exist."""
     file_system, location = _locate(spark, path)

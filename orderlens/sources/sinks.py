@@ -52,7 +52,7 @@ def read_published(spark: SparkSession, folder: str, name: str, file_format: str
     if file_format != "csv":
         return spark.read.load(path, file_format)
     # With a null marker that occurs nowhere, Spark reads an empty field as null but keeps "" as the empty string.
-    options = {**_CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    options = {**_CSV_OPTIONS, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     header = spark.read.csv(path, **options).columns
     return spark.read.csv(path, schema=published_schema(header), **options)
 

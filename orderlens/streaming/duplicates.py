@@ -12,14 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderlens.operators.cleaning import clean_rows
 from orderlens.operators.duplicates import is_conflict
 from orderlens.operators.skew import lookup, narrow_to_keys
-from orderlens.schema import AMOUNT_COLUMNS, CONTENT_COLUMNS, ID_COLUMNS, ORDER_COLUMNS, ROW_ID, published_schema
+from orderlens.schema import CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID, UNCLEANED_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources.keyed_table import DELETED, KeyedTable
 from orderlens.sources.workspace import cached
 from orderlens.streaming.feed import BatchFolders, FeedJob, drop_repeats
 
-# Cleaning leaves these as they are, so rows that differ in one of them need not be cleaned to be told apart.
-_UNCLEANED_COLUMNS = (*ID_COLUMNS, *AMOUNT_COLUMNS)
 _ROW_COUNTS = ("history_rows", "feed_rows")
 
 
@@ -40,7 +38,7 @@ class NewOrders(FeedJob):
 
     def _append_unknown(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            candidates = narrow_to_keys(self._history, batch, _UNCLEANED_COLUMNS, spread_by=[ROW_ID])
+            candidates = narrow_to_keys(self._history, batch, UNCLEANED_COLUMNS, spread_by=[ROW_ID])
             known = clean_rows(candidates, self.settings).select(*CONTENT_COLUMNS).distinct()
             self._orders.append(batch.subtract(known), batch_id)
 
