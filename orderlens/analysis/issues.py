@@ -20,7 +20,8 @@ HOTSPOT_COLUMNS = ("customer_id", "segment", "state", "city", "sub_category", "p
 
 def _hits_by(audited: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``row_count``, and one column per rule with the number of rows on which it fires."""
-    return audited.groupBy(*keys).agg(F.count("*").alias("row_count"), *(F.count_if(rule).alias(rule) for rule in RULES))
+    hits = (F.count_if(rule).alias(rule) for rule in RULES)
+    return audited.groupBy(*keys).agg(F.count("*").alias("row_count"), *hits)
 
 
 def _row_per_rule(hits: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """What lies behind the average margins of completed orders. All means are unweighted means of row margins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from orderlens.sources.workspace import materialize
 
 _PRODUCT_LINE = ("category", "sub_category")
 _EFFECT_PLACES = 8
+_ERRORS_FOR_95_PERCENT = 1.96
 
 
 def _margin_totals(cleaned: DataFrame, *keys: str) -> DataFrame:
@@ -66,3 +69,24 @@ def region_margin_gap(cleaned: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def margin_confidence(cleaned: DataFrame, columns: Sequence[str] = ("region", "category", "segment")) -> DataFrame:
+    """Each group's average margin with its standard error and a 95% interval, to tell real gaps from thin groups.
+
+    The interval is the normal approximation, and null for a group of one row.
+    """
+    mean, error = F.avg("profit_margin"), F.stddev("profit_margin") / F.sqrt(F.count("*"))
+    return (
+        completed_orders(cleaned)
+        .unpivot("profit_margin", list(columns), "column_name", "group_name")
+        .dropna()
+        .groupBy("column_name", "group_name")
+        .agg(
+            F.count("*").alias("margin_rows"),
+            mean.alias("avg_profit_margin"),
+            error.alias("standard_error"),
+            (mean - error * _ERRORS_FOR_95_PERCENT).alias("margin_low"),
+            (mean + error * _ERRORS_FOR_95_PERCENT).alias("margin_high"),
+        )
+    )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import money_sum, reporting_gap, to_cents, to_dollars
+from orderlens.functions.amounts import RATIO_PLACES, calculated_sales, money_sum, reporting_gap, to_cents, to_dollars
+from orderlens.functions.numbers import round_scaled
 from orderlens.operators.reshape import total
 from orderlens.operators.rules import MISMATCH_RULES, any_fires
 from orderlens.schema import ROW_ID
+from orderlens.settings import DEFAULTS, Settings
 
 # The rules that account for a sales mismatch, in order of precedence.
 _DISCOUNT_CAUSES = {
@@ -45,6 +47,32 @@ def mismatch_causes(checked: DataFrame) -> DataFrame:
     )
 
 
+def implied_discounts(checked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the reported sales say about each filled, negative or unusually high discount among ``clean_rows``.
+
+    ``finding`` is the first reading of the discount under which the sales reconcile. Failing that it is
+    ``other_discount`` if they imply one in the usual range, and otherwise ``unexplained``. Nothing is corrected.
+    """
+    quantity, price, discount, sales = map(F.col, ("quantity", "unit_price", "cleaned_discount", "sales"))
+    readings = {
+        "as_recorded": discount,
+        "sign_error": -discount,
+        "percent_as_number": discount / 100,
+        "no_discount": F.lit(0.0),
+    }
+    gaps = {name: reporting_gap(sales, calculated_sales(quantity, price, rate)) for name, rate in readings.items()}
+    reconciling = [F.when(F.abs(gap) <= settings.mismatch_tolerance, name) for name, gap in gaps.items()]
+    implied = round_scaled(1 - F.try_divide(sales, quantity * price), RATIO_PLACES)
+    otherwise = F.when(implied.between(0, settings.high_discount), "other_discount").otherwise("unexplained")
+    return checked.where(any_fires(*_DISCOUNT_CAUSES)).select(
+        ROW_ID,
+        "order_id",
+        "cleaned_discount",
+        implied.alias("implied_discount"),
+        F.coalesce(*reconciling, otherwise).alias("finding"),
+    )
+
+
 def reported_to_kpi_bridge(audited: DataFrame) -> DataFrame:
     """Each region's way from the source's reported sales to the published KPI, one cleaning decision at a time.
 

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.evaluation import pinned
+from orderlens.functions.text import squish_whitespace
 from orderlens.operators.reshape import as_rows, total
-from orderlens.schema import AMOUNT_COLUMNS, CONTENT_COLUMNS, ORDER_COLUMNS
+from orderlens.operators.skew import lookup, with_group_totals
+from orderlens.schema import AMOUNT_COLUMNS, CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID
+from orderlens.sources.workspace import materialize
 
 
 def _repeated_ids(audited: DataFrame) -> DataFrame:
@@ -49,3 +53,33 @@ def conflict_fields(audited: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("value_count"))
         .where(F.col("value_count") > 1)
     )
+
+
+def conflict_evidence(audited: DataFrame) -> DataFrame:
+    """Each version of each conflicting id, with the input fields in which it departs from the id's first version."""
+    details = ("order_id", ROW_ID, "copies", "sales", "order_status", "data_quality_flag")
+    conflicting = audited.where("kept AND conflicting_duplicate_order_id")
+    versions = materialize(conflicting.select(*details, F.struct(*CONTENT_COLUMNS).alias("own")))
+    first_version = (F.min(ROW_ID).alias("first_row_id"), F.min_by("own", ROW_ID).alias("first"))
+    departures = [
+        F.when(~F.equal_null(f"own.{name}", f"first.{name}"), field)
+        for field, name in zip(ORDER_COLUMNS, CONTENT_COLUMNS)
+    ]
+    return with_group_totals(versions, ["order_id"], [ROW_ID], *first_version).select(
+        *details, "first_row_id", F.concat_ws(",", *departures).alias("differs_in")
+    )
+
+
+def order_id_variants(scanned: DataFrame) -> DataFrame:
+    """Ids that differ from another only in case or white space, and whose rows the audit therefore never compares."""
+    standard = pinned(F.upper(F.replace(squish_whitespace(F.col("order_id")), F.lit(" "))))
+    ids = scanned.dropna(subset="order_id").select(ROW_ID, "order_id", standard.alias("standard_id"))
+    # Of two spellings at least one is not the standard one, and such ids are rare.
+    misspelt = materialize(ids.where(F.col("order_id") != F.col("standard_id")).select("standard_id").distinct())
+    spellings = materialize(
+        lookup(ids, misspelt, ["standard_id"], spread_by=[ROW_ID])
+        .groupBy("standard_id", "order_id")
+        .agg(F.count("*").alias("row_count"))
+    )
+    counted = with_group_totals(spellings, ["standard_id"], ["order_id"], F.count("*").alias("spelling_count"))
+    return counted.where(F.col("spelling_count") > 1)

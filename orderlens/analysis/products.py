@@ -80,7 +80,9 @@ def product_name_groups(kept: DataFrame) -> DataFrame:
         .repartition(kept.sparkSession.sparkContext.defaultParallelism, "name_id")
     )
     components = connected_components(one_edit_links(names)).withColumnRenamed("node", "name_id")
-    members = materialize(names.join(components, "name_id", "left").withColumn("component", F.coalesce("component", "name_id")))
+    members = materialize(
+        names.join(components, "name_id", "left").withColumn("component", F.coalesce("component", "name_id"))
+    )
     usual_name = commonest(F.col("name"), F.col("row_count")).alias("usual_name")
     groups = with_group_totals(members, ["component"], ["name_id"], usual_name, F.count("*").alias("group_size"))
     return groups.select(F.col("name").alias("product_name"), "row_count", "usual_name", "group_size")

@@ -1,15 +1,19 @@
 """Further views of completed sales: a stricter definition, all subtotals, and the best and worst groups."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import money_sum, to_cents
-from orderlens.operators.extracts import completed_orders, is_completed
+from orderlens.functions.amounts import money_sum, to_cents, to_dollars
+from orderlens.operators.extracts import completed_orders
 from orderlens.operators.reshape import as_rows, total
-from orderlens.operators.totals import SALES_MEASURES, measures, order_totals, roll_up_each
-from orderlens.reports.kpis import ORDER_STATUS_BY_REGION_LONG, RANKED_SALES_TABLES, SALES_BY_SUBCATEGORY
+from orderlens.operators.rules import RULES, any_fires
+from orderlens.operators.totals import SALES_MEASURES, measures, order_totals, subtotals
+from orderlens.reports.kpis import (
+    ORDER_STATUS_BY_REGION_LONG,
+    RANKED_SALES_TABLES,
+    SALES_BY_SUBCATEGORY,
+    stacked_totals,
+)
 from orderlens.schema import UNSETTLED_PAYMENT_STATUSES
 
 SUBTOTAL_KEYS = ("region", "category", "segment", "order_year")
@@ -36,26 +40,38 @@ def settled_sales_by_region(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def flagged_sales_exposure(kept: DataFrame) -> DataFrame:
+    """How much of the completed sales rests on rows that each rule, or ``any`` rule, has flagged."""
+    rules = [rule for rule in RULES if rule != "non_completed_order"]
+    fires = {rule: F.col(rule) for rule in rules} | {"any": any_fires(*rules)}
+    exposures = [(name, total("rows", fired), total("cents", fired), total("cents")) for name, fired in fires.items()]
+    return (
+        completed_orders(kept)
+        .groupBy(*rules)
+        .agg(F.count("*").alias("rows"), F.sum(to_cents(F.col("calculated_sales"))).alias("cents"))
+        .agg(as_rows(("rule_name", "row_count", "flagged_cents", "all_cents"), exposures))
+        .select(
+            "rule_name",
+            "row_count",
+            to_dollars(F.col("flagged_cents")).alias("flagged_sales"),
+            F.try_divide(F.col("flagged_cents").cast("double"), "all_cents").alias("sales_share"),
+        )
+    )
+
+
 def sales_subtotals(cleaned: DataFrame, keys: tuple[str, ...] = SUBTOTAL_KEYS) -> DataFrame:
     """The sales KPIs for every subset of the keys; ``grouped_by`` names the subset, or is ``all``."""
-    subsets = [subset for size in range(len(keys) + 1) for subset in combinations(keys, size)]
-    groupings = {",".join(subset) or "all": subset for subset in subsets}
-    totals = roll_up_each(order_totals(completed_orders(cleaned), keys), groupings, label="grouped_by")
+    totals = subtotals(order_totals(completed_orders(cleaned), keys), keys)
     return totals.select("grouped_by", *keys, *measures(*SALES_MEASURES))
 
 
 def _kpi_competitors(cleaned: DataFrame) -> DataFrame:
     """One row per group and measure of the four ranked sales tables and of the order statuses by region."""
-    groupings = {table.name: ("completed", *table.keys) for table in (*RANKED_SALES_TABLES, ORDER_STATUS_BY_REGION_LONG)}
-    finest = sorted({key for keys in groupings.values() for key in keys})
-    totals = order_totals(cleaned.withColumn("completed", is_completed()), finest)
-
     table_name = F.col("table_name")
     counts_statuses = table_name == ORDER_STATUS_BY_REGION_LONG.name
     parent = F.when(table_name == SALES_BY_SUBCATEGORY.name, F.col("category")).otherwise(F.col("order_status"))
     return (
-        roll_up_each(totals, groupings, label="table_name")
-        .where(F.col("completed") != counts_statuses)
+        stacked_totals(cleaned, (*RANKED_SALES_TABLES, ORDER_STATUS_BY_REGION_LONG))
         .select(
             "table_name",
             F.coalesce(parent, F.lit("")).alias("parent"),

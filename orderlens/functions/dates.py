@@ -45,7 +45,7 @@ class DateLayout:
         first, first_two, last = (F.substring_index(squished, self.separator, count) for count in (1, 2, -1))
         part = dict(zip(self.parts, (first, F.substring_index(first_two, self.separator, -1), last)))
         month = part["M"] if "M" in part else F.find_in_set(F.lower(part["Mon"]), F.lit(_MONTH_NAMES))
-        iso = F.concat_ws("-", part["YYYY"], month, part["D"])
+        iso = F.concat(part["YYYY"], F.lit("-"), month.cast("string"), F.lit("-"), part["D"])
         return F.when(self.fits(squished) & ~squished.contains("0000"), iso.try_cast("date"))
 
 

@@ -2,44 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.workspace import cached
+from orderlens.sources.workspace import materialize
 
 TRAIN = "train"
 
-_HASHED_FEATURES = 1 << 14
+# The commonest input values get an effect of their own. Rarer ones, like null and unseen ones, count as typical.
+MAX_EFFECTS = 1000
 
 
 def with_probability(rows: DataFrame, inputs: Sequence[str], name: str, typical_effect: float = 0.5) -> DataFrame:
     """Add every row's probability of ``label`` 1, learned from the rows whose ``role`` is ``TRAIN``.
 
-    Training rows are counted by their combination of inputs first, so the solver's passes run over those
+    Training rows are counted by their combination of inputs first, so the solver's few passes run over those
     combinations and not over the orders. The probability is null if nothing trains.
 
     Args:
         rows: Read twice, so it should be materialized.
-        inputs: Text and boolean columns count as categories, numeric ones as they are. Coarse values train fastest.
+        inputs: Columns whose values are categories; numbers should be cut into a few bands.
         name: The name of the new column.
         typical_effect: The expected size of a coefficient, in log odds. Thin evidence is shrunk accordingly.
     """
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    with cached(rows.where(F.col("role") == TRAIN).groupBy("label", *inputs).count()) as combinations:
-        examples, positives = combinations.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-        if not examples:
-            return rows.withColumn(name, F.lit(None).cast("double"))
-        if positives in (0, examples):
-            return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-        model = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (examples * typical_effect**2),
-            standardization=False,
-            tol=1e-4,
-            rawPredictionCol="",
-            predictionCol="",
-        ).fit(hasher.transform(combinations))
-    return model.transform(hasher.transform(rows)).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    tokens = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in inputs]
+    training = rows.where(F.col("role") == TRAIN).groupBy("label", *inputs).count()
+    training = materialize(training.select("label", "count", F.array_compact(F.array(*tokens)).alias("tokens")))
+    examples, positives = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    if not examples:
+        return rows.withColumn(name, F.lit(None).cast("double"))
+
+    share = (positives + 1) / (examples + 2)
+    support = training.select(F.explode("tokens").alias("token"), "count").groupBy("token").sum("count")
+    vocabulary = [row.token for row in support.orderBy(F.desc("sum(count)"), "token").take(MAX_EFFECTS)]
+    if positives in (0, examples) or not vocabulary:
+        return rows.withColumn(name, F.lit(share))
+
+    # Spark weighs the penalty against the mean over the examples, each counted by the variance of its label.
+    penalty = 1 / (examples * share * (1 - share) * typical_effect**2)
+    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
+    model = regression.fit(one_hot.transform(training))
+    effects = F.map_from_arrays(F.lit(vocabulary), F.lit(model.coefficients.toArray().tolist()))
+    log_odds = sum((F.zeroifnull(F.try_element_at(effects, token)) for token in tokens), F.lit(model.intercept))
+    return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))

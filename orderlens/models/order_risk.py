@@ -23,7 +23,8 @@ def _magnitude(name: str) -> Column:
 def _major_accounts(orders: DataFrame) -> list[str]:
     training = orders.where(F.col("role") == TRAIN)
     accounts = training.dropna(subset="customer_id").groupBy("customer_id").count()
-    return [row.customer_id for row in accounts.where(F.col("count") >= training.count() * _MAJOR_ACCOUNT_SHARE).collect()]
+    major = accounts.where(F.col("count") >= training.count() * _MAJOR_ACCOUNT_SHARE)
+    return [row.customer_id for row in major.collect()]
 
 
 def non_completion_risk(kept: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:

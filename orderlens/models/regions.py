@@ -32,7 +32,9 @@ def _row_per_clue(orders: DataFrame) -> DataFrame:
     return orders.select(ROW_ID, "role", "region", clues).dropna(subset="clue_value")
 
 
-def suggest_missing_region(kept: DataFrame, holdout_from: date = HOLDOUT_FROM, settings: Settings = DEFAULTS) -> DataFrame:
+def suggest_missing_region(
+    kept: DataFrame, holdout_from: date = HOLDOUT_FROM, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A ``suggested_region`` and its ``confidence`` for rows without a region, and for held-out rows with one.
 
     The model backs off: it takes the commonest training region for the row's city and state, failing that for its

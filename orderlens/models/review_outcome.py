@@ -22,7 +22,7 @@ def predict_review_drop(
     holdout_from: datetime = DECISIONS_HELD_OUT_FROM,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The ``drop_probability`` of each decided or queued row, with its ``label`` and ``role``: train, holdout or queued.
+    """Each decided or queued row's ``drop_probability``, ``label`` and ``role``: train, holdout or queued.
 
     The inputs are the row's flags and whether it has a rival, that is, another version of the same real order.
     Between rivals, sales that do not reconcile weigh differently than on a row that stands alone.

@@ -20,6 +20,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.names import column
 from orderlens.operators.skew import find_heavy_groups
 from orderlens.settings import ConflictRule
 
@@ -52,7 +53,7 @@ def mark_duplicates(
         version: A struct of everything that two copies have in common, the key included. It may be costly.
         position: A unique, orderable column; the lowest position among copies is the original.
         block_by: Columns in which two copies are equal as they stand.
-        weight: How many source rows a row stands for; 1 by default.
+        weight: The small number of source rows that a row stands for; 1 by default.
 
     Returns:
         The rows with ``copies`` (size of the row's group of equal rows), ``first_position`` and ``kept`` (the row
@@ -63,19 +64,19 @@ def mark_duplicates(
     threshold, (in_heavy_key, in_heavy_block) = find_heavy_groups(rows, [[key], block])
     rows = rows.withColumns({_WEIGHT: F.lit(1) if weight is None else weight, _POSITION: F.col(position)})
 
-    laned, lane = rows, F.xxhash64(key)
+    laned, lane, countable = rows, F.xxhash64(key), rows
     if in_heavy_key is not None:
         lane = F.when(in_heavy_key, F.xxhash64(*block)).otherwise(lane)
     if in_heavy_block is not None:
-        heavy_versions = _versions(rows.where(in_heavy_block), version).where(F.col("rows") > threshold)
-        laned = rows.withColumn(_VERSION, F.when(in_heavy_block, version))
-        laned = _with_split_totals(laned, heavy_versions, _VERSION)
+        countable = _merge_identical(rows.drop(position))
+        heavy_versions = _versions(countable.where(in_heavy_block), version).where(F.col("copies") > threshold)
+        laned = _with_split_totals(rows.withColumn(_VERSION, F.when(in_heavy_block, version)), heavy_versions, _VERSION)
         own_lane = F.when(F.isnotnull(_SPLIT_TOTALS), F.xxhash64(position))
         lane = own_lane.when(in_heavy_block, F.xxhash64(_VERSION)).otherwise(lane)
 
-    marked = _compare_in_lanes(laned.withColumn(_LANE, lane).repartition(_LANE), key, version)
+    marked = _compare_in_lanes(laned.withColumn(_LANE, lane).drop(_VERSION).repartition(_LANE), key, version)
     if in_heavy_key is not None:
-        versions = _versions(rows.where(in_heavy_key & F.isnotnull(key)), version).withColumn("kept", F.lit(True))
+        versions = _versions(countable.where(in_heavy_key & F.isnotnull(key)), version).withColumn("kept", F.lit(True))
         heavy_keys = versions.groupBy(F.col(_VERSION)[key].alias(key)).agg(*_named(_key_totals()))
         marked = _prefer_split_totals(_with_split_totals(marked, heavy_keys, key), _key_totals())
     return marked.drop(_LANE, _VERSION, _WEIGHT, _POSITION)
@@ -98,11 +99,10 @@ def _named(totals: Mapping[str, Column]) -> list[Column]:
 
 def _compare_in_lanes(laned: DataFrame, key: str, version: Column) -> DataFrame:
     same_key, same_version = Window.partitionBy(_LANE, key), Window.partitionBy(_LANE, key, _VERSION)
-    version = F.when(F.col("_lane_rows") > 1, version)
     has_key = F.isnotnull(key)
     return (
         laned.withColumn("_lane_rows", F.count(_POSITION).over(same_key))
-        .withColumn(_VERSION, F.coalesce(_VERSION, version) if _VERSION in laned.columns else version)
+        .withColumn(_VERSION, F.when(F.col("_lane_rows") > 1, version))
         .withColumns({name: total.over(same_version) for name, total in _version_totals().items()})
         .transform(_prefer_split_totals, _version_totals())
         .withColumn("kept", F.equal_null(_POSITION, "first_position"))
@@ -111,9 +111,14 @@ def _compare_in_lanes(laned: DataFrame, key: str, version: Column) -> DataFrame:
     )
 
 
+def _merge_identical(rows: DataFrame) -> DataFrame:
+    """Merge rows that are equal as they stand, so that a flood of copies has its version worked out only once."""
+    content = map(column, rows.drop(_WEIGHT, _POSITION).columns)
+    return rows.groupBy(*content).agg(F.sum(_WEIGHT).alias(_WEIGHT), F.min(_POSITION).alias(_POSITION))
+
+
 def _versions(rows: DataFrame, version: Column) -> DataFrame:
-    totals = _named(_version_totals())
-    return rows.withColumn(_VERSION, version).groupBy(_VERSION).agg(*totals, F.count("*").alias("rows"))
+    return rows.withColumn(_VERSION, version).groupBy(_VERSION).agg(*_named(_version_totals()))
 
 
 def _with_split_totals(rows: DataFrame, totals: DataFrame, on: str) -> DataFrame:

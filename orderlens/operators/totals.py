@@ -15,29 +15,33 @@ from orderlens.functions.amounts import mean_ratio, to_basis_points, to_cents, t
 SALES_TOTALS = ("total_calculated_sales", "total_calculated_profit", "order_count")
 SALES_MEASURES = (*SALES_TOTALS, "avg_profit_margin")
 
+SALES_PARTS = ("sales_cents", "profit_cents", "order_count")
+MARGIN_PARTS = ("margin_points", "margin_rows")
+DELAY_PARTS = ("delay_days", "delay_rows")
+ALL_PARTS = (*SALES_PARTS, *MARGIN_PARTS, *DELAY_PARTS)
+
 
 @cache
 def _parts() -> Mapping[str, Column]:
     return {
-        "sales_cents": F.sum(to_cents(F.col("calculated_sales"))),
-        "profit_cents": F.sum(to_cents(F.col("calculated_profit"))),
-        "order_count": F.count("order_id"),
-        "margin_points": F.sum(to_basis_points(F.col("profit_margin"))),
-        "margin_rows": F.count("profit_margin"),
-        "delay_days": F.sum("shipping_delay_days"),
-        "delay_rows": F.count("shipping_delay_days"),
+        "sales_cents": to_cents(F.col("calculated_sales")),
+        "profit_cents": to_cents(F.col("calculated_profit")),
+        "order_count": F.isnotnull("order_id").cast("bigint"),
+        "margin_points": to_basis_points(F.col("profit_margin")),
+        "margin_rows": F.isnotnull("profit_margin").cast("bigint"),
+        "delay_days": F.col("shipping_delay_days"),
+        "delay_rows": F.isnotnull("shipping_delay_days").cast("bigint"),
     }
 
 
-SALES_PARTS = ("sales_cents", "profit_cents", "order_count")
-MARGIN_PARTS = ("margin_points", "margin_rows")
-DELAY_PARTS = ("delay_days", "delay_rows")
-ALL_PARTS = (*SALES_PARTS, *MARGIN_PARTS, *DELAY_PARTS)
+def as_totals(cleaned: DataFrame, parts: Sequence[str] = ALL_PARTS) -> DataFrame:
+    """Cleaned orders with their additive measures: totals at the finest grain, that of the single order."""
+    return cleaned.withColumns({name: _parts()[name] for name in parts})
 
 
 def order_totals(cleaned: DataFrame, keys: Sequence[str], parts: Sequence[str] = ALL_PARTS) -> DataFrame:
     """The additive totals of cleaned orders for each combination of keys, null keys included."""
-    return cleaned.groupBy(*keys).agg(*(_parts()[name].alias(name) for name in parts))
+    return roll_up(as_totals(cleaned, parts), keys)
 
 
 def _sums(totals: DataFrame) -> list[Column]:
@@ -49,23 +53,18 @@ def roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*_sums(totals))
 
 
-def roll_up_each(totals: DataFrame, groupings: Mapping[str, Sequence[str]], label: str) -> DataFrame:
-    """Additive totals at several grains at once, told apart by the ``label`` column.
+def subtotals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Additive totals by every subset of the keys, which ``grouped_by`` names; ``all`` is the empty subset.
 
-    Keys outside a grouping are null. Rows with a null in one of a grouping's own keys are left out of it.
+    Keys outside a subset are null. Rows with a null in one of a subset's own keys are left out of that subset only.
     """
-    keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))
-
-    def grouping_id(grouping: Sequence[str]) -> int:
-        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
-
-    null_keys = sum(F.isnull(key).cast("int") * (1 << bit) for bit, key in enumerate(reversed(keys)))
-    labels = F.map_from_arrays(F.lit([grouping_id(keys) for keys in groupings.values()]), F.lit(list(groupings)))
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in keys))
+    keys_present = F.concat_ws(",", *(F.when(F.isnotnull(key), key) for key in keys))
     return (
-        totals.groupingSets([list(grouping) for grouping in groupings.values()], *keys)
-        .agg(F.grouping_id().cast("int").alias(label), *_sums(totals))
-        .where(F.col(label) == null_keys)
-        .withColumn(label, labels[F.col(label)])
+        totals.cube(*keys)
+        .agg(grouped_by.alias("grouped_by"), *_sums(totals))
+        .where(F.col("grouped_by") == keys_present)
+        .replace("", "all", "grouped_by")
     )
 
 

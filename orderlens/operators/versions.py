@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.skew import lookup
 from orderlens.settings import Settings
-from orderlens.sources.keyed_table import DELETED
+from orderlens.sources.keyed_table import DELETED, KeyedTable
 
 HISTORY, FEED = "raw_orders", "order_feed"
 ORIGIN_KEY = ("origin", "origin_id")
@@ -39,7 +39,7 @@ def latest_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_origin(winners, FEED, "feed_id").drop("feed_id")
 
 
-def supersede(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def supersede(stored: KeyedTable, winners: DataFrame, before: int | None = None) -> DataFrame:
     """The changes that bring stored orders up to date: newer winners, and the rows they replace marked as deleted.
 
     Any message replaces rows from the order history, which have no ``changed_at``. A winner that is already
@@ -47,7 +47,7 @@ def supersede(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """
     version = F.struct("changed_at", "origin_id")
     offers = winners.select("order_id", version.alias("offered"))
-    matched = lookup(stored, offers, ["order_id"], spread_by=ORIGIN_KEY)
+    matched = stored.read(lambda rows: lookup(rows, offers, ["order_id"], spread_by=ORIGIN_KEY), before)
     outdated = version < F.col("offered")
     accepted = winners.join(matched.where(~outdated).select("order_id"), "order_id", "left_anti")
     replaced = matched.where(outdated).drop("offered")

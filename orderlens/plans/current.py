@@ -56,4 +56,4 @@ class CurrentOrders:
         usable = has_usable_order_id(self._settings)
         self._quarantine.commit(scanned.where(~usable).distinct())
         winners = clean_rows(latest_messages(scanned.where(usable), ORDER_COLUMNS), self._settings)
-        self._orders.commit(supersede(self._orders.read(), materialize(winners.select(*_STORED_SCHEMA.names))))
+        self._orders.commit(supersede(self._orders, materialize(winners.select(*_STORED_SCHEMA.names))))

@@ -12,7 +12,7 @@ from orderlens.operators.skew import narrow_to_keys
 from orderlens.operators.versions import FEED, HISTORY, ORIGIN_KEY, with_origin
 from orderlens.schema import CLEANED_COLUMNS, CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID, VALUE_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
-from orderlens.sources.keyed_table import DELETED, KeyedTable
+from orderlens.sources.keyed_table import DELETED, KeyedTable, Narrowing, all_rows
 from orderlens.sources.orders import scan_orders
 from orderlens.sources.workspace import materialize
 
@@ -35,9 +35,9 @@ class MergedOrders:
         if not self._table.exists():
             self._table.commit(with_origin(kept_rows(audit_orders(history, self.settings)), HISTORY, ROW_ID))
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Narrowing = all_rows) -> DataFrame:
         """The cleaned table, each row with the ``origin`` and ``origin_id`` of its first copy."""
-        return self._table.read().select(*ORIGIN_KEY, *CLEANED_COLUMNS)
+        return self._table.read(narrow).select(*ORIGIN_KEY, *CLEANED_COLUMNS)
 
     def merge(self, delivery: DataFrame) -> None:
         """Audit raw messages together with the stored rows of their order ids, and store what changes."""
@@ -50,7 +50,7 @@ class MergedOrders:
             .transform(with_origin, FEED, "feed_id")
             .select(*ORIGIN_KEY, *VALUE_COLUMNS, *ROW_RULES)
         )
-        touched = materialize(narrow_to_keys(self._table.read(), messages, ["order_id"], spread_by=ORIGIN_KEY))
+        touched = materialize(self._table.read(lambda rows: narrow_to_keys(rows, messages, ["order_id"], ORIGIN_KEY)))
         unseen = messages.join(touched.select(*ORIGIN_KEY), list(ORIGIN_KEY), "left_anti")
         self._table.commit(self._changes(materialize(touched.unionByName(unseen, allowMissingColumns=True))))
 

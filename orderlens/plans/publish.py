@@ -86,7 +86,9 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
             raise ValueError(f"The output {output} overlaps the source {source}")
 
 
-def run_pipeline(source: str, to: Publication, source_format: str = "parquet", settings: Settings = DEFAULTS) -> list[Row]:
+def run_pipeline(
+    source: str, to: Publication, source_format: str = "parquet", settings: Settings = DEFAULTS
+) -> list[Row]:
     """Audit the orders at ``source`` once, publish all eighteen tables and return the combined summary.
 
     Columns beyond the order columns take part in the search for duplicates but are not published. Every table is

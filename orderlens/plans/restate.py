@@ -41,7 +41,7 @@ class MonthlySales:
         settings = self._orders.settings
         # Years have four digits, so there are fewer than 120,000 months to broadcast.
         months = completed_orders(clean_rows(scan_orders(delivery, settings), settings)).select(*MONTH_COLUMNS)
-        affected = self._orders.read().join(F.broadcast(months.distinct()), list(MONTH_COLUMNS), "left_semi")
+        affected = self._orders.read(lambda rows: rows.join(F.broadcast(months.distinct()), months.columns, "semi"))
         self._table.commit(SALES_BY_MONTH.of(affected).subtract(self.read()))
 
     def restatements(self) -> DataFrame:

@@ -21,11 +21,21 @@ def conflict_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ids.conflict_fields(inputs.audited(spark, data_dir))
 
 
+def conflict_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the versions of each conflicting order id side by side, with the fields in which they differ."""
+    return order_ids.conflict_evidence(inputs.audited(spark, data_dir))
+
+
 def duplicate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count order ids that have only exact copies, only conflicts, or both."""
     return order_ids.duplicate_overlap(inputs.audited(spark, data_dir))
 
 
+def order_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find order ids that differ only in case or spacing, which hide duplicates from the audit."""
+    return order_ids.order_id_variants(inputs.scanned(spark, data_dir))
+
+
 def customer_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customer ids that appear under more than one name."""
     return customers.customer_name_conflicts(inputs.cleaned(spark, data_dir))

@@ -86,6 +86,11 @@ def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches.mismatch_causes(inputs.checked(spark, data_dir))
 
 
+def implied_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the reported sales what each filled or invalid discount probably was."""
+    return mismatches.implied_discounts(inputs.checked(spark, data_dir))
+
+
 def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks of the rule sheet against the cleaned orders."""
     return rule_sheet.business_rule_violations(inputs.cleaned(spark, data_dir), inputs.rule_sheet(spark, data_dir))

@@ -81,6 +81,11 @@ def settled_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.settled_sales_by_region(inputs.cleaned(spark, data_dir))
 
 
+def flagged_sales_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the completed sales rests on rows that each rule has flagged."""
+    return sales.flagged_sales_exposure(inputs.kept(spark, data_dir))
+
+
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales KPIs for every combination of region, category, segment and year, with all subtotals."""
     return sales.sales_subtotals(inputs.cleaned(spark, data_dir))
@@ -101,6 +106,11 @@ def region_margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.region_margin_gap(inputs.cleaned(spark, data_dir))
 
 
+def margin_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% interval on the average margin of each region, category and segment."""
+    return margins.margin_confidence(inputs.cleaned(spark, data_dir))
+
+
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct orders and customers behind completed sales, by region and month."""
     return estimates.approx_distinct_orders(inputs.checked(spark, data_dir))

@@ -1,5 +1,7 @@
 WITH decided AS (
-    SELECT *, if(ruling = 'Amend', apply([amended_discount * 10000], {{half_even}})[1] / 10000, cleaned_discount) AS rate
+    SELECT
+        *,
+        if(ruling = 'Amend', apply([amended_discount * 10000], {{half_even}})[1] / 10000, cleaned_discount) AS rate
     FROM ({{kept}}) LEFT JOIN ({{winning_decisions}}) USING (row_id)
     WHERE ruling IS DISTINCT FROM 'Drop'
 ), recalculated AS (

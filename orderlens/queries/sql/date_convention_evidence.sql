@@ -1,5 +1,7 @@
 WITH cells AS (
-    SELECT coalesce(source_system, 'Unknown') AS source_system, unnest(apply([order_date, ship_date], {{squish}})) AS text
+    SELECT
+        coalesce(source_system, 'Unknown') AS source_system,
+        unnest(apply([order_date, ship_date], {{squish}})) AS text
     FROM (SELECT DISTINCT * FROM order_feed)
 ), readings AS (
     SELECT

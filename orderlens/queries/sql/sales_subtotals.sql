@@ -1,7 +1,8 @@
 SELECT
     coalesce(nullif(concat_ws(',',
         if(grouping(region), NULL, 'region'), if(grouping(category), NULL, 'category'),
-        if(grouping(segment), NULL, 'segment'), if(grouping(order_year), NULL, 'order_year')), ''), 'all') AS grouped_by,
+        if(grouping(segment), NULL, 'segment'), if(grouping(order_year), NULL, 'order_year')
+    ), ''), 'all') AS grouped_by,
     region, category, segment, order_year, {{sales_measures}}
 FROM ({{completed}})
 GROUP BY CUBE (region, category, segment, order_year)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.display import format_currency, format_date, format_percent, plain_text
 from orderlens.functions.names import column
-from orderlens.operators.extracts import completed_orders
 from orderlens.operators.ranking import with_position
 from orderlens.operators.reshape import as_rows
-from orderlens.operators.totals import SALES_MEASURES, measures, order_totals, roll_up_each
-from orderlens.reports.kpis import RANKED_SALES_TABLES, SALES_BY_MONTH, key_texts
+from orderlens.operators.totals import SALES_MEASURES, measures
+from orderlens.reports.kpis import RANKED_SALES_TABLES, SALES_BY_MONTH, all_keys, key_texts, stacked_totals
 from orderlens.schema import DATE_COLUMNS, MONEY_COLUMNS, RATIO_COLUMNS
 
 WIDTH_PADDING = 3
@@ -39,15 +38,14 @@ def column_width_profile(table: DataFrame) -> DataFrame:
 
 def formatted_kpi_tables(cleaned: DataFrame) -> DataFrame:
     """The five sales tables stacked, numbered in reading order and formatted, from one pass over the orders."""
-    groupings = {table.name: table.keys for table in (*RANKED_SALES_TABLES, SALES_BY_MONTH)}
-    all_keys = list(dict.fromkeys(key for keys in groupings.values() for key in keys))
-    totals = roll_up_each(order_totals(completed_orders(cleaned), all_keys), groupings, label="table_name")
-
+    tables = (*RANKED_SALES_TABLES, SALES_BY_MONTH)
     table_name = F.col("table_name")
+    own_keys = F.coalesce(*(F.when(table_name == table.name, key_texts(table.keys)) for table in tables))
+    rows = stacked_totals(cleaned, tables).select(
+        "table_name", *all_keys(tables), own_keys.alias("keys"), *measures(*SALES_MEASURES)
+    )
     is_ranked = table_name != SALES_BY_MONTH.name
-    own_keys = F.coalesce(*(F.when(table_name == name, key_texts(keys)) for name, keys in groupings.items()))
-    rows = totals.select("table_name", *all_keys, own_keys.alias("keys"), *measures(*SALES_MEASURES))
-    reading_order = [F.when(is_ranked, F.col("total_calculated_sales")).desc(), *all_keys]
+    reading_order = [F.when(is_ranked, F.col("total_calculated_sales")).desc(), *all_keys(tables)]
     return (
         with_position(rows, reading_order, within=["table_name"])
         .withColumn("avg_profit_margin", F.when(is_ranked, F.col("avg_profit_margin")))

@@ -12,58 +12,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.names import column
-from orderlens.operators.extracts import completed_orders, non_completed_orders, problem_payments
+from orderlens.operators.extracts import has_problem_payment, is_completed
 from orderlens.operators.ranking import with_position
-from orderlens.operators.reshape import cross_tab, pivot_value
-from orderlens.operators.totals import SALES_MEASURES, SALES_TOTALS, measures, order_totals, roll_up
+from orderlens.operators.reshape import as_rows, cross_tab, pivot_value
+from orderlens.operators.totals import (
+    ALL_PARTS,
+    SALES_MEASURES,
+    SALES_TOTALS,
+    as_totals,
+    measures,
+    order_totals,
+    roll_up,
+)
 from orderlens.schema import MONTH_COLUMNS
 from orderlens.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class KpiTable:
-    """Measures of one set of orders by some keys.
+    """Measures, by some keys, of the orders that it ``includes``.
 
     Rows are read from the highest ``ranked_by`` measure down, if there is one, and otherwise or on ties by key.
     """
 
     name: str
-    orders: Callable[[DataFrame], DataFrame]
+    includes: Callable[[], Column]
     keys: tuple[str, ...]
     measures: tuple[str, ...]
     ranked_by: str | None = None
 
     def of(self, cleaned: DataFrame) -> DataFrame:
         """The table for cleaned orders, in reading order."""
-        return self._publish(order_totals(self.orders(cleaned), self.keys))
-
-    def of_totals(self, totals: DataFrame) -> DataFrame:
-        """The same table from ``order_totals`` at a finer grain."""
-        return self._publish(roll_up(self.orders(totals), self.keys))
+        return self.from_totals(order_totals(cleaned.where(self.includes()), self.keys))
 
-    def _publish(self, totals: DataFrame) -> DataFrame:
+    def from_totals(self, totals: DataFrame) -> DataFrame:
+        """The table from the additive totals of its own orders by its own keys."""
         ranking = [F.desc(self.ranked_by)] if self.ranked_by else []
         table = totals.dropna(subset=self.keys).select(*self.keys, *measures(*self.measures))
         return table.orderBy(*ranking, *self.keys)
 
 
 def _sales_by(name: str, *keys: str) -> KpiTable:
-    return KpiTable(name, completed_orders, keys, SALES_MEASURES, ranked_by="total_calculated_sales")
+    return KpiTable(name, is_completed, keys, SALES_MEASURES, ranked_by="total_calculated_sales")
 
 
 SALES_BY_REGION = _sales_by("sales_by_region", "region")
 SALES_BY_CATEGORY = _sales_by("sales_by_category", "category")
 SALES_BY_SUBCATEGORY = _sales_by("sales_by_subcategory", "category", "sub_category")
 PROFIT_MARGIN_BY_SEGMENT = _sales_by("profit_margin_by_segment", "segment")
-SALES_BY_MONTH = KpiTable("sales_by_month", completed_orders, MONTH_COLUMNS, SALES_TOTALS)
+SALES_BY_MONTH = KpiTable("sales_by_month", is_completed, MONTH_COLUMNS, SALES_TOTALS)
 SHIPPING_BY_MODE = KpiTable(
-    "shipping_by_mode", completed_orders, ("ship_mode",), ("avg_shipping_delay_days", "order_count"), "order_count"
+    "shipping_by_mode", is_completed, ("ship_mode",), ("avg_shipping_delay_days", "order_count"), "order_count"
 )
 ORDER_STATUS_BY_REGION_LONG = KpiTable(
-    "order_status_by_region_long", non_completed_orders, ("region", "order_status"), ("order_count",)
+    "order_status_by_region_long", lambda: ~is_completed(), ("region", "order_status"), ("order_count",)
 )
 PAYMENT_STATUS_BY_REGION_LONG = KpiTable(
-    "payment_status_by_region_long", problem_payments, ("region", "payment_status"), ("order_count",)
+    "payment_status_by_region_long", has_problem_payment, ("region", "payment_status"), ("order_count",)
 )
 
 RANKED_SALES_TABLES = (SALES_BY_REGION, SALES_BY_CATEGORY, SALES_BY_SUBCATEGORY, PROFIT_MARGIN_BY_SEGMENT)
@@ -86,12 +91,32 @@ def statuses_across(long_form: DataFrame, statuses: Sequence[str] | None = None)
     return cross_tab(long_form, region, status, count, statuses).orderBy(region)
 
 
+def all_keys(tables: Sequence[KpiTable]) -> list[str]:
+    """Every key column of the tables, once."""
+    return list(dict.fromkeys(key for table in tables for key in table.keys))
+
+
+def stacked_totals(cleaned: DataFrame, tables: Sequence[KpiTable]) -> DataFrame:
+    """The additive totals of several tables from one pass, by ``table_name``. Other tables' keys are null."""
+    keys = all_keys(tables)
+    memberships = [
+        (F.when(table.includes(), table.name), len(table.keys), *(F.col(k) if k in table.keys else None for k in keys))
+        for table in tables
+    ]
+    entries = as_totals(cleaned).select(as_rows(("table_name", "key_count", *keys), memberships), *ALL_PARTS)
+    totals = roll_up(entries.dropna(subset="table_name"), ("table_name", "key_count", *keys))
+    return totals.where(F.col("key_count") == sum(F.isnotnull(key).cast("int") for key in keys)).drop("key_count")
+
+
 def kpi_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """All nine published tables. The orders are read once, into totals at the finest grain that any table needs."""
-    tables = (*_LONG_TABLES, *_CROSS_TABS.values())
-    totals = materialize(order_totals(cleaned, sorted({key for table in tables for key in table.keys})))
-    long_tables = {table.name: table.of_totals(totals) for table in _LONG_TABLES}
-    return long_tables | {name: statuses_across(table.of_totals(totals)) for name, table in _CROSS_TABS.items()}
+    """All nine published tables. The orders are read once, right away."""
+    totals = materialize(stacked_totals(cleaned, (*_LONG_TABLES, PAYMENT_STATUS_BY_REGION_LONG)))
+
+    def built(table: KpiTable) -> DataFrame:
+        return table.from_totals(totals.where(F.col("table_name") == table.name))
+
+    long_tables = {table.name: built(table) for table in _LONG_TABLES}
+    return long_tables | {name: statuses_across(built(table)) for name, table in _CROSS_TABS.items()}
 
 
 def key_texts(keys: Sequence[str]) -> Column:

@@ -113,7 +113,6 @@ def _schema(**types: DataType) -> StructType:
 
 _ORDER_TYPES = {name: DoubleType() if name in AMOUNT_COLUMNS else StringType() for name in ORDER_COLUMNS}
 
-ORDER_SCHEMA = _schema(**_ORDER_TYPES)
 RAW_ORDERS_SCHEMA = _schema(row_id=LongType(), **_ORDER_TYPES)
 FEED_SCHEMA = _schema(
     feed_id=LongType(),

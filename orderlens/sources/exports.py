@@ -31,7 +31,7 @@ def export_headers(lines: DataFrame) -> DataFrame:
     A file is accepted if no order column is missing and no name repeats. A malformed header has no names.
     """
     first_line = F.min(F.struct("line_no", "line_id", "line_text"))
-    header = F.regexp_replace("first.line_text", r"\A﻿", "")
+    header = F.regexp_replace("first.line_text", r"\A\ufeff", "")
     names, required = F.col("names"), F.lit(list(ORDER_COLUMNS))
     missing = F.array_sort(F.array_except(required, names))
     return (

@@ -1,10 +1,10 @@
 """Upserts on plain Parquet, for the jobs that keep a table up to date."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -15,10 +15,17 @@ _VERSION = "_version"
 _COMMITS = "_commits"
 _COMMIT_NAME = re.compile(r"(?P<version>\d{12})-(?:snapshot|changes)")
 
+type Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The narrowing that keeps everything."""
+    return rows
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with columns but no rows, which the optimizer can see to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ class KeyedTable:
     folder: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 16
+    snapshot_every: int = 32
 
     def exists(self) -> bool:
         """True once anything has been committed."""
@@ -47,45 +54,55 @@ class KeyedTable:
         if not self.exists():
             raise FileNotFoundError(f"No table has been started at {self.folder}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, narrow: Narrowing = all_rows, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``narrow`` is a filter or a selective join. It runs before outdated rows are weeded out, so that only the
+        rows it keeps have to be matched with the changes.
+        """
         commits = self._live_commits(before)
         if not commits:
-            return empty_table(self.spark, self.schema)
-        snapshot, *later = (filesystem.join(self.folder, name) for name in commits)
-        rows = self.spark.read.schema(self.schema).parquet(snapshot)
-        if not later:
-            return rows
-        changes = self.spark.read.schema(self._change_schema).parquet(*later)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return self._apply(rows, changes)
+            return narrow(empty_table(self.spark, self.schema))
+        rows = narrow(self._stored(commits).where(~F.col(DELETED)))
+        if len(commits) > 1:
+            rows = self._without_outdated(rows, self._stored(commits[1:]))
+        return rows.drop(DELETED, _VERSION)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. Rows whose optional ``DELETED`` column is true remove their key instead.
 
-        A stream passes its batch id as ``version``, so that a replayed batch replaces its own earlier attempt.
+        A stream passes its batch id as ``version``, so that a replayed batch does not commit twice.
         """
-        commits = self._live_commits(version)
-        if version is None:
-            version = _version_of(commits[-1]) + 1 if commits else 0
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        rows = changes.select(*self.schema.names, DELETED, F.lit(version).alias(_VERSION)).to(self._change_schema)
-        name = f"{version:012d}-changes"
-        if not commits or len(commits) >= self.snapshot_every:
-            rows, name = self._apply(self.read(version), rows), f"{version:012d}-snapshot"
-        rows.write.parquet(filesystem.join(self.folder, name), mode="overwrite")
-        filesystem.create_marker(self.spark, filesystem.join(self.folder, _COMMITS, name))
+        commits = self._live_commits()
+        next_version = _version_of(commits[-1]) + 1 if commits else 0
+        version = next_version if version is None else version
+        if version < next_version:
+            # A stream stores the state of a batch only when its rows are consumed.
+            changes.write.save(format="noop", mode="append")
+            return
+        self._write(changes, version, "changes" if commits else "snapshot")
+        if len(commits) >= self.snapshot_every:
+            self._write(self.read(), version, "snapshot")
 
     @property
-    def _change_schema(self) -> StructType:
+    def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())])
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return changes.where(~F.col(DELETED)).select(*self.schema.names).unionByName(untouched)
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = f"{version:012d}-{kind}"
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        stored = rows.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).alias(_VERSION))
+        stored.to(self._stored_schema).write.parquet(filesystem.join(self.folder, name), mode="overwrite")
+        filesystem.create_marker(self.spark, filesystem.join(self.folder, _COMMITS, name))
+
+    def _stored(self, commits: Sequence[str]) -> DataFrame:
+        folders = (filesystem.join(self.folder, name) for name in commits)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _without_outdated(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        later = changes.select(F.struct(*self.keys).alias("_changed_key"), F.col(_VERSION).alias("_changed_in"))
+        outdated = (F.struct(*self.keys) == F.col("_changed_key")) & (F.col(_VERSION) < F.col("_changed_in"))
+        return rows.join(later, outdated, "left_anti")
 
     def _live_commits(self, before: int | None = None) -> list[str]:
         """The latest snapshot and the commits after it."""

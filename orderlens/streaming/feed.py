@@ -1,7 +1,8 @@
 """Reading the order feed as a stream, and what all feed jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,27 @@ from orderlens.sources import filesystem
 from orderlens.sources.keyed_table import empty_table
 from orderlens.sources.orders import scan_orders
 
+# State never expires, so it belongs on disk rather than on the heap, with only its changes saved per batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open, for as long as a query needs to copy them."""
+    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in supplied:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw messages as a stream under their declared schema, from a folder of Parquet files or a single one."""
@@ -74,7 +96,9 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``read_feed`` at an interval such as ``"1 minute"``; without one, stop once it has caught up."""
         writer = self.writer(scan_orders(feed, self.settings)).option("checkpointLocation", self.path("checkpoint"))
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        with _state_on_disk(feed.sparkSession):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has arrived so far and return the job's table."""

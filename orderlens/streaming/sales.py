@@ -79,7 +79,7 @@ class NetDailySales(FeedJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with (
             cached(latest_messages(batch, _COUNTED_COLUMNS)) as offered,
-            cached(supersede(self._winners.read(before=batch_id), offered)) as changes,
+            cached(supersede(self._winners, offered, before=batch_id)) as changes,
         ):
             self._winners.commit(changes, batch_id)
             self._totals.commit(self._new_totals(changes, batch_id), batch_id)

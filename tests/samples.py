@@ -91,6 +91,7 @@ _DATES = [
     *("3/9/2025", "3-9-2025", "09 mar 2025", " 7  Jul\t2025 ", "2025-8-1", "12/12/2024", "2/29/2024", "1 Jan 0001"),
     *("1582-10-10", "30-12-2011", "25/03/2025", "2023-02-29", "1/1/0000", "3/9/25", "9 March 2025", "2025-03-09 10:00"),
 ]
+_DISCOUNTS = ["10%", " 10 % ", "1E-1", ".6", "0", "-0.00001", "0.50004", "0.12345", "70", "abc%", "1d", "inf"]
 _AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -2.0, 0.5, 1.005, 2.03, 100.01, 180.01, 0.0004, 12345678.5]
 _ODD_CELLS = {
     "order_id": [PLACEHOLDER, PLACEHOLDER, "e1", " E1", 'id,"x"', *_GAPS],
@@ -99,14 +100,14 @@ _ODD_CELLS = {
     "customer_id": ["CUST-2", "CUST-3", "cust-2", "Ω-4", "CUST-5\\", *_GAPS],
     "customer_name": ["o'brien-smith", "SAM  LEE", "Zoë  Ålund", 'Lee, "Sam"', "иван ПЕТРОВ", *_GAPS],
     "segment": ["home office", "CORPORATE", *_GAPS],
-    "region": [" nORTH ", "south", "unknown", "West\x1f", "East　", *_GAPS],
+    "region": [" nORTH ", "south", "unknown", "West\x1f", "East\u3000", *_GAPS],
     "state": ["ohio", "Iowa", *_GAPS],
     "city": ["akron", "Wells-next-the-sea", *_GAPS],
     "category": ["office  supplies", "camp & trail", *_GAPS],
     "sub_category": ["3d scanners", "cables/hubs", *_GAPS],
     "product_name": ["Desk Phne", "Desk Phoné", "Desk Pne", "Hub 12", "Hub 13", "Hbu 12", "Hb 12", "📦箱 " * 700, *_GAPS],
     "ship_mode": ["two-day air", "UNKNOWN", *_GAPS],
-    "discount": ["10%", " 10 % ", "1E-1", ".6", "0", "-0.00001", "0.50004", "0.12345", "70", "abc%", "1d", "inf", *_GAPS],
+    "discount": _DISCOUNTS + _GAPS,
     "payment_status": ["failed", " REFUNDED", "Pending", "waived", *_GAPS],
     "order_status": ["cancelled", "RETURNED\r\n", "completed ", "on hold", "region", "a.b `c`", "(blank)", *_GAPS],
     **dict.fromkeys(schema.AMOUNT_COLUMNS, _AMOUNTS),
@@ -143,7 +144,8 @@ def _awkward_feed(rng: random.Random, history: list[dict]) -> list[dict]:
         received = START + timedelta(hours=rng.randrange(0, 96, 6))
         delay = rng.choice([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), -timedelta(days=1)])
         envelope = {"source_system": rng.choice(["shop", "Unknown", "NA", None]), "received_at": received}
-        messages.append({**order, **envelope, "feed_id": feed_id, "updated_at": rng.choice([received - delay] * 5 + [None])})
+        updated = rng.choice([received - delay] * 5 + [None])
+        messages.append({**order, **envelope, "feed_id": feed_id, "updated_at": updated})
     messages += rng.choices(messages, k=30)
     return rng.sample(messages, len(messages))
 
@@ -161,12 +163,17 @@ def _awkward_files(rng: random.Random) -> list[dict]:
         "lacking.csv": ["rebate", *names[3:]],
         "repeating.csv": [*names, "cost"],
     }
-    files = {"header-only.csv": [csv_line(names)], "open-header.csv": ['"order_id,x', "1,2"], "blank.csv": ["", "a", ""]}
+    files = {
+        "header-only.csv": [csv_line(names)],
+        "open-header.csv": ['"order_id,x', "1,2"],
+        "blank.csv": ["", "a", ""],
+    }
     for file_name, header in headers.items():
-        cells = [[record.get(name, rng.choice(["", "NA", "x"])) for name in header] for record in rng.sample(records, 25)]
+        drawn = rng.sample(records, 25)
+        cells = [[record.get(name, rng.choice(["", "NA", "x"])) for name in header] for record in drawn]
         lines = [csv_line(row, quote_all=file_name == "quoted.csv") for row in (header, *cells)]
         lines += ["", " ", lines[1] + ",", lines[2][:20], '"' + lines[3], lines[4] + '"x']
-        files[file_name] = ["﻿" * (file_name == "marked.csv") + lines[0], *lines[1:]]
+        files[file_name] = ["\ufeff" * (file_name == "marked.csv") + lines[0], *lines[1:]]
     rows = [
         {"file_name": file_name, "line_no": 3 + 2 * place, "line_text": text}
         for file_name, lines in files.items()
@@ -176,9 +183,10 @@ def _awkward_files(rng: random.Random) -> list[dict]:
 
 
 def _awkward_rules() -> list[dict]:
+    bounds = (2.5, NAN, INF, None)
     checks = [
         *((column, "required", None, None) for column in ("order_id", "segment", "order_date", "cost", "Cost", None)),
-        *(("shipping_delay_days", kind, bound, None) for kind in ("minimum", "maximum") for bound in (2.5, NAN, INF, None)),
+        *(("shipping_delay_days", kind, bound, None) for kind in ("minimum", "maximum") for bound in bounds),
         ("profit_margin", "minimum", 0.0, None),
         ("order_date", "minimum", 0.0, None),
         ("region", "maximum", 1.0, None),

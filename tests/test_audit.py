@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from orderlens import ConflictRule, Settings, audit_orders, cleaned_orders
+from orderlens.operators import extracts
 from orderlens.operators.rules import RULES
 from orderlens.reports import quality
 from orderlens.schema import CLEANED_COLUMNS
@@ -65,12 +66,20 @@ CASES = {
         {"calculated_sales": 1.01},
         [],
     ),
-    "cancelled": ({"order_status": "cancelled"}, {"order_status": "Cancelled"}, [NOT_COMPLETED]),
+    "cancelled": (
+        {"order_status": "cancelled", "payment_status": "refunded"},
+        {"order_status": "Cancelled", "payment_status": "Refunded"},
+        [NOT_COMPLETED],
+    ),
     "no status": ({"order_status": None}, {"order_status": None}, [NOT_COMPLETED]),
     "failed payment": ({"payment_status": "Failed"}, {}, []),
     "no category": ({"category": None}, {"category": None}, []),
     "AA first": ({"order_id": "AA"}, {"copies": 2}, [COPY]),
-    "AA respelled": ({"order_id": "AA", "region": "NORTH", "discount": "10%", "order_date": "5/24/2024"}, REMOVED, [COPY]),
+    "AA respelled": (
+        {"order_id": "AA", "region": "NORTH", "discount": "10%", "order_date": "5/24/2024"},
+        REMOVED,
+        [COPY],
+    ),
     "AB first": ({"order_id": "AB"}, {}, [CONFLICT]),
     "AB second": ({"order_id": "AB", **RETURNED}, {}, [SALES, NOT_COMPLETED, CONFLICT]),
     "AAB first": ({"order_id": "AAB"}, {}, [COPY, CONFLICT]),
@@ -115,6 +124,19 @@ def test_issues_are_counted_before_duplicates_are_removed(edge_orders):
     assert quality.flagged_rows(audited).count() == 19
 
 
+def test_working_sets(edge_orders):
+    audited = audit_orders(edge_orders)
+    cleaned = cleaned_orders(audited)
+    sizes = {
+        "completed": extracts.completed_orders(cleaned).count(),
+        "non_completed": extracts.non_completed_orders(cleaned).count(),
+        "problem_payment": extracts.problem_payments(cleaned).count(),
+        "flagged": extracts.flagged_orders(audited).count(),
+    }
+    assert sizes == {"completed": 29, "non_completed": 4, "problem_payment": 2, "flagged": 24}
+    assert dict(rows_of(extracts.order_extracts(audited).groupBy("extract_name").count())) == sizes
+
+
 def test_stored_order_of_rows_does_not_matter(edge_orders):
     shuffled = edge_orders.repartition(5).sortWithinPartitions("row_id", ascending=False)
     cleaned = cleaned_orders(audit_orders(shuffled))

@@ -58,7 +58,8 @@ def test_months_are_restated_once(spark, tmp_path):
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
     orders = CurrentOrders(spark, str(tmp_path))
     orders.start_from(scanned(spark, {"order_id": "A"}, {"order_id": "A", "city": "Akron"}, {"order_id": PLACEHOLDER}))
-    newer = delivery(spark, message(10, hours=5, city=None), message(11, order_id=PLACEHOLDER), message(12, order_id="NA"))
+    unusable = (message(11, order_id=PLACEHOLDER), message(12, order_id="NA"))
+    newer = delivery(spark, message(10, hours=5, city=None), *unusable)
     older = delivery(spark, message(20, hours=1, city="Kent"), message(21, order_id="B"))
     for messages in (newer, older, newer):
         orders.upsert(messages)

@@ -60,7 +60,8 @@ def test_very_long_cells_are_processed_whole(spark):
 
 
 def test_parse_fraction(spark):
-    readable = {"0.2": 0.2, ".5": 0.5, "5.": 5, "70": 70, "15E-2": 0.15, " +0.1\xa0": 0.1, " 15 % ": 0.15, "-5%%": -0.05}
+    readable = {"0.2": 0.2, ".5": 0.5, "5.": 5, "70": 70, "15E-2": 0.15, " +0.1\xa0": 0.1}
+    readable |= {" 15 % ": 0.15, "-5%%": -0.05}
     unreadable = [None, "", "%", ".", "abc%", "10% off", "1 0", "10 % %", "0,15", "1d", "0x1p3", "inf", "1e999", "٣"]
     check(spark, parse_fraction, readable | dict.fromkeys(unreadable))
     check(spark, parse_number, {" 3 ": 3, "3%": None, "3 pcs": None, "$1,200.00": None})
@@ -88,7 +89,8 @@ def test_parse_date_in_every_layout(spark):
         name = names[month - 1] if 1 <= month <= 12 else "Anf"
         texts = (f" {day}\xa0 {name} {year:04}", f"{month}/{day:02}/{year:04}", f"{day}-{month}-{year:04}\n")
         expected |= dict.fromkeys((*texts, f"{year:04}-{month:02}-{day}"), wanted)
-    others = [None, "", "3/9/25", "9 March 2025", "2025-03-09 00:00", "2025-03-09T", "3.9.2025", "3/9-2025", "003/9/2025"]
+    others = [None, "", "3/9/25", "9 March 2025", "2025-03-09 00:00", "2025-03-09T"]
+    others += ["3.9.2025", "3/9-2025", "003/9/2025"]
     check(spark, lambda text: parse_date(text, DEFAULTS.date_layouts), expected | dict.fromkeys(others))
 
 

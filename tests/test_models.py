@@ -1,5 +1,6 @@
 """Models against held-out data and simple baselines, and estimates against exact answers."""
 
+import random
 from datetime import date
 
 import numpy as np
@@ -89,14 +90,15 @@ def test_risk_ignores_what_is_known_only_later(spark):
 
 
 def test_drop_probability_beats_its_baselines(run, data_root):
-    conflicts = sql_result("audit_orders", str(data_root / "sf0.1")).select(["row_id", "conflicting_duplicate_order_id"])
+    rule = "conflicting_duplicate_order_id"
+    conflicts = sql_result("audit_orders", str(data_root / "sf0.1")).select(["row_id", rule])
     result = run("predict_review_drop", "sf0.1").merge(conflicts.to_pandas())
     assert result.drop_probability.between(0, 1).all()
     assert (result.role == "queued").sum() == sql_result("review_queue", str(data_root / "sf0.1")).num_rows
     train, holdout = result[result.role == "train"], result[result.role == "holdout"]
     assert len(holdout) >= 500
     assert log_loss(holdout.label, holdout.drop_probability) < log_loss(holdout.label, train.label.mean())
-    assert roc_auc(holdout.label, holdout.drop_probability) > roc_auc(holdout.label, holdout.conflicting_duplicate_order_id)
+    assert roc_auc(holdout.label, holdout.drop_probability) > roc_auc(holdout.label, holdout[rule])
 
 
 def test_margin_coefficients_solve_the_ridge_problem(run, audited):
@@ -119,7 +121,8 @@ def test_forecast_beats_the_same_month_a_year_earlier(run, completed):
     totals = completed.groupby(["region", "order_year", "order_month"]).calculated_sales.sum()
     known = result[result.order_year == 2025]
     actual, baseline = (
-        np.array([totals.get((row.region, year, row.order_month), 0) for row in known.itertuples()]) for year in (2025, 2024)
+        np.array([totals.get((row.region, year, row.order_month), 0) for row in known.itertuples()])
+        for year in (2025, 2024)
     )
     assert known.actual_sales.tolist() == pytest.approx(actual)
     assert np.abs(known.forecast_sales - actual).sum() < np.abs(baseline - actual).sum()
@@ -134,7 +137,8 @@ def test_order_counts_follow_growth_and_season_despite_a_stray_month():
 
 
 def test_only_earlier_orders_shape_the_forecast(spark):
-    rows = [{}, {"region": "South", "order_date": "1 Jan 1900"}, {**LATER, "quantity": 900}, {**LATER, "region": "West"}]
+    rows = [{}, {"region": "South", "order_date": "1 Jan 1900"}]
+    rows += [{**LATER, "quantity": 900}, {**LATER, "region": "West"}]
     forecast = forecast_monthly_sales(kept(spark, *rows), date(2025, 7, 1)).where("order_month = 8")
     assert sorted(rows_of(forecast)) == [("North", 2025, 8, pytest.approx(180), 81_000), ("South", 2025, 8, 0, 0)]
 
@@ -145,9 +149,9 @@ def test_planted_oddities_get_the_highest_scores(spark):
         amounts = {"unit_price": price, "quantity": quantity, "sales": sales, "cost": cost, "profit": sales - cost}
         return {**amounts, "discount": str(discount), "ship_date": str(np.datetime64("2024-05-24") + days)}
 
-    rng = np.random.default_rng(4)
+    rng = random.Random(4)
     usual = [
-        order(float(rng.integers(80, 120)), int(rng.integers(1, 5)), rng.uniform(0.5, 0.7), 0.1, int(rng.integers(1, 6)))
+        order(rng.randrange(80, 120), rng.randrange(1, 5), rng.uniform(0.5, 0.7), days=rng.randrange(1, 6))
         for _ in range(300)
     ]
     planted = {

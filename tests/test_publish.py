@@ -53,7 +53,8 @@ def test_display_copies(published, tmp_path):
     assert [row["total_calculated_sales"] for row in shown] == [
         f"${float(row['total_calculated_sales']):,.2f}" for row in plain
     ]
-    widths = {(row["table_name"], row["column_name"]): int(row["width"]) for row in csv_rows(tmp_path / "column_widths")}
+    columns = csv_rows(tmp_path / "column_widths")
+    widths = {(row["table_name"], row["column_name"]): int(row["width"]) for row in columns}
     assert {table for table, _ in widths} == set(BUNDLE_OF)
     assert (widths["cleaned_orders", "ship_date"], widths["duplicate_summary", "Metric"]) == (13, 40)
 

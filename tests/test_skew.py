@@ -37,8 +37,10 @@ def skewed_dir(tmp_path_factory) -> str:
         *({"order_id": "PAIRED", "city": f"Town {n // 2}"} for n in range(HEAVY)),
         *({"order_id": None, "unit_price": float(rng.randrange(HEAVY))} for _ in range(HEAVY)),
     ]
-    feed = [message(n, hours=n, order_id=key, profit=0.0) for n, key in enumerate(["COPIED", "SHARED", "PAIRED", None] * 2)]
-    return write_tables(tmp_path_factory.mktemp("skewed"), raw_orders=orders(*rng.sample(rows, len(rows))), order_feed=feed)
+    keys = ["COPIED", "SHARED", "PAIRED", None] * 2
+    feed = [message(n, hours=n, order_id=key, profit=0.0) for n, key in enumerate(keys)]
+    rng.shuffle(rows)
+    return write_tables(tmp_path_factory.mktemp("skewed"), raw_orders=orders(*rows), order_feed=feed)
 
 
 def largest_partition_share(rows) -> float:
@@ -60,8 +62,7 @@ def largest_partition_share(rows) -> float:
         "stream_conflict_alerts",
     ],
 )
-def test_heavy_groups_give_whole_results(spark, skewed_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
+def test_heavy_groups_give_whole_results(spark, skewed_dir, name):
     assert_same_rows(rows_of(QUERIES[name](spark, skewed_dir)), rows_of(sql_result(name, skewed_dir)))
 
 
@@ -91,14 +92,17 @@ def test_group_totals_equal_a_window_but_stay_balanced(keyed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, False), (10**6, True)])
-def test_lookup_broadcasts_only_what_measures_small(spark, keyed, monkeypatch, capsys, how, limit, is_broadcast):
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", limit)
+@pytest.mark.parametrize("limit", ["-1", "1k", "1MB"])
+def test_lookup_broadcasts_only_what_measures_small(spark, keyed, capsys, how, limit):
     facts = spark.range(0, 600, 2).select(F.col("id").alias("key"), F.lit("fact").alias("fact"))
-    joined = skew.lookup(keyed, facts, ["key"], ["id"], how)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = skew.lookup(keyed, facts, ["key"], ["id"], how)
     assert_same_rows(rows_of(joined), rows_of(keyed.join(facts, "key", how)))
     joined.explain()
-    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    plan = capsys.readouterr().out
+    assert ("_salt" in plan) == (limit != "1MB")
+    assert ("bit_or" in plan) == (limit == "1k" and how in ("inner", "left_semi"))
+    assert ("Broadcast" in plan) == (limit == "1MB" or "bit_or" in plan)
 
 
 def test_narrowing_matches_null_keys(spark, keyed):
@@ -124,10 +128,10 @@ def test_components_of_long_chains_hubs_and_pairs(spark):
     chain, star, rest = nodes[:3000], nodes[3000:6000], nodes[6000:]
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], spoke) for spoke in star), *pairs, *pairs[:9], ("alone", "alone")]
-    left, right = zip(*edges)
+    graph = spark.createDataFrame(pa.table(list(zip(*edges)), ["left", "right"]))
 
     members = {}
-    for node, component in rows_of(connected_components(spark.createDataFrame(pa.table({"left": left, "right": right})))):
+    for node, component in rows_of(connected_components(graph)):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
     assert all(component in group for component, group in members.items())

@@ -44,7 +44,8 @@ def test_typed_columns_are_accepted(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([{**SOUND_ORDER, **typed, "order_id": 17}]), tmp_path / "orders.parquet")
     orders = read_orders(spark, str(tmp_path))
     assert orders.schema.simpleString() == RAW_ORDERS_SCHEMA.simpleString()
-    assert rows_of(audit_orders(orders).select("order_id", "shipping_delay_days", "data_quality_flag")) == [("17", 3, "OK")]
+    audited = audit_orders(orders)
+    assert rows_of(audited.select("order_id", "shipping_delay_days", "data_quality_flag")) == [("17", 3, "OK")]
 
 
 def test_csv_rows_are_numbered_in_source_order(spark, tmp_path):
@@ -70,7 +71,7 @@ def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
 
 def test_every_record_is_either_loaded_or_rejected_with_a_reason(spark, tmp_path):
     sound = record(product_name='6" \\ pipe, bent', sales="$1,200.00")
-    (tmp_path / "good.csv").write_text("\n".join(["﻿" + HEADER, sound, "", "a,b", sound + ",", sound[:-1]]))
+    (tmp_path / "good.csv").write_text("\n".join(["\ufeff" + HEADER, sound, "", "a,b", sound + ",", sound[:-1]]))
     (tmp_path / "headless.csv").write_text("\n".join([sound, sound]))
     exports = Exports(read_export_lines(spark, str(tmp_path)))
     assert rows_of(exports.loaded().select("line_no", "product_name", "sales")) == [(2, '6" \\ pipe, bent', None)]
@@ -84,9 +85,11 @@ def test_every_record_is_either_loaded_or_rejected_with_a_reason(spark, tmp_path
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_writing_loses_nothing(spark, tmp_path, file_format):
-    ids = [" padded ", "a,b", '"', '""', 'say "x"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#1", "﻿id", "箱📦", None]
+    ids = [" padded ", "a,b", '"', '""', 'say "x"', "\\", '\\"', "a\nb", "a\r\nb"]
+    ids += ["\r", "\t", "#1", "\ufeffid", "箱📦", None]
     odd = {"region": " ", "city": None, "order_date": "1 Jan 0001", "ship_date": "30-12-2011", "cost": 1e-7 / 3}
-    cleaned = cleaned_orders(audit_orders(scanned(spark, *({"order_id": key, "customer_id": key, **odd} for key in ids))))
+    orders = scanned(spark, *({"order_id": key, "customer_id": key, **odd} for key in ids))
+    cleaned = cleaned_orders(audit_orders(orders))
     for table in (cleaned, cleaned.limit(0)):
         write_table(table, str(tmp_path), "orders", file_format)
         stored = read_published(spark, str(tmp_path), "orders", file_format)
