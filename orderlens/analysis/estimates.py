@@ -20,10 +20,10 @@ PERCENTILE_MEASURES = {
 }
 FREQUENT_KEY_COLUMNS = ("order_id", "customer_id", "customer_name", "product_name")
 
-# 2^15 registers give a standard error of 0.6%.
-_HLL_LOG_REGISTERS = 15
+# 2^14 registers give a standard error of 0.8%.
+_HLL_LOG_REGISTERS = 14
 # Ranks are off by about one part in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2500
 # Counts are off by less than 0.1% of the rows.
 _TRACKED_VALUES = 3000
 _MERGE_GROUPS = 256

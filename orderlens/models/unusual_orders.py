@@ -38,7 +38,7 @@ def _traits() -> dict[str, Column]:
 
 
 def _norm(trait: str) -> Column:
-    return F.percentile_approx(trait, [0.1, 0.5, 0.9]).alias(f"{trait}_norm")
+    return F.percentile_approx(trait, [0.1, 0.5, 0.9], accuracy=1000).alias(f"{trait}_norm")
 
 
 def _as_deviations(orders: DataFrame) -> DataFrame:

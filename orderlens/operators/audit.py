@@ -18,7 +18,8 @@ def audit_orders(scanned: DataFrame, settings: Settings = DEFAULTS, also_compare
     """Clean and judge scanned orders without dropping any.
 
     The result has ``AUDIT_TRAIL_COLUMNS``, the discount as read, and the columns of ``mark_duplicates``.
-    Cleaning comes after the shuffle, so a caller pays only for the columns that it selects.
+    Cleaning comes after the shuffle, so a caller pays only for the columns that it selects. The call itself reads
+    the order ids once, to find those that are too frequent for one task.
 
     Args:
         scanned: Orders from ``read_orders``, with a unique ``row_id`` that gives their source order.

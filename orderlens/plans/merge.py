@@ -1,6 +1,6 @@
 """A cleaned table that takes later deliveries and always equals a full rerun over everything received."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -50,9 +50,12 @@ class MergedOrders:
             .transform(with_origin, FEED, "feed_id")
             .select(*ORIGIN_KEY, *VALUE_COLUMNS, *ROW_RULES)
         )
-        touched = materialize(self._table.read(lambda rows: narrow_to_keys(rows, messages, ["order_id"], ORIGIN_KEY)))
-        unseen = messages.join(touched.select(*ORIGIN_KEY), list(ORIGIN_KEY), "left_anti")
-        self._table.commit(self._changes(materialize(touched.unionByName(unseen, allowMissingColumns=True))))
+        touched = self._table.read(lambda rows: narrow_to_keys(rows, messages, ["order_id"], ORIGIN_KEY))
+        # A message that is itself a stored row meets it here, and the stored row, which has a flag text, stays.
+        stored_first = Window.partitionBy(*ORIGIN_KEY).orderBy(F.asc_nulls_last("data_quality_flag"))
+        pool = touched.unionByName(messages, allowMissingColumns=True)
+        pool = pool.withColumn("seen", F.row_number().over(stored_first)).where("seen = 1").drop("seen")
+        self._table.commit(self._changes(materialize(pool)))
 
     def _changes(self, pool: DataFrame) -> DataFrame:
         """New survivors, stored rows whose flags change, and deletions of stored rows that an earlier copy displaces.

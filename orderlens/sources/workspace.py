@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.sources import filesystem
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """True for a session that runs in one local process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderlens-"))
     return context.getCheckpointDir()

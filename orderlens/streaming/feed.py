@@ -1,5 +1,6 @@
 """Reading the order feed as a stream, and what all feed jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources import filesystem
 from orderlens.sources.keyed_table import empty_table
 from orderlens.sources.orders import scan_orders
+from orderlens.sources.workspace import is_single_machine
 
 # State never expires, so it belongs on disk rather than on the heap, with only its changes saved per batch.
 _STATE_SETTINGS = {
@@ -22,15 +24,20 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, for as long as a query needs to copy them."""
-    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store, and Spark does not merge small ones as it does in batch jobs.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    supplied = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in supplied:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         yield
     finally:
         for name in supplied:
@@ -51,10 +58,11 @@ def drop_repeats(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pass on the first row for each combination of ``columns``.
 
     Streaming deduplication does not combine before it shuffles, so a row that is repeated very often would all
-    go to one task. A first step leaves one copy per input partition; the price is a second state store.
+    go to one task. A first step, which remembers only digests, leaves one copy per input partition.
     """
-    per_partition = stream.withColumn("_partition", F.spark_partition_id()).dropDuplicates([*columns, "_partition"])
-    return per_partition.drop("_partition").dropDuplicates(list(columns))
+    sighting = F.unhex(F.sha2(F.to_json(F.struct(*columns, F.spark_partition_id())), 256))
+    per_partition = stream.withColumn("_sighting", sighting).dropDuplicates(["_sighting"]).drop("_sighting")
+    return per_partition.dropDuplicates(list(columns))
 
 
 class BatchFolders:
@@ -97,7 +105,7 @@ class FeedJob(ABC):
         """Follow ``read_feed`` at an interval such as ``"1 minute"``; without one, stop once it has caught up."""
         writer = self.writer(scan_orders(feed, self.settings)).option("checkpointLocation", self.path("checkpoint"))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_on_disk(feed.sparkSession):
+        with _STARTING, _state_defaults(feed.sparkSession):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

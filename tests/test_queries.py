@@ -6,8 +6,9 @@ import pytest
 
 from orderlens.queries.catalog import QUERIES
 from orderlens.queries.sql import statement, statement_names
+from orderlens.schema import AMOUNT_COLUMNS
 from tests.compare import assert_same_rows, rows_of, sql_result
-from tests.samples import write_tables
+from tests.samples import orders, write_tables
 
 DATA_SETS = ("ordinary", "awkward", "empty")
 
@@ -15,7 +16,10 @@ DATA_SETS = ("ordinary", "awkward", "empty")
 @pytest.fixture(scope="module")
 def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
     empty = write_tables(tmp_path_factory.mktemp("empty"))
-    return {"ordinary": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty}
+    overflowing = [{"quantity": 1e200, "unit_price": 1e200, "discount": discount} for discount in ("0", "1", "1e305")]
+    vast = [{name: value} for name in AMOUNT_COLUMNS for value in (1.7e308, -1e30, 5e-324)]
+    extreme = write_tables(tmp_path_factory.mktemp("extreme"), raw_orders=orders(*overflowing, *vast, {}))
+    return {"ordinary": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty, "extreme": extreme}
 
 
 @pytest.fixture(scope="module")
@@ -47,5 +51,13 @@ def test_estimates_and_models_survive_odd_tables(results, name, data_set):
     assert (results[name, data_set].result().num_rows == 0) == (data_set == "empty")
 
 
+@pytest.mark.parametrize("data_set", ["extreme"])
+@pytest.mark.parametrize(
+    "name", ["export_formatted_outputs", "mismatch_causes", "unit_price_outliers", "forecast_monthly_sales"]
+)
+def test_amounts_at_the_limits_of_a_double_stop_nothing(results, name, data_set):
+    assert results[name, data_set].result().num_rows > 0
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(statement_names()) <= QUERIES.keys()
