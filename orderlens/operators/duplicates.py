@@ -14,7 +14,7 @@ A window sees only part of a key or version that is split in this way. The total
 aggregate instead, which combines before it shuffles, and are broadcast to their rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,21 +63,20 @@ def mark_duplicates(
     block = [key, *block_by]
     threshold, (in_heavy_key, in_heavy_block) = find_heavy_groups(rows, [[key], block])
     rows = rows.withColumns({_WEIGHT: F.lit(1) if weight is None else weight, _POSITION: F.col(position)})
+    countable = rows if in_heavy_block is None else _merge_identical(rows.drop(position))
 
-    laned, lane, countable = rows, F.xxhash64(key), rows
+    lane = F.xxhash64(key)
     if in_heavy_key is not None:
         lane = F.when(in_heavy_key, F.xxhash64(*block)).otherwise(lane)
+    laned = rows.withColumn(_LANE, lane)
     if in_heavy_block is not None:
-        countable = _merge_identical(rows.drop(position))
         heavy_versions = _versions(countable.where(in_heavy_block), version).where(F.col("copies") > threshold)
-        laned = _with_split_totals(rows.withColumn(_VERSION, F.when(in_heavy_block, version)), heavy_versions, _VERSION)
-        own_lane = F.when(F.isnotnull(_SPLIT_TOTALS), F.xxhash64(position))
-        lane = own_lane.when(in_heavy_block, F.xxhash64(_VERSION)).otherwise(lane)
+        laned = _spread_by_version(laned, F.when(in_heavy_block, version), heavy_versions)
 
-    marked = _compare_in_lanes(laned.withColumn(_LANE, lane).drop(_VERSION).repartition(_LANE), key, version)
+    marked = _compare_in_lanes(laned.repartition(_LANE), key, version)
     if in_heavy_key is not None:
-        versions = _versions(countable.where(in_heavy_key & F.isnotnull(key)), version).withColumn("kept", F.lit(True))
-        heavy_keys = versions.groupBy(F.col(_VERSION)[key].alias(key)).agg(*_named(_key_totals()))
+        # Spark drops this join, and the scan behind it, from queries that use no key totals.
+        heavy_keys = _keys(_versions(countable.where(in_heavy_key & F.isnotnull(key)), version), key)
         marked = _prefer_split_totals(_with_split_totals(marked, heavy_keys, key), _key_totals())
     return marked.drop(_LANE, _VERSION, _WEIGHT, _POSITION)
 
@@ -97,7 +96,19 @@ def _named(totals: Mapping[str, Column]) -> list[Column]:
     return [total.alias(name) for name, total in totals.items()]
 
 
+def _spread_by_version(laned: DataFrame, version: Column, heavy_versions: DataFrame) -> DataFrame:
+    """Move rows whose ``version`` is not null to its lane, and the copies of a heavy version to lanes of their own."""
+    lane = (
+        F.when(F.isnotnull(_SPLIT_TOTALS), F.xxhash64(_POSITION))
+        .when(F.isnotnull(_VERSION), F.xxhash64(_VERSION))
+        .otherwise(F.col(_LANE))
+    )
+    with_totals = _with_split_totals(laned.withColumn(_VERSION, version), heavy_versions, _VERSION)
+    return with_totals.withColumn(_LANE, lane).drop(_VERSION)
+
+
 def _compare_in_lanes(laned: DataFrame, key: str, version: Column) -> DataFrame:
+    """Total each version and key within its lane. All windows share the partitioning by lane."""
     same_key, same_version = Window.partitionBy(_LANE, key), Window.partitionBy(_LANE, key, _VERSION)
     has_key = F.isnotnull(key)
     return (
@@ -118,16 +129,24 @@ def _merge_identical(rows: DataFrame) -> DataFrame:
 
 
 def _versions(rows: DataFrame, version: Column) -> DataFrame:
+    """The totals of each version, as an aggregate."""
     return rows.withColumn(_VERSION, version).groupBy(_VERSION).agg(*_named(_version_totals()))
 
 
+def _keys(versions: DataFrame, key: str) -> DataFrame:
+    """The totals of each key, as an aggregate in which a version stands for its kept row."""
+    kept_rows = versions.select(F.col(_VERSION)[key].alias(key), "copies", F.lit(True).alias("kept"))
+    return kept_rows.groupBy(key).agg(*_named(_key_totals()))
+
+
 def _with_split_totals(rows: DataFrame, totals: DataFrame, on: str) -> DataFrame:
     """Attach the totals of heavy groups, whose number ``find_heavy_groups`` bounds."""
     packed = totals.select(on, F.struct(*totals.drop(on).columns).alias(_SPLIT_TOTALS))
     return rows.join(F.broadcast(packed), on, "left")
 
 
-def _prefer_split_totals(rows: DataFrame, names: Mapping[str, Column]) -> DataFrame:
+def _prefer_split_totals(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace a window's partial totals by the attached whole ones, on the rows that have them."""
     if _SPLIT_TOTALS not in rows.columns:
         return rows
     return rows.withColumns({name: F.coalesce(f"{_SPLIT_TOTALS}.{name}", name) for name in names}).drop(_SPLIT_TOTALS)

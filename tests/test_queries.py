@@ -4,9 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from orderlens.analysis.rule_sheet import business_rule_violations
+from orderlens.queries import inputs
 from orderlens.queries.catalog import QUERIES
 from orderlens.queries.sql import statement, statement_names
 from orderlens.schema import AMOUNT_COLUMNS
+from orderlens.sources.workspace import materialize
 from tests.compare import assert_same_rows, rows_of, sql_result
 from tests.samples import orders, write_tables
 
@@ -59,5 +62,11 @@ def test_amounts_at_the_limits_of_a_double_stop_nothing(results, name, data_set)
     assert results[name, data_set].result().num_rows > 0
 
 
+def test_a_long_rule_sheet_is_checked_in_several_passes(spark, awkward_dir):
+    cleaned, sheet = materialize(inputs.cleaned(spark, awkward_dir)), inputs.rule_sheet(spark, awkward_dir)
+    outcomes = business_rule_violations(cleaned, sheet, rules_per_pass=4)
+    assert_same_rows(rows_of(outcomes), rows_of(sql_result("business_rule_violations", awkward_dir)))
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(statement_names()) <= QUERIES.keys()

@@ -70,6 +70,16 @@ def test_the_audit_spreads_heavy_groups(spark, skewed_dir):
     assert largest_partition_share(inputs.audited(spark, skewed_dir).select("copies")) < 0.16
 
 
+def test_heavy_keys_are_totalled_only_for_queries_that_need_conflicts(spark, skewed_dir, capsys):
+    audited = inputs.audited(spark, skewed_dir)
+
+    def scans(name: str) -> int:
+        audited.select(name).explain()
+        return capsys.readouterr().out.count("FileScan")
+
+    assert scans("kept") == scans("conflicting_duplicate_order_id") - 1
+
+
 @pytest.fixture(scope="module")
 def keyed(spark):
     number = F.col("id")
