@@ -101,12 +101,14 @@ def run_pipeline(
     scanned = read_orders(to.spark, source, source_format, settings)
     audited = audit_orders(scanned, settings, also_compare=extra_columns(scanned))
     with cached(audited.select(*dict.fromkeys((*CLEANED_COLUMNS, *quality.QUALITY_INPUT_COLUMNS)))) as audited:
-        publish_cleaned(audited, to)
-        reports = (
+        # The cache is filled first, or each of the three would start its own audit.
+        audited.count()
+        bundles = (
             lambda: publish_quality_report(audited, to, settings),
             lambda: publish_kpi_report(cleaned_orders(audited), to),
+            lambda: publish_cleaned(audited, to),
         )
-        metrics, _ = side_by_side(to.spark, lambda publish: publish(), reports)
+        metrics, *_ = side_by_side(to.spark, lambda publish: publish(), bundles)
     summary = quality.combined_summary(metrics).collect()
     for line in summary:
         logger.info("%s: %d", line.Metric, line.Count)
