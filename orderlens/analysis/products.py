@@ -44,7 +44,8 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     Every name is cut open at each place, either between two characters or around one that is not a digit. Names
     that leave the same text on both sides of a cut are all within one edit of each other, so each is linked to
     the first of them and no pairs are formed. Such a group has at most one name per Unicode character. Only
-    hashes of the two sides are shuffled, and each link is then checked against the names themselves.
+    hashes of the two sides are shuffled, and each link is then checked against the names themselves. The hashing
+    grows with the square of a name's length, which starts to tell at tens of thousands of characters.
 
     Args:
         names: A unique ``name_id`` and its ``name``.

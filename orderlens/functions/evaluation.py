@@ -1,11 +1,23 @@
-"""Two guards against evaluating a costly expression more than once per row."""
+"""Guards against building or evaluating a costly expression more often than needed."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once[**Arguments, Built](build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
+    """Remember the expressions that a function builds, for the JVM that they live in.
+
+    Every Column call is a trip from Python to the JVM, and the parsers take thousands of them. Expressions refer
+    to columns by name and hold no data, so they fit any DataFrame.
+    """
+    per_jvm = cache(lambda jvm, *args, **kwargs: build(*args, **kwargs))
+    return wraps(build)(lambda *args, **kwargs: per_jvm(SparkContext._gateway, *args, **kwargs))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Return ``use(value)``, evaluating ``value`` once however often ``use`` mentions it.
 

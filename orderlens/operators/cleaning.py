@@ -1,17 +1,12 @@
-"""Cleaning that needs one row at a time. It is all projections, so it serves tables and streams alike.
-
-Every Column call is a trip from Python to the JVM and the parsers take thousands of them, so the larger
-expressions are built once and cached. They refer to columns by name and fit any DataFrame.
-"""
+"""Cleaning that needs one row at a time. It is all projections, so it serves tables and streams alike."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import amounts, dates
-from orderlens.functions.evaluation import pinned
+from orderlens.functions.evaluation import built_once, pinned
 from orderlens.functions.names import column
 from orderlens.functions.numbers import is_percent_string, parse_fraction, round_scaled
 from orderlens.functions.text import tidy_text
@@ -22,12 +17,12 @@ from orderlens.settings import DEFAULTS, Settings
 FILLED_COLUMNS = ("region", "ship_mode")
 
 
-@cache
+@built_once
 def _tidied(name: str) -> Column:
     return pinned(tidy_text(F.col(name)))
 
 
-@cache
+@built_once
 def _parsed_cells(settings: Settings) -> Mapping[str, Column]:
     return {
         **{name: _tidied(name) for name in TEXT_COLUMNS},
@@ -46,7 +41,7 @@ def _cleaned_discount(parsed: Column) -> Column:
     return round_scaled(filled_discount(parsed), amounts.RATIO_PLACES)
 
 
-@cache
+@built_once
 def _derived_fields() -> Mapping[str, Column]:
     order_date = F.col("order_date")
     return {
@@ -57,7 +52,7 @@ def _derived_fields() -> Mapping[str, Column]:
     }
 
 
-@cache
+@built_once
 def _calculated_amounts() -> Mapping[str, Column]:
     sales = amounts.calculated_sales(F.col("quantity"), F.col("unit_price"), F.col("cleaned_discount"))
     profit = amounts.calculated_profit(sales, F.col("cost"))
@@ -100,7 +95,7 @@ def clean_rows(scanned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def cleaned_content(settings: Settings, extra_columns: tuple[str, ...] = ()) -> Column:
     """What ``clean_rows`` would make of a scanned row's order columns, as one struct to compare rows by.
 

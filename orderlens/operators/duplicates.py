@@ -15,11 +15,11 @@ aggregate instead, which combines before it shuffles, and are broadcast to their
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.evaluation import built_once
 from orderlens.functions.names import column
 from orderlens.operators.skew import find_heavy_groups
 from orderlens.settings import ConflictRule
@@ -81,12 +81,12 @@ def mark_duplicates(
     return marked.drop(_LANE, _VERSION, _WEIGHT, _POSITION)
 
 
-@cache
+@built_once
 def _version_totals() -> Mapping[str, Column]:
     return {"copies": F.sum(_WEIGHT), "first_position": F.min(_POSITION)}
 
 
-@cache
+@built_once
 def _key_totals() -> Mapping[str, Column]:
     copies = F.when(F.col("kept"), F.col("copies"))
     return {"key_rows": F.sum(copies), "version_count": F.count(copies), "lone_rows": F.count_if(copies == 1)}

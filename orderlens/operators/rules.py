@@ -1,12 +1,13 @@
 """The fourteen quality rules. Their names and order are part of the published output."""
 
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.evaluation import built_once
 from orderlens.schema import AMOUNT_COLUMNS, COMPLETED
 from orderlens.settings import Settings
 
@@ -29,7 +30,7 @@ NO_FLAG = "OK"
 FLAG_SEPARATOR = "; "
 
 
-@cache
+@built_once
 def all_amounts_present() -> Column:
     """True when quantity, price, sales, cost and profit are all there, which makes a zero discount a safe guess."""
     return reduce(and_, (F.isnotnull(name) for name in AMOUNT_COLUMNS))
@@ -40,7 +41,7 @@ def any_fires(*rules: str) -> Column:
     return F.greatest(F.lit(False), *rules)
 
 
-@cache
+@built_once
 def row_rules(settings: Settings) -> Mapping[str, Column]:
     """The condition of each rule in ``ROW_RULES``, over parsed values whose gaps are not yet filled."""
     discount = F.col("parsed_discount")
@@ -70,7 +71,7 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(condition, undecided) for name, condition in rules.items()})
 
 
-@cache
+@built_once
 def flag_text(rules: tuple[str, ...] = RULES) -> Column:
     """The names of the rule columns that are true, joined by ``"; "``; ``OK`` if none is."""
     names = F.concat_ws(FLAG_SEPARATOR, *(F.when(F.col(name), name) for name in rules))

@@ -5,12 +5,12 @@ without changing a digit, which lets one pass over the orders feed many tables a
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import mean_ratio, to_basis_points, to_cents, to_dollars
+from orderlens.functions.evaluation import built_once
 
 SALES_TOTALS = ("total_calculated_sales", "total_calculated_profit", "order_count")
 SALES_MEASURES = (*SALES_TOTALS, "avg_profit_margin")
@@ -21,7 +21,7 @@ DELAY_PARTS = ("delay_days", "delay_rows")
 ALL_PARTS = (*SALES_PARTS, *MARGIN_PARTS, *DELAY_PARTS)
 
 
-@cache
+@built_once
 def _parts() -> Mapping[str, Column]:
     return {
         "sales_cents": to_cents(F.col("calculated_sales")),
@@ -68,7 +68,7 @@ def subtotals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _measures() -> Mapping[str, Column]:
     return {
         "total_calculated_sales": to_dollars(F.col("sales_cents")),

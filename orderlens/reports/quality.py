@@ -4,11 +4,11 @@ Issues are counted before duplicates are removed, so every copy counts.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.evaluation import built_once
 from orderlens.operators.extracts import flagged_orders
 from orderlens.operators.reshape import as_rows
 from orderlens.operators.rules import RULES, any_fires
@@ -32,7 +32,7 @@ ISSUE_SUMMARIES = tuple(
 )
 
 
-@cache
+@built_once
 def _metrics(settings: Settings) -> Mapping[str, Mapping[str, Column]]:
     """The aggregate behind each metric of each summary. Readers of the report match on these labels."""
     count = F.count_if

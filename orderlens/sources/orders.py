@@ -1,12 +1,12 @@
 """Reading orders: check their columns, give them the declared types and turn missing-value markers into nulls."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
+from orderlens.functions.evaluation import built_once
 from orderlens.functions.names import column
 from orderlens.functions.numbers import finite_or_null, parse_number
 from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, ORDER_COLUMNS, ROW_ID
@@ -34,7 +34,7 @@ def require_columns(table: DataFrame, required: Iterable[str], source: str) -> N
         raise MissingColumnsError(source, missing)
 
 
-@cache
+@built_once
 def _marker_literals(markers: tuple[str, ...]) -> list[Column]:
     return [F.lit(marker) for marker in markers]
 
@@ -44,7 +44,7 @@ def null_if_marker(text: Column, settings: Settings = DEFAULTS) -> Column:
     return F.when(~text.isin(_marker_literals(settings.missing_markers)), text)
 
 
-@cache
+@built_once
 def scanned_value(name: str, stored_as: DataType, settings: Settings = DEFAULTS) -> Column:
     """An order column in its declared type, with every form of "no value" turned into null."""
     value = F.col(name)
