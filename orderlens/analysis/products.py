@@ -50,13 +50,15 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     Args:
         names: A unique ``name_id`` and its ``name``.
     """
-    name, cut = F.col("name"), F.col("cut")
-    start = F.shiftright(cut, 1)
-    gap = F.substr(name, start + 1, cut.bitwiseAND(1))
-    before, after = F.left(name, start), F.substr(name, cut - start + 1)
+    # With four bytes to every character, a cut needs no scan of the text before it.
+    name, encoded, cut = F.col("name"), F.col("encoded"), F.col("cut")
+    start, width = F.shiftright(cut, 1) * 4, cut.bitwiseAND(1) * 4
+    before, after = F.substr(encoded, F.lit(1), start), F.substr(encoded, start + width + 1)
+    cuts_out_digit = F.substr(encoded, start + 1, width).between("0".encode("utf-32-be"), "9".encode("utf-32-be"))
     cuts = (
-        names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) * 2)))
-        .where(~gap.between("0", "9"))
+        names.withColumn("encoded", F.encode(name, "UTF-32"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) * 2)))
+        .where(~cuts_out_digit)
         .select(F.col("name_id").alias("left"), F.xxhash64(before).alias("before"), F.xxhash64(after).alias("after"))
     )
     candidates = (
