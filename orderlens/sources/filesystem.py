@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(content))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    write_bytes(spark, path, b"")
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:

@@ -40,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but Spark frees the shuffles behind the rows now instead of at some later collection."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a job reads them several times. Lost blocks are recomputed."""
