@@ -16,7 +16,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import cut_bytes, flat_bytes, run_starts
@@ -62,14 +62,15 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, compa
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
     ship_package(docs.sparkSession)
     flip = F.bitwise_not if keep == "largest" else lambda value: value
-    witnesses = F.lpad(F.hex(F.xxhash64(whole_text())), 16, "0"), F.lpad(F.hex(F.octet_length(whole_text())), 8, "0")
+    # Rows with an id are numbered below zero, so that they win even a tie at the last rank.
+    row = F.when(doc_id().isNull(), 0).otherwise(-1).bitwiseXOR(F.monotonically_increasing_id())
     rows = materialize(
         docs.select(
             doc_id(),
             *document_key(),
-            F.unhex(F.concat(F.sha2(whole_text(), 256), *witnesses)).alias("identity"),
+            _identity(whole_text()).alias("identity"),
             F.coalesce(flip(doc_id()), F.lit(LAST_ID)).alias("rank"),
-            F.monotonically_increasing_id().alias("row"),
+            row.alias("row"),
         )
     )
     groups = materialize(_tree_merge(rows, fan_in).where(F.col("group_size") > 1))
@@ -79,7 +80,7 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, compa
     alone = F.col("group_size").isNull()
     return marked.select(
         "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(flip(F.nullif("keep_rank", F.lit(LAST_ID)))).alias("keep_id"),
+        F.when(alone, F.col("doc_id")).when(F.col("keep_row") < 0, flip(F.col("keep_rank"))).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (alone | (F.col("row") == F.col("keep_row"))).alias("kept"),
         F.lower(F.hex(F.substring("identity", 1, 32))).alias("text_sha256"),
@@ -92,6 +93,11 @@ def drop_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     return keep_documents(docs, mark_copies(docs, keep).where("kept"))
 
 
+def _identity(text: Column) -> Column:
+    witnesses = F.lpad(F.hex(F.xxhash64(text)), 16, "0"), F.lpad(F.hex(F.octet_length(text)), 8, "0")
+    return F.unhex(F.concat(F.sha2(text, 256), *witnesses))
+
+
 def _require_equal_texts(docs: DataFrame, members: DataFrame) -> None:
     texts = docs.select(*document_key(), whole_text().alias("text"))
     versions = texts.join(members, list(KEY)).select("keep_row", "text").distinct()

@@ -48,7 +48,7 @@ def remove_repeated_passages(
         The rows with ``n_words``, ``n_removed``, ``removed_spans`` (half-open word ranges) and ``kept_text``, in
         which everything outside those spans keeps its white space.
     """
-    passages = shard_passages(docs, _WordWindows(min_words), shard_bytes)
+    passages = shard_passages(docs, WordWindows(min_words), shard_bytes)
     if (passages.agg(F.sum(F.length("content"))).first()[0] or 0) <= broadcast_bytes:
         return _stream_documents(docs, passages, min_words)
     spans = by_shard(passages).applyInArrow(lambda shard: _stream_shard(shard, min_words), SPAN_ROWS)
@@ -116,7 +116,7 @@ class SuffixAutomaton:
         return np.array(statistics, np.int64)
 
 
-class _WordWindows(Windows):
+class WordWindows(Windows):
     """Symbols are words. In a unit, each is followed by one space."""
 
     @property

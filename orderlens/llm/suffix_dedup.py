@@ -40,12 +40,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, shard_bytes: in
         The rows with ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal half-open byte ranges) and
         ``kept_bytes``, which is binary because a cut can fall inside a character.
     """
-    passages = shard_passages(docs, _ByteWindows(min_bytes), shard_bytes)
+    passages = shard_passages(docs, ByteWindows(min_bytes), shard_bytes)
     spans = by_shard(passages).applyInArrow(lambda shard: _repeated_spans(shard, min_bytes), SPAN_ROWS)
     return apply_spans(docs, spans, _without_spans, _RESULT)
 
 
-class _ByteWindows(Windows):
+class ByteWindows(Windows):
     """Symbols are bytes."""
 
     @property
