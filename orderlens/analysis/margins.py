@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import mean_ratio
+from orderlens.functions.amounts import Units, mean_ratio
 from orderlens.operators.extracts import completed_orders
 from orderlens.operators.totals import MARGIN_PARTS, measures, order_totals, roll_up
 from orderlens.sources.workspace import materialize
@@ -25,8 +25,8 @@ def subcategory_margin_drag(cleaned: DataFrame) -> DataFrame:
     Rows without a sub-category count for their category but are not listed.
     """
     category = Window.partitionBy("category")
-    points, rows = F.col("margin_points"), F.col("margin_rows")
-    category_points, category_rows = F.sum(points).over(category), F.sum(rows).over(category)
+    points, rows = Units.stored("margin_points"), F.col("margin_rows")
+    category_points, category_rows = points.total(over=category), F.sum(rows).over(category)
     return (
         _margin_totals(cleaned, *_PRODUCT_LINE)
         .select(
@@ -50,7 +50,7 @@ def region_margin_gap(cleaned: DataFrame) -> DataFrame:
     cells = materialize(_margin_totals(cleaned, "region", *_PRODUCT_LINE))
     overall_margin = roll_up(cells, []).select(*measures("avg_profit_margin")).scalar()
     line = Window.partitionBy(*_PRODUCT_LINE)
-    line_margin = mean_ratio(F.sum("margin_points").over(line), F.sum("margin_rows").over(line))
+    line_margin = mean_ratio(Units.stored("margin_points").total(over=line), F.sum("margin_rows").over(line))
     return (
         cells.withColumn("expected_total", line_margin * F.col("margin_rows"))
         .groupBy("region")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import RATIO_PLACES, calculated_sales, money_sum, reporting_gap, to_cents, to_dollars
 from orderlens.functions.numbers import round_scaled
-from orderlens.operators.reshape import total
 from orderlens.operators.rules import MISMATCH_RULES, any_fires
 from orderlens.schema import ROW_ID
 from orderlens.settings import DEFAULTS, Settings
@@ -50,14 +49,17 @@ def mismatch_causes(checked: DataFrame) -> DataFrame:
 def implied_discounts(checked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the reported sales say about each filled, negative or unusually high discount among ``clean_rows``.
 
-    ``finding`` is the first reading of the discount under which the sales reconcile. Failing that it is
-    ``other_discount`` if they imply one in the usual range, and otherwise ``unexplained``. Nothing is corrected.
+    ``finding`` is ``undecidable`` if the sales cannot tell, because they or the undiscounted value are missing or
+    that value is zero. Otherwise it is the first reading of the discount under which the sales reconcile; a filled
+    discount has only the reading ``no_discount``. Failing that it is ``other_discount`` if they imply one in the
+    usual range, and otherwise ``unexplained``. Nothing is corrected.
     """
-    quantity, price, discount, sales = map(F.col, ("quantity", "unit_price", "cleaned_discount", "sales"))
+    quantity, price, sales = map(F.col, ("quantity", "unit_price", "sales"))
+    recorded = F.when(~F.col("missing_discount_filled_as_zero"), F.col("cleaned_discount"))
     readings = {
-        "as_recorded": discount,
-        "sign_error": -discount,
-        "percent_as_number": discount / 100,
+        "as_recorded": recorded,
+        "sign_error": -recorded,
+        "percent_as_number": recorded / 100,
         "no_discount": F.lit(0.0),
     }
     gaps = {name: reporting_gap(sales, calculated_sales(quantity, price, rate)) for name, rate in readings.items()}
@@ -69,7 +71,7 @@ def implied_discounts(checked: DataFrame, settings: Settings = DEFAULTS) -> Data
         "order_id",
         "cleaned_discount",
         implied.alias("implied_discount"),
-        F.coalesce(*reconciling, otherwise).alias("finding"),
+        F.coalesce(F.when(implied.isNull(), "undecidable"), *reconciling, otherwise).alias("finding"),
     )
 
 
@@ -82,10 +84,10 @@ def reported_to_kpi_bridge(audited: DataFrame) -> DataFrame:
     kept, not_completed = F.col("kept"), F.col("non_completed_order")
     counted = kept & ~not_completed
     steps = {
-        "reported_sales": total(reported),
-        "duplicate_sales": total(reported, ~kept),
-        "non_completed_sales": total(reported, kept & not_completed),
-        "recalculation": total(calculated, counted) - total(reported, counted),
-        "kpi_sales": total(calculated, counted),
+        "reported_sales": reported.total(),
+        "duplicate_sales": reported.total(~kept),
+        "non_completed_sales": reported.total(kept & not_completed),
+        "recalculation": calculated.total(counted) - reported.total(counted),
+        "kpi_sales": calculated.total(counted),
     }
     return audited.groupBy("region").agg(*(to_dollars(cents).alias(name) for name, cents in steps.items()))

@@ -1,9 +1,9 @@
 """Further views of completed sales: a stricter definition, all subtotals, and the best and worst groups."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import money_sum, to_cents, to_dollars
+from orderlens.functions.amounts import Units, money_sum, to_cents, to_dollars
 from orderlens.operators.extracts import completed_orders
 from orderlens.operators.reshape import as_rows, total
 from orderlens.operators.rules import RULES, any_fires
@@ -26,7 +26,7 @@ def settled_sales_by_region(cleaned: DataFrame) -> DataFrame:
     sales, profit = F.col("calculated_sales"), F.col("calculated_profit")
     excluded = F.coalesce(F.col("payment_status").isin(*UNSETTLED_PAYMENT_STATUSES), F.lit(False))
     has_margin = ~excluded & sales.isNotNull() & profit.isNotNull()
-    profit_cents, sales_cents = (total(to_cents(amount), has_margin).cast("double") for amount in (profit, sales))
+    profit_cents, sales_cents = (to_cents(amount).total(has_margin).as_double() for amount in (profit, sales))
     return (
         completed_orders(cleaned)
         .groupBy("region")
@@ -44,18 +44,18 @@ def flagged_sales_exposure(kept: DataFrame) -> DataFrame:
     """How much of the completed sales rests on rows that each rule, or ``any`` rule, has flagged."""
     rules = [rule for rule in RULES if rule != "non_completed_order"]
     fires = {rule: F.col(rule) for rule in rules} | {"any": any_fires(*rules)}
-    exposures = [(name, total("rows", fired), total("cents", fired), total("cents")) for name, fired in fires.items()]
+    cents = Units.stored("cents")
+
+    def exposure(fired: Column) -> tuple[Column, ...]:
+        flagged = cents.total(fired)
+        return total("rows", fired), to_dollars(flagged), F.try_divide(flagged.as_double(), cents.total().as_double())
+
+    exposures = [(name, *exposure(fired)) for name, fired in fires.items()]
     return (
         completed_orders(kept)
         .groupBy(*rules)
-        .agg(F.count("*").alias("rows"), F.sum(to_cents(F.col("calculated_sales"))).alias("cents"))
-        .agg(as_rows(("rule_name", "row_count", "flagged_cents", "all_cents"), exposures))
-        .select(
-            "rule_name",
-            "row_count",
-            to_dollars(F.col("flagged_cents")).alias("flagged_sales"),
-            F.try_divide(F.col("flagged_cents").cast("double"), "all_cents").alias("sales_share"),
-        )
+        .agg(F.count("*").alias("rows"), *to_cents(F.col("calculated_sales")).total().named("cents"))
+        .agg(as_rows(("rule_name", "row_count", "flagged_sales", "sales_share"), exposures))
     )
 
 

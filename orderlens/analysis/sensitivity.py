@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.amounts import to_cents, to_dollars
+from orderlens.functions.amounts import Units, to_cents, to_dollars
 from orderlens.operators.audit import audit_orders
 from orderlens.operators.cleaning import filled_discount
 from orderlens.operators.extracts import is_completed
@@ -37,8 +37,8 @@ def discount_threshold_sweep(audited: DataFrame, percents: Sequence[int] = range
     by_discount = audited.groupBy(filled_discount(F.col("parsed_discount")).alias("fraction")).agg(
         F.count("*").alias("rows"),
         F.count_if(counted).alias("completed_rows"),
-        total(to_cents(F.col("calculated_sales")), counted).alias("sales_cents"),
-        total(to_cents(F.col("calculated_profit")), counted).alias("profit_cents"),
+        *to_cents(F.col("calculated_sales")).total(counted).named("sales_cents"),
+        *to_cents(F.col("calculated_profit")).total(counted).named("profit_cents"),
     )
     exceeded = F.filter(F.lit(list(percents)), lambda percent: F.col("fraction") > percent / 100.0)
     above = by_discount.withColumn("percent", F.explode(exceeded))
@@ -48,7 +48,7 @@ def discount_threshold_sweep(audited: DataFrame, percents: Sequence[int] = range
         .agg(
             total("rows").alias("rows_above"),
             total("completed_rows").alias("completed_rows_above"),
-            to_dollars(F.sum("sales_cents")).alias("completed_sales_above"),
-            to_dollars(F.sum("profit_cents")).alias("completed_profit_above"),
+            to_dollars(Units.stored("sales_cents").total()).alias("completed_sales_above"),
+            to_dollars(Units.stored("profit_cents").total()).alias("completed_profit_above"),
         )
     )

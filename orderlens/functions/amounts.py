@@ -1,6 +1,9 @@
 """Sales, profit and margin of a row, and totals of them that do not depend on the order of summing."""
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import round_scaled
@@ -8,6 +11,8 @@ from orderlens.functions.numbers import round_scaled
 MONEY_PLACES = 2
 RATIO_PLACES = 4
 
+_EXACT_BELOW = 9e27
+
 
 def calculated_sales(quantity: Column, unit_price: Column, discount: Column) -> Column:
     """Net sales to the cent. An invalid discount is used as it stands."""
@@ -29,32 +34,72 @@ def reporting_gap(reported: Column, calculated: Column) -> Column:
     return round_scaled(reported - calculated, MONEY_PLACES)
 
 
-def _to_units(value: Column, places: int) -> Column:
-    units = F.rint(value * float(10**places))
-    # Going through bigint avoids the slow, text-based conversion from double to decimal.
-    return F.coalesce(units.try_cast("bigint").cast("decimal(28,0)"), units.try_cast("decimal(28,0)"))
+@dataclass(frozen=True)
+class Units:
+    """Whole cents or basis points, in two parts that are summed apart and added last.
+
+    Up to 28 digits they are ``exact`` decimals. Anything larger is ``vast`` and stays a double.
+    """
+
+    exact: Column
+    vast: Column
+
+    @classmethod
+    def of(cls, value: Column, places: int) -> Self:
+        """A number with that many decimal places. NaN counts as missing."""
+        units = F.rint(value * float(10**places))
+        # Going through bigint avoids the slow, text-based conversion from double to decimal.
+        decimal = F.coalesce(units.try_cast("bigint").cast("decimal(28,0)"), units.try_cast("decimal(28,0)"))
+        fits = F.abs(units) < _EXACT_BELOW
+        return cls(F.when(fits, decimal), F.when(~fits & ~F.isnan(units), units))
+
+    @staticmethod
+    def column_names(name: str) -> tuple[str, str]:
+        """The two columns in which units of that name are kept."""
+        return name, f"vast_{name}"
+
+    @classmethod
+    def stored(cls, name: str) -> Self:
+        """The units in the columns that ``named`` made."""
+        return cls(*map(F.col, cls.column_names(name)))
+
+    def named(self, name: str) -> list[Column]:
+        """Both parts as columns."""
+        return [part.alias(column) for part, column in zip((self.exact, self.vast), self.column_names(name))]
+
+    def total(self, where: Column | None = None, over: WindowSpec | None = None) -> Self:
+        """Aggregate: the sum, optionally of some rows only or over a window; 0 if there is nothing to sum."""
+        sums = [F.sum(part if where is None else F.when(where, part)) for part in (self.exact, self.vast)]
+        return Units(*(F.coalesce(part if over is None else part.over(over), F.lit(0)) for part in sums))
+
+    def __sub__(self, other: Self) -> Self:
+        return Units(self.exact - other.exact, self.vast - other.vast)
+
+    def as_double(self) -> Column:
+        """Both parts together; 0 if both are null."""
+        return F.coalesce(self.exact.cast("double"), F.lit(0.0)) + F.coalesce(self.vast, F.lit(0.0))
 
 
-def to_cents(dollars: Column) -> Column:
-    """Dollars as a whole number of cents, which sums exactly. Values past 28 digits are not money and give null."""
-    return _to_units(dollars, MONEY_PLACES)
+def to_cents(dollars: Column) -> Units:
+    """Dollars as a whole number of cents."""
+    return Units.of(dollars, MONEY_PLACES)
 
 
-def to_basis_points(ratio: Column) -> Column:
-    """A four-place ratio as a whole number of basis points, which sums exactly."""
-    return _to_units(ratio, RATIO_PLACES)
+def to_basis_points(ratio: Column) -> Units:
+    """A four-place ratio as a whole number of basis points."""
+    return Units.of(ratio, RATIO_PLACES)
 
 
-def to_dollars(cents: Column) -> Column:
+def to_dollars(cents: Units) -> Column:
     """A total of cents as dollars; 0 for the total of nothing."""
-    return F.coalesce(cents.cast("double"), F.lit(0.0)) / float(10**MONEY_PLACES)
+    return cents.as_double() / float(10**MONEY_PLACES)
 
 
-def mean_ratio(basis_points: Column, count: Column) -> Column:
+def mean_ratio(basis_points: Units, count: Column) -> Column:
     """The mean of ``count`` ratios from their total in basis points, in a single division; null for none."""
-    return F.try_divide(basis_points.cast("double"), count * float(10**RATIO_PLACES))
+    return F.try_divide(basis_points.as_double(), count * float(10**RATIO_PLACES))
 
 
 def money_sum(dollars: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, exact to the cent; 0 if there are none."""
-    return to_dollars(F.sum(to_cents(dollars)))
+    return to_dollars(to_cents(dollars).total())

@@ -8,30 +8,34 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StructType
 
-from orderlens.functions.amounts import mean_ratio, to_basis_points, to_cents, to_dollars
+from orderlens.functions.amounts import Units, mean_ratio, to_basis_points, to_cents, to_dollars
 from orderlens.functions.evaluation import built_once
+from orderlens.schema import published_schema
 
 SALES_TOTALS = ("total_calculated_sales", "total_calculated_profit", "order_count")
 SALES_MEASURES = (*SALES_TOTALS, "avg_profit_margin")
 
-SALES_PARTS = ("sales_cents", "profit_cents", "order_count")
-MARGIN_PARTS = ("margin_points", "margin_rows")
+SALES_PARTS = (*Units.column_names("sales_cents"), *Units.column_names("profit_cents"), "order_count")
+MARGIN_PARTS = (*Units.column_names("margin_points"), "margin_rows")
 DELAY_PARTS = ("delay_days", "delay_rows")
 ALL_PARTS = (*SALES_PARTS, *MARGIN_PARTS, *DELAY_PARTS)
 
 
 @built_once
 def _parts() -> Mapping[str, Column]:
-    return {
-        "sales_cents": to_cents(F.col("calculated_sales")),
-        "profit_cents": to_cents(F.col("calculated_profit")),
-        "order_count": F.isnotnull("order_id").cast("bigint"),
-        "margin_points": to_basis_points(F.col("profit_margin")),
-        "margin_rows": F.isnotnull("profit_margin").cast("bigint"),
-        "delay_days": F.col("shipping_delay_days"),
-        "delay_rows": F.isnotnull("shipping_delay_days").cast("bigint"),
-    }
+    margin = F.col("profit_margin")
+    parts = [
+        *to_cents(F.col("calculated_sales")).named("sales_cents"),
+        *to_cents(F.col("calculated_profit")).named("profit_cents"),
+        F.isnotnull("order_id").cast("bigint"),
+        *to_basis_points(margin).named("margin_points"),
+        (margin.isNotNull() & ~F.isnan(margin)).cast("bigint"),
+        F.col("shipping_delay_days"),
+        F.isnotnull("shipping_delay_days").cast("bigint"),
+    ]
+    return dict(zip(ALL_PARTS, parts, strict=True))
 
 
 def as_totals(cleaned: DataFrame, parts: Sequence[str] = ALL_PARTS) -> DataFrame:
@@ -53,6 +57,18 @@ def roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*_sums(totals))
 
 
+def net_sales(changes: DataFrame, keys: Sequence[str], withdrawn: Column) -> DataFrame:
+    """By how much cleaned orders move the ``SALES_PARTS`` of each key, the ``withdrawn`` ones counting against."""
+    signed = {name: F.when(withdrawn, -F.col(name)).otherwise(F.col(name)) for name in SALES_PARTS}
+    return roll_up(as_totals(changes, SALES_PARTS).withColumns(signed), keys)
+
+
+def sales_totals_schema(keys: Sequence[str]) -> StructType:
+    """The schema in which ``SALES_PARTS`` are stored by published key columns."""
+    units = (DecimalType(38, 0), DoubleType())
+    return published_schema(keys, **dict(zip(SALES_PARTS, (*units, *units, LongType()))))
+
+
 def subtotals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Additive totals by every subset of the keys, which ``grouped_by`` names; ``all`` is the empty subset.
 
@@ -71,10 +87,10 @@ def subtotals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 @built_once
 def _measures() -> Mapping[str, Column]:
     return {
-        "total_calculated_sales": to_dollars(F.col("sales_cents")),
-        "total_calculated_profit": to_dollars(F.col("profit_cents")),
+        "total_calculated_sales": to_dollars(Units.stored("sales_cents")),
+        "total_calculated_profit": to_dollars(Units.stored("profit_cents")),
         "order_count": F.col("order_count"),
-        "avg_profit_margin": mean_ratio(F.col("margin_points"), F.col("margin_rows")),
+        "avg_profit_margin": mean_ratio(Units.stored("margin_points"), F.col("margin_rows")),
         "avg_shipping_delay_days": F.try_divide("delay_days", "delay_rows"),
     }
 

@@ -12,6 +12,8 @@ SELECT
     row_id, order_id, cleaned_discount,
     apply([(1 - sales / nullif(quantity * unit_price, 0)) * 10000], {{half_even}})[1] / 10000 AS implied_discount,
     CASE
+        WHEN implied_discount IS NULL THEN 'undecidable'
+        WHEN missing_discount_filled_as_zero AND abs(gaps[4]) <= 1 THEN 'no_discount'
         WHEN abs(gaps[1]) <= 1 THEN 'as_recorded'
         WHEN abs(gaps[2]) <= 1 THEN 'sign_error'
         WHEN abs(gaps[3]) <= 1 THEN 'percent_as_number'
