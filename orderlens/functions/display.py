@@ -35,7 +35,7 @@ def format_date(date: Column) -> Column:
 
 
 def _without_exponent(scientific: Column) -> Column:
-    """Rewrite Spark's text for a very large or small number, such as ``1.25E7`` or ``1.0E-4``."""
+    """Rewrite a number such as ``1.25E+07`` or ``1E-04``."""
     exponent = F.substring_index(scientific, "E", -1).cast("int")
     digits = F.regexp_replace(scientific, r"\.|0*E.*", "")
     whole, fraction = F.rpad(digits, exponent + 1, "0"), F.substr(digits, exponent + 2)
@@ -46,11 +46,18 @@ def _without_exponent(scientific: Column) -> Column:
     )
 
 
+def _shortest_scientific(size: Column) -> Column:
+    """The fewest digits that read back as the same double. Java's own text can have more, as it does for 1e23."""
+    patterns = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda places: F.format_string("%%.%dE", places))
+    candidates = F.transform(patterns, lambda pattern: F.printf(pattern, size))
+    return F.get(F.filter(candidates, lambda text: text.cast("double") == size), 0)
+
+
 def plain_decimal(number: Column) -> Column:
     """A double in its shortest decimal form, without exponent, grouping or a trailing ``.0``."""
     size = bind(
         F.abs(number).cast("string"),
-        lambda text: F.when(text.contains("E"), _without_exponent(text))
+        lambda text: F.when(text.contains("E"), bind(_shortest_scientific(text.cast("double")), _without_exponent))
         .when(text.endswith(".0"), F.substring_index(text, ".", 1))
         .otherwise(text),
     )

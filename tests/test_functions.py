@@ -78,6 +78,11 @@ def test_money_sum_is_exact_where_doubles_are_not(spark):
     assert evaluate(spark, money_sum, [None], pa.float64()) == [0.0]
 
 
+def test_money_sum_leaves_no_amount_out(spark):
+    assert evaluate(spark, money_sum, [1e27, 5.0, float("nan")], pa.float64()) == [pytest.approx(1e27)]
+    assert evaluate(spark, money_sum, [1e300, 8.9e25, 0.07, -8.9e25, -1e300], pa.float64()) == [0.07]
+
+
 def test_parse_date_in_every_layout(spark):
     names = "Jan FEB mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
     expected = {}
@@ -122,6 +127,11 @@ def test_display_format_examples(spark):
     check(spark, plain_decimal, {-0.0: "0", 100.0: "100", 1e7: "10000000", -1.25e-5: "-0.0000125"}, pa.float64())
 
 
+def test_plain_decimals_have_the_fewest_digits_that_read_back(spark):
+    values = [1e23, 2e23, 2.0**-44, 2.0**63, 5e-324, 1.7976931348623157e308, 2.82879384806159e17]
+    check(spark, plain_decimal, {value: f"{Decimal(repr(value)).normalize():f}" for value in values}, pa.float64())
+
+
 def test_display_formats_agree_with_decimal_arithmetic(spark):
     rng = random.Random(3)
     values = [float(f"{rng.randrange(1, 10**7)}e{rng.randrange(-12, 8)}") for _ in range(5000)]
