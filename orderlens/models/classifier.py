@@ -2,23 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.skew import lookup
 from orderlens.sources.workspace import materialize
 
 TRAIN = "train"
 
-# The commonest input values get an effect of their own. Rarer ones, like null and unseen ones, count as typical.
-MAX_EFFECTS = 1000
 
-
-def with_probability(rows: DataFrame, inputs: Sequence[str], name: str, typical_effect: float = 0.5) -> DataFrame:
+def with_probability(
+    rows: DataFrame, inputs: Sequence[str], name: str, typical_effect: float = 0.5, slots: int = 2**18
+) -> DataFrame:
     """Add every row's probability of ``label`` 1, learned from the rows whose ``role`` is ``TRAIN``.
 
-    Training rows are counted by their combination of inputs first, so the solver's few passes run over those
+    Training rows are counted by their combination of inputs first, so the solver's passes run over those
     combinations and not over the orders. The probability is null if nothing trains.
 
     Args:
@@ -26,25 +27,33 @@ def with_probability(rows: DataFrame, inputs: Sequence[str], name: str, typical_
         inputs: Columns whose values are categories; numbers should be cut into a few bands.
         name: The name of the new column.
         typical_effect: The expected size of a coefficient, in log odds. Thin evidence is shrunk accordingly.
+        slots: Every input value, however rare, is hashed to one of this many coefficients.
     """
-    tokens = [F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in inputs]
-    training = rows.where(F.col("role") == TRAIN).groupBy("label", *inputs).count()
-    training = materialize(training.select("label", "count", F.array_compact(F.array(*tokens)).alias("tokens")))
+    training = materialize(rows.where(F.col("role") == TRAIN).groupBy("label", *inputs).count())
     examples, positives = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if not examples:
         return rows.withColumn(name, F.lit(None).cast("double"))
+    if positives in (0, examples):
+        return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
+
+    hasher = FeatureHasher(numFeatures=slots, inputCols=inputs, categoricalCols=inputs, outputCol="features")
+    # Spark weighs the penalty against the mean loss of the examples.
+    penalty = 1 / (examples * typical_effect**2)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
+    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(rows))
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
 
-    share = (positives + 1) / (examples + 2)
-    support = training.select(F.explode("tokens").alias("token"), "count").groupBy("token").sum("count")
-    vocabulary = [row.token for row in support.orderBy(F.desc("sum(count)"), "token").take(MAX_EFFECTS)]
-    if positives in (0, examples) or not vocabulary:
-        return rows.withColumn(name, F.lit(share))
-
-    # Spark weighs the penalty against the mean over the examples, each counted by the variance of its label.
-    penalty = 1 / (examples * share * (1 - share) * typical_effect**2)
-    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty, tol=1e-3)
-    model = regression.fit(one_hot.transform(training))
-    effects = F.map_from_arrays(F.lit(vocabulary), F.lit(model.coefficients.toArray().tolist()))
-    log_odds = sum((F.zeroifnull(F.try_element_at(effects, token)) for token in tokens), F.lit(model.intercept))
-    return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))
+def with_group_effect(scored: DataFrame, key: str, name: str, spread_by: str, typical_effect: float) -> DataFrame:
+    """Shift the probabilities in ``name`` by how far the training rows of each ``key`` depart from theirs.
+
+    This suits keys with too many values for a coefficient each. The shift is one Newton step on the log odds,
+    shrunk by ``typical_effect``, so a group has a say in proportion to its evidence.
+    """
+    scored, probability = materialize(scored), F.col(name)
+    step = F.sum(F.col("label") - probability) / (F.sum(probability * (1 - probability)) + typical_effect**-2)
+    training = scored.where(F.col("role") == TRAIN).dropna(subset=key)
+    effects = materialize(training.groupBy(key).agg(step.alias("effect")))
+    odds_against = F.try_divide(1 - probability, probability) * F.exp(-F.col("effect"))
+    shifted = F.coalesce(1 / (1 + odds_against), probability)
+    return lookup(scored, effects, [key], [spread_by], "left").withColumn(name, shifted).drop("effect")

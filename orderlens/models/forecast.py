@@ -7,45 +7,60 @@ count of all orders, and each region's sales are its typical dollars per order o
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.amounts import money_sum
 from orderlens.functions.dates import month_index
+from orderlens.functions.numbers import finite_or_null
 from orderlens.models import HOLDOUT_FROM
 from orderlens.operators.extracts import completed_orders
+from orderlens.operators.reshape import as_rows
 from orderlens.sources.workspace import materialize
 
-# Older orders, and with them stray dates such as 1 January 1900, do not shape the forecast.
-HISTORY_MONTHS = 36
-
 # The expected size, on a log scale, of growth per month and of a calendar month's effect.
 _TYPICAL_GROWTH = 0.01
 _TYPICAL_SEASON = 0.3
 
+# A month keeps most of its weight up to this many median distances, plus a year, from the median order.
+_REACH_IN_SPREADS = 6
+
 
 def forecast_order_counts(history: dict[int, int], months: range) -> list[float]:
     """Extend order counts by month index with steady growth and one effect per calendar month.
 
-    Months weigh by their orders, so one that holds just a few misdated rows has no say.
+    Every month takes part, weighted by its orders. The weight fades smoothly far from the bulk of the orders,
+    wherever in time that lies, so stray dates such as 1 January 1900 cannot lever the trend. Growth is not carried
+    across a long gap between that bulk and the forecast.
     """
     if not history:
         return [0.0] * len(months)
+    known, counts = np.array(list(history)), np.array(list(history.values()), dtype=float)
+
+    def median(values: np.ndarray) -> float:
+        return np.quantile(values, 0.5, weights=counts, method="inverted_cdf")
 
-    def design(indexes: list[int]) -> np.ndarray:
-        index = np.array(indexes)
-        return np.column_stack([np.ones(len(index)), index - months.start, np.eye(12)[index % 12]])
+    def design(index: np.ndarray, origin: float) -> np.ndarray:
+        return np.column_stack([np.ones(len(index)), index - origin, np.eye(12)[index % 12]])
 
-    counts, inputs = np.array(list(history.values()), dtype=float), design(list(history))
+    middle = median(known)
+    reach = 12 + _REACH_IN_SPREADS * median(np.abs(known - middle))
+    inputs = design(known, min(months.start, middle + reach))
+    weighted = inputs.T * counts / (1 + ((known - middle) / reach) ** 4)
     shrinkage = np.diag([0.0, _TYPICAL_GROWTH**-2, *[_TYPICAL_SEASON**-2] * 12])
-    weighted = inputs.T * counts
     effects = np.linalg.solve(weighted @ inputs + shrinkage, weighted @ np.log(counts))
-    return np.exp(design(list(months)) @ effects).tolist()
+    return np.exp(design(np.array(months), months.start) @ effects).tolist()
 
 
-def _row_per_month(orders_by_month: dict[int, float]) -> Column:
-    months, orders = F.lit(list(orders_by_month)), F.lit(list(orders_by_month.values()))
-    return F.explode_outer(F.map_from_arrays(months.cast("array<bigint>"), orders.cast("array<double>")))
+def _dollars_per_order(training: DataFrame, all_orders: int) -> DataFrame:
+    """Each region's median sales per order of all regions. Months weigh by their orders, also those it has none in."""
+    month_orders = training.groupBy("month").agg(F.sum("orders").alias("weight"))
+    # Years have four digits, so there are fewer than 120,000 months to broadcast.
+    active = training.join(F.broadcast(month_orders), "month").withColumn("rate", F.col("sales") / F.col("weight"))
+    idle = active.groupBy("region").agg(F.lit(0.0).alias("rate"), (all_orders - F.sum("weight")).alias("weight"))
+    typical = F.percentile(finite_or_null(F.col("rate")), 0.5, F.col("weight"))
+    rates = idle.unionByName(active.select(*idle.columns))
+    return rates.groupBy("region").agg(F.coalesce(typical, F.lit(0.0)).alias("dollars_per_order"))
 
 
 def forecast_monthly_sales(
@@ -58,41 +73,24 @@ def forecast_monthly_sales(
     first = start.year * 12 + start.month - 1
     horizon = range(first, first + months_ahead)
     month = F.col("month")
-    # Months outside the history and the horizon are gathered in one before and one after, so a region has 50 at most.
-    in_reach = F.greatest(
-        F.least(month_index(F.col("order_year"), F.col("order_month")), F.lit(horizon.stop)),
-        F.lit(first - HISTORY_MONTHS - 1),
-    )
     monthly = materialize(
         completed_orders(cleaned)
         .dropna(subset="order_date")
-        .groupBy("region", in_reach.alias("month"))
+        .groupBy("region", month_index(F.col("order_year"), F.col("order_month")).alias("month"))
         .agg(F.count("*").alias("orders"), money_sum(F.col("calculated_sales")).alias("sales"))
     )
-    recent = monthly.where(month.between(first - HISTORY_MONTHS, first - 1))
-    history = dict(sorted(recent.groupBy("month").sum("orders").collect()))
-    expected_orders = dict(zip(horizon, forecast_order_counts(history, horizon)))
-
-    regions = (
-        monthly.groupBy("region")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("sales"), F.min(month).alias("since"))
-        .where(F.col("since") < first)
-    )
-    sales = F.coalesce(F.try_element_at("sales", month), F.lit(0.0))
-    typical = F.percentile(sales / F.col("orders"), 0.5, F.col("orders").cast("bigint"))
-    rates = (
-        regions.select("*", _row_per_month(history).alias("month", "orders"))
-        .groupBy("region")
-        .agg(F.coalesce(typical, F.lit(0.0)).alias("dollars_per_order"))
-    )
+    training = monthly.where(month < first)
+    history = dict(sorted(training.groupBy("month").sum("orders").collect()))
+    expected = zip(horizon, forecast_order_counts(history, horizon))
     return (
-        regions.join(rates, "region")
-        .select("*", _row_per_month(expected_orders).alias("month", "orders"))
+        _dollars_per_order(training, sum(history.values()))
+        .select("*", as_rows(("month", "expected_orders"), expected))
+        .join(monthly.where(month.between(first, horizon.stop)), ["region", "month"], "left")
         .select(
             "region",
             F.floor(month / 12).alias("order_year"),
-            (month % 12 + 1).alias("order_month"),
-            (F.col("orders") * F.col("dollars_per_order")).alias("forecast_sales"),
-            F.when(month < first + months_known, sales).alias("actual_sales"),
+            (month % 12 + 1).cast("bigint").alias("order_month"),
+            (F.col("expected_orders") * F.col("dollars_per_order")).alias("forecast_sales"),
+            F.when(month < first + months_known, F.coalesce("sales", F.lit(0.0))).alias("actual_sales"),
         )
     )

@@ -1,63 +1,80 @@
 """The separate effects of discount, region, segment and sub-category on margin."""
 
-import math
-
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.extracts import is_flagged
-from orderlens.operators.reshape import as_rows
 from orderlens.sources.workspace import materialize
 
 FACTORS = ("region", "segment", "sub_category")
 
 _INTERCEPT, _DISCOUNT = "intercept", "cleaned_discount"
-_NO_SPREAD = 1e-7
+_STATE = ("row_count", "diagonal", "coefficient", "residual", "direction", "direction_image")
+# The search ends when the squared residual has shrunk by this factor, which is all that doubles can resolve.
+_CONVERGED = 1e-30
 
 
 def margin_drivers(cleaned: DataFrame, penalty: float = 1e-4) -> DataFrame:
     """A ridge regression of margin over unflagged orders: one row per ``coefficient``, with the rows behind it.
 
     Every value of a factor has its own coefficient and nothing is scaled. The fit minimizes the mean squared
-    error plus ``penalty`` times the squared coefficients, the intercept aside. Orders with equal inputs are merged
-    into one weighted example first, which leaves that minimum where it is.
+    error plus ``penalty`` times the squared coefficients, the intercept aside. The orders are read once, to sum the
+    sparse normal equations. Those and the coefficients stay distributed, so there may be any number of values.
     """
     examples = materialize(
         cleaned.where(~is_flagged())
         .dropna(subset=["profit_margin", *FACTORS])
         .groupBy(*FACTORS, _DISCOUNT)
-        .agg(F.count("*").alias("weight"), F.avg("profit_margin").alias("label"))
+        .agg(F.count("*").alias("orders"), F.sum("profit_margin").alias("margins"))
+    )
+    terms = F.array(
+        _term(_INTERCEPT, F.lit(""), F.lit(1.0)),
+        _term(_DISCOUNT, F.lit(""), F.col(_DISCOUNT)),
+        *(_term(factor, F.col(factor), F.lit(1.0)) for factor in FACTORS),
     )
-    term_of_example = [(_INTERCEPT, ""), (_DISCOUNT, ""), *((factor, F.col(factor)) for factor in FACTORS)]
-    terms = (
-        examples.select(as_rows(("factor", "factor_value"), term_of_example), "weight")
-        .groupBy("factor", "factor_value")
-        .agg(F.sum("weight").alias("row_count"))
+    entries = examples.select("*", F.inline(terms).alias("term", "input"))
+    orders, own = F.col("orders"), F.col("input")
+    all_orders = examples.agg(F.sum(orders)).first()[0] or 0
+    ridge = F.when(F.col("term.factor") == _INTERCEPT, 0.0).otherwise(penalty * all_orders)
+    equations = entries.groupBy("term").agg(
+        F.sum(orders).alias("row_count"),
+        (F.sum(orders * own * own) + ridge).alias("diagonal"),
+        F.sum(own * F.col("margins")).alias("residual"),
     )
-    # The model itself: one row per coefficient.
-    model = terms.orderBy(F.col("factor") == _INTERCEPT, F.col("factor") == _DISCOUNT, *terms.columns).toArrow()
-    tokens = [f"{term['factor']}={term['factor_value']}" for term in model.to_pylist() if term["factor"] in FACTORS]
-    coefficients = pa.array(_fit(examples, tokens, penalty) if tokens else [], pa.float64())
-    return cleaned.sparkSession.createDataFrame(model.append_column("coefficient", coefficients))
-
-
-def _fit(examples: DataFrame, tokens: list[str], penalty: float) -> list[float]:
-    """The coefficients of the tokens, then that of the discount, then the intercept."""
-    weight, label = F.col("weight"), F.col("label")
-    mean, mean_square = examples.agg(*(F.sum(weight * label**power) / F.sum(weight) for power in (1, 2))).first()
-    spread = math.sqrt(max(mean_square - mean**2, 0.0))
-    if spread < _NO_SPREAD:
-        return [0.0] * (len(tokens) + 1) + [mean]
-
-    one_hot = CountVectorizerModel.from_vocabulary(tokens, inputCol="tokens", outputCol="factors")
-    assembler = VectorAssembler(inputCols=["factors", _DISCOUNT], outputCol="features")
-    tokenized = examples.withColumn("tokens", F.array(*(F.concat(F.lit(f"{name}="), name) for name in FACTORS)))
-    # Spark divides its penalty by the spread of the label, so it is multiplied in here.
-    regression = LinearRegression(
-        weightCol="weight", regParam=penalty * spread, standardization=False, maxIter=1000, tol=1e-12
+    couplings = materialize(
+        entries.select("*", F.inline(terms).alias("other", "other_input"))
+        .where(F.col("term") != F.col("other"))
+        .groupBy("term", "other")
+        .agg(F.sum(orders * own * F.col("other_input")).alias("coupling"))
     )
-    fitted = regression.fit(assembler.transform(one_hot.transform(tokenized)))
-    return [*fitted.coefficients.toArray(), fitted.intercept]
+    return _conjugate_gradients(equations, couplings).select("term.*", "row_count", "coefficient")
+
+
+def _term(factor: str, value: Column, model_input: Column) -> Column:
+    term = F.struct(F.lit(factor).alias("factor"), value.alias("factor_value"))
+    return F.struct(term.alias("term"), model_input.alias("input"))
+
+
+def _conjugate_gradients(equations: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Solve for each term's ``coefficient``, scaling by the diagonal.
+
+    This is the form of Chronopoulos and Gear, in which a step takes one join and one pair of sums. An *image* is a
+    vector multiplied by the matrix.
+    """
+    residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
+    state = equations.withColumns(dict.fromkeys(("coefficient", "direction", "direction_image"), F.lit(0.0)))
+    errors, step = [], 1.0
+    while True:
+        shares = couplings.join(state, "term").select(F.col("other").alias("term"), F.col("coupling") * scaled)
+        own = state.select("term", *_STATE, residual.alias("image"))
+        summands = own.unionByName(shares.toDF("term", "image"), allowMissingColumns=True)
+        state = materialize(summands.groupBy("term").agg(*(F.sum(name).alias(name) for name in (*_STATE, "image"))))
+        error, curvature = state.agg(F.sum(residual * scaled), F.sum(F.col("image") * scaled)).first()
+        errors.append(error or 0.0)
+        if not errors[-1] > _CONVERGED * errors[0]:
+            return state
+        carry = error / errors[-2] if len(errors) > 1 else 0.0
+        step = error / (curvature - carry * error / step)
+        direction, image = scaled + carry * F.col("direction"), F.col("image") + carry * F.col("direction_image")
+        moved = {"coefficient": F.col("coefficient") + step * direction, "residual": residual - step * image}
+        state = state.withColumns({"direction": direction, "direction_image": image, **moved})

@@ -6,27 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models import HOLDOUT_FROM
-from orderlens.models.classifier import TRAIN, with_probability
+from orderlens.models.classifier import TRAIN, with_group_effect, with_probability
 from orderlens.schema import COMPLETED, LOST_ORDER_STATUSES, ROW_ID
 from orderlens.sources.workspace import materialize
 
 _CATEGORIES = ("category", "sub_category", "segment", "region", "ship_mode")
 
-# An account gets an effect of its own if it holds this share of the training rows, so there are 200 at most.
-_MAJOR_ACCOUNT_SHARE = 0.005
+# How far, in log odds, an account is expected to differ from others that place the same orders.
+_TYPICAL_ACCOUNT_EFFECT = 0.2
 
 
 def _magnitude(name: str) -> Column:
     return F.rint(F.log10(F.greatest(F.col(name), F.lit(1.0))))
 
 
-def _major_accounts(orders: DataFrame) -> list[str]:
-    training = orders.where(F.col("role") == TRAIN)
-    accounts = training.dropna(subset="customer_id").groupBy("customer_id").count()
-    major = accounts.where(F.col("count") >= training.count() * _MAJOR_ACCOUNT_SHARE)
-    return [row.customer_id for row in major.collect()]
-
-
 def non_completion_risk(kept: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Each kept row's ``risk``, with its ``label`` and its ``role``: train, holdout or unlabelled.
 
@@ -47,6 +40,6 @@ def non_completion_risk(kept: DataFrame, holdout_from: date = HOLDOUT_FROM) -> D
             ROW_ID, "role", "label", "customer_id", *_CATEGORIES, *numbers
         )
     )
-    account = F.when(F.col("customer_id").isin(_major_accounts(orders)), F.col("customer_id"))
-    scored = with_probability(orders.withColumn("account", account), [*_CATEGORIES, "account", *numbers], "risk")
+    scored = with_probability(orders, [*_CATEGORIES, *numbers], "risk")
+    scored = with_group_effect(scored, "customer_id", "risk", ROW_ID, _TYPICAL_ACCOUNT_EFFECT)
     return scored.select(ROW_ID, "role", "label", "risk")

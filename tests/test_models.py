@@ -5,12 +5,13 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from orderlens import audit_orders
 from orderlens.models import HOLDOUT_FROM
 from orderlens.models.forecast import forecast_monthly_sales, forecast_order_counts
-from orderlens.models.margin_effects import FACTORS
+from orderlens.models.margin_effects import FACTORS, margin_drivers
 from orderlens.models.order_risk import non_completion_risk
 from orderlens.models.regions import suggest_missing_region
 from orderlens.models.unusual_orders import unusual_order_scores
@@ -89,6 +90,16 @@ def test_risk_ignores_what_is_known_only_later(spark):
     assert 0 < non_completion_risk(kept(spark, {})).first().risk < 0.5
 
 
+def test_a_rare_value_and_a_small_account_each_move_the_risk(spark):
+    common = [{"category": f"C{n // 6}", "order_status": "Returned" if n % 3 else "Completed"} for n in range(7200)]
+    rare = [{"category": "Rare"}] * 5 + [{"category": "C1", "customer_id": "SMALL"}] * 20
+    probes = [{"category": "Rare"}, {"category": "Unseen"}, {"category": "Unseen", "customer_id": "SMALL"}]
+    scored = non_completion_risk(kept(spark, *({**LATER, **probe} for probe in probes), *common, *rare))
+    rare_value, typical, small_account = (row.risk for row in scored.orderBy("row_id").take(3))
+    assert typical == pytest.approx(2 / 3, abs=0.02)
+    assert rare_value < typical - 0.1 and small_account < typical - 0.03
+
+
 def test_drop_probability_beats_its_baselines(run, data_root):
     rule = "conflicting_duplicate_order_id"
     conflicts = sql_result("audit_orders", str(data_root / "sf0.1")).select(["row_id", rule])
@@ -114,6 +125,23 @@ def test_margin_coefficients_solve_the_ridge_problem(run, audited):
     assert dict(zip(terms, result.row_count)) == {**design.sum(), "cleaned_discount=": len(rows)}
 
 
+def test_the_ridge_problem_is_solved_for_thousands_of_factor_values(spark):
+    rng, size = np.random.default_rng(1), 30_000
+    value_counts = dict(zip(FACTORS, (5, 3, 5500)))
+    rows = pd.DataFrame({name: rng.integers(values, size=size).astype(str) for name, values in value_counts.items()})
+    rows = rows.assign(cleaned_discount=rng.integers(6, size=size) / 10, data_quality_flag="OK")
+    rows["profit_margin"] = rows.sub_category.astype(int) % 7 / 10 - rows.cleaned_discount + rng.normal(0, 0.05, size)
+    result = margin_drivers(spark.createDataFrame(pa.Table.from_pandas(rows))).toArrow().to_pandas()
+    assert len(result) > 5000
+
+    coefficient = result.set_index(["factor", "factor_value"]).coefficient
+    fitted = coefficient["intercept", ""] + coefficient["cleaned_discount", ""] * rows.cleaned_discount
+    error = (rows.profit_margin - fitted - sum(rows[name].map(coefficient[name]) for name in FACTORS)) / size
+    assert error.sum() == pytest.approx(0, abs=1e-12)
+    assert error @ rows.cleaned_discount == pytest.approx(1e-4 * coefficient["cleaned_discount", ""], abs=1e-12)
+    assert all((error.groupby(rows[name]).sum() - 1e-4 * coefficient[name]).abs().max() < 1e-12 for name in FACTORS)
+
+
 def test_forecast_beats_the_same_month_a_year_earlier(run, completed):
     result = run("forecast_monthly_sales")
     assert np.isfinite(result.forecast_sales).all() and (result.groupby("region").size() == 12).all()
@@ -136,11 +164,17 @@ def test_order_counts_follow_growth_and_season_despite_a_stray_month():
     assert forecast_order_counts(history, range(36, 48)) == pytest.approx(list(map(truth, range(36, 48))), rel=0.01)
 
 
-def test_only_earlier_orders_shape_the_forecast(spark):
-    rows = [{}, {"region": "South", "order_date": "1 Jan 1900"}]
-    rows += [{**LATER, "quantity": 900}, {**LATER, "region": "West"}]
+def test_a_crowd_of_default_dates_does_not_tilt_the_trend():
+    history = {-1500: 900} | {month: round(5000 * 1.01**month) for month in range(30)}
+    assert forecast_order_counts(history, range(30, 42))[-1] == pytest.approx(5000 * 1.01**41, rel=0.005)
+
+
+def test_all_earlier_orders_and_only_those_shape_the_forecast(spark):
+    rows = [{"order_date": f"{year}-{month}-15"} for year in (2020, 2021) for month in range(1, 13)] * 10
+    rows += [{"region": "South", "order_date": "1 Jan 1900"}, {**LATER, "quantity": 900}, {**LATER, "region": "West"}]
     forecast = forecast_monthly_sales(kept(spark, *rows), date(2025, 7, 1)).where("order_month = 8")
-    assert sorted(rows_of(forecast)) == [("North", 2025, 8, pytest.approx(180), 81_000), ("South", 2025, 8, 0, 0)]
+    steady = pytest.approx(1800, rel=0.001)
+    assert sorted(rows_of(forecast)) == [("North", 2025, 8, steady, 81_000), ("South", 2025, 8, 0, 0)]
 
 
 def test_planted_oddities_get_the_highest_scores(spark):
