@@ -38,31 +38,45 @@ def unit_price_outliers(kept: DataFrame, min_rows: int = 10, max_ratio: float =
     )
 
 
+def _cuts(names: DataFrame) -> DataFrame:
+    """The hashes of both ``sides`` of every cut, in time proportional to the names' length.
+
+    A side's hash is the exclusive or of its characters' hashes, each taken with its distance from that side's end
+    of the name, so one running total gives all of them. An empty character marks the end of a name.
+    """
+    characters = F.array_append(F.split("name", ""), "")
+    spelled = names.repartition("name_id").select("name_id", F.length("name").alias("length"), characters.alias("all"))
+    letters = spelled.select("name_id", "length", F.posexplode("all").alias("place", "character"))
+    from_start, from_end = F.xxhash64("place", "character"), F.xxhash64(F.col("length") - F.col("place"), "character")
+    so_far = Window.partitionBy("name_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hashed = letters.select(
+        "name_id",
+        F.col("character").rlike("[^0-9]").alias("can_change"),
+        from_end.alias("own"),
+        F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start).alias("before"),
+        F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)).alias("after"),
+    )
+    ahead = F.array("before", F.col("after").bitwiseXOR(F.col("own")))
+    around = F.when(F.col("can_change"), F.array("before", "after"))
+    return hashed.select("name_id", F.explode(F.array(ahead, around)).alias("sides")).dropna(subset="sides")
+
+
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Edges that connect the distinct names which are one edit apart and hold the same digits.
 
     Every name is cut open at each place, either between two characters or around one that is not a digit. Names
     that leave the same text on both sides of a cut are all within one edit of each other, so each is linked to
     the first of them and no pairs are formed. Such a group has at most one name per Unicode character. Only
-    hashes of the two sides are shuffled, and each link is then checked against the names themselves. The hashing
-    grows with the square of a name's length, which starts to tell at tens of thousands of characters.
+    hashes of the two sides are shuffled, and each link is then checked against the names themselves.
 
     Args:
         names: A unique ``name_id`` and its ``name``.
     """
-    # With four bytes to every character, a cut needs no scan of the text before it.
-    name, encoded, cut = F.col("name"), F.col("encoded"), F.col("cut")
-    start, width = F.shiftright(cut, 1) * 4, cut.bitwiseAND(1) * 4
-    before, after = F.substr(encoded, F.lit(1), start), F.substr(encoded, start + width + 1)
-    cuts_out_digit = F.substr(encoded, start + 1, width).between("0".encode("utf-32-be"), "9".encode("utf-32-be"))
-    cuts = (
-        names.withColumn("encoded", F.encode(name, "UTF-32"))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) * 2)))
-        .where(~cuts_out_digit)
-        .select(F.col("name_id").alias("left"), F.xxhash64(before).alias("before"), F.xxhash64(after).alias("after"))
-    )
+    name = F.col("name")
     candidates = (
-        cuts.select("left", F.min("left").over(Window.partitionBy("before", "after")).alias("right"))
+        _cuts(names)
+        .select(F.col("name_id").alias("left"), F.min("name_id").over(Window.partitionBy("sides")).alias("right"))
         .where(F.col("left") != F.col("right"))
         .distinct()
     )
@@ -80,7 +94,6 @@ def product_name_groups(kept: DataFrame) -> DataFrame:
         kept.where(has_text(F.col("product_name")))
         .groupBy(F.col("product_name").alias("name"))
         .agg(F.count("*").alias("row_count"), F.min(ROW_ID).alias("name_id"))
-        .repartition(kept.sparkSession.sparkContext.defaultParallelism, "name_id")
     )
     components = connected_components(one_edit_links(names)).withColumnRenamed("node", "name_id")
     members = materialize(

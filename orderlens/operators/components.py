@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from itertools import batched, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +48,11 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``root`` in every chunk of edges that mentions it, and the lowest of them as its ``component``."""
 
     # Defined here so that it travels with the tasks and executors need no copy of this package.
-    def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frames in batched(batches, _BATCHES_PER_CHUNK):
-            chunk = pd.concat(frames)
-            ends, nodes = pd.factorize(np.concatenate([chunk["left"], chunk["right"]]))
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(batches, _BATCHES_PER_CHUNK):
+            chunk = pa.concat_batches(group)
+            coded = pa.concat_arrays([chunk["left"], chunk["right"]]).dictionary_encode()
+            ends, nodes = coded.indices.to_numpy(), coded.dictionary
             ranks = np.empty(len(nodes), dtype=np.int64)
             ranks[ends] = np.concatenate([chunk["left_rank"], chunk["right_rank"]])
             by_rank = np.argsort(ranks)
@@ -61,12 +62,12 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
                 np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
                 while (root[root] != root).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank][root]})
+            yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
 
     node_type = edges.schema["left"].dataType.simpleString()
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")})
     neighbours_together = ranked.orderBy(F.greatest("left_rank", "right_rank"), F.least("left_rank", "right_rank"))
-    roots = neighbours_together.mapInPandas(merge_chunks, f"node {node_type}, root {node_type}")
+    roots = neighbours_together.mapInArrow(merge_chunks, f"node {node_type}, root {node_type}")
     # A node has one row per chunk at most, so even a hub's window is small.
     lowest = F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root")).over(Window.partitionBy("node"))
     return roots.withColumn("component", lowest["root"])
