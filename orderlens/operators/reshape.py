@@ -1,13 +1,19 @@
 """Turning columns into rows and rows into columns."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from orderlens.functions.names import column
+
 _PIVOT_VALUE = "pivot_value"
 
+# Readers of a stored table use these names for a row's file and its place there.
+_RESERVED_NAMES = ("_metadata", "_file", "_row")
+
 
 def as_rows(columns: Sequence[str], rows: Iterable[Sequence]) -> Column:
     """A generator of one row per entry of ``rows``, whose cells are columns, aggregates or constants.
@@ -32,22 +38,24 @@ def total(count: Column | str, where: Column | None = None) -> Column:
 
 
 def cross_tab(counts: DataFrame, down: str, across: str, count: str, values: Sequence[str] | None = None) -> DataFrame:
-    """Spread counts into one column per value of ``across``, with 0 in empty cells.
+    """Spread counts, one per pair of keys, into sorted rows with a column per value of ``across`` and 0 in gaps.
 
     Without ``values``, the columns are the values that occur, in code point order; ``counts`` is then read twice.
     A value that is empty, or whose name is taken, gets a stand-in name. ``pivot_value`` recovers it.
     """
     if values is None:
-        values = _observed_values(counts, across)
-    if not values:
-        return counts.select(down).distinct()
-    slot = F.array_position(F.lit(list(values)), F.col(across))
-    wide = counts.withColumn("_slot", slot).groupBy(down).pivot("_slot", list(range(1, len(values) + 1))).sum(count)
-    cells = [
-        F.coalesce(str(number), F.lit(0)).alias(name, metadata={_PIVOT_VALUE: value})
-        for number, (value, name) in enumerate(zip(values, _column_names(values, taken=[down])), start=1)
-    ]
-    return wide.select(down, *cells)
+        values = sorted(row[0] for row in counts.select(across).dropna().distinct().collect())
+    names = _column_names(values, [down, *_RESERVED_NAMES])
+    by_value = F.map_from_entries(F.collect_list(F.when(F.isnotnull(across), F.struct(across, count))))
+    wanted = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    cells = F.transform(wanted, lambda value: F.coalesce(F.col("_by_value")[value], F.lit(0)))
+    # Rows stay narrow until they are sorted, because planning a step takes long when it has thousands of columns.
+    narrow = counts.groupBy(down).agg(by_value.alias("_by_value")).select(down, cells.alias("_cells")).orderBy(down)
+    wide = narrow.selectExpr(down, *(f"_cells[{slot}]" for slot in range(len(names)))).toDF(down, *names)
+    for value, name in zip(values, names):
+        if name != value:
+            wide = wide.withColumn(name, column(name).alias(name, metadata={_PIVOT_VALUE: value}))
+    return wide
 
 
 def pivot_value(field: StructField) -> str:
@@ -55,14 +63,6 @@ def pivot_value(field: StructField) -> str:
     return field.metadata.get(_PIVOT_VALUE, field.name)
 
 
-def _observed_values(counts: DataFrame, name: str) -> list[str]:
-    most = int(counts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = counts.select(name).dropna().distinct().orderBy(name).take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"{name} has over {most} values, too many for a cross-tab; use the long form")
-    return [row[name] for row in found]
-
-
 def _column_names(values: Sequence[str], taken: Sequence[str]) -> list[str]:
     used = {name.casefold() for name in taken}
     names = []

@@ -15,7 +15,7 @@ from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources import filesystem
 from orderlens.sources.orders import extra_columns, read_orders
 from orderlens.sources.sinks import read_published, side_by_side, write_table, write_tables
-from orderlens.sources.workspace import cached, materialize
+from orderlens.sources.workspace import materialize, stored_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -75,8 +75,9 @@ def publish_quality_report(audited: DataFrame, to: Publication, settings: Settin
 
 
 def publish_kpi_report(cleaned: DataFrame, to: Publication) -> None:
-    """Write the nine KPI tables, each in its reading order."""
-    write_tables(to.spark, kpis.kpi_tables(cleaned), to.folder("kpi"), to.file_format)
+    """Write the nine KPI tables, each in its reading order and whatever becomes of the others."""
+    totals = kpis.kpi_totals(cleaned)
+    side_by_side(to.spark, lambda name: to.write(name, kpis.kpi_table(totals, name)), kpis.KPI_TABLES)
 
 
 def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
@@ -87,7 +88,11 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
 
 
 def run_pipeline(
-    source: str, to: Publication, source_format: str = "parquet", settings: Settings = DEFAULTS
+    source: str,
+    to: Publication,
+    source_format: str = "parquet",
+    settings: Settings = DEFAULTS,
+    multi_line: bool = False,
 ) -> list[Row]:
     """Audit the orders at ``source`` once, publish all eighteen tables and return the combined summary.
 
@@ -98,17 +103,16 @@ def run_pipeline(
         MissingColumnsError: The source lacks order columns. Nothing has been written.
     """
     require_apart(to.spark, source, *map(to.folder, BUNDLES))
-    scanned = read_orders(to.spark, source, source_format, settings)
+    scanned = read_orders(to.spark, source, source_format, settings, multi_line)
     audited = audit_orders(scanned, settings, also_compare=extra_columns(scanned))
-    with cached(audited.select(*dict.fromkeys((*CLEANED_COLUMNS, *quality.QUALITY_INPUT_COLUMNS)))) as audited:
-        # The cache is filled first, or each of the three would start its own audit.
-        audited.count()
-        bundles = (
-            lambda: publish_quality_report(audited, to, settings),
-            lambda: publish_kpi_report(cleaned_orders(audited), to),
-            lambda: publish_cleaned(audited, to),
-        )
-        metrics, *_ = side_by_side(to.spark, lambda publish: publish(), bundles)
+    needed = dict.fromkeys((*CLEANED_COLUMNS, *quality.QUALITY_INPUT_COLUMNS))
+    stored = stored_as_table(audited.select(*needed), "audit")
+    bundles = (
+        lambda: publish_quality_report(stored, to, settings),
+        lambda: publish_kpi_report(cleaned_orders(stored), to),
+        lambda: publish_cleaned(stored, to),
+    )
+    metrics, *_ = side_by_side(to.spark, lambda publish: publish(), bundles)
     summary = quality.combined_summary(metrics).collect()
     for line in summary:
         logger.info("%s: %d", line.Metric, line.Count)

@@ -8,7 +8,7 @@ from orderlens.operators.audit import audit_orders, cleaned_orders, kept_rows
 from orderlens.operators.cleaning import clean_rows
 from orderlens.sources import filesystem
 from orderlens.sources.orders import read_orders
-from orderlens.sources.tables import read_table, spread
+from orderlens.sources.tables import read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,7 +32,7 @@ def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders cleaned and judged row by row, without a search for duplicates."""
-    return clean_rows(spread(scanned(spark, data_dir), schema.ROW_ID))
+    return clean_rows(scanned(spark, data_dir))
 
 
 def audited(spark: SparkSession, data_dir: str) -> DataFrame:

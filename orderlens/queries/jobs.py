@@ -12,7 +12,7 @@ from orderlens.queries import inputs
 from orderlens.reports.kpis import KPI_TABLES, kpi_cells
 from orderlens.reports.quality import QUALITY_INPUT_COLUMNS, SUMMARIES
 from orderlens.sources.exports import EXTRA_VALUES, Exports
-from orderlens.sources.workspace import cached, new_folder
+from orderlens.sources.workspace import new_folder, stored_as_table
 
 
 def _new_publication(spark: SparkSession) -> Publication:
@@ -40,8 +40,8 @@ def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the quality report and list the metrics of its seven summaries."""
     published = _new_publication(spark)
-    with cached(inputs.audited(spark, data_dir).select(*QUALITY_INPUT_COLUMNS)) as audited:
-        publish.publish_quality_report(audited, published)
+    audited = stored_as_table(inputs.audited(spark, data_dir).select(*QUALITY_INPUT_COLUMNS), "audit")
+    publish.publish_quality_report(audited, published)
     position = (F.col("_metadata.row_index") + 1).alias("position")
     summaries = published.read_all(SUMMARIES).items()
     return reduce(

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.analysis import dates, estimates, profiles
 from orderlens.queries import inputs
 from orderlens.reports import display
-from orderlens.schema import ROW_ID
-from orderlens.sources.tables import spread
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: gaps of each kind, distinct values, lengths and ranges."""
-    return profiles.raw_column_profile(spread(inputs.raw(spark, data_dir), ROW_ID))
+    return profiles.raw_column_profile(inputs.raw(spark, data_dir))
 
 
 def text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +19,7 @@ def text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every cell that cleaning changed, before and after."""
-    return profiles.cell_change_log(spread(inputs.raw(spark, data_dir), ROW_ID))
+    return profiles.cell_change_log(inputs.raw(spark, data_dir))
 
 
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def date_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List orders whose dates would change if day and month were exchanged."""
-    return dates.ambiguous_dates(spread(inputs.scanned(spark, data_dir), ROW_ID))
+    return dates.ambiguous_dates(inputs.scanned(spark, data_dir))
 
 
 def date_convention_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

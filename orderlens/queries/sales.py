@@ -13,37 +13,37 @@ from orderlens.sources.workspace import materialize, new_folder
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales, profit, order count and average margin by region."""
-    return kpis.SALES_BY_REGION.of(inputs.cleaned(spark, data_dir))
+    return kpis.SALES_BY_REGION.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales, profit, order count and average margin by category."""
-    return kpis.SALES_BY_CATEGORY.of(inputs.cleaned(spark, data_dir))
+    return kpis.SALES_BY_CATEGORY.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def sales_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales, profit, order count and average margin by category and sub-category."""
-    return kpis.SALES_BY_SUBCATEGORY.of(inputs.cleaned(spark, data_dir))
+    return kpis.SALES_BY_SUBCATEGORY.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def profit_margin_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average margin by customer segment, beside completed sales, profit and order count."""
-    return kpis.PROFIT_MARGIN_BY_SEGMENT.of(inputs.cleaned(spark, data_dir))
+    return kpis.PROFIT_MARGIN_BY_SEGMENT.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales, profit and order count by calendar month of the order."""
-    return kpis.SALES_BY_MONTH.of(inputs.cleaned(spark, data_dir))
+    return kpis.SALES_BY_MONTH.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def shipping_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average days from order to shipment, and order count, by ship mode."""
-    return kpis.SHIPPING_BY_MODE.of(inputs.cleaned(spark, data_dir))
+    return kpis.SHIPPING_BY_MODE.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def order_status_by_region_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cancelled, returned and other non-completed orders by region and status."""
-    return kpis.ORDER_STATUS_BY_REGION_LONG.of(inputs.cleaned(spark, data_dir))
+    return kpis.ORDER_STATUS_BY_REGION_LONG.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def order_status_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def order_status_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_status_by_region_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count refunded, failed and pending payments by region."""
-    return kpis.PAYMENT_STATUS_BY_REGION_LONG.of(inputs.cleaned(spark, data_dir))
+    return kpis.PAYMENT_STATUS_BY_REGION_LONG.of_scanned(inputs.scanned(spark, data_dir))
 
 
 def payment_status_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

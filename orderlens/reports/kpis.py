@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.names import column
+from orderlens.operators.audit import audit_orders, cleaned_orders
+from orderlens.operators.cleaning import standardize_text
 from orderlens.operators.extracts import has_problem_payment, is_completed
 from orderlens.operators.ranking import with_position
 from orderlens.operators.reshape import as_rows, cross_tab, pivot_value
@@ -24,13 +26,14 @@ from orderlens.operators.totals import (
     order_totals,
     roll_up,
 )
-from orderlens.schema import MONTH_COLUMNS
+from orderlens.schema import MONTH_COLUMNS, STATUS_COLUMNS
+from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class KpiTable:
-    """Measures, by some keys, of the orders that it ``includes``.
+    """Measures, by some keys, of the orders that it ``includes`` by their statuses.
 
     Rows are read from the highest ``ranked_by`` measure down, if there is one, and otherwise or on ties by key.
     """
@@ -45,6 +48,15 @@ class KpiTable:
         """The table for cleaned orders, in reading order."""
         return self.from_totals(order_totals(cleaned.where(self.includes()), self.keys))
 
+    def of_scanned(self, scanned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        """The table for scanned orders. Those that it does not include are dropped before the audit's shuffle.
+
+        That is safe because copies agree in both statuses and no measure depends on a conflict flag.
+        """
+        statuses = scanned.select(*STATUS_COLUMNS, F.struct("*").alias("row"))
+        included = standardize_text(statuses, STATUS_COLUMNS).where(self.includes()).select("row.*")
+        return self.of(cleaned_orders(audit_orders(included, settings)))
+
     def from_totals(self, totals: DataFrame) -> DataFrame:
         """The table from the additive totals of its own orders by its own keys."""
         ranking = [F.desc(self.ranked_by)] if self.ranked_by else []
@@ -88,7 +100,7 @@ def statuses_across(long_form: DataFrame, statuses: Sequence[str] | None = None)
     By default there is one column per status that occurs.
     """
     region, status, count = long_form.columns
-    return cross_tab(long_form, region, status, count, statuses).orderBy(region)
+    return cross_tab(long_form, region, status, count, statuses)
 
 
 def all_keys(tables: Sequence[KpiTable]) -> list[str]:
@@ -108,15 +120,16 @@ def stacked_totals(cleaned: DataFrame, tables: Sequence[KpiTable]) -> DataFrame:
     return totals.where(F.col("key_count") == sum(F.isnotnull(key).cast("int") for key in keys)).drop("key_count")
 
 
-def kpi_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """All nine published tables. The orders are read once, right away."""
-    totals = materialize(stacked_totals(cleaned, (*_LONG_TABLES, PAYMENT_STATUS_BY_REGION_LONG)))
+def kpi_totals(cleaned: DataFrame) -> DataFrame:
+    """What all nine published tables are made from. The orders are read once, right away."""
+    return materialize(stacked_totals(cleaned, (*_LONG_TABLES, PAYMENT_STATUS_BY_REGION_LONG)))
 
-    def built(table: KpiTable) -> DataFrame:
-        return table.from_totals(totals.where(F.col("table_name") == table.name))
 
-    long_tables = {table.name: built(table) for table in _LONG_TABLES}
-    return long_tables | {name: statuses_across(built(table)) for name, table in _CROSS_TABS.items()}
+def kpi_table(totals: DataFrame, name: str) -> DataFrame:
+    """One of the ``KPI_TABLES``, from ``kpi_totals``."""
+    table = _CROSS_TABS.get(name) or next(table for table in _LONG_TABLES if table.name == name)
+    long_form = table.from_totals(totals.where(F.col("table_name") == table.name))
+    return statuses_across(long_form) if name in _CROSS_TABS else long_form
 
 
 def key_texts(keys: Sequence[str]) -> Column:

@@ -43,6 +43,7 @@ ORDER_COLUMNS = (
 )
 ID_COLUMNS = ("order_id", "customer_id")
 DATE_COLUMNS = ("order_date", "ship_date")
+STATUS_COLUMNS = ("payment_status", "order_status")
 AMOUNT_COLUMNS = ("quantity", "unit_price", "sales", "cost", "profit")
 TEXT_COLUMNS = tuple(
     name for name in ORDER_COLUMNS if name not in (*ID_COLUMNS, *DATE_COLUMNS, *AMOUNT_COLUMNS, "discount")

@@ -13,9 +13,9 @@ from orderlens.schema import AMOUNT_COLUMNS, DATE_COLUMNS, ORDER_COLUMNS, ROW_ID
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources.source_order import ROW_IN_FILE, ROW_IN_SOURCE, SOURCE_FILE, with_source_order
 
-# Quoted cells may hold line breaks. A file whose header or field count differs stops the read instead of
-# shifting values into the wrong columns; ``orderlens.sources.exports`` loads such files and quarantines bad lines.
-_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# A file whose header or field count differs stops the read instead of shifting values into the wrong columns;
+# ``orderlens.sources.exports`` loads such files and quarantines bad lines.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
 
 class MissingColumnsError(ValueError):
@@ -75,14 +75,20 @@ def extra_columns(orders: DataFrame) -> list[str]:
 
 
 def read_orders(
-    spark: SparkSession, path: str, file_format: str = "parquet", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    settings: Settings = DEFAULTS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read raw orders, ready for the audit: ``row_id``, the scanned order columns, and any further columns.
 
+    ``multi_line`` allows line breaks in quoted CSV cells, at the price that each file is read by a single task.
+
     Raises:
         MissingColumnsError: The source lacks order columns.
     """
-    options = _CSV_OPTIONS if file_format == "csv" else {}
+    options = {**_CSV_OPTIONS, "multiLine": multi_line} if file_format == "csv" else {}
     raw = spark.read.load(path, file_format, **options)
     require_columns(raw, ORDER_COLUMNS, path)
     extras = [

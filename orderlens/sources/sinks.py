@@ -22,6 +22,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file with line breaks in its cells cannot be split when it is read back, so none may grow large.
+_CSV_ROWS_PER_FILE = 500_000
 _SPARK_FILE_PREFIXES = ("part-", "_", ".")
 _CONCURRENT_JOBS = 8
 
@@ -38,7 +40,7 @@ def write_table(table: DataFrame, folder: str, name: str, file_format: str = "pa
     foreign = [found for found in filesystem.list_names(table.sparkSession, path) if not _is_spark_file(found)]
     if foreign:
         raise FileExistsError(f"{path} is not a published table: it holds {', '.join(foreign)}")
-    options = _CSV_OPTIONS if file_format == "csv" else {}
+    options = {**_CSV_OPTIONS, "maxRecordsPerFile": _CSV_ROWS_PER_FILE} if file_format == "csv" else {}
     table.write.save(path, file_format, mode="overwrite", **options)
 
 

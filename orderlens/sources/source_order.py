@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import with_running_total
 from orderlens.operators.skew import lookup
-from orderlens.sources.workspace import materialize, new_folder
+from orderlens.sources.workspace import materialize, stored_as_table
 
 SOURCE_FILE = "_source_file"
 ROW_IN_FILE = "_row_in_file"
@@ -18,16 +18,13 @@ def with_source_order(scan: DataFrame) -> DataFrame:
     The rows are first copied to Parquet with the place they were read from. That fixes their numbers and spares
     later passes the parsing of text files.
     """
-    spark = scan.sparkSession
     located = scan.select(
         "*",
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_sequence"),
     )
-    folder = new_folder(spark, "source-order")
-    located.write.parquet(folder)
-    located = spark.read.parquet(folder)
+    located = stored_as_table(located, "source-order")
 
     split = [SOURCE_FILE, "_split"]
     sizes = located.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_sequence").alias("_last"))

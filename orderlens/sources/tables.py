@@ -1,15 +1,10 @@
 """The side inputs: the message feed, export lines, review decisions and the rule sheet."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.sources import filesystem
 from orderlens.sources.orders import require_columns
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table as stored, under its declared schema.
@@ -20,12 +15,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     stored = spark.read.parquet(path)
     require_columns(stored, schema.names, path)
     return stored.to(schema)
-
-
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Share a scan that is too small for Spark to split among all cores. Larger inputs are left alone."""
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, [unquote(uri) for uri in scan.inputFiles()]
-    if len(files) < cores and sum(filesystem.size(spark, file) for file in files) < cores * _SMALLEST_SPLIT_BYTES:
-        return scan.repartition(cores, by)
-    return scan

@@ -47,6 +47,13 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def stored_as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each of several readers pays only for its own columns."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a job reads them several times. Lost blocks are recomputed."""

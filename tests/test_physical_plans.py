@@ -28,7 +28,7 @@ def test_the_audit_shuffles_once_and_stays_in_the_jvm(plan_of):
 
 def test_row_level_summaries_read_only_their_columns(plan_of):
     plan = plan_of("date_issue_summary")
-    assert "ReadSchema: struct<row_id:bigint,order_date:string,ship_date:string>" in plan
+    assert "ReadSchema: struct<order_date:string,ship_date:string>" in plan
     assert "Window" not in operators(plan)
 
 
@@ -38,6 +38,14 @@ def test_kpis_clean_only_their_own_columns_for_every_row(plan_of):
     assert set(re.findall(r"RLIKE\((\w+)#", after_comparison)) == {"region", "order_status"}
 
 
+@pytest.mark.parametrize(
+    ("name", "status"), [("sales_by_region", "Completed"), ("payment_status_by_region_long", "Refunded")]
+)
+def test_kpis_drop_other_statuses_before_the_shuffle(plan_of, name, status):
+    plan = plan_of(name)
+    assert re.search(rf"Condition : .*{status}", plan[: plan.index(") Exchange")])
+
+
 def test_a_filter_on_flags_does_not_repeat_the_parsing(plan_of):
     assert plan_of("unexplained_mismatches").count("regexp_extract(") == 1
 

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens.cli import main
+from orderlens.plans.export import export_display_copies
 from orderlens.plans.publish import BUNDLE_OF, Publication, run_pipeline
-from orderlens.reports.kpis import KPI_TABLES
+from orderlens.reports.kpis import KPI_TABLES, kpi_cells
 from tests.compare import assert_same_rows, rows_of, sql_result
-from tests.samples import SOUND_ORDER
+from tests.samples import SOUND_ORDER, orders, write_tables
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -70,6 +71,28 @@ def test_extra_columns_tell_rows_apart_and_the_summary_is_printed(spark, tmp_pat
     assert "note" not in Publication(spark, str(tmp_path / "out")).read("cleaned_orders").columns
 
 
+def publish_statuses(spark, folder: Path, statuses) -> Publication:
+    data_dir = write_tables(folder / "data", raw_orders=orders(*({"order_status": status} for status in statuses)))
+    publication = Publication(spark, str(folder / "published"))
+    run_pipeline(f"{data_dir}/raw_orders.parquet", publication)
+    return publication
+
+
+def test_any_number_of_statuses_is_published(spark, tmp_path):
+    publish_statuses(spark, tmp_path, (f"S{number}" for number in range(10_001)))
+    tables = {name: pq.read_table(tmp_path / "published" / bundle / name) for name, bundle in BUNDLE_OF.items()}
+    assert tables["order_status_by_region_long"].num_rows == 10_001
+    assert rows_of(tables["order_status_by_region"]) == [("North", *[1] * 10_001)]
+
+
+def test_statuses_named_like_file_metadata_are_listed_and_displayed(spark, tmp_path):
+    published, copies = publish_statuses(spark, tmp_path, ["_metadata", "_file", "_row", "_row"]), tmp_path / "copies"
+    cells = kpi_cells(published.read_all(["order_status_by_region"])).select("measure", "value")
+    assert sorted(rows_of(cells)) == [("_File", 1), ("_Metadata", 1), ("_Row", 2)]
+    export_display_copies(published, Publication(spark, str(copies)))
+    assert rows_of(pq.read_table(copies / "kpi" / "order_status_by_region")) == [("North", 1, 1, 2)]
+
+
 def test_nothing_is_written_when_columns_are_missing(spark, tmp_path):
     pq.write_table(pa.table({"order_id": ["A"]}), tmp_path / "orders.parquet")
     with pytest.raises(SystemExit, match="order_date, ship_date"):
