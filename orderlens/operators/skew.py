@@ -1,8 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,6 @@ _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PIECE = 4
 _FIELD_BYTES = 16
 _SALT = "_salt"
-_DIGEST = "_key_digest"
 
 
 def _piece_count(rows: DataFrame) -> int:
@@ -79,47 +76,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(rows.columns))).first()[0] or 0
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    """The bytes that the session allows a broadcast; negative if it allows none."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def _bloom_filtered(rows: DataFrame, facts: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
-    """Drop most rows that match no fact, and no others, by broadcasting at most ``words`` 64-bit words.
-
-    Each key sets three bits in one word.
-    """
-    one = F.lit(1).cast("bigint")
-    word = F.pmod(F.xxhash64(*keys), words)
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, F.hash(*keys, F.lit(n))) for n in range(3)))
-    bloom = facts.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
-
-
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``salted_join``, but shuffling as few of the rows as the session's broadcast limit allows.
-
-    Facts that measure within the limit are broadcast. Larger ones are joined by salt, after a Bloom filter of the
-    limit's size has dropped most rows that the join would drop anyway. Keys must have the same types on both sides.
-    """
-    limit = _broadcast_limit(facts)
+    """Like ``salted_join``, but facts that measure within the session's broadcast limit are broadcast instead."""
+    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit > 0 and measured_bytes(facts) <= limit:
         return rows.join(F.broadcast(facts), list(keys), how)
-    if limit > 0 and how in ("inner", "left_semi"):
-        rows = _bloom_filtered(rows, facts, keys, words=max(1, limit // _FIELD_BYTES))
     return salted_join(rows, facts, keys, spread_by, how)
-
-
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Cut a large table down to the keys that occur in ``wanted``, nulls matching nulls.
-
-    Keys are matched by hash, so in rare cases all rows of a further key come along; none is ever missed.
-    """
-    digest = F.xxhash64(*keys).alias(_DIGEST)
-    digests = wanted.select(digest).distinct()
-    return lookup(rows.select("*", digest), digests, [_DIGEST], spread_by, "left_semi").drop(_DIGEST)

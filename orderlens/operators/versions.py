@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.cleaning import clean_rows
 from orderlens.operators.skew import lookup
-from orderlens.settings import Settings
+from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources.keyed_table import DELETED, KeyedTable
+from orderlens.sources.orders import scan_orders
 
 HISTORY, FEED = "raw_orders", "order_feed"
 ORIGIN_KEY = ("origin", "origin_id")
@@ -28,6 +30,11 @@ def has_usable_order_id(settings: Settings) -> Column:
     return F.isnotnull("order_id") & ~F.col("order_id").isin(*settings.placeholder_order_ids)
 
 
+def checked_messages(delivery: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Raw messages, each once, cleaned and judged row by row, with a missing ``source_system`` filled in."""
+    return clean_rows(scan_orders(delivery.distinct(), settings), settings).fillna(settings.fill_value, "source_system")
+
+
 def latest_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The winning message of each order id: the latest change, ties to the highest feed id.
 
@@ -43,11 +50,12 @@ def supersede(stored: KeyedTable, winners: DataFrame, before: int | None = None)
     """The changes that bring stored orders up to date: newer winners, and the rows they replace marked as deleted.
 
     Any message replaces rows from the order history, which have no ``changed_at``. A winner that is already
-    stored, or is older than the stored version, changes nothing. ``winners`` is read several times.
+    stored, or is older than the stored version, changes nothing. ``winners`` is read several times, and the
+    table must find its rows by ``order_id``.
     """
     version = F.struct("changed_at", "origin_id")
     offers = winners.select("order_id", version.alias("offered"))
-    matched = stored.read(lambda rows: lookup(rows, offers, ["order_id"], spread_by=ORIGIN_KEY), before)
+    matched = lookup(stored.find(winners, before), offers, ["order_id"], spread_by=ORIGIN_KEY)
     outdated = version < F.col("offered")
     accepted = winners.join(matched.where(~outdated).select("order_id"), "order_id", "left_anti")
     replaced = matched.where(outdated).drop("offered")

@@ -32,7 +32,9 @@ class CurrentOrders:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self._settings = settings
-        self._orders = KeyedTable(spark, filesystem.join(folder, "orders"), _STORED_SCHEMA, ORIGIN_KEY)
+        # Rows without a usable id are never searched for, so they are spread over all buckets.
+        address = ["order_id", F.when(~has_usable_order_id(settings), F.col("origin_id"))]
+        self._orders = KeyedTable(spark, filesystem.join(folder, "orders"), _STORED_SCHEMA, ORIGIN_KEY, address)
         self._quarantine = KeyedTable(spark, filesystem.join(folder, "quarantine"), FEED_SCHEMA, ["feed_id"])
 
     def start_from(self, history: DataFrame) -> None:

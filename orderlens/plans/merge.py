@@ -1,22 +1,25 @@
 """A cleaned table that takes later deliveries and always equals a full rerun over everything received."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from orderlens.operators.audit import audit_orders, flag_duplicates, kept_rows
 from orderlens.operators.cleaning import clean_rows
-from orderlens.operators.duplicates import mark_duplicates
-from orderlens.operators.rules import ROW_RULES, RULES
-from orderlens.operators.skew import narrow_to_keys
-from orderlens.operators.versions import FEED, HISTORY, ORIGIN_KEY, with_origin
+from orderlens.operators.duplicates import is_conflict, mark_duplicates
+from orderlens.operators.rules import ROW_RULES, RULES, flag_text
+from orderlens.operators.versions import FEED, HISTORY, ORIGIN_KEY, has_usable_order_id, with_origin
 from orderlens.schema import CLEANED_COLUMNS, CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID, VALUE_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
-from orderlens.sources.keyed_table import DELETED, KeyedTable, Narrowing, all_rows
+from orderlens.sources import filesystem
+from orderlens.sources.keyed_table import DELETED, KeyedTable
 from orderlens.sources.orders import scan_orders
 from orderlens.sources.workspace import materialize
 
+_CONFLICT = "conflicting_duplicate_order_id"
+_COUNTS = ("version_count", "lone_rows")
 _STORED_SCHEMA = published_schema((*ORIGIN_KEY, *CLEANED_COLUMNS), **dict.fromkeys(RULES, BooleanType()))
+_COUNTS_SCHEMA = published_schema(("order_id", *_COUNTS))
 
 
 class MergedOrders:
@@ -24,24 +27,34 @@ class MergedOrders:
 
     A resent order adds no row but flags its survivor, and a changed order stays beside its earlier versions.
     Deliveries may overlap, repeat and come in any order. Each is one commit, so a stopped merge is just run again.
+
+    A message meets only the stored rows of its order id. Rows whose id is missing or a placeholder are far too many
+    for that, so they are found by their content. Whether a placeholder conflicts follows from two counts in a side
+    table, and is filled in when the orders are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self._table = KeyedTable(spark, folder, _STORED_SCHEMA, ORIGIN_KEY)
+        address = ["order_id", F.when(~has_usable_order_id(settings), F.struct(*CONTENT_COLUMNS))]
+        self.table = KeyedTable(spark, folder, _STORED_SCHEMA, ORIGIN_KEY, address)
+        self._counts = KeyedTable(spark, filesystem.join(folder, "placeholders"), _COUNTS_SCHEMA, ["order_id"])
 
     def start_from(self, history: DataFrame) -> None:
         """Store the cleaned table of scanned orders, unless the table is already there."""
-        if not self._table.exists():
-            self._table.commit(with_origin(kept_rows(audit_orders(history, self.settings)), HISTORY, ROW_ID))
+        if not self.table.exists():
+            self.table.commit(with_origin(kept_rows(audit_orders(history, self.settings)), HISTORY, ROW_ID))
+        self._store_placeholder_counts()
 
-    def read(self, narrow: Narrowing = all_rows) -> DataFrame:
+    def read(self) -> DataFrame:
         """The cleaned table, each row with the ``origin`` and ``origin_id`` of its first copy."""
-        return self._table.read(narrow).select(*ORIGIN_KEY, *CLEANED_COLUMNS)
+        conflicting = self._placeholder_counts().where(is_conflict(self.settings.conflict_rule)).collect()
+        conflicts = F.when(self._is_placeholder(), F.col("order_id").isin([row.order_id for row in conflicting]))
+        flagged = self.table.read().withColumn(_CONFLICT, conflicts.otherwise(F.col(_CONFLICT)))
+        return flagged.withColumn("data_quality_flag", flag_text()).select(*ORIGIN_KEY, *CLEANED_COLUMNS)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Audit raw messages together with the stored rows of their order ids, and store what changes."""
-        self._table.require_exists()
+        """Audit raw messages together with the stored rows that they concern, and store what changes."""
+        self.table.require_exists()
         messages = materialize(
             delivery.select("feed_id", *ORDER_COLUMNS)
             .distinct()
@@ -50,12 +63,28 @@ class MergedOrders:
             .transform(with_origin, FEED, "feed_id")
             .select(*ORIGIN_KEY, *VALUE_COLUMNS, *ROW_RULES)
         )
-        touched = self._table.read(lambda rows: narrow_to_keys(rows, messages, ["order_id"], ORIGIN_KEY))
+        touched = self.table.find(messages)
         # A message that is itself a stored row meets it here, and the stored row, which has a flag text, stays.
         stored_first = Window.partitionBy(*ORIGIN_KEY).orderBy(F.asc_nulls_last("data_quality_flag"))
         pool = touched.unionByName(messages, allowMissingColumns=True)
         pool = pool.withColumn("seen", F.row_number().over(stored_first)).where("seen = 1").drop("seen")
-        self._table.commit(self._changes(materialize(pool)))
+        self.table.commit(self._changes(materialize(pool)))
+        self._store_placeholder_counts()
+
+    def _is_placeholder(self) -> Column:
+        return F.col("order_id").isin(*self.settings.placeholder_order_ids)
+
+    def _placeholder_counts(self) -> DataFrame:
+        """The side table, moved by the difference of any commit that it has not taken in yet."""
+        counts, sign = self._counts.read(), F.when(F.col(DELETED), -1).otherwise(1)
+        for version in range(self._counts.versions().stop, self.table.versions().stop):
+            moved = self.table.difference(version, only=self._is_placeholder())
+            lone_rows = F.when(F.col("exact_duplicate_row"), 0).otherwise(sign)
+            counts = counts.union(moved.select("order_id", sign, lone_rows))
+        return counts.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+    def _store_placeholder_counts(self) -> None:
+        self._counts.commit(self._placeholder_counts(), self.table.versions()[-1])
 
     def _changes(self, pool: DataFrame) -> DataFrame:
         """New survivors, stored rows whose flags change, and deletions of stored rows that an earlier copy displaces.

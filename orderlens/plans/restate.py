@@ -3,50 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import clean_rows
-from orderlens.operators.extracts import completed_orders
-from orderlens.operators.totals import SALES_TOTALS
+from orderlens.operators.extracts import is_completed
+from orderlens.operators.totals import SALES_TOTALS, measures, net_sales, roll_up, sales_totals_schema
 from orderlens.plans.merge import MergedOrders
-from orderlens.reports.kpis import SALES_BY_MONTH
-from orderlens.schema import MONTH_COLUMNS, published_schema
-from orderlens.sources.keyed_table import KeyedTable
-from orderlens.sources.orders import scan_orders
+from orderlens.schema import MONTH_COLUMNS
+from orderlens.sources.keyed_table import DELETED, KeyedTable
+from orderlens.sources.workspace import materialize
 
 _PREVIOUS_TOTALS = ("previous_sales", "previous_profit", "previous_order_count")
 
 
 class MonthlySales:
-    """``sales_by_month`` over merged orders. An order counts in the month of its order date, however late it comes."""
+    """``sales_by_month`` over merged orders. An order counts in the month of its order date, however late it comes.
+
+    Each version of the table belongs to the version of the orders with the same number, and differs from the one
+    before by what that version changed. So a repeated or resumed delivery counts nothing twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, orders: MergedOrders) -> None:
         self._orders = orders
-        self._table = KeyedTable(spark, folder, published_schema((*MONTH_COLUMNS, *SALES_TOTALS)), MONTH_COLUMNS)
+        self._table = KeyedTable(spark, folder, sales_totals_schema(MONTH_COLUMNS), MONTH_COLUMNS)
+        self._is_counted = is_completed() & F.isnotnull("order_date")
 
     def start(self) -> None:
         """Store the table for the orders as they are now, unless it is already there."""
+        orders = self._orders.table
+        orders.require_exists()
         if not self._table.exists():
-            self._table.commit(SALES_BY_MONTH.of(self._orders.read()))
+            totals = net_sales(orders.read().where(self._is_counted), MONTH_COLUMNS, withdrawn=F.lit(False))
+            self._table.commit(totals, orders.versions()[-1])
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._table.read()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a version."""
+        return self._table.read(before).select(*MONTH_COLUMNS, *measures(*SALES_TOTALS))
 
     def apply(self, delivery: DataFrame) -> None:
-        """Merge raw messages into the orders, then total the months that they mention anew and store what changed.
-
-        Totals are recomputed rather than added to, so a repeated or resumed delivery counts nothing twice.
-        """
+        """Merge raw messages into the orders, and move the totals of the months in which that changes anything."""
         self._table.require_exists()
         self._orders.merge(delivery)
-        settings = self._orders.settings
-        # Years have four digits, so there are fewer than 120,000 months to broadcast.
-        months = completed_orders(clean_rows(scan_orders(delivery, settings), settings)).select(*MONTH_COLUMNS)
-        affected = self._orders.read(lambda rows: rows.join(F.broadcast(months.distinct()), months.columns, "semi"))
-        self._table.commit(SALES_BY_MONTH.of(affected).subtract(self.read()))
+        for version in range(self._table.versions().stop, self._orders.table.versions().stop):
+            changes = self._orders.table.difference(version, only=self._is_counted)
+            moves = materialize(net_sales(changes, MONTH_COLUMNS, withdrawn=F.col(DELETED)))
+            self._table.commit(roll_up(moves.unionByName(self._table.find(moves)), MONTH_COLUMNS), version)
 
     def restatements(self) -> DataFrame:
         """Every month beside its figures as first stored; ``change_kind`` is new, restated or unchanged."""
-        previous = self._table.read(before=1).withColumnsRenamed(dict(zip(SALES_TOTALS, _PREVIOUS_TOTALS)))
+        first_stored = self.read(before=self._table.versions().start + 1)
+        previous = first_stored.withColumnsRenamed(dict(zip(SALES_TOTALS, _PREVIOUS_TOTALS)))
         change_kind = (
             F.when(F.isnull("previous_order_count"), "new")
             .when(F.struct(*SALES_TOTALS) != F.struct(*_PREVIOUS_TOTALS), "restated")

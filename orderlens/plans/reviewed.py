@@ -10,8 +10,8 @@ from orderlens.functions.numbers import round_scaled
 from orderlens.operators.cleaning import recalculate_amounts
 from orderlens.schema import CLEANED_COLUMNS, ROW_ID, published_schema
 from orderlens.sources import filesystem
-from orderlens.sources.keyed_table import KeyedTable
-from orderlens.sources.sinks import read_published, write_table
+from orderlens.sources.keyed_table import DELETED, KeyedTable
+from orderlens.sources.workspace import materialize
 
 DROPPED_TABLE = "dropped_orders"
 
@@ -29,8 +29,8 @@ class ReviewedOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
         self._table = KeyedTable(spark, filesystem.join(folder, "orders"), _STORED_SCHEMA, [ROW_ID])
+        self._dropped = KeyedTable(spark, filesystem.join(folder, DROPPED_TABLE), _STORED_SCHEMA, [ROW_ID])
 
     def start_from(self, kept: DataFrame) -> None:
         """Store the kept rows of an audit as unreviewed, unless the table is already there."""
@@ -45,7 +45,7 @@ class ReviewedOrders:
 
     def dropped(self) -> DataFrame:
         """The side table of dropped orders with their decision, as of the last ``apply``."""
-        return read_published(self._spark, self._folder, DROPPED_TABLE)
+        return self._dropped.read()
 
     def apply(self, decisions: DataFrame) -> None:
         """Merge decisions in. Those on removed copies or unknown rows, or older than the stored one, change nothing."""
@@ -56,13 +56,14 @@ class ReviewedOrders:
             "review_state": F.when(verdict == AMEND, "amended").when(verdict == DROP, "dropped").otherwise("kept"),
             "cleaned_discount": F.when(verdict == AMEND, amended).otherwise(F.col("audited_discount")),
         }
+        winners = materialize(winning_decisions(decisions))
         self._table.commit(
-            self._table.read()
+            self._table.find(winners)
             .withColumn("stored_precedence", precedence)
             .drop(*_DECISION_TYPES)
-            .join(winning_decisions(decisions), ROW_ID)
+            .join(winners, ROW_ID)
             .where(precedence > F.col("stored_precedence"))
             .withColumns(outcome)
             .transform(recalculate_amounts)
         )
-        write_table(self._table.read().where(F.col("review_state") == "dropped"), self._folder, DROPPED_TABLE)
+        self._dropped.commit(self._table.find(winners).withColumn(DELETED, F.col("review_state") != "dropped"))

@@ -1,26 +1,25 @@
-"""Upserts on plain Parquet, for the jobs that keep a table up to date."""
+"""Upserts and lookups on plain Parquet, for the jobs that keep a table up to date."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from orderlens.operators.skew import lookup
 from orderlens.sources import filesystem
 
 DELETED = "_deleted"
-_VERSION = "_version"
-_COMMITS = "_commits"
-_COMMIT_NAME = re.compile(r"(?P<version>\d{12})-(?:snapshot|changes)")
-
-type Narrowing = Callable[[DataFrame], DataFrame]
-
+ROWS_PER_BUCKET = 250_000
 
-def all_rows(rows: DataFrame) -> DataFrame:
-    """The narrowing that keeps everything."""
-    return rows
+_VERSION, _ADDRESS, _BUCKET = "_version", "_address", "bucket"
+_COMMITS = "_commits"
+_MARKER = re.compile(r"(\d{12})-(\d{12})-(\d+)-(\d+)")
+# Up to this many addresses are handed to the Parquet reader as a filter; more are joined.
+_FILTER_ADDRESSES = 1000
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -28,13 +27,29 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema).limit(0)
 
 
+class _Run(NamedTuple):
+    """The changes of the versions ``first`` to ``last``. The number of ``buckets`` is a power of two."""
+
+    first: int
+    last: int
+    rows: int = 0
+    buckets: int = 1
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:012d}-{self.last:012d}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot folder plus one folder of changed rows per later commit.
+    """A table kept as runs of changes, in which finding and updating rows costs in proportion to those rows.
+
+    A row's *address* is the hash of ``find_by``, by default of its keys, and must never change. Every run is sorted
+    by address and, if it is large, cut into buckets by it, so that a search opens only the buckets it needs.
 
-    An update writes only what changed, never the whole table. A folder counts once its marker in ``_commits``
-    exists, so a stopped write is invisible and is simply done again. Every ``snapshot_every`` commits the changes
-    are folded into a new snapshot; older folders are no longer read after that, and are left to the owner to expire.
+    A run counts once its marker in ``_commits`` exists, so a stopped write is invisible and is simply done again.
+    When there are ``fold_after`` runs of which none outweighs all later ones, they are folded into one; a large run
+    is thus rewritten only after as many rows have changed. Folded runs are left to the owner to expire.
 
     There must be one writer at a time. Keys must be unique and not null.
     """
@@ -43,75 +58,132 @@ class KeyedTable:
     folder: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 32
+    find_by: Sequence[Column | str] = ()
+    fold_after: int = 8
+
+    def versions(self) -> range:
+        """From the first committed version to the last."""
+        runs = self._live_runs()
+        return range(runs[0].first, runs[-1].last + 1) if runs else range(0)
 
     def exists(self) -> bool:
         """True once anything has been committed."""
-        return bool(self._live_commits())
+        return bool(self.versions())
 
     def require_exists(self) -> None:
         """Fail if the table's first rows have not been stored yet."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been started at {self.folder}")
 
-    def read(self, narrow: Narrowing = all_rows, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version."""
+        return self._visible(self._latest(self._live_runs(before), self._scan))
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of ``read`` that share an address with a row of ``wanted``, which is read several times.
 
-        ``narrow`` is a filter or a selective join. It runs before outdated rows are weeded out, so that only the
-        rows it keeps have to be matched with the changes.
+        Addresses are hashes, so in rare cases all rows of a further value come along; none is ever missed.
+        """
+        runs, addresses = self._live_runs(before), wanted.select(self._address).distinct()
+        if not runs:
+            return self.read(before)
+        few = [row[0] for row in addresses.take(_FILTER_ADDRESSES + 1)]
+        if len(few) <= _FILTER_ADDRESSES:
+            rows = self._latest(runs, lambda some: self._scan(some, few).where(F.col(_ADDRESS).isin(few)))
+            return self._visible(rows)
+        bucket = F.pmod(_ADDRESS, max(run.buckets for run in runs))
+        touched = [row[0] for row in addresses.select(bucket).distinct().collect()]
+        candidates = lookup(self._scan(runs, touched), addresses, [_ADDRESS], self.keys, "left_semi")
+        return self._visible(self._without_outdated(candidates, self._scan(runs[1:], touched)))
+
+    def difference(self, version: int, only: Column) -> DataFrame:
+        """The rows that a version brought in, and those that it replaced or removed with ``DELETED`` true.
+
+        ``only`` chooses the rows of interest, by values that never change under a key.
         """
-        commits = self._live_commits(before)
-        if not commits:
-            return narrow(empty_table(self.spark, self.schema))
-        rows = narrow(self._stored(commits).where(~F.col(DELETED)))
-        if len(commits) > 1:
-            rows = self._without_outdated(rows, self._stored(commits[1:]))
-        return rows.drop(DELETED, _VERSION)
+        changes = self._scan([run for run in self._all_runs() if run.first == run.last == version]).where(only)
+        replaced = self.find(changes, before=version).join(changes.select(*self.keys), list(self.keys), "left_semi")
+        added = self._visible(changes).withColumn(DELETED, F.lit(False))
+        return added.unionByName(replaced.withColumn(DELETED, F.lit(True)))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key. Rows whose optional ``DELETED`` column is true remove their key instead.
 
         A stream passes its batch id as ``version``, so that a replayed batch does not commit twice.
         """
-        commits = self._live_commits()
-        next_version = _version_of(commits[-1]) + 1 if commits else 0
+        next_version = self.versions().stop
         version = next_version if version is None else version
         if version < next_version:
             # A stream stores the state of a batch only when its rows are consumed.
             changes.write.save(format="noop", mode="append")
             return
-        self._write(changes, version, "changes" if commits else "snapshot")
-        if len(commits) >= self.snapshot_every:
-            self._write(self.read(), version, "snapshot")
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
+        stored = changes.select(*self.schema.names, deleted, F.lit(version).alias(_VERSION), self._address)
+        self._write(stored, _Run(version, version))
+        self._fold()
 
     @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(DELETED, BooleanType()), StructField(_VERSION, LongType())])
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}"
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        stored = rows.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).alias(_VERSION))
-        stored.to(self._stored_schema).write.parquet(filesystem.join(self.folder, name), mode="overwrite")
-        filesystem.create_marker(self.spark, filesystem.join(self.folder, _COMMITS, name))
+    def _address(self) -> Column:
+        return F.xxhash64(*(self.find_by or self.keys)).alias(_ADDRESS)
 
-    def _stored(self, commits: Sequence[str]) -> DataFrame:
-        folders = (filesystem.join(self.folder, name) for name in commits)
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema]).add(DELETED, "boolean").add(_VERSION, "long").add(_ADDRESS, "long")
+
+    def _path(self, *names: str) -> str:
+        return filesystem.join(self.folder, *names)
+
+    def _write(self, rows: DataFrame, run: _Run) -> None:
+        rows.to(self._stored_schema).sortWithinPartitions(_ADDRESS).write.parquet(self._path(run.name), "overwrite")
+        written = self._scan([run])
+        count = written.count()
+        buckets = 1 << (count // ROWS_PER_BUCKET).bit_length()
+        if buckets > 1:
+            dealt = written.withColumn(_BUCKET, F.pmod(_ADDRESS, buckets)).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, _ADDRESS).write.partitionBy(_BUCKET)
+            writer.parquet(self._path(f"{run.name}-buckets"), "overwrite")
+        filesystem.create_marker(self.spark, self._path(_COMMITS, f"{run.name}-{count}-{buckets}"))
+
+    def _fold(self) -> None:
+        earlier = self._live_runs()
+        folded = [earlier.pop()]
+        while earlier and earlier[-1].rows <= sum(run.rows + 1 for run in folded):
+            folded.insert(0, earlier.pop())
+        if len(folded) >= self.fold_after:
+            rows = self._latest(folded, self._scan)
+            self._write(rows if earlier else rows.where(~F.col(DELETED)), _Run(folded[0].first, folded[-1].last))
+
+    def _scan(self, runs: Sequence[_Run], near: Collection[int] | None = None) -> DataFrame:
+        """Everything stored in the runs, or only in the buckets of some addresses."""
+        folders = [self._path(run.name) for run in runs if run.buckets == 1]
+        for run in (run for run in runs if run.buckets > 1):
+            numbers = range(run.buckets) if near is None else {address % run.buckets for address in near}
+            filled = set(filesystem.list_names(self.spark, self._path(f"{run.name}-buckets")))
+            names = filled & {f"{_BUCKET}={number}" for number in numbers}
+            folders += [self._path(f"{run.name}-buckets", name) for name in sorted(names)]
+        if not folders:
+            return empty_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _latest(self, runs: Sequence[_Run], scan: Callable[[Sequence[_Run]], DataFrame]) -> DataFrame:
+        return self._without_outdated(scan(runs), scan(runs[1:]))
+
     def _without_outdated(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         later = changes.select(F.struct(*self.keys).alias("_changed_key"), F.col(_VERSION).alias("_changed_in"))
         outdated = (F.struct(*self.keys) == F.col("_changed_key")) & (F.col(_VERSION) < F.col("_changed_in"))
         return rows.join(later, outdated, "left_anti")
 
-    def _live_commits(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the commits after it."""
-        live = []
-        for name in filesystem.list_names(self.spark, filesystem.join(self.folder, _COMMITS)):
-            if _COMMIT_NAME.fullmatch(name) and (before is None or _version_of(name) < before):
-                live = [name] if name.endswith("snapshot") else [*live, name]
-        return live
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col(DELETED)).select(*self.schema.names)
 
+    def _all_runs(self) -> list[_Run]:
+        markers = map(_MARKER.fullmatch, filesystem.list_names(self.spark, self._path(_COMMITS)))
+        return [_Run(*map(int, marker.groups())) for marker in markers if marker]
 
-def _version_of(commit_name: str) -> int:
-    return int(_COMMIT_NAME.fullmatch(commit_name)["version"])
+    def _live_runs(self, before: int | None = None) -> list[_Run]:
+        """The fewest runs that cover all versions, or those before the given one, oldest first."""
+        live: list[_Run] = []
+        for run in sorted(self._all_runs(), key=lambda run: (run.last, -run.first)):
+            if before is None or run.last < before:
+                live = [*(other for other in live if other.last < run.first), run]
+        return live

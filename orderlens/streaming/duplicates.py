@@ -1,35 +1,54 @@
 """Copies and conflicts between arriving messages and the order history.
 
-Each batch scans the history, but cleans and compares only the rows that could concern the batch.
+The history is cleaned and indexed once, when a job first starts. From then on a batch reads only those buckets of
+the index that its own messages fall into.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import BinaryType
 
 from orderlens.operators.cleaning import clean_rows
-from orderlens.operators.duplicates import is_conflict
-from orderlens.operators.skew import lookup, narrow_to_keys
-from orderlens.schema import CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID, UNCLEANED_COLUMNS, published_schema
+from orderlens.operators.duplicates import is_conflict, row_digest
+from orderlens.schema import CONTENT_COLUMNS, ORDER_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources.keyed_table import DELETED, KeyedTable
 from orderlens.sources.workspace import cached
 from orderlens.streaming.feed import BatchFolders, FeedJob, drop_repeats
 
-_ROW_COUNTS = ("history_rows", "feed_rows")
+_ALERT_COUNTS = ("history_rows", "feed_rows", "version_count")
+_ID_COUNTS = (*_ALERT_COUNTS, "lone_rows")
+_VERSIONS_SCHEMA = published_schema(("order_id", "copies"), digest=BinaryType())
 
 
-class NewOrders(FeedJob):
-    """Appends each cleaned order content that has never been seen, in the feed or in the scanned history."""
+class _HistoryJob(FeedJob):
+    """A job with an index of the scanned history: the ``digest`` and ``copies`` of every cleaned version."""
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self._history = history
-        self._orders = BatchFolders(spark, self.path("new_orders"), published_schema(CONTENT_COLUMNS))
+        self._versions = KeyedTable(spark, self.path("versions"), _VERSIONS_SCHEMA, ["digest"])
+
+    def _count_versions(self, scanned: DataFrame) -> DataFrame:
+        rows = clean_rows(scanned, self.settings)
+        digest = row_digest(rows, CONTENT_COLUMNS).alias("digest")
+        return rows.groupBy("order_id", digest).agg(F.count("*").alias("copies"))
+
+    def _index_history(self) -> None:
+        if not self._versions.exists():
+            self._versions.commit(self._count_versions(self._history))
+
+
+class NewOrders(_HistoryJob):
+    """Appends each cleaned order content that has never been seen, in the feed or in the scanned history."""
+
+    @property
+    def _orders(self) -> BatchFolders:
+        return BatchFolders(self.spark, self.path("new_orders"), published_schema(CONTENT_COLUMNS))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        self._index_history()
         contents = clean_rows(messages, self.settings).select(*CONTENT_COLUMNS)
         return drop_repeats(contents, CONTENT_COLUMNS).writeStream.foreachBatch(self._append_unknown)
 
@@ -37,27 +56,33 @@ class NewOrders(FeedJob):
         return self._orders.read()
 
     def _append_unknown(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            candidates = narrow_to_keys(self._history, batch, UNCLEANED_COLUMNS, spread_by=[ROW_ID])
-            known = clean_rows(candidates, self.settings).select(*CONTENT_COLUMNS).distinct()
-            self._orders.append(batch.subtract(known), batch_id)
+        with cached(batch.withColumn("digest", row_digest(batch, CONTENT_COLUMNS))) as contents:
+            known = self._versions.find(contents).select("digest")
+            self._orders.append(contents.join(known, "digest", "left_anti"), batch_id)
 
 
-class ConflictAlerts(FeedJob):
+class ConflictAlerts(_HistoryJob):
     """Keeps the order ids whose messages contradict each other or the scanned history.
 
-    An alert is withdrawn when its id no longer conflicts. An id's history is cleaned and counted once, in the batch
-    that first mentions the id.
+    An alert is withdrawn when its id no longer conflicts. A batch moves each id's counts by what its own versions
+    change, so even a placeholder's other versions are not read. The history is version 0 of both indexes and batch
+    n version n + 1; each batch reads them as they were before it, which makes a replay harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, folder, settings)
-        self._history = history
-        self._versions = BatchFolders(spark, self.path("versions"), published_schema((*CONTENT_COLUMNS, *_ROW_COUNTS)))
-        alert_schema = published_schema(("order_id", *_ROW_COUNTS, "version_count"))
-        self._alerts = KeyedTable(spark, self.path("open_alerts"), alert_schema, ["order_id"])
+    @property
+    def _ids(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("order_ids"), published_schema(("order_id", *_ID_COUNTS)), ["order_id"])
+
+    @property
+    def _alerts(self) -> KeyedTable:
+        schema = published_schema(("order_id", *_ALERT_COUNTS))
+        return KeyedTable(self.spark, self.path("open_alerts"), schema, ["order_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        self._index_history()
+        if not self._ids.exists():
+            versions = self._versions.read().dropna(subset="order_id").withColumn("earlier", F.lit(0))
+            self._ids.commit(_by_id(_moves(versions, "history_rows")))
         keyed = messages.dropna(subset="order_id").select("feed_id", *ORDER_COLUMNS)
         return drop_repeats(keyed, ["feed_id"]).writeStream.foreachBatch(self._apply)
 
@@ -65,30 +90,27 @@ class ConflictAlerts(FeedJob):
         return self._alerts.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(batch.select("order_id").distinct()) as ids:
-            seen_before = _rows_of(ids, self._versions.read(before=batch_id), CONTENT_COLUMNS)
-            with cached(ids.subtract(seen_before.select("order_id").distinct())) as new_ids:
-                history = _rows_of(new_ids, self._history, [ROW_ID])
-                self._versions.append(self._count_versions(history, batch), batch_id)
-            self._alerts.commit(self._verdicts(_rows_of(ids, self._versions.read(), CONTENT_COLUMNS)), batch_id)
-
-    def _count_versions(self, history: DataFrame, messages: DataFrame) -> DataFrame:
-        rows = clean_rows(messages.unionByName(history, allowMissingColumns=True), self.settings)
-        return rows.groupBy(*CONTENT_COLUMNS).agg(
-            F.count(ROW_ID).alias("history_rows"), F.count("feed_id").alias("feed_rows")
-        )
-
-    def _verdicts(self, versions: DataFrame) -> DataFrame:
-        row_counts = [F.sum(name).alias(name) for name in _ROW_COUNTS]
-        is_lone = F.col("history_rows") + F.col("feed_rows") == 1
-        return (
-            versions.groupBy(*CONTENT_COLUMNS)
-            .agg(*row_counts)
-            .groupBy("order_id")
-            .agg(*row_counts, F.count("*").alias("version_count"), F.count_if(is_lone).alias("lone_rows"))
-            .withColumn(DELETED, ~is_conflict(self.settings.conflict_rule))
-        )
-
-
-def _rows_of(ids: DataFrame, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return lookup(rows, ids, ["order_id"], spread_by, "left_semi")
+        version = batch_id + 1
+        with cached(self._count_versions(batch)) as arrived:
+            stored = self._versions.find(arrived, before=version).select("digest", F.col("copies").alias("earlier"))
+            versions = arrived.join(stored, "digest", "left").fillna(0, "earlier")
+            self._versions.commit(versions.withColumn("copies", F.col("copies") + F.col("earlier")), version)
+            counts = _by_id(_moves(versions, "feed_rows").unionByName(self._ids.find(arrived, before=version)))
+            with cached(counts.where(F.col("feed_rows") > 0)) as ids:
+                self._ids.commit(ids, version)
+                self._alerts.commit(ids.withColumn(DELETED, ~is_conflict(self.settings.conflict_rule)), batch_id)
+
+
+def _moves(versions: DataFrame, source: str) -> DataFrame:
+    """How further ``copies`` of a version that had ``earlier`` ones change the counts of its id."""
+    copies, earlier = F.col("copies"), F.col("earlier")
+    moves = dict.fromkeys(_ID_COUNTS, F.lit(0)) | {
+        source: copies,
+        "version_count": (earlier == 0).cast("long"),
+        "lone_rows": (earlier + copies == 1).cast("long") - (earlier == 1).cast("long"),
+    }
+    return versions.withColumns(moves).select("order_id", *_ID_COUNTS)
+
+
+def _by_id(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in _ID_COUNTS))

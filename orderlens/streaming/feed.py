@@ -4,18 +4,20 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlens.operators.duplicates import row_digest
 from orderlens.schema import FEED_SCHEMA
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources import filesystem
 from orderlens.sources.keyed_table import empty_table
 from orderlens.sources.orders import scan_orders
-from orderlens.sources.workspace import is_single_machine
 
 # State never expires, so it belongs on disk rather than on the heap, with only its changes saved per batch.
 _STATE_SETTINGS = {
@@ -30,14 +32,10 @@ _STARTING = threading.Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, for as long as a query needs to copy them."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_single_machine(spark):
-        # Every shuffle partition is a state store, and Spark does not merge small ones as it does in batch jobs.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    supplied = [name for name in defaults if spark.conf.get(name, None) is None]
+    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in supplied:
-            spark.conf.set(name, defaults[name])
+            spark.conf.set(name, _STATE_SETTINGS[name])
         yield
     finally:
         for name in supplied:
@@ -55,14 +53,22 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def drop_repeats(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pass on the first row for each combination of ``columns``.
+    """Pass on the first row for each combination of ``columns``, equal as they would be in a batch.
 
     Streaming deduplication does not combine before it shuffles, so a row that is repeated very often would all
-    go to one task. A first step, which remembers only digests, leaves one copy per input partition.
+    go to one task. A first step, which keeps no state beyond its task, leaves one copy per input partition.
     """
-    sighting = F.unhex(F.sha2(F.to_json(F.struct(*columns, F.spark_partition_id())), 256))
-    per_partition = stream.withColumn("_sighting", sighting).dropDuplicates(["_sighting"]).drop("_sighting")
-    return per_partition.dropDuplicates(list(columns))
+
+    # Defined here so that it travels with the tasks and executors need no copy of this package.
+    def is_first_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first_rows, row_numbers = {}, count()
+        for digests in batches:
+            numbered = zip(digests.to_numpy(zero_copy_only=False), row_numbers)
+            yield pa.array([first_rows.setdefault(digest, row) == row for digest, row in numbered], pa.bool_())
+
+    digested = stream.withColumn("_digest", row_digest(stream, columns))
+    thinned = digested.where(F.arrow_udf(is_first_in_task, "boolean").asNondeterministic()("_digest"))
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")
 
 
 class BatchFolders:
@@ -75,12 +81,11 @@ class BatchFolders:
         """Store the rows of a batch."""
         rows.to(self._schema).write.parquet(filesystem.join(self._folder, f"batch={batch_id}"), mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
         if not filesystem.list_names(self._spark, self._folder):
             return empty_table(self._spark, self._schema)
-        rows = self._spark.read.schema(StructType([*self._schema]).add("batch", "long")).parquet(self._folder)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        return self._spark.read.schema(self._schema).parquet(self._folder).drop("batch")
 
 
 class FeedJob(ABC):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DecimalType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from orderlens.operators.cleaning import clean_rows, recalculate_amounts
 from orderlens.operators.extracts import completed_orders
@@ -13,8 +13,10 @@ from orderlens.operators.totals import (
     SALES_PARTS,
     SALES_TOTALS,
     measures,
+    net_sales,
     order_totals,
     roll_up,
+    sales_totals_schema,
 )
 from orderlens.operators.versions import ORIGIN_KEY, has_usable_order_id, latest_messages, supersede
 from orderlens.schema import CONTENT_COLUMNS, published_schema
@@ -25,9 +27,7 @@ from orderlens.streaming.feed import FeedJob, drop_repeats
 _DAY_KEYS = ("order_date", "region")
 _COUNTED_COLUMNS = ("order_id", *_DAY_KEYS, "order_status", "calculated_sales", "calculated_profit")
 _WINNERS_SCHEMA = published_schema((*ORIGIN_KEY, *_COUNTED_COLUMNS), changed_at=TimestampType())
-_DAILY_SCHEMA = published_schema(
-    (*_DAY_KEYS, "order_count"), sales_cents=DecimalType(38, 0), profit_cents=DecimalType(38, 0)
-)
+_DAILY_SCHEMA = sales_totals_schema(_DAY_KEYS)
 
 
 class RegionalSales(FeedJob):
@@ -62,7 +62,7 @@ class NetDailySales(FeedJob):
 
     @property
     def _winners(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path("latest_versions"), _WINNERS_SCHEMA, ORIGIN_KEY)
+        return KeyedTable(self.spark, self.path("latest_versions"), _WINNERS_SCHEMA, ORIGIN_KEY, ["order_id"])
 
     @property
     def _totals(self) -> KeyedTable:
@@ -86,11 +86,6 @@ class NetDailySales(FeedJob):
 
     def _new_totals(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The totals of the groups that the changes touch; a group left without orders is marked as deleted."""
-        sign = F.when(F.col(DELETED), -1).otherwise(1)
-        moves = (
-            order_totals(completed_orders(changes).dropna(subset="order_date"), (*_DAY_KEYS, DELETED), SALES_PARTS)
-            .withColumns({name: F.col(name) * sign for name in SALES_PARTS})
-            .drop(DELETED)
-        )
-        stored = self._totals.read(before=batch_id).join(moves, list(_DAY_KEYS), "left_semi")
+        moves = net_sales(completed_orders(changes).dropna(subset="order_date"), _DAY_KEYS, withdrawn=F.col(DELETED))
+        stored = self._totals.find(moves, before=batch_id)
         return roll_up(moves.unionByName(stored), _DAY_KEYS).withColumn(DELETED, F.col("order_count") == 0)

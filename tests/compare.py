@@ -3,11 +3,13 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.queries.sql import statement
@@ -29,6 +31,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a query's statement."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement(name)).to_arrow_table()
@@ -67,6 +70,15 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def rows_opened(store: Path, job: Callable[[], object]) -> int:
+    """The rows of all Parquet folders in ``store`` that a job hands to Spark: the most that it can have read."""
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+        job()
+    folders = {Path(path) for call in read.call_args_list for path in call.args[1:]}
+    files = [file for folder in folders if folder.is_relative_to(store) for file in folder.rglob("part-*")]
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 class Stopped(Exception):
     """Stands in for a job that dies."""
 

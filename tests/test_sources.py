@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens import audit_orders, cleaned_orders, read_orders
 from orderlens.operators.reshape import cross_tab, pivot_value
 from orderlens.schema import ORDER_COLUMNS, RAW_ORDERS_SCHEMA
+from orderlens.sources import keyed_table
 from orderlens.sources.exports import Exports, read_export_lines
 from orderlens.sources.keyed_table import DELETED, KeyedTable
 from orderlens.sources.orders import MissingColumnsError, scan_orders
@@ -53,12 +55,26 @@ def test_csv_rows_are_numbered_in_source_order(spark, tmp_path):
     for name, size in sizes.items():
         lines = [record(order_id=f"{name}{n}", city="two\nlines", quantity=" 2 ") + ",NA" for n in range(size)]
         (tmp_path / name).write_text("\n".join([HEADER + ",my.note", *lines]))
-    orders = read_orders(spark, str(tmp_path), "csv").orderBy("row_id")
+    orders = read_orders(spark, str(tmp_path), "csv", multi_line=True).orderBy("row_id")
     ids = [f"{name}{n}" for name, size in sizes.items() for n in range(size)]
     assert rows_of(orders.select("row_id", "order_id")) == list(enumerate(ids, start=1))
     assert rows_of(orders.select("city", "quantity", "`my.note`").distinct()) == [("two\nlines", 2.0, None)]
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(record(order_id=str(n)) for n in range(1, 301))]))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        orders = read_orders(spark, str(tmp_path), "csv")
+    assert len(orders.inputFiles()) > 8
+    assert sorted(rows_of(orders.select("row_id", "order_id"))) == [(n, str(n)) for n in range(1, 301)]
+
+
+def test_an_unannounced_line_break_stops_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, record(city="two\nlines")]))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_orders(spark, str(tmp_path), "csv")
+
+
 def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
     for name in ("x.csv", "y.csv"):
         (tmp_path / name).write_text("\r\n".join(str(n) for n in range(1, 501)))
@@ -112,15 +128,15 @@ def test_cross_tab_names_awkward_values(spark):
     assert wide.columns == ["region", "(blank)", "(Blank)_", "A.B", "Region_"]
     assert [pivot_value(field) for field in wide.schema] == ["region", *statuses]
     assert sorted(rows_of(wide)) == [("N", 1, 2, 3, 0), ("S", 0, 0, 0, 4)]
-    with spark_settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match="long form"):
-        cross_tab(counts, "region", "status", "n")
+    with spark_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        assert cross_tab(counts, "region", "status", "n").columns == wide.columns
 
 
 def test_keyed_table_upserts_deletes_and_folds_changes(spark, tmp_path):
     def changes(*rows):
         return spark.createDataFrame(pa.table(list(zip(*rows)), ["key", "value", DELETED]))
 
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key long, value string"), ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key long, value string"), ["key"], fold_after=4)
     assert not table.exists() and table.read().isEmpty()
     steps = [
         ([(1, "a", False), (2, "b", False)], {1: "a", 2: "b"}),
@@ -130,12 +146,32 @@ def test_keyed_table_upserts_deletes_and_folds_changes(spark, tmp_path):
         ([(9, "z", True)], {2: "e", 3: "f"}),
     ]
     for version, (rows, expected) in enumerate(steps):
-        changes((7, "half written", False)).write.parquet(str(tmp_path / f"{version:012d}-changes"))
+        changes((7, "half written", False)).write.parquet(str(tmp_path / f"{version:012d}-{version:012d}"))
         assert 7 not in dict(rows_of(table.read()))
         table.commit(changes(*rows))
         assert sorted(rows_of(table.read())) == sorted(expected.items())
     assert dict(rows_of(table.read(before=2))) == steps[1][1]
-    assert all("000003-" in file or "000004-" in file for file in table.read().inputFiles())
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {f"{0:012d}-{3:012d}", f"{4:012d}-{4:012d}"}
+    assert sorted(rows_of(table.difference(2, only=F.lit(True)))) == [(1, "c", True), (2, "e", False)]
+
+
+def test_keyed_table_searches_its_buckets_and_folds_small_changes_among_themselves(spark, tmp_path, monkeypatch):
+    def numbers(*bounds: int, value: int):
+        return spark.range(*bounds).withColumn("value", F.lit(value))
+
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 200)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id long, value int"), ["id"], fold_after=3)
+    table.commit(numbers(5000, value=0))
+    for value in (1, 2, 3):
+        table.commit(numbers(value, value + 2, value=value).withColumn(DELETED, F.col("id") == 1))
+    assert not list(tmp_path.glob(f"{0:012d}-{3:012d}*")) and (tmp_path / f"{1:012d}-{3:012d}").exists()
+
+    few = table.find(spark.range(4))
+    assert sorted(rows_of(few)) == [(0, 0), (2, 2), (3, 3)]
+    assert sum("bucket=" in file for file in few.inputFiles()) <= 4
+    assert sum("bucket=" in file for file in table.read().inputFiles()) == 32
+    many = table.find(spark.range(1, 9000, 3))
+    assert sorted(rows_of(many)) == [(4, 3), *((key, 0) for key in range(7, 5000, 3))]
 
 
 def test_a_cluster_must_name_its_shared_folder():

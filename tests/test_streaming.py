@@ -4,14 +4,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderlens.queries import inputs
+from orderlens.schema import AMOUNT_COLUMNS
+from orderlens.sources import keyed_table
 from orderlens.streaming.duplicates import ConflictAlerts, NewOrders
 from orderlens.streaming.feed import FeedJob, read_feed
 from orderlens.streaming.quality import AuditedFeed, DailyQuality
 from orderlens.streaming.sales import NetDailySales, RegionalSales
-from tests.compare import assert_same_rows, rows_of, spark_settings, sql_result, stop_before_commit
-from tests.samples import awkward_tables, message, scanned, write_file
+from tests.compare import assert_same_rows, rows_of, rows_opened, spark_settings, sql_result, stop_before_commit
+from tests.samples import PLACEHOLDER, awkward_tables, message, scanned, write_file
 
 JOBS = {
     "stream_audit_feed": AuditedFeed,
@@ -68,3 +71,28 @@ def test_an_alert_is_withdrawn_once_every_version_has_a_copy(spark, tmp_path):
     job = ConflictAlerts(spark, str(tmp_path / "job"), scanned(spark, {"order_id": "A"}, {"order_id": "A"}))
     assert deliver(job, tmp_path / "inbox", [message(1, city="Akron")]) == [("A", 2, 1, 2)]
     assert deliver(job, tmp_path / "inbox", [message(2, city="AKRON")]) == []
+
+
+def test_zero_and_negative_zero_count_once_within_and_across_batches_and_restarts(spark, tmp_path):
+    def zeros(order_id: str, zero: float) -> list[dict]:
+        return [message(next(feed_ids), order_id=order_id, **{amount: zero}) for amount in AMOUNT_COLUMNS]
+
+    feed_ids = iter(range(100))
+    files = zeros("A", 0.0) + zeros("A", -0.0) + zeros("B", -0.0) + zeros("C", 0.0), zeros("B", 0.0)
+    sales, new = RegionalSales(spark, str(tmp_path / "sales")), NewOrders(spark, str(tmp_path / "new"), scanned(spark))
+    for arriving in (files, [zeros("C", -0.0)]):
+        assert [row[3] for row in deliver(sales, tmp_path / "inbox", *arriving)] == [15]
+        assert len(deliver(new, tmp_path / "inbox")) == 15
+    assert [store.name for store in (tmp_path / "new" / "checkpoint" / "state").iterdir()] == ["0"]
+
+
+@pytest.mark.parametrize(("job", "expected"), [(NewOrders, 2), (ConflictAlerts, 1)])
+def test_later_batches_read_a_few_buckets_and_never_the_history(spark, tmp_path, monkeypatch, job, expected):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 100)
+    history = scanned(spark, *[{}] * 1500, *({"order_id": PLACEHOLDER, "city": f"Town {n}"} for n in range(1500)))
+    store, inbox = tmp_path / "job", tmp_path / "inbox"
+    deliver(job(spark, str(store), history), inbox, [message(1)])
+
+    restarted = job(spark, str(store), history.where(F.raise_error("The history was read").isNull()))
+    assert 0 < rows_opened(store, lambda: deliver(restarted, inbox, [message(2, order_id=PLACEHOLDER)])) < 300
+    assert restarted.read().count() == expected
