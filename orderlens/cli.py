@@ -10,10 +10,12 @@ from orderlens.operators.audit import audit_orders, kept_rows
 from orderlens.plans.current import CurrentOrders
 from orderlens.plans.export import export_display_copies
 from orderlens.plans.file_loads import clean_exports, load_exports
+from orderlens.plans.gate import DeliveryGate
 from orderlens.plans.merge import MergedOrders
 from orderlens.plans.publish import Publication, require_apart, run_pipeline
 from orderlens.plans.restate import MonthlySales
 from orderlens.plans.reviewed import ReviewedOrders
+from orderlens.plans.version_history import VersionHistory
 from orderlens.queries.catalog import QUERIES
 from orderlens.schema import DECISIONS_SCHEMA, FEED_SCHEMA
 from orderlens.settings import ConflictRule, Settings
@@ -48,7 +50,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean and audit raw orders, and publish the cleaned table and both reports."""
     published = Publication(spark, args.destination, args.format)
-    for line in run_pipeline(args.source, published, args.source_format, _settings(args)):
+    for line in run_pipeline(args.source, published, args.source_format, _settings(args), args.multi_line):
         print(f"{line.Count:>15,}  {line.Metric}")
 
 
@@ -83,6 +85,22 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
         orders.upsert(read_table(spark, delivery, FEED_SCHEMA))
 
 
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep every version of each order with the period in which it held."""
+    versions = VersionHistory(spark, args.store, _settings(args))
+    versions.start_from(_history(spark, args))
+    for delivery in args.deliveries:
+        versions.apply(read_table(spark, delivery, FEED_SCHEMA))
+
+
+def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release each source's daily delivery, or hold it if it has far more issues than the history."""
+    for source in (args.history, args.feed):
+        require_apart(spark, source, args.destination)
+    gate = DeliveryGate(spark, args.destination, args.min_hits, args.rate_factor, _settings(args))
+    gate.run(_history(spark, args), read_table(spark, args.feed, FEED_SCHEMA))
+
+
 def _review(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply review decisions to a stored copy of the cleaned orders."""
     orders = ReviewedOrders(spark, args.store)
@@ -133,12 +151,17 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(path)
         return sub
 
-    command("clean", _clean, ("source", "destination"), source, output, settings)
+    clean = command("clean", _clean, ("source", "destination"), source, output, settings)
+    clean.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV cells")
     command("export", _export, ("source", "destination"), source, output)
     load = command("load-files", _load_files, ("source", "destination"), settings)
     load.add_argument("--clean", action="store_true", help="also write the cleaned orders as CSV")
     command("merge", _merge, ("store", "history"), settings).add_argument("deliveries", nargs="*")
     command("upsert", _upsert, ("store", "history"), settings).add_argument("deliveries", nargs="*")
+    command("versions", _versions, ("store", "history"), settings).add_argument("deliveries", nargs="*")
+    gate = command("gate", _gate, ("history", "feed", "destination"), settings)
+    gate.add_argument("--min-hits", type=int, default=DeliveryGate.min_hits, help="messages that a breach takes")
+    gate.add_argument("--rate-factor", type=float, default=DeliveryGate.rate_factor, help="times the usual rate")
     command("review", _review, ("store", "history", "decisions"), settings)
 
     stream = command("stream", _stream, (), settings)

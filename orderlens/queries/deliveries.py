@@ -1,11 +1,15 @@
-"""Stored tables brought up to date with the order feed, delivery by delivery."""
+"""The order feed, delivery by delivery: checks on it, and stored tables brought up to date with it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.analysis import drift
+from orderlens.operators.versions import checked_messages
 from orderlens.plans.current import CurrentOrders
+from orderlens.plans.gate import DeliveryGate
 from orderlens.plans.merge import MergedOrders
 from orderlens.plans.restate import MonthlySales
+from orderlens.plans.version_history import VersionHistory
 from orderlens.queries import inputs
 from orderlens.sources.workspace import new_folder
 
@@ -47,3 +51,24 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in _deliveries(inputs.feed(spark, data_dir)):
         orders.upsert(delivery)
     return orders.read()
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each order with the period in which it held."""
+    versions = VersionHistory(spark, new_folder(spark, "version-history"))
+    versions.start_from(inputs.scanned(spark, data_dir))
+    for delivery in _deliveries(inputs.feed(spark, data_dir)):
+        versions.apply(delivery)
+    return versions.read()
+
+
+def gate_feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release each source's daily delivery, or hold it if it has far more issues than the history."""
+    gate = DeliveryGate(spark, new_folder(spark, "gate"))
+    gate.run(inputs.scanned(spark, data_dir), inputs.feed(spark, data_dir))
+    return gate.deliveries()
+
+
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each source's values have moved from the history, to catch shifts that break no rule."""
+    return drift.feed_value_drift(inputs.kept(spark, data_dir), checked_messages(inputs.feed(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.analysis import customers, order_ids, products
+from orderlens.analysis import customers, misfiled, order_ids, products
 from orderlens.queries import inputs
 
 
@@ -54,3 +54,8 @@ def product_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag unit prices far from the product's usual price."""
     return products.unit_price_outliers(inputs.kept(spark, data_dir))
+
+
+def misfiled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders whose region contradicts their state, or whose category contradicts their product."""
+    return misfiled.misfiled_orders(inputs.kept(spark, data_dir))

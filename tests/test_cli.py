@@ -4,8 +4,10 @@ import pytest
 
 from orderlens.cli import main
 from orderlens.plans.current import CurrentOrders
+from orderlens.plans.gate import DeliveryGate
 from orderlens.plans.merge import MergedOrders
 from orderlens.plans.reviewed import ReviewedOrders
+from orderlens.plans.version_history import VersionHistory
 from orderlens.sources.sinks import read_published
 from orderlens.streaming.sales import RegionalSales
 from tests.compare import rows_of
@@ -45,6 +47,18 @@ def test_upsert(spark, tmp_path, paths):
     assert sorted(rows_of(CurrentOrders(spark, str(tmp_path)).read().select("origin_id"))) == [(2,), (9,)]
 
 
+def test_versions(spark, tmp_path, paths):
+    history, feed, _ = paths
+    main(["versions", str(tmp_path), history, feed])
+    assert rows_of(VersionHistory(spark, str(tmp_path)).read().dropna(subset="valid_to").select("origin_id")) == [(1,)]
+
+
+def test_gate(spark, tmp_path, paths):
+    history, feed, _ = paths
+    main(["gate", history, feed, str(tmp_path), "--min-hits", "1"])
+    assert DeliveryGate(spark, str(tmp_path)).deliveries().first().breached_rules == "missing_region"
+
+
 def test_review(spark, tmp_path, paths):
     history, _, decisions = paths
     main(["review", str(tmp_path), history, decisions])

@@ -1,15 +1,21 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
+from orderlens.analysis.drift import feed_value_drift
 from orderlens.operators.audit import audit_orders, kept_rows
+from orderlens.operators.versions import checked_messages
 from orderlens.plans.current import CurrentOrders
+from orderlens.plans.gate import DeliveryGate
 from orderlens.plans.merge import MergedOrders
 from orderlens.plans.restate import MonthlySales
 from orderlens.plans.reviewed import ReviewedOrders
-from tests.compare import Stopped, rows_of, stop_before_commit
+from orderlens.plans.version_history import VersionHistory
+from orderlens.sources import keyed_table
+from tests.compare import Stopped, rows_of, rows_opened, stop_before_commit
 from tests.samples import PLACEHOLDER, START, message, scanned, table
 
 COPY, CONFLICT = "exact_duplicate_row", "conflicting_duplicate_order_id"
@@ -42,6 +48,48 @@ def test_merging_sets_and_clears_flags_on_stored_rows(spark, tmp_path):
         assert flags() == {1: COPY, 2: "OK", 20: COPY}
 
 
+def test_a_placeholder_conflicts_by_its_counts_even_after_a_stop_between_commits(spark, tmp_path):
+    def flags() -> list[str]:
+        return [row.data_quality_flag for row in orders.read().orderBy("origin_id").collect()]
+
+    orders = MergedOrders(spark, str(tmp_path))
+    orders.start_from(scanned(spark, *[{"order_id": PLACEHOLDER}] * 2))
+    assert flags() == [COPY]
+    with stop_before_commit("placeholders"), pytest.raises(Stopped):
+        orders.merge(delivery(spark, message(20, order_id=PLACEHOLDER, city="Akron")))
+    assert flags() == [f"{COPY}; {CONFLICT}", CONFLICT]
+    orders.merge(delivery(spark, message(10, order_id=PLACEHOLDER, city="AKRON")))
+    assert flags() == [COPY, COPY]
+
+
+@pytest.fixture
+def large_history(spark, monkeypatch):
+    """4,000 orders in 64 buckets, half of them under the placeholder id."""
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 100)
+    return scanned(spark, *[{}] * 2000, *({"order_id": PLACEHOLDER, "city": f"Town {n}"} for n in range(2000)))
+
+
+def test_merging_one_message_reads_one_bucket(spark, tmp_path, large_history):
+    orders = MergedOrders(spark, str(tmp_path / "orders"))
+    orders.start_from(large_history)
+    monthly = MonthlySales(spark, str(tmp_path / "monthly"), orders)
+    monthly.start()
+    for feed_id, order_id in enumerate(["E7", PLACEHOLDER, None]):
+        one_message = delivery(spark, message(feed_id, order_id=order_id))
+        assert 0 < rows_opened(tmp_path, partial(monthly.apply, one_message)) < 120
+    assert rows_of(monthly.read()) == [(2024, 5, 4002 * 180, 4002 * 45, 4001)]
+
+
+def test_one_upsert_or_decision_reads_one_bucket(spark, tmp_path, large_history):
+    current, reviewed = CurrentOrders(spark, f"{tmp_path}/current"), ReviewedOrders(spark, f"{tmp_path}/reviewed")
+    current.start_from(large_history)
+    reviewed.start_from(kept_rows(audit_orders(large_history)))
+    decision = table(spark, "review_decisions", [{"review_id": 1, "row_id": 7, "verdict": "drop"}])
+    assert 0 < rows_opened(tmp_path, lambda: current.upsert(delivery(spark, message(1, order_id="E7")))) < 120
+    assert 0 < rows_opened(tmp_path, lambda: reviewed.apply(decision)) < 120
+    assert (current.read().count(), reviewed.read().count()) == (4000, 3999)
+
+
 def test_months_are_restated_once(spark, tmp_path):
     orders = MergedOrders(spark, str(tmp_path / "orders"))
     orders.start_from(scanned(spark, {"order_id": "A"}, {"order_date": "2024-04-01"}))
@@ -88,3 +136,40 @@ def test_later_decisions_undo_earlier_ones(spark, tmp_path):
     for applied in (decisions(2, keep=1, amend=2), decisions(1, amend=1, drop=2)):
         orders.apply(applied)
         assert state() == ([(1, "kept", 180), (2, "amended", 150), (3, "unreviewed", 180)], [])
+
+
+def test_a_late_message_reopens_a_version_and_corrects_the_periods(spark, tmp_path):
+    def periods() -> list[tuple]:
+        return sorted(rows_of(versions.read().select("origin_id", "valid_from", "valid_to")))
+
+    versions, (second, third) = VersionHistory(spark, str(tmp_path)), (START + timedelta(hours=n) for n in (2, 3))
+    versions.start_from(scanned(spark, {"order_id": "A"}, {"order_id": None}))
+    resent = delivery(spark, message(10, hours=1), message(30, hours=3), message(40, order_id=PLACEHOLDER))
+    versions.apply(resent)
+    assert periods() == [(1, None, None)]
+    versions.apply(resent.union(delivery(spark, message(20, hours=2, city="Akron"), message(19, hours=2, city="Kent"))))
+    assert periods() == [(1, None, second), (20, second, third), (30, third, None)]
+    assert sorted(rows_of(versions.quarantined().select("origin_id"))) == [(2,), (40,)]
+
+
+def test_the_gate_holds_only_deliveries_strictly_over_both_limits(spark, tmp_path):
+    hits_and_sizes = {"at the rate": (3, 10), "over": (4, 10), None: (2, 2)}
+    cells = [(source, n < hits) for source, (hits, size) in hits_and_sizes.items() for n in range(size)]
+    feed = [message(n, source_system=source, region=None if hit else "North") for n, (source, hit) in enumerate(cells)]
+    gate = DeliveryGate(spark, str(tmp_path), min_hits=3)
+    for _ in range(2):
+        gate.run(scanned(spark, {"region": None}, *[{}] * 9), delivery(spark, *feed, *feed))
+    assert sorted(rows_of(gate.deliveries().drop("received_day"))) == [
+        ("Unknown", 2, "", 2, 0),
+        ("at the rate", 10, "", 10, 0),
+        ("over", 10, "missing_region", 0, 10),
+    ]
+
+
+def test_drift_of_texts_numbers_and_empty_columns(spark):
+    history = scanned(spark, *({"quantity": float(n), "region": region} for n, region in enumerate("NNNS")))
+    sent = [message(n, quantity=3.0 + n, region=region, segment=None) for n, region in enumerate("SW")]
+    drift = feed_value_drift(kept_rows(audit_orders(history)), checked_messages(delivery(spark, *sent, *sent)))
+    found = {row[1]: row[2:] for row in rows_of(drift)}
+    assert len(found) == 13 and found["category"] == (4, 2, 0)
+    assert (found["region"], found["quantity"], found["segment"]) == ((4, 2, 0.75), (4, 2, 0.75), (4, 0, None))

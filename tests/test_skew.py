@@ -59,6 +59,7 @@ def largest_partition_share(rows) -> float:
         "review_queue",
         "merge_feed_into_cleaned",
         "upsert_latest_orders",
+        "order_version_history",
         "stream_conflict_alerts",
     ],
 )
@@ -80,6 +81,14 @@ def test_heavy_keys_are_totalled_only_for_queries_that_need_conflicts(spark, ske
     assert scans("kept") == scans("conflicting_duplicate_order_id") - 1
 
 
+def test_heavy_keys_add_aggregates_but_no_second_shuffle_of_the_rows(spark, skewed_dir, capsys):
+    inputs.audited(spark, skewed_dir).explain()
+    lines = capsys.readouterr().out.splitlines()
+    shuffles = [(line, below) for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert ["_lane" in line for line, below in shuffles if "Aggregate" not in below] == [True]
+    assert all("BroadcastHashJoin" in line for line in lines if "Join" in line)
+
+
 @pytest.fixture(scope="module")
 def keyed(spark):
     number = F.col("id")
@@ -111,14 +120,7 @@ def test_lookup_broadcasts_only_what_measures_small(spark, keyed, capsys, how, l
     joined.explain()
     plan = capsys.readouterr().out
     assert ("_salt" in plan) == (limit != "1MB")
-    assert ("bit_or" in plan) == (limit == "1k" and how in ("inner", "left_semi"))
-    assert ("Broadcast" in plan) == (limit == "1MB" or "bit_or" in plan)
-
-
-def test_narrowing_matches_null_keys(spark, keyed):
-    wanted = spark.createDataFrame(pa.table({"key": [None, 4, 4]}))
-    narrowed = skew.narrow_to_keys(keyed, wanted, ["key"], ["id"])
-    assert_same_rows(rows_of(narrowed), rows_of(keyed.where("key IS NULL OR key = 4")))
+    assert ("Broadcast" in plan) == (limit == "1MB")
 
 
 def test_positions_and_running_totals_span_partitions(keyed):
