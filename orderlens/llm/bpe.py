@@ -83,7 +83,8 @@ class Encoder:
         model = settings["model"]
         vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = MergeTable([(vocabulary[one], vocabulary[other], vocabulary[one + other]) for one, other in pairs])
+        rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        self._merges = MergeTable(rules)
         self._inner_ids = _ids_by_code_point(vocabulary, "")
         self._final_ids = _ids_by_code_point(vocabulary, word_end)
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}

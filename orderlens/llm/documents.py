@@ -36,7 +36,8 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Evaluate a struct once and add each of its fields as a column."""
     name = unused_name("result")
     extended = docs.withColumn(name, result)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ def _tree_merge(rows: DataFrame, fan_in: int) -> DataFrame:
     runs = rows.select("identity", "rank", "row", start).mapInArrow(first_runs, _RUNS)
     for send in sends[1:]:
         runs = runs.groupBy("partition").applyInArrow(next_round(send), _RUNS)
-    return runs.groupBy("partition").applyInArrow(_roots, "identity binary, keep_rank long, keep_row long, group_size long")
+    groups = "identity binary, keep_rank long, keep_row long, group_size long"
+    return runs.groupBy("partition").applyInArrow(_roots, groups)
 
 
 def _merge(entries: np.ndarray) -> np.ndarray:

@@ -92,7 +92,8 @@ def _repeated_words(words: Column) -> Column:
             return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
 
         starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+        places = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))

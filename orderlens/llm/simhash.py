@@ -45,7 +45,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             packed = b"".join(_fingerprint(text, shingle_words) for text in to_list(texts))
             yield pa.array(np.frombuffer(packed, np.int64))
 
-    return docs.withColumn("fingerprint", batch_function(docs.sparkSession, simhash, "long")(whole_text().cast("binary")))
+    fingerprint = batch_function(docs.sparkSession, simhash, "long")
+    return docs.withColumn("fingerprint", fingerprint(whole_text().cast("binary")))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

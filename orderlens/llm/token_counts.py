@@ -25,7 +25,9 @@ from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer,
 _LOOKAHEAD_CHARS = 4
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 256
+) -> DataFrame:
     """Add ``n_tokens``: as many as the ``tokenizers`` library gives the whole text, without begin or end tokens.
 
     Nothing is shuffled. A null or empty text has 0 tokens. Ids are not read, so null and repeated ones make no

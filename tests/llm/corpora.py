@@ -48,7 +48,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def awkward_corpus(seed: int = 1) -> list[Document]:
     """Copies, near copies, shared passages, periodic and very long texts, null and repeated ids, repeated rows."""
     rng = random.Random(seed)
-    originals, passage, long_text = [prose(rng, rng.randrange(5, 300)) for _ in range(40)], prose(rng, 60), prose(rng, 40_000)
+    originals = [prose(rng, rng.randrange(5, 300)) for _ in range(40)]
+    passage, long_text = prose(rng, 60), prose(rng, 40_000)
     texts = [
         *ODD_TEXTS,
         *originals,
@@ -65,7 +66,8 @@ def awkward_corpus(seed: int = 1) -> list[Document]:
     rng.shuffle(texts)
     documents = list(zip(rng.sample(range(-500, 5000), len(texts)), texts))
     own = prose(rng, 80)
-    return [*documents, *documents[:7], (None, originals[1]), (None, prose(rng, 50)), (None, None), (7000, own), (7000, own + "x")]
+    without_id = [(None, originals[1]), (None, prose(rng, 50)), (None, None)]
+    return [*documents, *documents[:7], *without_id, (7000, own), (7000, own + "x")]
 
 
 def frame(spark: SparkSession, documents: list[tuple], partitions: int = 3) -> DataFrame:

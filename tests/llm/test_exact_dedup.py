@@ -25,7 +25,9 @@ def brute_force(corpus, choose) -> Counter:
     return rows
 
 
-@pytest.mark.parametrize(("keep", "choose", "fan_in"), [("smallest", min, 2), ("largest", max, 3), ("largest", max, 16)])
+@pytest.mark.parametrize(
+    ("keep", "choose", "fan_in"), [("smallest", min, 2), ("largest", max, 3), ("largest", max, 16)]
+)
 def test_every_tree_shape_gives_the_groups(docs, corpus, keep, choose, fan_in):
     assert Counter(rows_of(mark_copies(docs, keep, fan_in).select(*RESULT))) == brute_force(corpus, choose)
 

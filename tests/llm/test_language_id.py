@@ -53,7 +53,7 @@ def bits_by_hand(lessons: set[str], text: str, order: int) -> float:
 def test_code_lengths_are_exact_wherever_texts_are_sliced(spark, training, order, monkeypatch):
     model = train_language_model(frame(spark, training), order)
     assert list(model.trees) == ["aa", "bb"]
-    texts = [*filter(None, ODD_TEXTS), "", "k", "ka", sentence(random.Random(2), "aa"), sentence(random.Random(2), "bb")]
+    texts = [*filter(None, ODD_TEXTS), "", "k", "ka", *(sentence(random.Random(2), lang) for lang in SYLLABLES)]
     monkeypatch.setattr(language_id, "_SLICE_BYTES", 37)
     for column, lang in zip(model.code_lengths(pa.array(texts)).T, model.trees):
         lessons = {text for _, text, label in training if label == lang}
@@ -90,5 +90,6 @@ def test_a_tie_goes_to_the_first_language_and_is_not_accepted(spark):
 def test_without_lessons_nothing_is_identified_and_nothing_with_a_letter_is_rejected(spark, no_docs):
     model = train_language_model(no_docs)
     assert rows_of(identify_languages(no_docs, model)) == []
-    verdicts = identify_languages(frame(spark, [(1, "word"), (2, "42")]), model).select("doc_id", "lang_pred", "accepted")
+    identified = identify_languages(frame(spark, [(1, "word"), (2, "42")]), model)
+    verdicts = identified.select("doc_id", "lang_pred", "accepted")
     assert sorted(rows_of(verdicts)) == [(1, "und", True), (2, "und", False)]

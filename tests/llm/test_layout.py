@@ -81,7 +81,8 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 @pytest.mark.parametrize("shards", [1, 7, 500])
 def test_shards_are_cut_from_the_prefix_sums(spark, docs, corpus, shards):
-    sized = sorted(((doc_id, len((text or "").encode()) + 16) for doc_id, text in corpus), key=lambda row: (id_order(row[0]), row[1]))
+    sized = [(doc_id, len((text or "").encode()) + 16) for doc_id, text in corpus]
+    sized.sort(key=lambda row: (id_order(row[0]), row[1]))
     total, slots, expected = sum(size for _, size in sized), Counter(), []
     for (doc_id, size), end in zip(sized, accumulate(size for _, size in sized)):
         shard = (2 * end - size) * shards // (2 * total)

@@ -39,7 +39,8 @@ def test_without_labels_only_the_base_rules_reject(spark, docs, corpus):
 
 def test_measures_at_their_edges(spark):
     distinct = [f"w{number}" for number in range(50)]
-    texts = ["a\n\n \n \na\na \n\xa0\n\xa0", "a a a", "a a a a", "#*$%&|<>\\[]^-", " ".join(distinct), " ".join(distinct[1:])]
+    texts = ["a\n\n \n \na\na \n\xa0\n\xa0", "a a a", "a a a a", "#*$%&|<>\\[]^-"]
+    texts += [" ".join(distinct), " ".join(distinct[1:])]
     texts += [" ".join(distinct[:length] + distinct[:15]) for length in (44, 45)]
     judged = judge_quality(frame(spark, list(enumerate(texts))), labels(spark)).orderBy("doc_id")
     assert rows_of(judged.select(*MEASURES)) == list(map(by_hand, texts))
@@ -49,7 +50,10 @@ def test_measures_at_their_edges(spark):
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 1), (0, 59), (1, 21), (3, 150), (5, 100), (40, 1000), (260, 6000)]
     table = spark.createDataFrame(pa.table(list(zip(*cases)), ["k", "n"]))
-    exact = [Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n) if 20 * k < n else 1 for k, n in cases]
+    exact = [
+        Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n) if 20 * k < n else 1
+        for k, n in cases
+    ]
     tails = [row[0] for row in rows_of(table.select(binomial_lower_tail(F.col("k"), F.col("n"), 0.05)))]
     assert tails == pytest.approx(list(map(float, exact)), rel=1e-9)
 
@@ -83,9 +87,12 @@ def test_junk_is_judged_by_its_own_stratum_and_thin_strata_are_pooled(spark):
     kinds = [("prose", 0, 1)] * 160 + [("code", 0.6, 1)] * 160 + [("rare", 0, 1), (None, 0, 1)] * 50
     kinds += [("prose", 0.5, 0), ("code", 3, 0), ("rare", 0.5, 0)] * 10
     corpus = [(number, text(symbols), lang) for number, (lang, symbols, _) in enumerate(kinds)]
-    verdicts = [*((number, kind[2]) for number, kind in enumerate(kinds)), (0, 0), (0, 1), (1, None), (None, 0), (9999, 1)]
-    probes = [(-1, text(0.5), "prose"), (-2, text(0.5), "code"), (-3, text(0.5), None), (-4, text(0.5), "new"), (-5, text(0), "new")]
-    kept = dict(rows_of(judge_quality(frame(spark, corpus + probes), labels(spark, *verdicts)).select("doc_id", "kept")))
+    verdicts = [(number, quality) for number, (_, _, quality) in enumerate(kinds)]
+    verdicts += [(0, 0), (0, 1), (1, None), (None, 0), (9999, 1)]
+    probes = [(-1, text(0.5), "prose"), (-2, text(0.5), "code"), (-3, text(0.5), None)]
+    probes += [(-4, text(0.5), "new"), (-5, text(0), "new")]
+    judged = judge_quality(frame(spark, corpus + probes), labels(spark, *verdicts))
+    kept = dict(rows_of(judged.select("doc_id", "kept")))
     assert [kept[probe[0]] for probe in probes] == [False, True, False, False, True]
     assert [kept[number] for number in range(len(kinds))] == [quality == 1 for _, _, quality in kinds]
 

@@ -72,10 +72,12 @@ def run_stages(spark, docs: DataFrame, folder) -> list[list[tuple]]:
 
 
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, docs, corpus, tmp_path):
-    labelled = docs.withColumns({"lang": F.when(F.col("doc_id") % 4 != 0, "xx"), "n_chars": F.length("text").cast("long")})
+    lang = F.when(F.col("doc_id") % 4 != 0, "xx")
+    labelled = docs.withColumns({"lang": lang, "n_chars": F.length("text").cast("long")})
     identified, distinct, apart, cut, pieces = run_stages(spark, labelled, tmp_path)
 
-    assert Counter(row[:2] for row in identified) == Counter(row for row in corpus if any(map(str.isalpha, row[1] or "")))
+    with_letters = Counter(row for row in corpus if any(map(str.isalpha, row[1] or "")))
+    assert Counter(row[:2] for row in identified) == with_letters
     assert sorted(row[1] for row in distinct) == sorted({row[1] for row in identified})
     assert set(apart) < set(distinct) < set(identified)
     assert len(close_pairs([fingerprint(row[1]) for row in apart], 2)) == len(apart)

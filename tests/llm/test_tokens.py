@@ -72,7 +72,9 @@ def test_the_overlap_widens_past_a_long_word_and_then_narrows_again(tokenizer):
 def test_encoding_and_decoding_match_the_library(docs, corpus, path, tokenizer):
     result = bpe.decode(bpe.encode(docs, path), path).select("doc_id", "n_tokens", "ids", "decoded")
     encoded = [(doc_id, ids_of(tokenizer, text)) for doc_id, text in corpus]
-    expected = [(doc_id, len(ids), packed(ids), tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
+    expected = [
+        (doc_id, len(ids), packed(ids), tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded
+    ]
     assert Counter(rows_of(result)) == Counter(expected)
 
 
@@ -92,7 +94,8 @@ def test_null_unknown_and_broken_ids_decode_as_in_the_library(spark, path, token
 @given(st.lists(texts, max_size=4))
 def test_encoding_word_by_word_changes_no_id(tokenizer, encoders, batch):
     for encoder in encoders:
-        assert encoder.encode(pa.array(batch, pa.string())).to_pylist() == [packed(ids_of(tokenizer, text)) for text in batch]
+        encoded = encoder.encode(pa.array(batch, pa.string())).to_pylist()
+        assert encoded == [packed(ids_of(tokenizer, text)) for text in batch]
 
 
 def test_one_very_long_word_and_a_full_cache(tokenizer, encoders, monkeypatch):
@@ -107,7 +110,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition["pre_tokenizer"]["add_prefix_space"] = True
     tokenizer, text = Tokenizer.from_str(json.dumps(definition)), "one.\ntwo, three"
     assert not encodes_words_alone(tokenizer)
-    assert library_encoder(json.dumps(definition)).encode(pa.array([text])).to_pylist() == [packed(ids_of(tokenizer, text))]
+    encoded = library_encoder(json.dumps(definition)).encode(pa.array([text]))
+    assert encoded.to_pylist() == [packed(ids_of(tokenizer, text))]
 
 
 @pytest.mark.parametrize("words", [3, 400])
