@@ -7,7 +7,7 @@ edges of a hub are split over tasks like any others.
 """
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +17,28 @@ from pyspark.sql import functions as F
 from orderlens.operators.skew import salted_join
 from orderlens.sources.workspace import materialize
 
-# A task holds this many Arrow batches of edges in memory at a time: a million edges by default.
-_BATCHES_PER_CHUNK = 100
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """Label the nodes of an undirected graph given as the non-null columns ``left`` and ``right``.
 
     Returns one row per ``node`` that has an edge to another node. Its ``component`` is one of the component's nodes.
+    A task holds about ``chunk_edges`` edges at a time, and the passes end when no more than that are left.
     """
     remaining = materialize(edges.where(F.col("left") != F.col("right")).select("left", "right").distinct())
     merges = []
     for seed in count():
-        roots = materialize(_local_roots(remaining, seed))
-        merges.append(roots.select("node", "component").distinct())
-        disagreements = roots.where(F.col("root") != F.col("component"))
-        if disagreements.isEmpty():
+        ranked = remaining.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")})
+        if remaining.count() <= chunk_edges:
             break
-        remaining = disagreements.select(F.col("root").alias("left"), F.col("component").alias("right")).distinct()
+        neighbours_together = ranked.orderBy(F.greatest("left_rank", "right_rank"), F.least("left_rank", "right_rank"))
+        # A node has one row per chunk at most, so even a hub's window is small.
+        lowest = F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root")).over(Window.partitionBy("node"))
+        roots = materialize(_roots_by_chunk(neighbours_together, chunk_edges).withColumn("component", lowest["root"]))
+        merges.append(roots.select("node", "component").distinct())
+        disagreements = roots.where(F.col("root") != F.col("component")).select("root", "component")
+        remaining = materialize(disagreements.toDF("left", "right").distinct())
 
-    labels = merges.pop()
+    labels = materialize(_roots_by_chunk(ranked.coalesce(1), chunk_edges).withColumnRenamed("root", "component"))
     for merged in reversed(merges):
         final = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         followed = salted_join(merged, final, ["component"], spread_by=["node"], how="left")
@@ -44,30 +46,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``root`` in every chunk of edges that mentions it, and the lowest of them as its ``component``."""
+def _roots_by_chunk(ranked: DataFrame, chunk_edges: int) -> DataFrame:
+    """For every chunk of edges, each ``node`` in it with the lowest-ranked ``root`` that the chunk connects it to."""
+
+    # Both are defined here so that they travel with the tasks and executors need no copy of this package.
+    def merge(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        coded = pa.concat_arrays([chunk["left"], chunk["right"]]).dictionary_encode()
+        ends, nodes = coded.indices.to_numpy(), coded.dictionary
+        ranks = np.empty(len(nodes), dtype=np.int64)
+        ranks[ends] = np.concatenate([chunk["left_rank"], chunk["right_rank"]])
+        by_rank = np.argsort(ranks)
+        left, right = np.split(np.argsort(by_rank)[ends], 2)
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
 
-    # Defined here so that it travels with the tasks and executors need no copy of this package.
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(batches, _BATCHES_PER_CHUNK):
-            chunk = pa.concat_batches(group)
-            coded = pa.concat_arrays([chunk["left"], chunk["right"]]).dictionary_encode()
-            ends, nodes = coded.indices.to_numpy(), coded.dictionary
-            ranks = np.empty(len(nodes), dtype=np.int64)
-            ranks[ends] = np.concatenate([chunk["left_rank"], chunk["right_rank"]])
-            by_rank = np.argsort(ranks)
-            left, right = np.split(np.argsort(by_rank)[ends], 2)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_edges:
+                yield merge(pa.concat_batches(held))
+                held = []
+        if held:
+            yield merge(pa.concat_batches(held))
 
-    node_type = edges.schema["left"].dataType.simpleString()
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")})
-    neighbours_together = ranked.orderBy(F.greatest("left_rank", "right_rank"), F.least("left_rank", "right_rank"))
-    roots = neighbours_together.mapInArrow(merge_chunks, f"node {node_type}, root {node_type}")
-    # A node has one row per chunk at most, so even a hub's window is small.
-    lowest = F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root")).over(Window.partitionBy("node"))
-    return roots.withColumn("component", lowest["root"])
+    node_type = ranked.schema["left"].dataType.simpleString()
+    return ranked.mapInArrow(merge_chunks, f"node {node_type}, root {node_type}")

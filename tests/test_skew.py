@@ -134,7 +134,8 @@ def test_positions_and_running_totals_span_partitions(keyed):
     assert_same_rows(rows_of(with_running_total(rows, F.col("id"), ["id"], within=["key"])), rows_of(by_window))
 
 
-def test_components_of_long_chains_hubs_and_pairs(spark):
+@pytest.mark.parametrize("chunk_edges", [5, 1_000_000])
+def test_components_of_long_chains_hubs_and_pairs(spark, chunk_edges):
     rng = random.Random(2)
     nodes = [f"n{number}" for number in rng.sample(range(10**6), 9000)]
     chain, star, rest = nodes[:3000], nodes[3000:6000], nodes[6000:]
@@ -143,7 +144,7 @@ def test_components_of_long_chains_hubs_and_pairs(spark):
     graph = spark.createDataFrame(pa.table(list(zip(*edges)), ["left", "right"]))
 
     members = {}
-    for node, component in rows_of(connected_components(graph)):
+    for node, component in rows_of(connected_components(graph, chunk_edges)):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
     assert all(component in group for component, group in members.items())
