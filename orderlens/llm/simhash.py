@@ -1,16 +1,15 @@
 """Near duplicates by SimHash, with exact comparison of fingerprints in tiles.
 
-Distinct fingerprints are gathered into tiles of one population count. Two tiles are compared in full, by NumPy
+Distinct fingerprints are sorted by population count and cut into tiles. Two tiles are compared in full, by NumPy
 exclusive-or and bit counts, unless their population counts differ by more than the radius, in which case no pair
 can be close. That alone would leave the work quadratic, so tiles are formed within cells: a fingerprint is cut into
 ``radius + 1`` bands, close fingerprints agree on at least one, and each band's value names a cell. No link is lost
-that way. A crowded cell just has more tiles, and its tile pairs spread over the cluster.
+that way. A crowded cell is split into parts, and each pair of parts is compared in a task of its own.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations_with_replacement, pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +19,16 @@ from xxhash import xxh64_intdigest
 
 from orderlens.llm.arrays import slices, to_list
 from orderlens.llm.documents import KEY, doc_id, document_key, keep_documents, whole_text
-from orderlens.llm.tasks import batch_function, ship_package
+from orderlens.llm.tasks import batch_function, ship_package, shuffle_partitions
 from orderlens.llm.words import word_blocks
 from orderlens.operators.components import connected_components
-from orderlens.operators.skew import salted_join, with_group_totals
+from orderlens.operators.skew import lookup
 from orderlens.sources.workspace import materialize
 
 BITS = 64
 HASH_SEED = 42
 
-_TILES_PER_CELL = 8
+_TILES_PER_PART = 64
 _SLICE_BYTES = 4 << 20
 
 
@@ -59,7 +58,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > shingle_count).tobytes()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 1024) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 256) -> DataFrame:
     """Group the documents whose fingerprints are linked, directly or not, by at most ``radius`` differing bits.
 
     Null and wordless texts have the fingerprint 0 and link like any other. Every row, repeated or not, gets a
@@ -73,19 +72,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     if shingle_words < 1 or tile_size < 1 or not 0 <= radius < BITS:
         raise ValueError(f"shingle_words and tile_size must be positive, and radius from 0 to {BITS - 1}")
     hashed = fingerprints(docs.select(doc_id(), *document_key(), "text"), shingle_words)
-    rows = materialize(hashed.drop("text"))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
-
-    components = connected_components(close_links(distinct.select("fingerprint"), radius, tile_size))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    linked = with_group_totals(linked, ["component"], ["fingerprint"], F.min("first").alias("first_linked"))
-    firsts = distinct.join(linked.select("fingerprint", "first_linked"), "fingerprint", "left")
-    firsts = firsts.select("fingerprint", F.coalesce("first_linked", "first").alias("first"))
-    return salted_join(rows, firsts, ["fingerprint"], KEY).select(
+    rows = materialize(hashed.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    links = close_links(materialize(rows.select("fingerprint").distinct()), radius, tile_size)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    labelled = lookup(rows, components, ["fingerprint"], ["row"], "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+
+    own = F.struct(*KEY, "doc_id")
+    groups = members.groupBy("component").agg(F.min(own).alias("first"), F.count("*").alias("size"))
+    first = F.coalesce("first", own)
+    return lookup(members, materialize(groups.where(F.col("size") > 1)), ["component"], ["row"], "left").select(
         "doc_id",
         "fingerprint",
-        F.col("first.doc_id").alias("component_id"),
-        (F.struct(*KEY) == F.col("first").dropFields("doc_id")).alias("is_first"),
+        first["doc_id"].alias("component_id"),
+        (own == first).alias("is_first"),
         *KEY,
     )
 
@@ -98,35 +98,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def close_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Edges ``left`` to ``right`` that connect exactly what the pairs within ``radius`` bits connect.
 
-    ``distinct`` holds each ``fingerprint`` once. A tile pair yields a spanning forest, never all its close pairs.
+    ``distinct`` holds each ``fingerprint`` once. A task yields a spanning forest, never all its close pairs.
     """
     ship_package(distinct.sparkSession)
-    cells = max(1, math.ceil(distinct.count() / (tile_size * _TILES_PER_CELL)))
-    members = distinct.select(
-        "fingerprint",
-        F.bit_count("fingerprint").alias("ones"),
-        F.explode(F.array(*_cells(radius + 1, cells))).alias("cell"),
-    )
-    tile_counts = materialize(members.groupBy("cell", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
-    tiles = materialize(
-        salted_join(members, tile_counts, ["cell", "ones"], ["fingerprint"])
-        .groupBy("cell", "ones", F.pmod(F.hash("fingerprint"), "tiles").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+    part_size = tile_size * _TILES_PER_PART
+    cells_per_band = max(shuffle_partitions(distinct), math.ceil(2 * distinct.count() / part_size))
+    members = distinct.withColumn("cell", F.explode(F.array(*_cells(radius + 1, cells_per_band))))
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    crowded = materialize(sizes.where(F.col("parts") > 1))
+
+    parts = F.coalesce("parts", F.lit(1))
+    meeting = F.struct("cell", F.least("part", "partner"), F.greatest("part", "partner"))
+    return (
+        lookup(members, crowded, ["cell"], ["fingerprint"], "left")
+        .withColumn("part", F.pmod(F.hash("fingerprint"), parts))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("fingerprint", (F.col("part") > F.col("partner")).alias("is_visitor"), meeting.alias("meeting"))
+        .repartition(shuffle_partitions(distinct), "meeting")
+        .groupBy("meeting")
+        .applyInArrow(lambda met: _compare_parts(met, radius, tile_size), "left long, right long")
     )
-    partners = (
-        tiles.select(
-            "cell",
-            F.struct("ones", "tile").alias("own"),
-            F.col("fingerprints").alias("own_fingerprints"),
-            F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"),
-        )
-        .join(tile_counts, ["cell", "ones"])
-        .repartition("cell", "own")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .where(F.col("own") <= F.struct("ones", "tile"))
-    )
-    pairs = partners.join(tiles, ["cell", "ones", "tile"]).select("own_fingerprints", "fingerprints")
-    return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "left long, right long")
 
 
 def _cells(bands: int, cells_per_band: int) -> Iterator[Column]:
@@ -135,22 +126,29 @@ def _cells(bands: int, cells_per_band: int) -> Iterator[Column]:
         yield F.pmod(F.xxhash64(value), cells_per_band) * bands + band
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for one, other in zip(*batch.columns):
-            left, right = one.values.to_numpy(), other.values.to_numpy()
-            distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-            in_left, in_right = np.nonzero((distances <= radius) & (distances > 0))
-            if len(in_left):
-                yield _spanning_forest(left[in_left], right[in_right])
+def _compare_parts(met: pa.Table, radius: int, tile_size: int) -> pa.Table:
+    """Link the fingerprints of one part to those of the visiting part, or to each other if there is none."""
+    values = met["fingerprint"].to_numpy()
+    bits, root = values.view(np.uint64), np.arange(len(values))
+    ones = np.bitwise_count(bits).astype(int)
+    by_ones = np.argsort(ones, kind="stable")
+    is_visitor = met["is_visitor"].to_numpy()[by_ones]
+    hosts, visitors = (
+        [side[start : start + tile_size] for start in range(0, len(side), tile_size)]
+        for side in (by_ones[~is_visitor], by_ones[is_visitor])
+    )
+    for one, other in product(hosts, visitors) if visitors else combinations_with_replacement(hosts, 2):
+        if max(ones[other[0]] - ones[one[-1]], ones[one[0]] - ones[other[-1]]) <= radius:
+            rows, columns = np.nonzero(np.bitwise_count(bits[one, None] ^ bits[other]) <= radius)
+            root = _united(root, one[rows], other[columns])
+    is_linked = values != values[root]
+    return pa.table({"left": values[is_linked], "right": values[root[is_linked]]})
 
 
-def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    one, other = np.split(ends, 2)
-    root = np.arange(len(nodes))
+def _united(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each node's root once ``one[i]`` and ``other[i]`` are joined as well."""
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root[root] != root).any():
             root = root[root]
-    return pa.record_batch({"left": nodes, "right": nodes[root]})
+    return root

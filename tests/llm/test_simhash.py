@@ -65,7 +65,7 @@ def test_one_document_of_each_group_stays(docs, expected):
     )
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(0, 8), (2, 4), (2, 1024), (5, 16)])
+@pytest.mark.parametrize(("radius", "tile_size"), [(0, 8), (2, 1), (2, 4), (2, 1024), (5, 16)])
 def test_tiles_lose_no_link_in_chains_and_crowds(spark, radius, tile_size):
     rng = random.Random(radius)
     values = [0, MASK, 1 << 63, *(rng.getrandbits(64) for _ in range(100))]
