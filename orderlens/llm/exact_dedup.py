@@ -4,12 +4,12 @@ Every partition sorts the digests of its texts into a run. The runs are then mer
 partition's number in base ``fan_in``; in round r, the partitions that differ only in digit r exchange runs, and
 each merges what it receives, keeping one entry per text with the smallest identifier. So that no root ends up with
 the whole corpus, there is one such tree per range of digests, rooted at the partition of that number. Each round
-therefore halves or better the range that a partition answers for, and a run never outgrows its first size. A group
-of copies, however large, is a single entry in every run.
+divides the range that a partition answers for by ``fan_in``, so runs keep their size all the way up. A group of
+copies, however large, is a single entry in every run.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, pairwise
 from typing import Literal
@@ -109,20 +109,22 @@ def _tree_merge(rows: DataFrame, fan_in: int) -> DataFrame:
     """Per distinct ``identity``: its lowest ``keep_rank``, the ``keep_row`` that has it, and its ``group_size``."""
     wanted = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() / _RUN_ENTRIES, 2)
     rounds = math.ceil(math.log(wanted, fan_in))
-    sends = [partial(_send, partitions=fan_in**rounds, fan_in=fan_in, digit=digit) for digit in reversed(range(rounds))]
+    partitions = fan_in**rounds
+    sends = [partial(_send, partitions=partitions, fan_in=fan_in, digit=digit) for digit in reversed(range(rounds))]
 
     def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(batches, _BATCHES_PER_RUN):
+        for number, group in enumerate(batched(batches, _BATCHES_PER_RUN)):
             batch = pa.concat_batches(group)
             entries = np.ones(len(batch), _ENTRY)
             entries["identity"] = flat_bytes(batch["identity"])[0].view(_IDENTITY)
             entries["rank"], entries["row"] = batch["rank"], batch["row"]
-            yield from sends[0](_merge(entries), batch["partition"][0].as_py()).to_batches()
+            sender = (batch["partition"][0].as_py() + number) % partitions
+            yield from sends[0](_merge(entries), sender).to_batches()
 
-    def next_round(send):
+    def next_round(send: Callable[[np.ndarray, int], pa.Table]) -> Callable[[pa.Table], pa.Table]:
         return lambda runs: send(_merge_runs(runs), runs["partition"][0].as_py())
 
-    start = (F.spark_partition_id() % fan_in**rounds).alias("partition")
+    start = F.spark_partition_id().alias("partition")
     runs = rows.select("identity", "rank", "row", start).mapInArrow(first_runs, _RUNS)
     for send in sends[1:]:
         runs = runs.groupBy("partition").applyInArrow(next_round(send), _RUNS)
