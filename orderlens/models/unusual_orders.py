@@ -12,9 +12,14 @@ from orderlens.operators.skew import lookup
 from orderlens.schema import ROW_ID
 from orderlens.sources.workspace import materialize
 
-# Each trait is judged among the orders that share this column.
-_PEERS = {"sub_category": ("price", "cost"), "segment": ("quantity", "discount"), "ship_mode": ("delay",)}
-_TRAITS = tuple(trait for traits in _PEERS.values() for trait in traits)
+_TRAITS = ("price", "cost", "quantity", "discount", "delay")
+# Each trait is judged among the orders that share the first of these columns in which the order has enough peers.
+_PEERS = {
+    "product_name": ("price", "cost"),
+    "sub_category": ("price", "cost"),
+    "segment": ("quantity", "discount"),
+    "ship_mode": ("delay",),
+}
 
 _MIN_PEERS = 20
 _MIN_SPREAD = 0.05
@@ -37,21 +42,22 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _norm(trait: str) -> Column:
-    return F.percentile_approx(trait, [0.1, 0.5, 0.9], accuracy=1000).alias(f"{trait}_norm")
+def _norm(trait: str, peer: str) -> Column:
+    return F.percentile_approx(trait, [0.1, 0.5, 0.9], accuracy=1000).alias(f"{trait}_by_{peer}")
 
 
 def _as_deviations(orders: DataFrame) -> DataFrame:
     """Replace each trait by its robust distance from its peers, or from all orders if it has too few peers."""
-    overall = orders.agg(*map(_norm, _TRAITS)).first()
+    overall = orders.agg(*(_norm(trait, "all") for trait in _TRAITS)).first()
     judged = orders
     for peer, traits in _PEERS.items():
-        norms = orders.groupBy(peer).agg(F.count("*").alias("peers"), *map(_norm, traits))
+        norms = orders.groupBy(peer).agg(F.count("*").alias("peers"), *(_norm(trait, peer) for trait in traits))
         norms = materialize(norms.where(F.col("peers") >= _MIN_PEERS).drop("peers"))
         judged = lookup(judged, norms, [peer], spread_by=[ROW_ID], how="left")
 
     def deviation(trait: str) -> Column:
-        norm = F.coalesce(f"{trait}_norm", F.lit(overall[f"{trait}_norm"]))
+        among_peers = [f"{trait}_by_{peer}" for peer, traits in _PEERS.items() if trait in traits]
+        norm = F.coalesce(*among_peers, F.lit(overall[f"{trait}_by_all"]))
         spread = F.greatest((norm[2] - norm[0]) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
         return F.coalesce((F.col(trait) - norm[1]) / spread, F.lit(0.0))
 

@@ -1,6 +1,6 @@
 """Every job and report as a function of a session and a folder of input tables.
 
-The folder holds ``raw_orders.parquet`` and, as needed, ``order_feed``, ``order_file_lines``, ``review_decisions``
-and ``business_rules``. Queries that write do so in a new folder below ``spark.checkpoint.dir``. The ``sql`` folder
-states the same results in DuckDB SQL, as an independent check.
+The folder holds ``raw_orders.parquet`` and, as needed, ``order_feed``, ``order_file_lines``, ``review_decisions``,
+``business_rules`` and ``branch_orders``. Queries that write do so in a new folder below ``spark.checkpoint.dir``.
+The ``sql`` folder states the same results in DuckDB SQL, as an independent check.
 """

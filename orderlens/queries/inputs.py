@@ -25,9 +25,9 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "raw_orders", schema.RAW_ORDERS_SCHEMA)
 
 
-def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with every form of "no value" turned into null."""
-    return read_orders(spark, table_path(data_dir, "raw_orders")).select(schema.RAW_ORDERS_SCHEMA.names)
+def scanned(spark: SparkSession, data_dir: str, sheet: str = "raw_orders") -> DataFrame:
+    """The orders of a sheet with every form of "no value" turned into null."""
+    return read_orders(spark, table_path(data_dir, sheet)).select(schema.RAW_ORDERS_SCHEMA.names)
 
 
 def checked(spark: SparkSession, data_dir: str) -> DataFrame:

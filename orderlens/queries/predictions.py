@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.models import forecast, margin_effects, order_risk, regions, review_outcome, unusual_orders
+from orderlens.operators.audit import audit_orders, kept_rows
 from orderlens.queries import inputs
 
 
@@ -34,3 +35,9 @@ def predict_review_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score orders that pass all rules but have an unusual mix of price, quantity, discount, cost and delay."""
     return unusual_orders.unusual_order_scores(inputs.kept(spark, data_dir))
+
+
+def unusual_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the branch offices' orders, whose totals add up even when a price, quantity or date was mistyped."""
+    audited = audit_orders(inputs.scanned(spark, data_dir, "branch_orders"))
+    return unusual_orders.unusual_order_scores(kept_rows(audited))

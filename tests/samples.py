@@ -23,6 +23,7 @@ SCHEMAS = {
     "order_file_lines": schema.FILE_LINES_SCHEMA,
     "review_decisions": schema.DECISIONS_SCHEMA,
     "business_rules": schema.RULE_SHEET_SCHEMA,
+    "branch_orders": schema.RAW_ORDERS_SCHEMA,
 }
 
 SOUND_ORDER = {
@@ -202,7 +203,7 @@ def _awkward_rules() -> list[dict]:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All five input tables, small but with every kind of oddity that the jobs must survive."""
+    """All input tables, small but with every kind of oddity that the jobs must survive."""
     rng = random.Random(seed)
     history = awkward_orders(rng, 600)
     row_ids = rng.sample(range(-50, 900), len(history))
@@ -223,4 +224,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "order_file_lines": _awkward_files(rng),
         "review_decisions": decisions,
         "business_rules": _awkward_rules(),
+        "branch_orders": orders(*awkward_orders(rng, 300)),
     }

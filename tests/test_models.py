@@ -200,6 +200,16 @@ def test_planted_oddities_get_the_highest_scores(spark):
     assert scores[scores.is_unusual].set_index("row_id").main_reason.to_dict() == dict(enumerate(planted, start=1))
 
 
+def test_another_product_s_price_stands_out_only_among_the_product_s_own_orders(spark):
+    def order(product: str, price: float) -> dict:
+        amounts = {"unit_price": price, "sales": 1.8 * price, "cost": price, "profit": 0.8 * price}
+        return {"product_name": product, **amounts}
+
+    usual = [order(product, price + step) for product, price in (("Case", 50), ("Phone", 900)) for step in range(10)]
+    scores = unusual_order_scores(kept(spark, order("Case", 905), *usual * 4))
+    assert rows_of(scores.where("is_unusual").select("row_id", "main_reason")) == [(1, "price")]
+
+
 def test_distinct_counts_are_close(run, completed):
     dated = completed.dropna(subset="order_date").assign(everything=0)
     month = ["order_year", "order_month"]
