@@ -10,14 +10,13 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import cut_bytes, flat_bytes, ranges, slice_bounds
 from orderlens.llm.documents import doc_id, whole_text
-from orderlens.llm.tasks import ship_package
+from orderlens.llm.tasks import ship_package, shuffle_partitions
 from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer, library_encoder
-from orderlens.operators.ranking import with_position
 from orderlens.sources.workspace import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -72,14 +71,15 @@ def _pieces(doc_ids: pa.Array, packed: pa.Array, capacity: int, end_id: int) ->
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to pieces with a ``doc_id``, a ``piece`` and a ``length``.
 
-    All other columns travel with the pieces, so drop or digest ``ids`` first if only the layout is wanted.
+    All other columns are stored and shuffled once with the pieces, so drop or digest ``ids`` first if only the
+    layout is wanted. The two results replace columns of the same name, and pieces that tie get a place each.
 
     Raises:
         ValueError: A length is null or not between 1 and ``capacity``.
     """
-    stored = materialize(
-        pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("tie_break"))
-    )
+    # The pieces of one length are numbered in lanes, since a single length can hold most of them.
+    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shuffle_partitions(pieces))
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", lane.alias("lane")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
@@ -87,9 +87,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = np.array(list(_plan_rows(histogram, capacity)), np.int64).reshape(-1, len(_PLAN_COLUMNS))
     places = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_PLAN_COLUMNS, plan.T))))
 
-    numbered = with_position(stored, ["row.doc_id", "row.piece", "tie_break"], within=["length"], name="number")
     index = F.col("number") - F.col("first_number")
-    placed = numbered.join(F.broadcast(places), "length").where(index.between(0, F.col("pieces") - 1))
+    placed = _numbered(stored).join(F.broadcast(places), "length").where(index.between(0, F.col("pieces") - 1))
     row = (
         F.col("row")
         .withField("sequence_id", F.col("first_sequence") + F.call_function("div", index, F.col("per_sequence")))
@@ -98,6 +97,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(row.alias("row")).select("row.*")
 
 
+def _numbered(stored: DataFrame) -> DataFrame:
+    """Add each piece's ``number`` among those of its length, from 1."""
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    lanes = stored.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece"))
+    return stored.join(lanes, ["length", "lane"]).withColumn("number", F.col("before") + in_lane)
+
+
 def build_sequences(packed: DataFrame) -> DataFrame:
     """Join placed pieces into one row per ``sequence_id``, with its packed ``ids`` and its pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")

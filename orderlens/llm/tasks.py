@@ -8,7 +8,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sources import filesystem
@@ -41,6 +41,11 @@ def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
             yield f"{name}/{entry.name}", entry.read_bytes()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def batch_function(
     spark: SparkSession, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
 ) -> Callable[[Column], Column]:

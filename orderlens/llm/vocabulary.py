@@ -1,4 +1,4 @@
-"""Tokenizer files, and encoding that handles each distinct word of a task only once.
+"""Tokenizer files, and encoding that remembers the words it has met.
 
 Token ids travel as *packed ids*: a binary value of little-endian unsigned 32-bit integers.
 """
@@ -7,8 +7,9 @@ import json
 import os
 import re
 import secrets
-from collections.abc import Callable
-from itertools import batched, filterfalse
+from collections.abc import Callable, Collection
+from functools import lru_cache
+from itertools import batched, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from orderlens.llm.arrays import cut_bytes, flat_bytes, to_list
 TOKEN_ID = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 100 << 20
 _ENTRY_BYTES = 130
 _WORDS_PER_CALL = 512
 
@@ -110,25 +111,32 @@ class WordCache:
         return cut_bytes(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
+        # Common words tend to be met early, so it is the later half that makes room.
+        while self._size > _CACHE_BYTES:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._size = _memory(self._known.keys(), self._known.values())
         if new := list(filterfalse(self._known.__contains__, words)):
             encoded = self._encode_words(new)
             self._known.update(zip(new, encoded))
-            self._size += sum(map(len, new)) + sum(map(len, encoded)) + _ENTRY_BYTES * len(new)
+            self._size += _memory(new, encoded)
         return list(map(self._known.__getitem__, words))
 
 
+def _memory(words: Collection[str], packed: Collection[bytes]) -> int:
+    return sum(map(len, words)) + sum(map(len, packed)) + _ENTRY_BYTES * len(words)
+
+
 def pack_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     """Cut ids into packed groups of the given sizes."""
     offsets = np.concatenate([[0], counts.cumsum()]) * TOKEN_ID.itemsize
     return to_list(cut_bytes(ids.astype(TOKEN_ID).view(np.uint8), offsets))
 
 
+@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> WordCache:
     """An encoder whose ids come from the ``tokenizers`` library, without added begin or end tokens.
 
-    Many words are encoded per call. A made-up special token that no text contains keeps them apart.
+    A worker keeps it from task to task. Many words are encoded per call, kept apart by a made-up special token.
     """
     tokenizer, separator = load_tokenizer(definition), f"\x01{secrets.token_urlsafe(12)}"
     tokenizer.add_special_tokens([separator])
