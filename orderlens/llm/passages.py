@@ -18,7 +18,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import cut_bytes, flat_bytes, ranges, run_starts, slice_bounds, to_list
 from orderlens.llm.documents import KEY, document_key, whole_text
-from orderlens.llm.tasks import ship_package
+from orderlens.llm.tasks import ship_package, shuffle_partitions
 from orderlens.operators.skew import lookup
 from orderlens.sources.workspace import materialize, materialize_and_release
 
@@ -36,15 +36,17 @@ PLACE = (*KEY, "start")
 _UNITS = "id_order long, text_hash long, start long, content binary"
 _UNIT_SCHEMA = pa.schema([*((name, pa.int64()) for name in PLACE), ("content", pa.binary())])
 _BLOCK_BYTES = 4 << 20
+_BLOCK_ANCHORS = 1 << 18
 _CACHE_SIZED_BYTES = 64 << 10
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Windows(ABC):
-    """Runs of ``length`` symbols. A subclass says what a symbol is."""
+    """Runs of ``length`` symbols. A subclass says what a symbol is, and whether a document can repeat itself."""
 
     length: int
+    repeat_within_documents: ClassVar[bool]
 
     def __post_init__(self):
         if self.length < 1:
@@ -74,19 +76,20 @@ def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int) -> DataF
     texts = docs.select(*document_key(), whole_text().cast("binary").alias("content"))
     units = texts.mapInArrow(lambda batches: _cut_units(batches, windows), _UNITS).withColumn("rank", F.col("id_order"))
     passages = _owned_passages(units, _total_bytes(texts), windows, windows.anchor_length)
-    shards = _group_count(passages, _total_bytes(passages), shard_bytes)
+    shards = max(1, math.ceil(_total_bytes(passages) / shard_bytes))
 
     crowded = _crowded_owners(passages, shard_bytes)
     routed = passages.withColumn("salt", F.lit(-1))
     if not crowded.isEmpty():
         overflow = lookup(passages, crowded, ["owner"], PLACE, "left_semi")
-        routed = lookup(routed, crowded, ["owner"], PLACE, "left_anti").unionByName(_split(overflow, windows, shard_bytes))
+        fitting = lookup(routed, crowded, ["owner"], PLACE, "left_anti")
+        routed = fitting.unionByName(_split(overflow, windows, shard_bytes))
     return routed.select(*PLACE, "content", F.pmod(F.xxhash64("owner", "salt"), shards).alias("shard"))
 
 
 def by_shard(passages: DataFrame) -> GroupedData:
     """Passages grouped by shard, over all shuffle partitions: they are few bytes, but much work."""
-    return passages.repartition(_shuffle_partitions(passages), "shard").groupBy("shard")
+    return passages.repartition(shuffle_partitions(passages), "shard").groupBy("shard")
 
 
 def in_corpus_order(shard: pa.Table) -> list[tuple[int, int, int, bytes]]:
@@ -94,18 +97,10 @@ def in_corpus_order(shard: pa.Table) -> list[tuple[int, int, int, bytes]]:
     return sorted(set(zip(*(to_list(shard[name]) for name in (*PLACE, "content")))))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _total_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.length("content"))).first()[0] or 0
 
 
-def _group_count(rows: DataFrame, total_bytes: int, group_bytes: int) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / group_bytes))
-
-
 def _crowded_owners(passages: DataFrame, shard_bytes: int) -> DataFrame:
     """The owners that would take over a quarter of a shard, with the number of ``salts`` that they need."""
     salts = F.ceil(4 * F.sum(F.length("content")) / shard_bytes).alias("salts")
@@ -128,8 +123,9 @@ def _owned_passages(units: DataFrame, total_bytes: int, windows: Windows, anchor
 
     Units are dealt into blocks, and a block reports each of its anchors once, so common anchors make no hot keys.
     """
-    block = F.pmod(F.xxhash64(*PLACE), _group_count(units, total_bytes, _BLOCK_BYTES))
-    blocks = units.withColumn("block", block).repartition(_shuffle_partitions(units), "block").groupBy("block")
+    block_bytes = min(_BLOCK_BYTES, _BLOCK_ANCHORS * (windows.length - anchor_length + 1))
+    block = F.pmod(F.xxhash64(*PLACE), max(shuffle_partitions(units), math.ceil(total_bytes / block_bytes)))
+    blocks = units.withColumn("block", block).repartition(shuffle_partitions(units), "block").groupBy("block")
     anchors = blocks.applyInArrow(
         lambda block_units: _report_anchors(block_units, windows, anchor_length),
         "anchor long, reporter long, lowest_rank long, repeats boolean",
@@ -214,16 +210,18 @@ def _anchor_runs(block: pa.Table, windows: Windows, anchor_length: int) -> Itera
 
 
 def _report_anchors(block: pa.Table, windows: Windows, anchor_length: int) -> pa.Table:
-    parts = [(runs.anchor, runs.units["rank"].to_numpy()[runs.unit]) for runs in _anchor_runs(block, windows, anchor_length)]
+    all_runs = _anchor_runs(block, windows, anchor_length)
+    parts = [(runs.anchor, runs.units["rank"].to_numpy()[runs.unit]) for runs in all_runs]
     anchors, ranks = map(np.concatenate, zip(*parts))
     order = np.argsort(anchors)
     starts = run_starts(anchors[order])
+    lowest, highest = (extreme.reduceat(ranks[order], starts) for extreme in (np.minimum, np.maximum))
     return pa.table(
         {
             "anchor": anchors[order[starts]],
             "reporter": np.full(len(starts), block["block"][0].as_py()),
-            "lowest_rank": np.minimum.reduceat(ranks[order], starts),
-            "repeats": np.diff(starts, append=len(order)) > 1,
+            "lowest_rank": lowest,
+            "repeats": np.diff(starts, append=len(order)) > 1 if windows.repeat_within_documents else lowest < highest,
         }
     )
 
@@ -249,5 +247,6 @@ def _cut_passages(block: pa.Table, repeated: pa.Table, windows: Windows, anchor_
         content = cut_bytes(runs.data[ranges(byte_starts, sizes)], np.append(0, sizes.cumsum()))
         id_order, text_hash, start, rank = (runs.units[name].to_numpy()[unit] for name in (*PLACE, "rank"))
         start = start + first - runs.unit_starts[unit]
-        batches.append(pa.record_batch([id_order, text_hash, start, content.cast(pa.binary()), rank, owner[opens]], schema))
+        columns = [id_order, text_hash, start, content.cast(pa.binary()), rank, owner[opens]]
+        batches.append(pa.record_batch(columns, schema))
     return pa.Table.from_batches(batches, schema).combine_chunks()

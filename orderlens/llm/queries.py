@@ -93,9 +93,9 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier document has."""
-    kept = remove_repeated_passages(documents(spark, data_dir).select("doc_id", "text"), MIN_REPEATED_WORDS)
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    kept = remove_repeated_passages(docs, MIN_REPEATED_WORDS, keep_spacing=False)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from orderlens.llm.tasks import batch_function
 from orderlens.sources.workspace import materialize_and_release
 
 type Spans = list[tuple[int, int]]
+type Cut = Callable[[bytes, Spans], tuple]
 
 SPAN_ROWS = "id_order long, text_hash long, start long, end long"
 SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -51,9 +52,7 @@ def rewrite_texts(
     return with_fields(docs, batch_function(docs.sparkSession, rewritten, from_arrow_type(fields))(arguments))
 
 
-def apply_spans(
-    docs: DataFrame, spans: DataFrame, cut: Callable[[bytes, Spans], tuple], fields: pa.StructType
-) -> DataFrame:
+def apply_spans(docs: DataFrame, spans: DataFrame, cut: Cut, fields: pa.StructType) -> DataFrame:
     """Add the ``fields`` that ``cut`` makes of each row's text and its merged ``SPAN_ROWS``."""
     key, edges = unused_name("key"), unused_name("edges")
     in_order = F.flatten(F.sort_array(F.collect_set(F.array("start", "end"))))

@@ -11,6 +11,7 @@ each automaton stays in the task that built it and only its own shard's passages
 
 import pickle
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from orderlens.llm.documents import document_key
 from orderlens.llm.passages import Windows, by_shard, in_corpus_order, shard_passages
-from orderlens.llm.spans import SPAN_LIST, SPAN_ROWS, Spans, apply_spans, merge_spans, rewrite_texts, span_table
+from orderlens.llm.spans import SPAN_LIST, SPAN_ROWS, Cut, Spans, apply_spans, merge_spans, rewrite_texts, span_table
 from orderlens.llm.words import word_blocks, word_bounds
 
 _RESULT = pa.struct(
@@ -29,7 +30,11 @@ _RESULT = pa.struct(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, shard_bytes: int = 1 << 20, broadcast_bytes: int = 2 << 20
+    docs: DataFrame,
+    min_words: int = 13,
+    keep_spacing: bool = True,
+    shard_bytes: int = 1 << 19,
+    broadcast_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Remove each word in a run of ``min_words`` words that also occurs in a document with a smaller id.
 
@@ -41,18 +46,19 @@ def remove_repeated_passages(
     Args:
         docs: Documents with a ``doc_id`` and a ``text``.
         min_words: The shortest match that is removed.
+        keep_spacing: Leave the white space between kept words as it is, instead of joining them by single spaces.
         shard_bytes: The mean size of a reference shard. Its automaton takes about 70 times as much memory.
         broadcast_bytes: The largest reference whose automata are broadcast.
 
     Returns:
-        The rows with ``n_words``, ``n_removed``, ``removed_spans`` (half-open word ranges) and ``kept_text``, in
-        which everything outside those spans keeps its white space.
+        The rows with ``n_words``, ``n_removed``, ``removed_spans`` (half-open word ranges) and ``kept_text``.
     """
+    cut = _cut_keeping_spacing if keep_spacing else _cut_and_join
     passages = shard_passages(docs, WordWindows(min_words), shard_bytes)
     if (passages.agg(F.sum(F.length("content"))).first()[0] or 0) <= broadcast_bytes:
-        return _stream_documents(docs, passages, min_words)
+        return _stream_documents(docs, passages, min_words, cut)
     spans = by_shard(passages).applyInArrow(lambda shard: _stream_shard(shard, min_words), SPAN_ROWS)
-    return apply_spans(docs, spans, _without_spans, _RESULT)
+    return apply_spans(docs, spans, cut, _RESULT)
 
 
 class SuffixAutomaton:
@@ -98,7 +104,7 @@ class SuffixAutomaton:
             state = link[state]
         return clone
 
-    def matching_statistics(self, words: list[bytes], document: int) -> np.ndarray:
+    def matching_statistics(self, words: list[bytes], document: int) -> list[int]:
         """For each word, the length of the longest sequence ending there that a document before ``document`` holds."""
         moves, link, length, first_document = self._moves, self._link, self._length, self._first_document
         statistics, state, matched = [], 0, 0
@@ -113,12 +119,14 @@ class SuffixAutomaton:
                 state = link[state]
                 matched = length[state]
             statistics.append(matched)
-        return np.array(statistics, np.int64)
+        return statistics
 
 
 class WordWindows(Windows):
     """Symbols are words. In a unit, each is followed by one space."""
 
+    repeat_within_documents = False
+
     @property
     def anchor_length(self) -> int:
         return max(1, self.length // 2)
@@ -134,33 +142,39 @@ class WordWindows(Windows):
         return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)), offsets
 
 
-def _automaton(passages: list[tuple[int, int, int, bytes]]) -> SuffixAutomaton:
-    first_documents: dict[bytes, int] = {}
+def _first_documents(passages: list[tuple[int, int, int, bytes]]) -> dict[bytes, int]:
+    first_documents = {}
     for document, _, _, content in passages:
         first_documents.setdefault(content, document)
+    return first_documents
+
+
+def _automaton(first_documents: dict[bytes, int]) -> SuffixAutomaton:
     return SuffixAutomaton((document, content.split()) for content, document in first_documents.items())
 
 
-def _matched_spans(statistics: np.ndarray, min_words: int) -> Spans:
-    ends = np.flatnonzero(statistics >= min_words) + 1
-    return merge_spans(ends - min_words, ends)
+def _matched_spans(statistics: list[int], min_words: int) -> Spans:
+    """The matches that reach the threshold and that the next word does not extend."""
+    ends = enumerate(pairwise([*statistics, 0]), start=1)
+    return [(end - length, end) for end, (length, following) in ends if length >= min_words and following <= length]
 
 
 def _stream_shard(shard: pa.Table, min_words: int) -> pa.Table:
-    passages = in_corpus_order(shard)
-    automaton = _automaton(passages)
-    return span_table(
-        [
-            (document, text_hash, first + start, first + end)
-            for document, text_hash, first, content in passages
-            for start, end in _matched_spans(automaton.matching_statistics(content.split(), document), min_words)
-        ]
-    )
-
-
-def _stream_documents(docs: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    passages, spans = in_corpus_order(shard), []
+    first_documents = _first_documents(passages)
+    automaton = _automaton(first_documents)
+    for document, text_hash, first, content in passages:
+        if first_documents[content] < document:
+            matched = [(0, content.count(b" "))]
+        else:
+            matched = _matched_spans(automaton.matching_statistics(content.split(), document), min_words)
+        spans += [(document, text_hash, first + start, first + end) for start, end in matched]
+    return span_table(spans)
+
+
+def _stream_documents(docs: DataFrame, passages: DataFrame, min_words: int, cut: Cut) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"automaton": [pickle.dumps(_automaton(in_corpus_order(shard)))]})
+        return pa.table({"automaton": [pickle.dumps(_automaton(_first_documents(in_corpus_order(shard))))]})
 
     built = by_shard(passages).applyInArrow(build, "automaton binary").collect()
     automata = docs.sparkSession.sparkContext.broadcast([pickle.loads(row.automaton) for row in built])
@@ -171,12 +185,20 @@ def _stream_documents(docs: DataFrame, passages: DataFrame, min_words: int) -> D
             for automaton in automata.value:
                 matched = _matched_spans(automaton.matching_statistics(words, document), min_words)
                 spans += [(first + start, first + end) for start, end in matched]
-        return _without_spans(text, merge_spans(*np.array(sorted(spans)).reshape(-1, 2).T))
+        return cut(text, merge_spans(*np.array(sorted(spans)).reshape(-1, 2).T))
 
     return rewrite_texts(docs, stream, document_key()[0], _RESULT)
 
 
-def _without_spans(text: bytes, spans: Spans) -> tuple:
+def _cut_and_join(text: bytes, spans: Spans) -> tuple:
+    words = text.split()
+    count = len(words)
+    for start, end in reversed(spans):
+        del words[start:end]
+    return count, count - len(words), spans, b" ".join(words).decode(errors="replace")
+
+
+def _cut_keeping_spacing(text: bytes, spans: Spans) -> tuple:
     """The ``_RESULT`` of cutting out spans, each with the white space after it, or before it at the end of a text."""
     starts, ends = word_bounds(text)
     kept, resume = [], 0

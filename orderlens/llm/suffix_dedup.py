@@ -48,6 +48,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, shard_bytes: in
 class ByteWindows(Windows):
     """Symbols are bytes."""
 
+    repeat_within_documents = True
+
     @property
     def anchor_length(self) -> int:
         return max(1, min(32, self.length // 2))

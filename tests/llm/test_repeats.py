@@ -22,9 +22,11 @@ def words_left(corpus, window: int) -> Counter:
     split = [(doc_id, tuple(words_of(text))) for doc_id, text in sorted(corpus, key=lambda row: id_order(row[0]))]
     first, rows = {}, Counter()
     for doc_id, words in split:
-        starts = [at for at in range(len(words) - window + 1) if first.setdefault(words[at : at + window], doc_id) != doc_id]
+        runs = (words[at : at + window] for at in range(len(words) - window + 1))
+        starts = [at for at, run in enumerate(runs) if first.setdefault(run, doc_id) != doc_id]
         covered = {at + step for at in starts for step in range(window)}
-        rows[doc_id, len(words), len(covered), " ".join(word for at, word in enumerate(words) if at not in covered)] += 1
+        kept = " ".join(word for at, word in enumerate(words) if at not in covered)
+        rows[doc_id, len(words), len(covered), kept] += 1
     return rows
 
 
@@ -60,7 +62,7 @@ def byte_results(docs, window: int, **sizes) -> Counter:
     ("window", "sizes"),
     [
         (13, {}),
-        (13, {"broadcast_bytes": 0}),
+        (13, {"broadcast_bytes": 0, "keep_spacing": False}),
         (13, {"broadcast_bytes": 0, "shard_bytes": 6000}),
         (4, {"shard_bytes": 100_000, "broadcast_bytes": 10**8}),
         (1, {"broadcast_bytes": 0, "shard_bytes": 20_000}),
@@ -76,11 +78,12 @@ def test_byte_strings_are_removed_alike_at_every_shard_size(docs, corpus, window
 
 
 def test_matches_at_the_threshold_and_across_documents(spark):
-    corpus = [(1, "a b\nc d"), (2, "e f"), (3, "x\ta  b c\n\ny c d e f"), (4, " z\nb c d\n"), (5, " a b c "), (6, "q r s q r s")]
+    texts = ["a b\nc d", "e f", "x\ta  b c\n\ny c d e f", " z\nb c d\n", " a b c ", "q r s q r s"]
+    corpus = list(enumerate(texts))
     cut = remove_repeated_passages(frame(spark, corpus), 3).orderBy("doc_id")
     assert [row.kept_text for row in cut.collect()] == ["a b\nc d", "e f", "x\ty c d e f", " z", "", "q r s q r s"]
     cut = remove_repeated_bytes(frame(spark, [(1, "abcd"), (2, "ef"), (3, "cdef-bcd-ab"), (4, "zzzzz")]), 3)
-    assert [row[0] for row in rows_of(cut.orderBy("doc_id").select("kept_bytes"))] == [b"abcd", b"ef", b"cdef--ab", b"z"]
+    assert [row.kept_bytes for row in cut.orderBy("doc_id").collect()] == [b"abcd", b"ef", b"cdef--ab", b"z"]
 
 
 def test_floods_of_near_copies_and_boilerplate_are_split_among_shards(spark):
@@ -92,7 +95,8 @@ def test_floods_of_near_copies_and_boilerplate_are_split_among_shards(spark):
         passages = shard_passages(frame(spark, corpus), WordWindows(13), shard_bytes)
         loads = [load for _, load in rows_of(passages.groupBy("shard").agg(F.sum(F.length("content"))))]
         assert sum(loads) > 20 * shard_bytes and max(loads) < 4 * shard_bytes
-        assert word_results(frame(spark, corpus), 13, shard_bytes=shard_bytes, broadcast_bytes=0) == words_left(corpus, 13)
+        results = word_results(frame(spark, corpus), 13, shard_bytes=shard_bytes, broadcast_bytes=0)
+    assert results == words_left(corpus, 13)
 
 
 @pytest.mark.parametrize("corpus", [[], [(1, None), (2, "short")], [(1, prose(random.Random(1), 99))]])
@@ -109,11 +113,11 @@ def test_matching_statistics_see_only_earlier_documents(references, query, docum
         max((end - at for at in range(end) if any(query[at:end] in text for text in references[:document])), default=0)
         for end in range(1, len(query) + 1)
     ]
-    assert automaton.matching_statistics(list(query), document).tolist() == expected
+    assert automaton.matching_statistics(list(query), document) == expected
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\x00", b"\xff", b"ab", b"abababababab"]), min_size=1, max_size=30), st.integers(1, 40))
+@given(st.lists(st.sampled_from([b"\x00", b"\xff", b"ab", b"ab" * 6]), min_size=1, max_size=30), st.integers(1, 40))
 def test_interval_expansion_gives_common_prefixes_up_to_the_limit(parts, limit):
     text = np.frombuffer(b"".join(parts), np.uint8)
     order = sorted_rotations(text, limit)
