@@ -35,7 +35,7 @@ def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The SHA-256 of some columns, to remember rows by. Nulls equal nulls, and a negative zero equals zero."""
     types = dict(rows.dtypes)
     values = [(F.col(name) + 0.0).alias(name) if types[name] == "double" else name for name in columns]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "true"}), 256))
 
 
 def is_conflict(rule: ConflictRule) -> Column:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those names that exist in a folder, which may be too large to list."""
+    file_system, location = _locate(spark, folder)
+    return [join(folder, name) for name in names if file_system.exists(location.suffix(f"/{name}"))]
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

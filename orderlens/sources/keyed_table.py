@@ -17,7 +17,7 @@ ROWS_PER_BUCKET = 250_000
 
 _VERSION, _ADDRESS, _BUCKET = "_version", "_address", "bucket"
 _COMMITS = "_commits"
-_MARKER = re.compile(r"(\d{12})-(\d{12})-(\d+)-(\d+)")
+_MARKER = re.compile(r"(\d+)-(\d+)-(\d+)-(\d+)")
 # Up to this many addresses are handed to the Parquet reader as a filter; more are joined.
 _FILTER_ADDRESSES = 1000
 
@@ -37,7 +37,8 @@ class _Run(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.first:012d}-{self.last:012d}"
+        """The run's folder."""
+        return f"{self.first:012d}-{self.last:012d}{'-buckets' if self.buckets > 1 else ''}"
 
 
 @dataclass(frozen=True)
@@ -137,12 +138,12 @@ class KeyedTable:
         rows.to(self._stored_schema).sortWithinPartitions(_ADDRESS).write.parquet(self._path(run.name), "overwrite")
         written = self._scan([run])
         count = written.count()
-        buckets = 1 << (count // ROWS_PER_BUCKET).bit_length()
-        if buckets > 1:
-            dealt = written.withColumn(_BUCKET, F.pmod(_ADDRESS, buckets)).hint("rebalance", _BUCKET)
+        run = run._replace(rows=count, buckets=1 << (count // ROWS_PER_BUCKET).bit_length())
+        if run.buckets > 1:
+            dealt = written.withColumn(_BUCKET, F.pmod(_ADDRESS, run.buckets)).hint("rebalance", _BUCKET)
             writer = dealt.sortWithinPartitions(_BUCKET, _ADDRESS).write.partitionBy(_BUCKET)
-            writer.parquet(self._path(f"{run.name}-buckets"), "overwrite")
-        filesystem.create_marker(self.spark, self._path(_COMMITS, f"{run.name}-{count}-{buckets}"))
+            writer.parquet(self._path(run.name), "overwrite")
+        filesystem.create_marker(self.spark, self._path(_COMMITS, "-".join(map(str, run))))
 
     def _fold(self) -> None:
         earlier = self._live_runs()
@@ -155,15 +156,16 @@ class KeyedTable:
 
     def _scan(self, runs: Sequence[_Run], near: Collection[int] | None = None) -> DataFrame:
         """Everything stored in the runs, or only in the buckets of some addresses."""
-        folders = [self._path(run.name) for run in runs if run.buckets == 1]
-        for run in (run for run in runs if run.buckets > 1):
-            numbers = range(run.buckets) if near is None else {address % run.buckets for address in near}
-            filled = set(filesystem.list_names(self.spark, self._path(f"{run.name}-buckets")))
-            names = filled & {f"{_BUCKET}={number}" for number in numbers}
-            folders += [self._path(f"{run.name}-buckets", name) for name in sorted(names)]
+        folders = [folder for run in runs for folder in self._folders(run, near)]
         if not folders:
             return empty_table(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _folders(self, run: _Run, near: Collection[int] | None) -> list[str]:
+        folder = self._path(run.name)
+        if near is None or run.buckets == 1:
+            return [folder]
+        return filesystem.existing(self.spark, folder, {f"{_BUCKET}={address % run.buckets}" for address in near})
 
     def _latest(self, runs: Sequence[_Run], scan: Callable[[Sequence[_Run]], DataFrame]) -> DataFrame:
         return self._without_outdated(scan(runs), scan(runs[1:]))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,13 @@ def run(spark, data_root):
 
 
 @pytest.fixture(scope="module")
-def audited(data_root) -> pd.DataFrame:
-    return sql_result("audit_orders", str(data_root / "sf0.01")).to_pandas(date_as_object=False)
+def audit_of(data_root):
+    return cache(lambda size: sql_result("audit_orders", str(data_root / size)).to_pandas(date_as_object=False))
+
+
+@pytest.fixture(scope="module")
+def audited(audit_of) -> pd.DataFrame:
+    return audit_of("sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -71,8 +77,10 @@ def test_unseen_places_get_a_suggestion_unless_nothing_trains(spark):
     assert rows_of(suggest_missing_region(kept(spark, unseen))) == [(1, "unknown", "Unknown", None, None)]
 
 
-def test_risk_beats_its_baselines(run, audited):
-    result = run("non_completion_risk").merge(audited[["row_id", "sub_category"]])
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_risk_beats_its_baselines(run, audit_of, size):
+    audited = audit_of(size)
+    result = run("non_completion_risk", size).merge(audited[["row_id", "sub_category"]])
     assert len(result) == audited.kept.sum() and result.risk.between(0, 1).all()
     train, holdout = result[result.role == "train"], result[result.role == "holdout"]
     by_line = holdout.sub_category.map(train.groupby("sub_category").label.mean()).fillna(train.label.mean())
@@ -100,10 +108,9 @@ def test_a_rare_value_and_a_small_account_each_move_the_risk(spark):
     assert rare_value < typical - 0.1 and small_account < typical - 0.03
 
 
-def test_drop_probability_beats_its_baselines(run, data_root):
+def test_drop_probability_beats_its_baselines(run, audit_of, data_root):
     rule = "conflicting_duplicate_order_id"
-    conflicts = sql_result("audit_orders", str(data_root / "sf0.1")).select(["row_id", rule])
-    result = run("predict_review_drop", "sf0.1").merge(conflicts.to_pandas())
+    result = run("predict_review_drop", "sf0.1").merge(audit_of("sf0.1")[["row_id", rule]])
     assert result.drop_probability.between(0, 1).all()
     assert (result.role == "queued").sum() == sql_result("review_queue", str(data_root / "sf0.1")).num_rows
     train, holdout = result[result.role == "train"], result[result.role == "holdout"]
@@ -142,8 +149,9 @@ def test_the_ridge_problem_is_solved_for_thousands_of_factor_values(spark):
     assert all((error.groupby(rows[name]).sum() - 1e-4 * coefficient[name]).abs().max() < 1e-12 for name in FACTORS)
 
 
-def test_forecast_beats_the_same_month_a_year_earlier(run, completed):
-    result = run("forecast_monthly_sales")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_beats_the_same_month_a_year_earlier(run, audit_of, size):
+    result, completed = run("forecast_monthly_sales", size), audit_of(size).query("kept and not non_completed_order")
     assert np.isfinite(result.forecast_sales).all() and (result.groupby("region").size() == 12).all()
     assert (result.actual_sales.isna() == (result.order_year == 2026)).all()
     totals = completed.groupby(["region", "order_year", "order_month"]).calculated_sales.sum()
