@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrays import cut_bytes, flat_bytes, ranges, slice_bounds
 from orderlens.llm.documents import doc_id, whole_text
 from orderlens.llm.tasks import ship_package, shuffle_partitions
-from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer, library_encoder
+from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer, worker_encoder
 from orderlens.sources.workspace import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     ship_package(docs.sparkSession)
 
     def tokenize_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(definition.value)
+        encoder = worker_encoder(definition)
         for batch in batches:
             for start, stop in slice_bounds(batch["text"], SLICE_BYTES):
                 yield _pieces(batch["doc_id"][start:stop], encoder.encode(batch["text"][start:stop]), capacity, end_id)

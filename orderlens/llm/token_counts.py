@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from orderlens.llm.arrays import run_starts, slices
 from orderlens.llm.documents import whole_text
 from orderlens.llm.tasks import batch_function
-from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer, library_encoder, load_tokenizer
+from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer, load_tokenizer, worker_encoder
 
 # How far a split pattern looks beyond a word, as it does for contractions such as 'll.
 _LOOKAHEAD_CHARS = 4
@@ -45,7 +45,7 @@ def count_tokens(
 
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition.value)
-        encoder = library_encoder(definition.value)
+        encoder = worker_encoder(definition)
         for texts in slices(batches, SLICE_BYTES):
             is_long = pc.utf8_length(texts).to_numpy() > chunk_chars
             counts = np.zeros(len(texts), np.int64)

@@ -8,9 +8,9 @@ import os
 import re
 import secrets
 from collections.abc import Callable, Collection
-from functools import lru_cache
 from itertools import batched, filterfalse, islice
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ _WORD_PATTERNS = (
 )
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+_worker_encoders = WeakKeyDictionary()
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -132,11 +134,10 @@ def pack_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return to_list(cut_bytes(ids.astype(TOKEN_ID).view(np.uint8), offsets))
 
 
-@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> WordCache:
     """An encoder whose ids come from the ``tokenizers`` library, without added begin or end tokens.
 
-    A worker keeps it from task to task. Many words are encoded per call, kept apart by a made-up special token.
+    Many words are encoded per call. A made-up special token that no text contains keeps them apart.
     """
     tokenizer, separator = load_tokenizer(definition), f"\x01{secrets.token_urlsafe(12)}"
     tokenizer.add_special_tokens([separator])
@@ -151,3 +152,10 @@ def library_encoder(definition: str) -> WordCache:
         return packed
 
     return WordCache(tokenizer, encode_words)
+
+
+def worker_encoder(definition: Broadcast) -> WordCache:
+    """The ``library_encoder`` that a worker keeps from task to task, until it turns to work without that broadcast."""
+    if definition not in _worker_encoders:
+        _worker_encoders[definition] = library_encoder(definition.value)
+    return _worker_encoders[definition]
