@@ -1,19 +1,24 @@
 """The corpus queries and the pipeline on the shared test tables."""
 
 from collections import Counter
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderlens.llm import queries, sql
+from orderlens.llm.vocabulary import tokenizer_file
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import words_of
+from tests.llm.corpora import frame, words_of
 from tests.llm.test_repeats import bytes_left, words_left
-from tests.llm.test_simhash import close_pairs, fingerprint
+from tests.llm.test_simhash import MASK, close_pairs, fingerprint
+from tests.llm.test_tokens import ids_of, packed
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +42,41 @@ def test_query_matches_its_statement(spark, data_dir, query, statement):
 
 def test_repeated_bytes_of_the_shared_corpus(spark, data_root):
     corpus = rows_of(pq.read_table(data_root / "sf0.001" / "documents.parquet", columns=["doc_id", "text"]))
-    counts = [row[:4] for row in rows_of(queries.suffix_array_dedup(spark, str(data_root / "sf0.001")))]
-    assert sorted(counts) == sorted(row[:4] for row in bytes_left(corpus, 100))
+    results = rows_of(queries.suffix_array_dedup(spark, str(data_root / "sf0.001")))
+    assert sorted(results) == sorted((*row[:4], sha256(row[4]).hexdigest()) for row in bytes_left(corpus, 100))
+
+
+@pytest.fixture(scope="module")
+def awkward_folder(docs, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward-corpus")
+    docs.write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+def test_token_queries_digest_what_the_library_gives(spark, awkward_folder, corpus):
+    tokenizer, counts, trips = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY)), Counter(), Counter()
+    for doc_id, text in corpus:
+        ids = ids_of(tokenizer, text)
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        counts[doc_id, len((text or "").encode()), len(ids), len(ids) > 2048] += 1
+        trips[doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded.encode()).hexdigest()] += 1
+    assert Counter(rows_of(queries.token_counts(spark, awkward_folder))) == counts
+    assert Counter(rows_of(queries.bpe_round_trip(spark, awkward_folder))) == trips
+
+
+def test_checksums_and_fingerprints_are_written_unsigned(spark, awkward_folder, corpus):
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in corpus]
+    shards = queries.balanced_shards(spark, awkward_folder).drop("shard", "slot")
+    sized = Counter((key, len(text) + 16, crc32(text), "bytes", None) for key, text in encoded)
+    assert Counter(rows_of(shards)) == sized
+
+    hashed = queries.simhash_near_dedup(spark, awkward_folder).drop("component_id")
+    assert Counter(rows_of(hashed)) == Counter((key, f"{fingerprint(text) & MASK:016x}") for key, text in corpus)
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_VOCABULARY))
+    last_pieces = Counter((key, crc32(packed([*ids_of(tokenizer, text), 2][-1024:]))) for key, text in corpus)
+    pieces = queries.best_fit_packing(spark, awkward_folder).select("doc_id", "ids_crc32")
+    assert last_pieces <= Counter(rows_of(pieces))
 
 
 def test_held_out_languages_are_recognized(spark, data_dir):
@@ -87,6 +125,23 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, docs, corpus,
     assert Counter(row[0] for row in pieces if row[1] == 0) == Counter(row[0] for row in cut)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [4, 4, 5, None]),
+        ("exact_dedup", [2, 3, 4, 5]),
+        ("simhash_near_dedup", [1, 4]),
+        ("substring_dedup", [1, 2, 3, 4, 4, 5]),
+        ("best_fit_packing", [1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeated_rows_on_its_own(spark, tmp_path, name, kept_ids):
+    text = " ".join("abcdefghijklm")
+    odd = [(1, None, None), (2, "", "xx"), (3, " "), (4, text, "xx"), (4, text, "xx"), (5, text.upper()), (None, text)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, odd), str(tmp_path))
+    assert Counter(row[0] for row in rows_of(result)) == Counter(kept_ids)
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
