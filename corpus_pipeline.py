@@ -1,8 +1,8 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to the layout of packed training sequences, in five stages.
 
-Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given, whatever their names. Null texts go in the first stage, repeated rows in the
-second, a null id ranks last wherever a survivor is chosen, and an empty table passes through all stages.
+Every stage takes a session, the documents that the stage before it kept, and the data folder. Each reads whole
+texts, however long, and turns an empty table into an empty one. All but the last return the columns that they were
+given, whatever their names and also where they are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +23,38 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language is more likely than not."""
+    """Drop the documents that have no letter, or in which no language is as likely as all others together.
+
+    Null and empty texts therefore go. Rows without a ``lang`` or an id teach nothing, but are judged like all others
+    by their text alone, so repeated rows stay or go together.
+    """
     model = train_language_model(docs.where(~queries.is_held_out()))
     return identify_languages(_shielded(docs), model).where("accepted").select("row.*")
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the row with the largest id."""
+    """Of identical texts, keep the row with the largest id.
+
+    Null and empty texts are identical. Of repeated rows one stays, and a null id stays only for want of another.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def keep_one_of_each_near_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id."""
+    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id.
+
+    Null, empty and wordless texts are one group. Null ids come last, texts that share the smallest id are ordered by
+    their hash, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document already says, correct ``n_chars``, and drop documents that lose every word."""
+    """Cut out what an earlier document already says, correct ``n_chars``, and drop documents that lose every word.
+
+    A document that loses nothing, as null and empty ones do, is returned unchanged. Null ids come last, and rows with
+    the same id, repeated ones included, cut nothing from each other.
+    """
     cut = remove_repeated_passages(_shielded(docs), queries.MIN_REPEATED_WORDS)
     untouched = F.col("n_removed") == 0
     shortened = F.col("row").withField("text", F.col("kept_text"))
@@ -50,7 +65,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    A null or empty text is one piece holding the end token. Every row gets its own pieces, whatever its id, and other
+    columns are ignored.
+    """
     return queries.packing_layout(docs)
 
 
