@@ -22,12 +22,12 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import cut_bytes, flat_bytes, ranges, run_starts, slice_bounds, to_list
 from orderlens.llm.documents import KEY, document_key, whole_text
-from orderlens.llm.tasks import ship_package, shuffle_partitions
+from orderlens.llm.tasks import dealt_in_turn, ship_package, shuffle_partitions
 from orderlens.operators.skew import lookup
 from orderlens.sources.workspace import materialize, materialize_and_release
 
@@ -84,12 +84,7 @@ def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int) -> DataF
         overflow = lookup(passages, crowded, ["owner"], PLACE, "left_semi")
         fitting = lookup(routed, crowded, ["owner"], PLACE, "left_anti")
         routed = fitting.unionByName(_split(overflow, windows, shard_bytes))
-    return routed.select(*PLACE, "content", F.pmod(F.xxhash64("owner", "salt"), shards).alias("shard"))
-
-
-def by_shard(passages: DataFrame) -> GroupedData:
-    """Passages grouped by shard, over all shuffle partitions: they are few bytes, but much work."""
-    return passages.repartition(shuffle_partitions(passages), "shard").groupBy("shard")
+    return routed.select(*PLACE, "content", F.pmod(F.xxhash64("owner", "salt"), shards).cast("int").alias("shard"))
 
 
 def in_corpus_order(shard: pa.Table) -> list[tuple[int, int, int, bytes]]:
@@ -125,10 +120,10 @@ def _owned_passages(units: DataFrame, total_bytes: int, windows: Windows, anchor
     """
     block_bytes = min(_BLOCK_BYTES, _BLOCK_ANCHORS * (windows.length - anchor_length + 1))
     block = F.pmod(F.xxhash64(*PLACE), max(shuffle_partitions(units), math.ceil(total_bytes / block_bytes)))
-    blocks = units.withColumn("block", block).repartition(shuffle_partitions(units), "block").groupBy("block")
+    blocks = dealt_in_turn(units.withColumn("block", block.cast("int")), "block")
     anchors = blocks.applyInArrow(
         lambda block_units: _report_anchors(block_units, windows, anchor_length),
-        "anchor long, reporter long, lowest_rank long, repeats boolean",
+        "anchor long, reporter int, lowest_rank long, repeats boolean",
     )
     same_anchor = Window.partitionBy("anchor")
     repeated = anchors.select(
@@ -137,7 +132,7 @@ def _owned_passages(units: DataFrame, total_bytes: int, windows: Windows, anchor
         F.min("lowest_rank").over(same_anchor).alias("owner"),
         (F.col("repeats") | (F.count("*").over(same_anchor) > 1)).alias("repeats"),
     ).where("repeats")
-    passages = blocks.cogroup(repeated.drop("repeats").groupBy("reporter")).applyInArrow(
+    passages = blocks.cogroup(dealt_in_turn(repeated.drop("repeats"), "reporter")).applyInArrow(
         lambda block_units, owners: _cut_passages(block_units, owners, windows, anchor_length),
         f"{_UNITS}, rank long, owner long",
     )
@@ -219,7 +214,7 @@ def _report_anchors(block: pa.Table, windows: Windows, anchor_length: int) -> pa
     return pa.table(
         {
             "anchor": anchors[order[starts]],
-            "reporter": np.full(len(starts), block["block"][0].as_py()),
+            "reporter": np.full(len(starts), block["block"][0].as_py(), np.int32),
             "lowest_rank": lowest,
             "repeats": np.diff(starts, append=len(order)) > 1 if windows.repeat_within_documents else lowest < highest,
         }

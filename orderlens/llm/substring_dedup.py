@@ -1,12 +1,12 @@
 """Removal of word sequences that an earlier document has too, by suffix automata and matching statistics.
 
-The reference is the part of the corpus that may be repeated, cut into shards by ``passages``. Each shard becomes a
-suffix automaton. Text streamed through an automaton yields, for every word, the length of the longest match with an
-earlier document that ends there; the maximal spans of matches that reach the threshold are removed.
+``passages`` cuts the part of the corpus that may be repeated into reference shards, and each shard becomes a suffix
+automaton. Text streamed through an automaton yields, for every word, the length of the longest match with an earlier
+document that ends there; the maximal spans of matches that reach the threshold are removed.
 
-The reference is measured first. Within ``broadcast_bytes``, the automata are broadcast and the documents stream
-through them where they lie. A larger reference would have to pass through the driver and meet every document, so
-each automaton stays in the task that built it and only its own shard's passages are streamed. Both give one result.
+The shards are measured first. Within ``broadcast_bytes``, the automata are broadcast and the documents stream
+through them where they lie. More of them would have to be gathered in one process and meet every document, so each
+automaton then stays in the task that built it and only its own shard's passages are streamed. Both give one result.
 """
 
 import pickle
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderlens.llm.documents import document_key
-from orderlens.llm.passages import Windows, by_shard, in_corpus_order, shard_passages
+from orderlens.llm.passages import Windows, in_corpus_order, shard_passages
 from orderlens.llm.spans import SPAN_LIST, SPAN_ROWS, Cut, Spans, apply_spans, merge_spans, rewrite_texts, span_table
+from orderlens.llm.tasks import dealt_in_turn
 from orderlens.llm.words import word_blocks, word_bounds
 
 _RESULT = pa.struct(
@@ -48,7 +49,7 @@ def remove_repeated_passages(
         min_words: The shortest match that is removed.
         keep_spacing: Leave the white space between kept words as it is, instead of joining them by single spaces.
         shard_bytes: The mean size of a reference shard. Its automaton takes about 70 times as much memory.
-        broadcast_bytes: The largest reference whose automata are broadcast.
+        broadcast_bytes: The largest total size of the shards at which their automata are broadcast.
 
     Returns:
         The rows with ``n_words``, ``n_removed``, ``removed_spans`` (half-open word ranges) and ``kept_text``.
@@ -57,7 +58,7 @@ def remove_repeated_passages(
     passages = shard_passages(docs, WordWindows(min_words), shard_bytes)
     if (passages.agg(F.sum(F.length("content"))).first()[0] or 0) <= broadcast_bytes:
         return _stream_documents(docs, passages, min_words, cut)
-    spans = by_shard(passages).applyInArrow(lambda shard: _stream_shard(shard, min_words), SPAN_ROWS)
+    spans = dealt_in_turn(passages, "shard").applyInArrow(lambda shard: _stream_shard(shard, min_words), SPAN_ROWS)
     return apply_spans(docs, spans, cut, _RESULT)
 
 
@@ -176,7 +177,7 @@ def _stream_documents(docs: DataFrame, passages: DataFrame, min_words: int, cut:
     def build(shard: pa.Table) -> pa.Table:
         return pa.table({"automaton": [pickle.dumps(_automaton(_first_documents(in_corpus_order(shard))))]})
 
-    built = by_shard(passages).applyInArrow(build, "automaton binary").collect()
+    built = dealt_in_turn(passages, "shard").applyInArrow(build, "automaton binary").collect()
     automata = docs.sparkSession.sparkContext.broadcast([pickle.loads(row.automaton) for row in built])
 
     def stream(text: bytes, document: int) -> tuple:

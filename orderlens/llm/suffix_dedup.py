@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.llm.arrays import ranges
-from orderlens.llm.passages import Windows, by_shard, in_corpus_order, shard_passages
+from orderlens.llm.passages import Windows, in_corpus_order, shard_passages
 from orderlens.llm.spans import SPAN_LIST, SPAN_ROWS, Spans, apply_spans, merge_spans, span_table
+from orderlens.llm.tasks import dealt_in_turn
 
 _UNIT_BYTES = 64 << 10
 _RESULT = pa.struct(
@@ -41,7 +42,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, shard_bytes: in
         ``kept_bytes``, which is binary because a cut can fall inside a character.
     """
     passages = shard_passages(docs, ByteWindows(min_bytes), shard_bytes)
-    spans = by_shard(passages).applyInArrow(lambda shard: _repeated_spans(shard, min_bytes), SPAN_ROWS)
+    spans = dealt_in_turn(passages, "shard").applyInArrow(lambda shard: _repeated_spans(shard, min_bytes), SPAN_ROWS)
     return apply_spans(docs, spans, _without_spans, _RESULT)
 
 

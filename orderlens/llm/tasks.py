@@ -8,7 +8,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sources import filesystem
@@ -46,6 +46,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by an int that numbers groups of like size. Hashing would give some tasks several shares."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def batch_function(
     spark: SparkSession, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
 ) -> Callable[[Column], Column]:
