@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import flat_bytes, segment_sums, slices, to_list
-from orderlens.llm.documents import whole_text
+from orderlens.llm.documents import whole_text, with_fields
 from orderlens.llm.merge_tree import ABSENT, MergeTable
 from orderlens.llm.tasks import batch_function
 from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, WordCache, broadcast_tokenizer, load_tokenizer, pack_ids
@@ -39,13 +39,10 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     _require_plain_bpe(json.loads(definition.value))
 
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition.value)
-        cache = WordCache(encoder.splitter, encoder.encode)
-        for texts in slices(batches, SLICE_BYTES):
-            yield cache.encode(texts).cast(pa.binary())
+        yield from _encoded(batches, definition.value)
 
     ids = batch_function(docs.sparkSession, bpe_encode, "binary")(F.make_valid_utf8(whole_text()))
-    return docs.withColumn("ids", ids).withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
+    return _with_token_count(docs.withColumn("ids", ids))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -64,6 +61,31 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", to_text(F.coalesce("ids", F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` followed by ``decode``, with one Python worker per task where the two in a row would hold two."""
+    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    _require_plain_bpe(json.loads(definition.value))
+
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(definition.value)
+        for ids in _encoded(batches, definition.value):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = batch_function(docs.sparkSession, bpe_round_trip, "ids binary, decoded string")
+    return _with_token_count(with_fields(docs, both(F.make_valid_utf8(whole_text()))))
+
+
+def _encoded(batches: Iterator[pa.Array], definition: str) -> Iterator[pa.Array]:
+    encoder = Encoder(definition)
+    cache = WordCache(encoder.splitter, encoder.encode)
+    for texts in slices(batches, SLICE_BYTES):
+        yield cache.encode(texts).cast(pa.binary())
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
+
+
 def _require_plain_bpe(settings: dict) -> None:
     model, decoder = settings["model"], settings["decoder"]
     if model["type"] != "BPE" or any(model.get(option) for option in _UNSUPPORTED_OPTIONS):

@@ -67,9 +67,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, with digests of both results."""
-    vocabulary = tokenizer_file(WORD_VOCABULARY)
-    encoded = bpe.encode(documents(spark, data_dir), vocabulary).select("doc_id", "n_tokens", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(documents(spark, data_dir), tokenizer_file(WORD_VOCABULARY)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
