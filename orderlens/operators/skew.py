@@ -76,11 +76,16 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(rows.columns))).first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """True if a table measures within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit > 0 and measured_bytes(rows) <= limit
+
+
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like ``salted_join``, but facts that measure within the session's broadcast limit are broadcast instead."""
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit > 0 and measured_bytes(facts) <= limit:
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, spread_by, how)
