@@ -192,11 +192,12 @@ def _stream_documents(docs: DataFrame, passages: DataFrame, min_words: int, cut:
 
 
 def _cut_and_join(text: bytes, spans: Spans) -> tuple:
-    words = text.split()
-    count = len(words)
-    for start, end in reversed(spans):
-        del words[start:end]
-    return count, count - len(words), spans, b" ".join(words).decode(errors="replace")
+    words, kept, resume = text.split(), [], 0
+    for start, end in spans:
+        kept += words[resume:start]
+        resume = end
+    kept += words[resume:]
+    return len(words), len(words) - len(kept), spans, b" ".join(kept).decode(errors="replace")
 
 
 def _cut_keeping_spacing(text: bytes, spans: Spans) -> tuple:
