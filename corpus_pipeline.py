@@ -23,7 +23,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language is as likely as all others together.
+    """Drop the documents that have no letter, fit no learned language, or fit none better than all others together.
 
     Null and empty texts therefore go. Rows without a ``lang`` or an id teach nothing, but are judged like all others
     by their text alone, so repeated rows stay or go together.

@@ -3,7 +3,8 @@
 Each language has a tree of byte contexts up to a fixed order, counted on labelled text and then frozen. A byte is
 coded in its longest known context; if it never followed that context, an escape is coded (method C) and the next
 shorter context is tried, without the bytes that the escape has ruled out. Below the empty context, all remaining
-bytes are equally likely. The language that codes the whole text in the fewest bits wins.
+bytes are equally likely. The language that codes the whole text in the fewest bits wins. Its rivals are the other
+languages and the text's plain bytes, so a text that no tree can compress, as in an unseen script, scores near zero.
 
 A *gram* is a context and the byte after it, packed into one integer with that byte lowest.
 """
@@ -148,12 +149,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
     A null or empty text, or one without a letter, is ``und`` with score 0 and is not accepted. If the model has
     learned no language, all texts are ``und`` and those with a letter are accepted, as nothing speaks against them.
+    A text that takes over eight bits per byte in every language gets the nearest one, with a score below a half.
     Ties go to the first language in alphabetical order. Null ids, repeated rows and empty tables pass through, as
     do other columns; the results replace columns of the same name.
 
     Returns:
-        The rows with ``lang_pred``, ``score`` (its posterior probability under equal priors), ``code_bits`` (the
-        text's length in that language's code) and ``accepted`` (the score reaches ``min_score``).
+        The rows with ``lang_pred``, ``score`` (its posterior probability, with equal priors for each language and
+        for none of them), ``code_bits`` (the text's length in that language's code) and ``accepted`` (the score
+        reaches ``min_score``).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -170,7 +173,8 @@ def _verdicts(model: LanguageModel, texts: pa.Array, min_score: float) -> pa.Str
     unknown = ~has_letter | (not model.trees)
     bits = model.code_lengths(texts) if model.trees else np.zeros((len(texts), 1))
     fewest = bits.min(axis=1)
-    scores = np.where(unknown, 0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1))
+    rivals = np.column_stack([bits, 8.0 * pc.binary_length(texts).to_numpy()])
+    scores = np.where(unknown, 0, np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1)))
     fields = {
         "lang_pred": pa.array([UNDETERMINED, *model.trees]).take(np.where(unknown, 0, bits.argmin(axis=1) + 1)),
         "score": scores,

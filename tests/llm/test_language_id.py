@@ -71,16 +71,27 @@ def test_a_small_sample_learns_the_rare_language_and_ignores_ids_and_partitions(
 
 
 def test_every_odd_row_gets_a_verdict(spark, training, docs, corpus):
-    identified = identify_languages(docs, train_language_model(frame(spark, training)))
-    rows = rows_of(identified.select("doc_id", "text", "lang_pred", "score", "accepted"))
+    model = train_language_model(frame(spark, training))
+    rows = rows_of(identify_languages(docs, model).select("doc_id", "text", "lang_pred", "score", "accepted"))
     assert Counter(row[:2] for row in rows) == Counter(corpus)
     for _, text, *verdict in rows:
         if any(map(str.isalpha, text or "")):
-            assert verdict[0] in SYLLABLES and 0.5 <= verdict[1] <= 1 and verdict[2]
+            (bits,) = model.code_lengths(pa.array([text])).tolist()
+            rivals = [*bits, 8 * len(text.encode())]
+            score = 2 ** (min(rivals) - min(bits)) / sum(2 ** (min(rivals) - rival) for rival in rivals)
+            assert verdict == [list(SYLLABLES)[bits.index(min(bits))], pytest.approx(score), score >= 0.5]
         else:
             assert verdict == ["und", 0, False]
 
 
+def test_an_unseen_script_is_rejected_but_a_quotation_in_it_is_not(spark, training):
+    rng = random.Random(4)
+    texts = ["文字列には空白がない。" * 500, "Привет", sentence(rng, "aa") + " Привет " + sentence(rng, "aa")]
+    identified = identify_languages(frame(spark, list(enumerate(texts))), train_language_model(frame(spark, training)))
+    verdicts = sorted(rows_of(identified.select("doc_id", "score", "accepted")))
+    assert verdicts == [(0, pytest.approx(0), False), (1, pytest.approx(0), False), (2, pytest.approx(1), True)]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_not_accepted(spark):
     tied = frame(spark, [(1, "same", "c"), (2, "same", "a"), (3, "same", "b")])
     verdicts = identify_languages(tied, train_language_model(tied)).select("lang_pred", "score", "accepted")

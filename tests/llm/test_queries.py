@@ -5,6 +5,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderlens.llm import queries, sql
+from orderlens.llm.language_id import train_language_model
 from orderlens.llm.vocabulary import tokenizer_file
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import frame, words_of
@@ -114,8 +116,12 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, docs, corpus,
     labelled = docs.withColumns({"lang": lang, "n_chars": F.length("text").cast("long")})
     identified, distinct, apart, cut, pieces = run_stages(spark, labelled, tmp_path)
 
-    with_letters = Counter(row for row in corpus if any(map(str.isalpha, row[1] or "")))
-    assert Counter(row[:2] for row in identified) == with_letters
+    with_letters = [row for row in corpus if any(map(str.isalpha, row[1] or ""))]
+    model = train_language_model(labelled.where(~queries.is_held_out()))
+    code_lengths = model.code_lengths(pa.array([text for _, text in with_letters]))[:, 0]
+    compressible = Counter(row for row, bits in zip(with_letters, code_lengths) if bits <= 8 * len(row[1].encode()))
+    assert Counter(row[:2] for row in identified) == compressible < Counter(with_letters)
+    assert all(row in compressible for row in with_letters if row[1].startswith("w"))
     assert sorted(row[1] for row in distinct) == sorted({row[1] for row in identified})
     assert set(apart) < set(distinct) < set(identified)
     assert len(close_pairs([fingerprint(row[1]) for row in apart], 2)) == len(apart)
