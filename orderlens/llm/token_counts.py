@@ -14,44 +14,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from orderlens.llm.arrays import run_starts, slices
+from orderlens.llm.arrays import slices
 from orderlens.llm.documents import whole_text
+from orderlens.llm.segmenters import Segmenter, segmenter_loader
 from orderlens.llm.tasks import batch_function
-from orderlens.llm.vocabulary import SLICE_BYTES, TOKEN_ID, broadcast_tokenizer, load_tokenizer, worker_encoder
-
-# How far a split pattern looks beyond a word, as it does for contractions such as 'll.
-_LOOKAHEAD_CHARS = 4
+from orderlens.llm.vocabulary import SLICE_BYTES
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 256
 ) -> DataFrame:
-    """Add ``n_tokens``: as many as the ``tokenizers`` library gives the whole text, without begin or end tokens.
+    """Add ``n_tokens``: as many as the vocabulary's own library gives the whole text, without begin or end tokens.
 
     Nothing is shuffled. A null or empty text has 0 tokens. Ids are not read, so null and repeated ones make no
     difference. Other columns are passed on, an existing ``n_tokens`` is replaced, and an empty table stays empty.
 
     Args:
         docs: Documents with a ``text``.
-        tokenizer_path: A ``tokenizers`` JSON file.
+        tokenizer_path: A ``tokenizers`` JSON file or a SentencePiece ``.model``.
         chunk_chars: Longer texts are encoded in chunks of about this size, which bounds the tokenizer's memory.
         overlap_chars: How far chunks overlap at first. Where they cannot be aligned, it is doubled until they can.
     """
     if chunk_chars < 1 or overlap_chars < 1:
         raise ValueError("chunk_chars and overlap_chars must be positive")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    load_segmenter = segmenter_loader(docs.sparkSession, tokenizer_path)
 
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(definition.value)
-        encoder = worker_encoder(definition)
+        segmenter = load_segmenter()
         for texts in slices(batches, SLICE_BYTES):
             is_long = pc.utf8_length(texts).to_numpy() > chunk_chars
             counts = np.zeros(len(texts), np.int64)
-            counts[~is_long] = pc.binary_length(encoder.encode(texts.filter(~is_long))).to_numpy() // TOKEN_ID.itemsize
+            counts[~is_long] = segmenter.count(texts.filter(~is_long))
             for row in np.flatnonzero(is_long):
-                counts[row] = sum(map(len, spliced_ids(tokenizer, texts[row].as_py(), chunk_chars, overlap_chars)))
+                counts[row] = sum(map(len, spliced_ids(segmenter, texts[row].as_py(), chunk_chars, overlap_chars)))
             yield pa.array(counts)
 
     count = batch_function(docs.sparkSession, token_counts, "long")
@@ -69,11 +65,10 @@ class _Chunk:
     word_starts: np.ndarray
 
     @classmethod
-    def encode(cls, tokenizer: Tokenizer, text: str, start: int, end: int) -> "_Chunk":
-        encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
-        word_tokens, offsets = run_starts(np.array(encoding.word_ids)), encoding.offsets
+    def encode(cls, segmenter: Segmenter, text: str, start: int, end: int) -> "_Chunk":
+        ids, offsets, word_tokens = segmenter.encode(text[start:end])
         word_starts = start + np.array([offsets[token][0] for token in word_tokens.tolist()], np.int64)
-        return cls(start, end, encoding.ids, word_tokens, word_starts)
+        return cls(start, end, ids, word_tokens, word_starts)
 
     def word(self, index: int) -> tuple[list[int], int] | None:
         """A word's ids and the start of the next word, or None for the last word, which may be cut short."""
@@ -93,19 +88,17 @@ def _splice_point(left: _Chunk, right: _Chunk, proven_from: int, margin: int) ->
     return None
 
 
-def spliced_ids(tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[list[int]]:
+def spliced_ids(segmenter: Segmenter, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[list[int]]:
     """The ids of the whole text, in consecutive parts that each come from one chunk."""
-    special_lengths = [len(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    margin = max(special_lengths, default=0) + _LOOKAHEAD_CHARS
-    left, proven_from = _Chunk.encode(tokenizer, text, 0, chunk_chars + overlap_chars), 0
+    left, proven_from = _Chunk.encode(segmenter, text, 0, chunk_chars + overlap_chars), 0
     while left.end < len(text):
         seam, overlap = left.end - overlap_chars, overlap_chars
         while left.end < len(text):
-            right = _Chunk.encode(tokenizer, text, seam, seam + overlap + chunk_chars)
-            if splice := _splice_point(left, right, proven_from, margin):
+            right = _Chunk.encode(segmenter, text, seam, seam + overlap + chunk_chars)
+            if splice := _splice_point(left, right, proven_from, segmenter.margin):
                 yield left.ids[proven_from : splice[0]]
                 left, proven_from = right, splice[1]
                 break
             overlap *= 2
-            left = _Chunk.encode(tokenizer, text, left.start, seam + overlap)
+            left = _Chunk.encode(segmenter, text, left.start, seam + overlap)
     yield left.ids[proven_from:]

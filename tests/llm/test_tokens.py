@@ -11,10 +11,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from orderlens.llm import bpe, vocabulary
 from orderlens.llm.merge_tree import ABSENT, MergeTable
+from orderlens.llm.segmenters import PatternSegmenter, PieceSegmenter
 from orderlens.llm.token_counts import count_tokens, spliced_ids
 from orderlens.llm.vocabulary import WordCache, encodes_words_alone, library_encoder, tokenizer_file
 from tests.compare import rows_of
@@ -43,6 +45,26 @@ def encoders(path) -> tuple[WordCache, WordCache]:
     return WordCache(own.splitter, own.encode), library_encoder(Path(path).read_text())
 
 
+@pytest.fixture(scope="module")
+def segmenter(tokenizer, encoders) -> PatternSegmenter:
+    return PatternSegmenter(tokenizer, encoders[1])
+
+
+@pytest.fixture(scope="module")
+def piece_path() -> str:
+    return tokenizer_file("piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def processor(piece_path) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=piece_path)
+
+
+@pytest.fixture(scope="module")
+def piece_segmenter(piece_path) -> PieceSegmenter:
+    return PieceSegmenter(Path(piece_path).read_bytes())
+
+
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -57,18 +79,35 @@ def test_counts_equal_those_of_whole_texts(docs, corpus, path, tokenizer, chunki
 
 @settings(deadline=None, max_examples=200)
 @given(texts, st.integers(1, 60), st.integers(1, 60))
-def test_splices_change_no_id(tokenizer, text, chunk_chars, overlap_chars):
+def test_splices_change_no_id(tokenizer, segmenter, text, chunk_chars, overlap_chars):
     text *= 5
-    assert list(chain(*spliced_ids(tokenizer, text, chunk_chars, overlap_chars))) == ids_of(tokenizer, text)
+    assert list(chain(*spliced_ids(segmenter, text, chunk_chars, overlap_chars))) == ids_of(tokenizer, text)
 
 
-def test_the_overlap_widens_past_a_long_word_and_then_narrows_again(tokenizer):
+def test_the_overlap_widens_past_a_long_word_and_then_narrows_again(tokenizer, segmenter):
     text = "some words " * 40 + "x" * 3000 + " more words" * 2000
-    parts = list(spliced_ids(tokenizer, text, 500, 64))
+    parts = list(spliced_ids(segmenter, text, 500, 64))
     assert list(chain(*parts)) == ids_of(tokenizer, text)
     assert len(parts) > 20
 
 
+def test_sentencepiece_counts_equal_those_of_whole_texts(docs, corpus, piece_path, processor):
+    expected = Counter((doc_id, len(processor.encode(text or ""))) for doc_id, text in corpus)
+    assert Counter(rows_of(count_tokens(docs, piece_path).select("doc_id", "n_tokens"))) == expected
+
+
+@settings(deadline=None, max_examples=200)
+@given(texts, st.integers(1, 60), st.integers(1, 60))
+def test_sentencepiece_splices_change_no_id(processor, piece_segmenter, text, chunk_chars, overlap_chars):
+    text = f"{text}▁ {text} ▁{text}{' ' * 40}{text}" + " more words" * 40
+    parts = list(spliced_ids(piece_segmenter, text, chunk_chars, overlap_chars))
+    assert list(chain(*parts)) == processor.encode(text)
+
+
+def test_sentencepiece_texts_are_spliced_not_encoded_whole(piece_segmenter):
+    assert max(map(len, spliced_ids(piece_segmenter, "some words " * 2000, 500, 64))) < 120
+
+
 def test_encoding_and_decoding_match_the_library(docs, corpus, path, tokenizer):
     result = bpe.decode(bpe.encode(docs, path), path).select("doc_id", "n_tokens", "ids", "decoded")
     encoded = [(doc_id, ids_of(tokenizer, text)) for doc_id, text in corpus]
