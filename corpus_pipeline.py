@@ -1,19 +1,25 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Each reads whole
 texts, however long, and turns an empty table into an empty one. All but the last return the columns that they were
 given, whatever their names and also where they are null.
+
+``run`` ends with the layout of the sequences. ``prepare``, which running this file calls, writes their token ids.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import queries
 from orderlens.llm.exact_dedup import drop_copies
 from orderlens.llm.language_id import identify_languages, train_language_model
+from orderlens.llm.packing import build_sequences, pack_pieces
 from orderlens.llm.simhash import drop_near_duplicates
+from orderlens.llm.stages import write_stages
 from orderlens.llm.substring_dedup import remove_repeated_passages
-from orderlens.sources import filesystem
 from orderlens.sources.workspace import new_folder
 
 
@@ -73,6 +79,11 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return queries.packing_layout(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack_into_sequences``, but one row per sequence, with its packed token ids and its pieces' lengths."""
+    return build_sequences(pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS))
+
+
 STAGES = [
     ("language_id", keep_identified_languages),
     ("exact_dedup", keep_one_of_each_text),
@@ -84,8 +95,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written below ``spark.checkpoint.dir``."""
-    folder, rows = new_folder(spark, "corpus"), queries.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(filesystem.join(folder, name))
-        rows = spark.read.parquet(filesystem.join(folder, name))
-    return rows
+    *_, layout = write_stages(spark, STAGES, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(layout)
+
+
+def prepare(spark: SparkSession, data_dir: str, destination: str) -> dict[str, str]:
+    """Write what each filter keeps and then the ``sequences``, resuming a stopped run. Returns the tables' paths."""
+    return write_stages(spark, [*STAGES[:-1], ("sequences", fill_sequences)], data_dir, destination)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and print each stage's name, number of rows and table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("destination", help="folder for the tables; name it again to resume a stopped run")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("orderlens-corpus").getOrCreate()
+    for name, path in prepare(spark, args.data_dir, args.destination).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

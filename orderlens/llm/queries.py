@@ -43,10 +43,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of each document, in pieces that fit a sequence."""
+    return cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
