@@ -74,11 +74,10 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, compa
         )
     )
     groups = materialize(_tree_merge(rows, fan_in).where(F.col("group_size") > 1))
-    marked = salted_join(rows, groups, ["identity"], ["row"], "left")
     if compare_texts:
-        _require_equal_texts(docs, marked.where(F.col("group_size") > 1).select(*KEY, "keep_row").distinct())
+        _require_equal_texts(docs)
     alone = F.col("group_size").isNull()
-    return marked.select(
+    return salted_join(rows, groups, ["identity"], ["row"], "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).when(F.col("keep_row") < 0, flip(F.col("keep_rank"))).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -98,10 +97,10 @@ def _identity(text: Column) -> Column:
     return F.unhex(F.concat(F.sha2(text, 256), *witnesses))
 
 
-def _require_equal_texts(docs: DataFrame, members: DataFrame) -> None:
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    versions = texts.join(members, list(KEY)).select("keep_row", "text").distinct()
-    if not materialize_and_release(versions.groupBy("keep_row").count().where(F.col("count") > 1)).isEmpty():
+def _require_equal_texts(docs: DataFrame) -> None:
+    """Fail unless each identity stands for one text. Copies collapse before the texts' only shuffle."""
+    versions = docs.select(whole_text().alias("text")).distinct().groupBy(_identity(F.col("text"))).count()
+    if not materialize_and_release(versions.where(F.col("count") > 1)).isEmpty():
         raise DigestCollisionError("Different texts have the same SHA-256, XXH64 and length")
 
 

@@ -55,10 +55,11 @@ def test_a_flood_of_copies_is_spread_over_tasks(spark):
     assert max(Counter(row[2] for row in rows).values()) < 0.25 * len(rows)
 
 
-def test_colliding_digests_are_noticed(spark, monkeypatch):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_colliding_digests_are_noticed(spark, monkeypatch, settings):
     identity = exact_dedup._identity
     monkeypatch.setattr(exact_dedup, "_identity", lambda text: identity(F.lower(text)))
-    with pytest.raises(DigestCollisionError):
+    with spark_settings(spark, settings), pytest.raises(DigestCollisionError):
         mark_copies(frame(spark, [(1, "a"), (2, "A")]))
 
 
