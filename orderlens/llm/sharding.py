@@ -23,20 +23,23 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
 
     The rows are laid end to end in order and cut at equal targets; a row goes to the shard that holds its middle.
     A shard therefore misses the mean size by at most the largest row, and can be empty if one very long row spans
-    it. Rows that tie in the order, repeated ones included, get consecutive places; null keys come last. A null or
-    non-positive size counts as 1. All other columns are passed on, ``shard`` and ``slot`` are replaced if present,
-    and an empty table stays empty.
+    it. Rows that tie in the order, repeated ones included, get consecutive places by their size and content, so the
+    result does not depend on how they arrive; null keys come last. A null or non-positive size counts as 1. All
+    other columns are passed on, ``shard`` and ``slot`` are replaced if present, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     keyed = rows.select(
         F.struct("*").alias("row"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
-        F.monotonically_increasing_id().alias("tie_break"),
+        F.xxhash64(F.struct("*").cast("string")).alias("content"),
     )
-    order = [*(F.col("row")[name].asc_nulls_last() for name in order_by), "size", "tie_break"]
+    by_value = [*(F.col("row")[name].asc_nulls_last() for name in order_by), "size", "content"]
+    # Numbers let a flood of equal rows span ranges. Sorting first makes a retried task hand out the same ones.
+    numbered = keyed.sortWithinPartitions(*by_value).withColumn("tie_break", F.monotonically_increasing_id())
+    order = [*by_value, "tie_break"]
     # Range bounds come from a sample, so the ranges are fixed before they are read more than once.
-    ranged = materialize(keyed.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(numbered.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
 
     in_range = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("bytes_before") + F.sum("size").over(in_range)

@@ -103,6 +103,17 @@ def test_written_shards_are_balanced_even_if_all_rows_tie(spark, tmp_path):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(800))
 
 
+def test_tied_rows_get_the_same_places_in_whatever_order_they_arrive(spark):
+    text = F.lpad(F.col("id").cast("string"), 3, "0")
+    rows = spark.range(300).select(F.lit(5).alias("doc_id"), text.alias("text"), F.create_map(text, "id").alias("tags"))
+
+    def places(arriving) -> list[tuple]:
+        return sorted(rows_of(assign_shards(arriving, 4, stored_size()).select("text", "shard", "slot")))
+
+    with spark_settings(spark, AS_IF_LARGE):
+        assert places(rows) == places(rows.repartition(3).sortWithinPartitions(F.desc("text")))
+
+
 def test_empty_table(no_docs, vocabulary):
     assert rows_of(assign_shards(no_docs, 4, stored_size())) == []
     assert rows_of(pack_pieces(cut_pieces(no_docs, vocabulary, CAPACITY, END_ID), CAPACITY)) == []
