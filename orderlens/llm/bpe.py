@@ -48,8 +48,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text of the packed ``ids``, special tokens included.
 
-    Null or empty ids give an empty text, and ids outside the vocabulary are skipped. Rows and other columns are
-    passed on as by ``encode``.
+    Null or empty ids give an empty text. Ids outside the vocabulary are skipped, as is a last id that is cut short.
+    Rows and other columns are passed on as by ``encode``.
     """
     definition = broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
     _require_plain_bpe(json.loads(definition.value))
@@ -58,7 +58,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         yield from map(Decoder(definition.value).decode, slices(batches, SLICE_BYTES))
 
     to_text = batch_function(encoded.sparkSession, bpe_decode, "string")
-    return encoded.withColumn("decoded", to_text(F.coalesce("ids", F.lit(b""))))
+    whole_ids = F.substring("ids", 1, F.length("ids") - F.length("ids") % TOKEN_ID.itemsize)
+    return encoded.withColumn("decoded", to_text(F.coalesce(whole_ids, F.lit(b""))))
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -181,3 +181,12 @@ def test_other_kinds_of_vocabulary_are_refused(no_docs, tmp_path):
 
 def test_empty_table(no_docs, path):
     assert rows_of(count_tokens(no_docs, path)) == rows_of(bpe.decode(bpe.encode(no_docs, path), path)) == []
+
+
+def test_an_incomplete_last_id_is_skipped_and_leaves_other_rows_alone(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    whole = packed(ids_of(Tokenizer.from_file(path), "one two"))
+    # The ids are cut short on purpose.
+    values = [whole[:-1], whole, whole[:1], None, whole]
+    encoded = spark.createDataFrame(pa.table({"ids": values})).coalesce(1)
+    assert [row.decoded for row in bpe.decode(encoded, path).collect()] == ["one", "one two", "", "", "one two"]
