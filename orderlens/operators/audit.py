@@ -14,7 +14,9 @@ from orderlens.settings import DEFAULTS, Settings
 AUDIT_TRAIL_COLUMNS = (ROW_ID, *CLEANED_COLUMNS, *RULES, "kept")
 
 
-def audit_orders(scanned: DataFrame, settings: Settings = DEFAULTS, also_compare: Sequence[str] = ()) -> DataFrame:
+def audit_orders(
+    scanned: DataFrame, settings: Settings = DEFAULTS, also_compare: Sequence[str] = (), buckets: int = 1
+) -> DataFrame:
     """Clean and judge scanned orders without dropping any.
 
     The result has ``AUDIT_TRAIL_COLUMNS``, the discount as read, and the columns of ``mark_duplicates``.
@@ -25,10 +27,11 @@ def audit_orders(scanned: DataFrame, settings: Settings = DEFAULTS, also_compare
         scanned: Orders from ``read_orders``, with a unique ``row_id`` that gives their source order.
         settings: Thresholds, date layouts and the conflict rule.
         also_compare: Further columns on which two rows must agree to be duplicates.
+        buckets: If the result is to be stored in buckets by order id, their number; see ``mark_duplicates``.
     """
     version = cleaned_content(settings, tuple(also_compare))
     return (
-        mark_duplicates(scanned, "order_id", version, ROW_ID, block_by=UNCLEANED_COLUMNS)
+        mark_duplicates(scanned, "order_id", version, ROW_ID, block_by=UNCLEANED_COLUMNS, buckets=buckets)
         .transform(clean_rows, settings)
         .transform(flag_duplicates, settings)
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.evaluation import built_once
 from orderlens.functions.names import column
-from orderlens.operators.skew import find_heavy_groups
+from orderlens.operators.skew import deal, find_heavy_groups
 from orderlens.settings import ConflictRule
 
 _LANE = "_lane"
@@ -51,6 +51,7 @@ def mark_duplicates(
     position: str,
     block_by: Sequence[str] = (),
     weight: Column | None = None,
+    buckets: int = 1,
 ) -> DataFrame:
     """Describe how each row relates to the other rows of its key.
 
@@ -61,6 +62,8 @@ def mark_duplicates(
         position: A unique, orderable column; the lowest position among copies is the original.
         block_by: Columns in which two copies are equal as they stand.
         weight: The small number of source rows that a row stands for; 1 by default.
+        buckets: If the result is to be stored in buckets by the hash of the key, their number. Each task then gets
+            the rows of one bucket, apart from those of heavy keys.
 
     Returns:
         The rows with ``copies`` (size of the row's group of equal rows), ``first_position`` and ``kept`` (the row
@@ -80,7 +83,8 @@ def mark_duplicates(
         heavy_versions = _versions(countable.where(in_heavy_block), version).where(F.col("copies") > threshold)
         laned = _spread_by_version(laned, F.when(in_heavy_block, version), heavy_versions)
 
-    marked = _compare_in_lanes(laned.repartition(_LANE), key, version)
+    shuffled = deal(laned, _LANE, buckets) if buckets > 1 else laned.repartition(_LANE)
+    marked = _compare_in_lanes(shuffled, key, version)
     if in_heavy_key is not None:
         # Spark drops this join, and the scan behind it, from queries that use no key totals.
         heavy_keys = _keys(_versions(countable.where(in_heavy_key & F.isnotnull(key)), version), key)

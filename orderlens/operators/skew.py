@@ -1,5 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,15 @@ def find_heavy_groups(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> tu
     return threshold, [digest.isin(sorted(found)) if found else None for digest, found in zip(digests, heavy)]
 
 
+def deal(rows: DataFrame, digest: str, buckets: int) -> DataFrame:
+    """Shuffle rows by a hash column, so that within a task all hashes leave the same remainder by ``buckets``.
+
+    The column becomes the number of the row's task, and windows that are partitioned by it need no further shuffle.
+    """
+    tasks = buckets * math.ceil(rows.sparkSession.sparkContext.defaultParallelism / buckets)
+    return rows.withColumn(digest, F.pmod(digest, tasks).cast("int")).repartitionById(tasks, digest)
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

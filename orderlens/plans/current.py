@@ -17,9 +17,9 @@ from orderlens.operators.versions import (
 from orderlens.schema import FEED_SCHEMA, ORDER_COLUMNS, ROW_ID, VALUE_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources import filesystem
-from orderlens.sources.keyed_table import KeyedTable
+from orderlens.sources.keyed_table import KeyedTable, bucket_count
 from orderlens.sources.orders import scan_orders
-from orderlens.sources.workspace import materialize
+from orderlens.sources.workspace import stored_as_table
 
 _STORED_SCHEMA = published_schema((*ORIGIN_KEY, *VALUE_COLUMNS), changed_at=TimestampType())
 
@@ -40,8 +40,10 @@ class CurrentOrders:
     def start_from(self, history: DataFrame) -> None:
         """Store the cleaned table of scanned orders, unless the table is already there."""
         if not self._orders.exists():
-            kept = with_origin(kept_rows(audit_orders(history, self._settings)), HISTORY, ROW_ID)
-            self._orders.commit(kept.withColumn("changed_at", F.lit(None).cast("timestamp")))
+            buckets = bucket_count(history.count())
+            kept = with_origin(kept_rows(audit_orders(history, self._settings, buckets=buckets)), HISTORY, ROW_ID)
+            unchanged = kept.withColumn("changed_at", F.lit(None).cast("timestamp"))
+            self._orders.commit(unchanged, buckets=buckets, in_place=has_usable_order_id(self._settings))
 
     def read(self) -> DataFrame:
         """The current orders, each with the ``origin`` and ``origin_id`` of its version."""
@@ -57,5 +59,6 @@ class CurrentOrders:
         scanned = scan_orders(delivery, self._settings)
         usable = has_usable_order_id(self._settings)
         self._quarantine.commit(scanned.where(~usable).distinct())
-        winners = clean_rows(latest_messages(scanned.where(usable), ORDER_COLUMNS), self._settings)
-        self._orders.commit(supersede(self._orders, materialize(winners.select(*_STORED_SCHEMA.names))))
+        latest = clean_rows(latest_messages(scanned.where(usable), ORDER_COLUMNS), self._settings)
+        winners = stored_as_table(latest.select(*_STORED_SCHEMA.names), "winners")
+        self._orders.commit(supersede(self._orders, winners), buckets=bucket_count(winners.count()))

@@ -1,7 +1,7 @@
 """Upserts and lookups on plain Parquet, for the jobs that keep a table up to date."""
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.operators.sieve import sieve
 from orderlens.operators.skew import lookup
 from orderlens.sources import filesystem
 
@@ -20,6 +21,8 @@ _COMMITS = "_commits"
 _MARKER = re.compile(r"(\d+)-(\d+)-(\d+)-(\d+)")
 # Up to this many addresses are handed to the Parquet reader as a filter; more are joined.
 _FILTER_ADDRESSES = 1000
+# The folder in which rows wait that reach a run out of place. Readers never open it.
+_STRAY_BUCKET = -1
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,6 +30,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema).limit(0)
 
 
+def bucket_count(rows: int) -> int:
+    """The number of buckets that suits a run of so many rows."""
+    return 1 << (rows // ROWS_PER_BUCKET).bit_length()
+
+
 class _Run(NamedTuple):
     """The changes of the versions ``first`` to ``last``. The number of ``buckets`` is a power of two."""
 
@@ -78,7 +86,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        return self._visible(self._latest(self._live_runs(before), self._scan))
+        return self._visible(self._latest(self._live_runs(before)))
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Those rows of ``read`` that share an address with a row of ``wanted``, which is read several times.
@@ -90,12 +98,16 @@ class KeyedTable:
             return self.read(before)
         few = [row[0] for row in addresses.take(_FILTER_ADDRESSES + 1)]
         if len(few) <= _FILTER_ADDRESSES:
-            rows = self._latest(runs, lambda some: self._scan(some, few).where(F.col(_ADDRESS).isin(few)))
-            return self._visible(rows)
-        bucket = F.pmod(_ADDRESS, max(run.buckets for run in runs))
-        touched = [row[0] for row in addresses.select(bucket).distinct().collect()]
-        candidates = lookup(self._scan(runs, touched), addresses, [_ADDRESS], self.keys, "left_semi")
-        return self._visible(self._without_outdated(candidates, self._scan(runs[1:], touched)))
+            rows, changes = (self._scan(some, few).where(F.col(_ADDRESS).isin(few)) for some in (runs, runs[1:]))
+            return self._visible(self._without_outdated(rows, changes))
+        bucket = F.pmod(self._address, max(run.buckets for run in runs))
+        touched = dict(wanted.select(bucket.alias(_BUCKET)).groupBy(_BUCKET).count().collect())
+        candidates, changes = (
+            sieve(self._scan(some, touched), addresses, [_ADDRESS], sum(touched.values()))[0]
+            for some in (runs, runs[1:])
+        )
+        rows = lookup(candidates, addresses, [_ADDRESS], self.keys, "left_semi")
+        return self._visible(self._without_outdated(rows, changes))
 
     def difference(self, version: int, only: Column) -> DataFrame:
         """The rows that a version brought in, and those that it replaced or removed with ``DELETED`` true.
@@ -107,10 +119,18 @@ class KeyedTable:
         added = self._visible(changes).withColumn(DELETED, F.lit(False))
         return added.unionByName(replaced.withColumn(DELETED, F.lit(True)))
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> None:
+    def commit(
+        self, changes: DataFrame, version: int | None = None, buckets: int = 1, in_place: Column | None = None
+    ) -> None:
         """Insert or replace rows by key. Rows whose optional ``DELETED`` column is true remove their key instead.
 
-        A stream passes its batch id as ``version``, so that a replayed batch does not commit twice.
+        Args:
+            changes: Read once.
+            version: A stream passes its batch id, so that a replayed batch does not commit twice.
+            buckets: The ``bucket_count`` of the changes, if their number is roughly known. Without it a large run is
+                written twice, the first time to count it.
+            in_place: Holds on the rows that an earlier shuffle has grouped into these ``buckets``, and which are
+                therefore not shuffled again. A wrong claim costs small files, but loses no row.
         """
         next_version = self.versions().stop
         version = next_version if version is None else version
@@ -120,7 +140,7 @@ class KeyedTable:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
         stored = changes.select(*self.schema.names, deleted, F.lit(version).alias(_VERSION), self._address)
-        self._write(stored, _Run(version, version))
+        self._write(stored, _Run(version, version, buckets=buckets), in_place)
         self._fold()
 
     @property
@@ -134,24 +154,42 @@ class KeyedTable:
     def _path(self, *names: str) -> str:
         return filesystem.join(self.folder, *names)
 
-    def _write(self, rows: DataFrame, run: _Run) -> None:
-        rows.to(self._stored_schema).sortWithinPartitions(_ADDRESS).write.parquet(self._path(run.name), "overwrite")
-        written = self._scan([run])
-        count = written.count()
-        run = run._replace(rows=count, buckets=1 << (count // ROWS_PER_BUCKET).bit_length())
+    def _write(self, rows: DataFrame, run: _Run, in_place: Column | None = None) -> None:
+        rows = rows.to(self._stored_schema)
         if run.buckets > 1:
-            dealt = written.withColumn(_BUCKET, F.pmod(_ADDRESS, run.buckets)).hint("rebalance", _BUCKET)
-            writer = dealt.sortWithinPartitions(_BUCKET, _ADDRESS).write.partitionBy(_BUCKET)
-            writer.parquet(self._path(run.name), "overwrite")
+            self._write_buckets(rows, run, in_place)
+        else:
+            rows.sortWithinPartitions(_ADDRESS).write.parquet(self._path(run.name), "overwrite")
+        written = self._scan([run])
+        run = run._replace(rows=written.count())
+        if run.buckets == 1 and bucket_count(run.rows) > 1:
+            run = run._replace(buckets=bucket_count(run.rows))
+            self._write_buckets(written, run)
         filesystem.create_marker(self.spark, self._path(_COMMITS, "-".join(map(str, run))))
 
+    def _write_buckets(self, rows: DataFrame, run: _Run, in_place: Column | None = None) -> None:
+        folder, bucket = self._path(run.name), F.pmod(_ADDRESS, run.buckets)
+
+        def write(dealt: DataFrame, mode: str) -> None:
+            dealt.sortWithinPartitions(_BUCKET, _ADDRESS).write.partitionBy(_BUCKET).parquet(folder, mode)
+
+        def shuffled(some: DataFrame) -> DataFrame:
+            return some.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+
+        if in_place is None:
+            write(shuffled(rows), "overwrite")
+            return
+        write(rows.withColumn(_BUCKET, F.when(in_place, bucket).otherwise(_STRAY_BUCKET)), "overwrite")
+        for strays in filesystem.existing(self.spark, folder, [f"{_BUCKET}={_STRAY_BUCKET}"]):
+            write(shuffled(self.spark.read.schema(self._stored_schema).parquet(strays)), "append")
+
     def _fold(self) -> None:
         earlier = self._live_runs()
         folded = [earlier.pop()]
         while earlier and earlier[-1].rows <= sum(run.rows + 1 for run in folded):
             folded.insert(0, earlier.pop())
         if len(folded) >= self.fold_after:
-            rows = self._latest(folded, self._scan)
+            rows = self._latest(folded)
             self._write(rows if earlier else rows.where(~F.col(DELETED)), _Run(folded[0].first, folded[-1].last))
 
     def _scan(self, runs: Sequence[_Run], near: Collection[int] | None = None) -> DataFrame:
@@ -163,12 +201,23 @@ class KeyedTable:
 
     def _folders(self, run: _Run, near: Collection[int] | None) -> list[str]:
         folder = self._path(run.name)
-        if near is None or run.buckets == 1:
+        if run.buckets == 1:
             return [folder]
+        near = range(run.buckets) if near is None else near
         return filesystem.existing(self.spark, folder, {f"{_BUCKET}={address % run.buckets}" for address in near})
 
-    def _latest(self, runs: Sequence[_Run], scan: Callable[[Sequence[_Run]], DataFrame]) -> DataFrame:
-        return self._without_outdated(scan(runs), scan(runs[1:]))
+    def _latest(self, runs: Sequence[_Run]) -> DataFrame:
+        """The last row of each key. Of a large run, only rows that a later run may have changed are shuffled."""
+        small = [run for run in runs[:-1] if run.buckets == 1]
+        latest = self._scan(runs[-1:])
+        if small:
+            latest = latest.unionByName(self._without_outdated(self._scan(small), self._scan(runs[1:])))
+        for number, run in enumerate(runs[:-1], start=1):
+            if run.buckets > 1:
+                changes, change_count = self._scan(runs[number:]), sum(later.rows for later in runs[number:])
+                doubtful, unchanged = sieve(self._scan([run]), changes, self.keys, change_count)
+                latest = latest.unionByName(unchanged).unionByName(self._without_outdated(doubtful, changes))
+        return latest
 
     def _without_outdated(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         later = changes.select(F.struct(*self.keys).alias("_changed_key"), F.col(_VERSION).alias("_changed_in"))
