@@ -1,13 +1,14 @@
 """Every version of each order, with the period in which it held."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampType
 
 from orderlens.operators.audit import audit_orders, kept_rows
 from orderlens.operators.duplicates import row_digest
 from orderlens.operators.ranking import with_position
-from orderlens.operators.skew import salted_join
+from orderlens.operators.sieve import without_keys
+from orderlens.operators.skew import deal, find_heavy_groups, salted_join
 from orderlens.operators.versions import (
     FEED,
     HISTORY,
@@ -20,7 +21,7 @@ from orderlens.operators.versions import (
 from orderlens.schema import CONTENT_COLUMNS, ROW_ID, VALUE_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources import filesystem
-from orderlens.sources.keyed_table import KeyedTable
+from orderlens.sources.keyed_table import KeyedTable, bucket_count
 from orderlens.sources.workspace import materialize, stored_as_table
 
 _RECEIVED_SCHEMA = published_schema((*ORIGIN_KEY, *VALUE_COLUMNS), valid_from=TimestampType())
@@ -28,6 +29,7 @@ _STORED_SCHEMA = published_schema(
     (*ORIGIN_KEY, *VALUE_COLUMNS), valid_from=TimestampType(), valid_to=TimestampType(), opens=BooleanType()
 )
 _EARLIEST = -(2**63)
+_LANE = "_lane"
 
 
 class VersionHistory:
@@ -46,10 +48,11 @@ class VersionHistory:
     def start_from(self, history: DataFrame) -> None:
         """Store the kept rows of scanned orders as the first versions, unless the table is already there."""
         if not self._table.exists():
-            never = F.lit(None).cast("timestamp")
-            kept = with_origin(kept_rows(audit_orders(history, self._settings)), HISTORY, ROW_ID)
-            usable = self._without_unusable(kept.withColumn("valid_from", never))
-            self._table.commit(usable.withColumns({"valid_to": never, "opens": F.lit(True)}))
+            usable, buckets = has_usable_order_id(self._settings), bucket_count(history.count())
+            # Copies share their order id, so the two parts can be audited apart.
+            self._quarantine.commit(self._first_versions(history.where(~usable)))
+            versions = self._first_versions(history.where(usable), buckets)
+            self._table.commit(versions, buckets=buckets, in_place=F.lit(True))
 
     def read(self) -> DataFrame:
         """All versions, each with the ``origin`` and ``origin_id`` of the row that opened it."""
@@ -65,11 +68,18 @@ class VersionHistory:
         self._table.require_exists()
         received = with_origin(checked_messages(delivery, self._settings), FEED, "feed_id")
         messages = self._without_unusable(received.withColumn("valid_from", change_time()))
-        stored = self._table.find(messages).withColumn("stored_period", F.struct("opens", "valid_to"))
-        new = messages.join(stored, list(ORIGIN_KEY), "left_anti")
+        period = F.struct("opens", "valid_to")
+        stored = stored_as_table(self._table.find(messages), "versions").withColumn("stored_period", period)
+        new = without_keys(messages, stored, ORIGIN_KEY)
         pool = stored.drop("opens", "valid_to").unionByName(new, allowMissingColumns=True)
-        dated = _with_periods(materialize(pool.withColumn("moment", _moment())))
-        self._table.commit(dated.where(~F.equal_null("stored_period", F.struct("opens", "valid_to"))))
+        buckets = bucket_count(messages.count() + stored.count())
+        dated = _with_periods(pool.withColumn("moment", _moment()), buckets)
+        self._table.commit(dated.where(~F.equal_null("stored_period", period)), buckets=buckets, in_place=F.lit(True))
+
+    def _first_versions(self, history: DataFrame, buckets: int = 1) -> DataFrame:
+        never = F.lit(None).cast("timestamp")
+        kept = with_origin(kept_rows(audit_orders(history, self._settings, buckets=buckets)), HISTORY, ROW_ID)
+        return kept.withColumns({"valid_from": never, "valid_to": never, "opens": F.lit(True)})
 
     def _without_unusable(self, rows: DataFrame) -> DataFrame:
         rows = stored_as_table(rows.select(*_RECEIVED_SCHEMA.names), "versions")
@@ -82,8 +92,40 @@ def _moment() -> Column:
     return F.coalesce(F.unix_micros("valid_from"), F.lit(_EARLIEST))
 
 
-def _with_periods(rows: DataFrame) -> DataFrame:
-    """Add ``opens`` and ``valid_to`` to all rows of some orders."""
+def _with_periods(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add ``opens`` and ``valid_to`` to all rows of some orders, and group all but the heavy orders by bucket."""
+    _, (is_heavy,) = find_heavy_groups(rows, [["order_id"]])
+    if is_heavy is None:
+        return _periods_by_window(rows, buckets)
+    light = _periods_by_window(rows.where(~is_heavy), buckets)
+    return light.union(_periods_by_joins(materialize(rows.where(is_heavy))).select(*light.columns))
+
+
+def _periods_by_window(rows: DataFrame, buckets: int) -> DataFrame:
+    """The periods of orders that fit one task, with a single shuffle."""
+    laned = rows.withColumn(_LANE, F.xxhash64("order_id"))
+    order = Window.partitionBy(_LANE, "order_id")
+    in_time = order.orderBy("moment", "origin_id")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    later = order.orderBy(F.desc("moment"), F.desc("origin_id")).rowsBetween(Window.unboundedPreceding, -1)
+
+    from_history = F.col("moment") == _EARLIEST
+    one_version_holds = ~from_history | (F.row_number().over(in_time) == 1)
+    previous = F.last(F.when(F.col("wins"), F.struct("content")), ignorenulls=True).over(earlier)
+    is_change = F.col("wins") & F.coalesce(F.col("content") != previous["content"], F.lit(True))
+    next_change = F.min(F.when(F.col("opens"), F.col("valid_from"))).over(later)
+    return (
+        (deal(laned, _LANE, buckets) if buckets > 1 else laned.repartition(_LANE))
+        .withColumn("wins", ~F.equal_null("moment", F.lead("moment").over(in_time)))
+        .withColumn("content", F.when(one_version_holds, row_digest(rows, CONTENT_COLUMNS)))
+        .withColumn("opens", from_history | is_change)
+        .withColumn("valid_to", F.when(F.col("opens"), next_change))
+        .drop(_LANE, "wins", "content")
+    )
+
+
+def _periods_by_joins(rows: DataFrame) -> DataFrame:
+    """The periods of orders with any number of rows."""
     from_history = F.col("moment") == _EARLIEST
     one_version_holds = ~from_history | (F.count("*") == 1)
     moments = rows.groupBy("order_id", "moment").agg(
