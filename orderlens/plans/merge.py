@@ -12,9 +12,9 @@ from orderlens.operators.versions import FEED, HISTORY, ORIGIN_KEY, has_usable_o
 from orderlens.schema import CLEANED_COLUMNS, CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID, VALUE_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
 from orderlens.sources import filesystem
-from orderlens.sources.keyed_table import DELETED, KeyedTable
+from orderlens.sources.keyed_table import DELETED, KeyedTable, bucket_count
 from orderlens.sources.orders import scan_orders
-from orderlens.sources.workspace import materialize
+from orderlens.sources.workspace import stored_as_table
 
 _CONFLICT = "conflicting_duplicate_order_id"
 _COUNTS = ("version_count", "lone_rows")
@@ -42,7 +42,9 @@ class MergedOrders:
     def start_from(self, history: DataFrame) -> None:
         """Store the cleaned table of scanned orders, unless the table is already there."""
         if not self.table.exists():
-            self.table.commit(with_origin(kept_rows(audit_orders(history, self.settings)), HISTORY, ROW_ID))
+            buckets = bucket_count(history.count())
+            kept = with_origin(kept_rows(audit_orders(history, self.settings, buckets=buckets)), HISTORY, ROW_ID)
+            self.table.commit(kept, buckets=buckets, in_place=has_usable_order_id(self.settings))
         self._store_placeholder_counts()
 
     def read(self) -> DataFrame:
@@ -55,20 +57,22 @@ class MergedOrders:
     def merge(self, delivery: DataFrame) -> None:
         """Audit raw messages together with the stored rows that they concern, and store what changes."""
         self.table.require_exists()
-        messages = materialize(
+        messages = (
             delivery.select("feed_id", *ORDER_COLUMNS)
-            .distinct()
             .transform(scan_orders, self.settings)
             .transform(clean_rows, self.settings)
             .transform(with_origin, FEED, "feed_id")
             .select(*ORIGIN_KEY, *VALUE_COLUMNS, *ROW_RULES)
+            .transform(stored_as_table, "messages")
         )
         touched = self.table.find(messages)
-        # A message that is itself a stored row meets it here, and the stored row, which has a flag text, stays.
+        # A message meets its repeats here, and itself if it is stored. The stored row, which has a flag text, stays.
         stored_first = Window.partitionBy(*ORIGIN_KEY).orderBy(F.asc_nulls_last("data_quality_flag"))
         pool = touched.unionByName(messages, allowMissingColumns=True)
         pool = pool.withColumn("seen", F.row_number().over(stored_first)).where("seen = 1").drop("seen")
-        self.table.commit(self._changes(materialize(pool)))
+        pool = stored_as_table(pool, "pool")
+        buckets = bucket_count(pool.count())
+        self.table.commit(self._changes(pool, buckets), buckets=buckets, in_place=has_usable_order_id(self.settings))
         self._store_placeholder_counts()
 
     def _is_placeholder(self) -> Column:
@@ -86,7 +90,7 @@ class MergedOrders:
     def _store_placeholder_counts(self) -> None:
         self._counts.commit(self._placeholder_counts(), self.table.versions()[-1])
 
-    def _changes(self, pool: DataFrame) -> DataFrame:
+    def _changes(self, pool: DataFrame, buckets: int) -> DataFrame:
         """New survivors, stored rows whose flags change, and deletions of stored rows that an earlier copy displaces.
 
         The rules only ask whether a row has copies, not how many. So a stored row that has some stands for two,
@@ -99,8 +103,8 @@ class MergedOrders:
                 "stored_flag": F.col("data_quality_flag"),
             }
         )
-        content = F.struct(*CONTENT_COLUMNS)
-        marked = mark_duplicates(pool, "order_id", content, "source_order", CONTENT_COLUMNS, F.col("stands_for"))
+        content, weight = F.struct(*CONTENT_COLUMNS), F.col("stands_for")
+        marked = mark_duplicates(pool, "order_id", content, "source_order", CONTENT_COLUMNS, weight, buckets)
         kept = F.col("kept")
         changed = F.when(kept, ~F.equal_null("stored_flag", "data_quality_flag")).otherwise(F.isnotnull("stored_flag"))
         return flag_duplicates(marked, self.settings).where(changed).withColumn(DELETED, ~kept)
