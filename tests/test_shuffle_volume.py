@@ -66,6 +66,7 @@ def with_shuffled_bytes[Result](spark, job: Callable[[], Result]) -> tuple[Resul
         "upsert_latest_orders",
         "order_version_history",
         "merge_feed_into_cleaned",
+        "restate_monthly_sales",
     ],
 )
 def test_orders_without_a_message_are_shuffled_once(spark, padded_dir, name):
