@@ -6,6 +6,38 @@ from pyspark.sql.types import DataType, DoubleType
 
 from orderlens.functions.evaluation import bind
 
+# Most amounts and ratios have at most four decimals. Their digits follow from whole-number arithmetic, which is far
+# cheaper than printing a double. Below the limit they have at most 15 digits, so these are their shortest form.
+_SHORT_PLACES = 4
+_SHORT_SCALE = 10**_SHORT_PLACES
+_SHORT_LIMIT = 1e11
+
+
+def _is_short(number: Column, limit: float = _SHORT_LIMIT) -> Column:
+    return (F.abs(number) < limit) & (F.rint(number * float(_SHORT_SCALE)) / _SHORT_SCALE == number)
+
+
+def _quotient(whole: Column, divisor: int) -> Column:
+    return F.call_function("div", whole, F.lit(divisor))
+
+
+def _units(short: Column, places: int) -> Column:
+    """The size of a short number in units of its last decimal place, ties away from zero."""
+    step = 10 ** (_SHORT_PLACES - places)
+    return _quotient(F.floor(F.abs(short) * float(_SHORT_SCALE) + 0.5) + step // 2, step)
+
+
+def _last_digits(whole: Column, count: int) -> Column:
+    return F.lpad((whole % 10**count).cast("string"), count, "0")
+
+
+def _grouped_dollars(cents: Column) -> Column:
+    """Less than a million dollars as ``1,234.50``."""
+    dollars = _quotient(cents, 100)
+    thousands = F.concat(_quotient(dollars, 1000).cast("string"), F.lit(","), _last_digits(dollars, 3))
+    whole = F.when(dollars < 1000, dollars.cast("string")).otherwise(thousands)
+    return F.concat(whole, F.lit("."), _last_digits(cents, 2))
+
 
 def format_currency(dollars: Column) -> Column:
     """``$1,234.50`` when positive, ``($1,234.50)`` when negative and ``-`` when exactly zero.
@@ -14,7 +46,11 @@ def format_currency(dollars: Column) -> Column:
     so 1.005 gives $1.01.
     """
     size = F.abs(dollars)
-    digits = F.coalesce(F.format_number(size.try_cast("decimal(38,2)"), 2), F.format_number(size, 2))
+    digits = F.coalesce(
+        F.when(_is_short(size, limit=999_999), _grouped_dollars(_units(size, 2))),
+        F.format_number(size.try_cast("decimal(38,2)"), 2),
+        F.format_number(size, 2),
+    )
     return (
         F.when(dollars > 0, F.concat(F.lit("$"), digits))
         .when(dollars < 0, F.concat(F.lit("($"), digits, F.lit(")")))
@@ -24,9 +60,12 @@ def format_currency(dollars: Column) -> Column:
 
 def format_percent(ratio: Column) -> Column:
     """A fraction as a percentage with one decimal and no grouping, ties away from zero: ``12.3%``."""
+    tenths = _units(ratio, 3)
+    sign = F.when((ratio < 0) & (tenths > 0), "-").otherwise("")
+    short = F.concat(sign, _quotient(tenths, 10).cast("string"), F.lit("."), _last_digits(tenths, 1))
     percent = (ratio.try_cast("decimal(34,3)") * 100).cast("decimal(34,1)").cast("string")
     beyond_decimals = F.concat(plain_decimal(ratio * 100), F.lit(".0"))
-    return F.concat(F.coalesce(percent, beyond_decimals), F.lit("%"))
+    return F.concat(F.coalesce(F.when(_is_short(ratio), short), percent, beyond_decimals), F.lit("%"))
 
 
 def format_date(date: Column) -> Column:
@@ -67,3 +106,16 @@ def plain_decimal(number: Column) -> Column:
 def plain_text(value: Column, data_type: DataType) -> Column:
     """Any value as unformatted text."""
     return plain_decimal(value) if isinstance(data_type, DoubleType) else value.cast("string")
+
+
+def plain_length(value: Column, data_type: DataType) -> Column:
+    """The length of ``plain_text``, for most doubles without printing them."""
+    printed = F.length(plain_text(value, data_type))
+    if not isinstance(data_type, DoubleType):
+        return printed
+    units = _units(value, _SHORT_PLACES)
+    fraction = F.when(units % _SHORT_SCALE == 0, 0)
+    for places in range(1, _SHORT_PLACES + 1):
+        fraction = fraction.when(units % 10 ** (_SHORT_PLACES - places) == 0, places + 1)
+    whole = F.octet_length(_quotient(units, _SHORT_SCALE).cast("string"))
+    return F.when(_is_short(value), (value < 0).cast("int") + whole + fraction).otherwise(printed)

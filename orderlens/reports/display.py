@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.display import format_currency, format_date, format_percent, plain_text
+from orderlens.functions.display import format_currency, format_date, format_percent, plain_length
 from orderlens.functions.names import column
 from orderlens.operators.ranking import with_position
 from orderlens.operators.reshape import as_rows
@@ -28,7 +28,7 @@ def format_for_display(table: DataFrame) -> DataFrame:
 
 def column_width_profile(table: DataFrame) -> DataFrame:
     """For each column, the longest unformatted value or heading (``max_len``) and the ``width`` to show it in."""
-    longest = [(field.name, F.max(F.length(plain_text(column(field.name), field.dataType)))) for field in table.schema]
+    longest = [(field.name, F.max(plain_length(column(field.name), field.dataType))) for field in table.schema]
     return (
         table.agg(as_rows(("column_name", "max_len"), longest))
         .withColumn("max_len", F.greatest("max_len", F.length("column_name")).cast("bigint"))

@@ -12,15 +12,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from orderlens.functions import display
 from orderlens.functions.amounts import money_sum
 from orderlens.functions.dates import DateLayout, parse_date, swap_day_and_month, utc_date
 from orderlens.functions.delimited import split_fields
-from orderlens.functions.display import format_currency, format_percent, plain_decimal
+from orderlens.functions.display import format_currency, format_percent, plain_decimal, plain_length
 from orderlens.functions.numbers import is_percent_string, parse_fraction, parse_number, round_scaled
 from orderlens.functions.text import is_blank, tidy_text
+from orderlens.reports.display import column_width_profile
 from orderlens.settings import DEFAULTS
-from tests.compare import evaluate
+from tests.compare import evaluate, rows_of
 from tests.samples import csv_line
 
 in_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -143,6 +147,25 @@ def test_display_formats_agree_with_decimal_arithmetic(spark):
     check(spark, plain_decimal, {value: f"{number.normalize():f}" for value, number in exact.items()}, pa.float64())
 
 
+def test_ordinary_amounts_are_formatted_and_measured_without_printing_a_double(spark, monkeypatch):
+    def printed(*arguments):
+        return F.raise_error("A double was printed").cast("string")
+
+    monkeypatch.setattr(F, "format_number", printed)
+    monkeypatch.setattr(display, "plain_decimal", printed)
+    money = {999.995: "$1,000.00", -1002.05: "($1,002.05)", 0.0049: "$0.00", 999998.9999: "$999,999.00"}
+    check(spark, format_currency, money, pa.float64())
+    assert rows_of(column_width_profile(spark.createDataFrame(pa.table({"v": list(money)})))) == [("v", 11, 14)]
+
+
+def test_plain_lengths_agree_with_decimal_arithmetic(spark):
+    rng = random.Random(4)
+    digits = [rng.randrange(-(10**count), 10**count) for count in range(1, 16) for _ in range(400)]
+    values = [float(f"{whole}e{rng.randrange(-7, 2)}") for whole in digits]
+    lengths = {value: len(f"{Decimal(repr(value)).normalize():f}") for value in (*values, 1e11, 1.7e308)}
+    check(spark, lambda value: plain_length(value, DoubleType()), {-0.0: 1, None: None, **lengths}, pa.float64())
+
+
 @in_batches
 @given(st.lists(st.lists(st.text('",\\ é' + string.digits), min_size=1), min_size=20), st.booleans())
 def test_split_fields_undoes_quoting(spark, records, quote_all):
