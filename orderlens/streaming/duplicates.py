@@ -13,7 +13,7 @@ from orderlens.operators.cleaning import clean_rows
 from orderlens.operators.duplicates import is_conflict, row_digest
 from orderlens.schema import CONTENT_COLUMNS, ORDER_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
-from orderlens.sources.keyed_table import DELETED, KeyedTable
+from orderlens.sources.keyed_table import DELETED, KeyedTable, bucket_count
 from orderlens.sources.workspace import cached
 from orderlens.streaming.feed import BatchFolders, FeedJob, drop_repeats
 
@@ -37,7 +37,7 @@ class _HistoryJob(FeedJob):
 
     def _index_history(self) -> None:
         if not self._versions.exists():
-            self._versions.commit(self._count_versions(self._history))
+            self._versions.commit(self._count_versions(self._history), buckets=bucket_count(self._history.count()))
 
 
 class NewOrders(_HistoryJob):
@@ -82,7 +82,7 @@ class ConflictAlerts(_HistoryJob):
         self._index_history()
         if not self._ids.exists():
             versions = self._versions.read().dropna(subset="order_id").withColumn("earlier", F.lit(0))
-            self._ids.commit(_by_id(_moves(versions, "history_rows")))
+            self._ids.commit(_by_id(_moves(versions, "history_rows")), buckets=bucket_count(versions.count()))
         keyed = messages.dropna(subset="order_id").select("feed_id", *ORDER_COLUMNS)
         return drop_repeats(keyed, ["feed_id"]).writeStream.foreachBatch(self._apply)
 
@@ -93,12 +93,17 @@ class ConflictAlerts(_HistoryJob):
         version = batch_id + 1
         with cached(self._count_versions(batch)) as arrived:
             stored = self._versions.find(arrived, before=version).select("digest", F.col("copies").alias("earlier"))
-            versions = arrived.join(stored, "digest", "left").fillna(0, "earlier")
-            self._versions.commit(versions.withColumn("copies", F.col("copies") + F.col("earlier")), version)
-            counts = _by_id(_moves(versions, "feed_rows").unionByName(self._ids.find(arrived, before=version)))
-            with cached(counts.where(F.col("feed_rows") > 0)) as ids:
-                self._ids.commit(ids, version)
-                self._alerts.commit(ids.withColumn(DELETED, ~is_conflict(self.settings.conflict_rule)), batch_id)
+            with cached(arrived.join(stored, "digest", "left").fillna(0, "earlier")) as versions:
+                self._store(versions, batch_id)
+
+    def _store(self, versions: DataFrame, batch_id: int) -> None:
+        """Move both indexes and the alerts by a batch's versions, each with its ``copies`` and ``earlier`` ones."""
+        version, buckets = batch_id + 1, bucket_count(versions.count())
+        self._versions.commit(versions.withColumn("copies", F.col("copies") + F.col("earlier")), version, buckets)
+        counts = _by_id(_moves(versions, "feed_rows").unionByName(self._ids.find(versions, before=version)))
+        with cached(counts.where(F.col("feed_rows") > 0)) as ids:
+            self._ids.commit(ids, version, buckets)
+            self._alerts.commit(ids.withColumn(DELETED, ~is_conflict(self.settings.conflict_rule)), batch_id, buckets)
 
 
 def _moves(versions: DataFrame, source: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -96,3 +97,12 @@ def test_later_batches_read_a_few_buckets_and_never_the_history(spark, tmp_path,
     restarted = job(spark, str(store), history.where(F.raise_error("The history was read").isNull()))
     assert 0 < rows_opened(store, lambda: deliver(restarted, inbox, [message(2, order_id=PLACEHOLDER)])) < 300
     assert restarted.read().count() == expected
+
+
+def test_large_indexes_of_the_alerts_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 500)
+    alerts = ConflictAlerts(spark, str(tmp_path / "job"), scanned(spark, *[{}] * 1500))
+    changed = [message(n, order_id=f"E{n}", city="Akron") for n in range(1, 1201)]
+    assert sorted(deliver(alerts, tmp_path / "inbox", changed)) == sorted((row["order_id"], 1, 1, 2) for row in changed)
+    for index, rows in {"versions": 2700, "order_ids": 2700, "open_alerts": 1200}.items():
+        assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "job" / index).rglob("part-*")) == rows
