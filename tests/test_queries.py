@@ -32,7 +32,8 @@ def results(request, spark, folders):
     def run(name: str, data_set: str):
         return QUERIES[name](spark, folders[data_set]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data_set"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
