@@ -6,10 +6,11 @@ it lets more rows through to the exact join, but it never stops a row that match
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.evaluation import built_once
+from orderlens.sources.workspace import stored_as_table
 
 # 32 MB of bits, which suit 16 million keys.
 MAX_BLOCKS = 1 << 18
@@ -17,6 +18,7 @@ MAX_BLOCKS = 1 << 18
 _KEYS_PER_BLOCK = 64
 _WORDS_PER_BLOCK = 16
 _HASH, _BLOCK, _WORDS = "_key_hash", "_block", "_words"
+_KEY_ROWS, _RANK = "_key_rows", "_rank"
 
 
 @built_once
@@ -52,3 +54,18 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     """An anti join for when most rows stay: only those that may match are shuffled. Reads both sides repeatedly."""
     doubtful, clear = sieve(rows, others, keys, others.count())
     return clear.unionByName(doubtful.join(others.select(*keys), list(keys), "left_anti"))
+
+
+def first_of_each_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Each key's first row in ``order``, for when most keys occur once: only rows that may repeat are shuffled whole.
+
+    Null is a key like any other. ``rows`` is read repeatedly, also by every read of the result.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias(_KEY_ROWS))
+    repeated = stored_as_table(counts.where(F.col(_KEY_ROWS) > 1).select(*keys), "repeated-keys")
+    key_count = repeated.count()
+    if not key_count:
+        return rows
+    doubtful, single = sieve(rows, repeated, keys, key_count)
+    ranked = doubtful.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    return single.unionByName(stored_as_table(ranked.where(F.col(_RANK) == 1).drop(_RANK), "first-rows"))

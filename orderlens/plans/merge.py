@@ -1,6 +1,6 @@
 """A cleaned table that takes later deliveries and always equals a full rerun over everything received."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -8,6 +8,7 @@ from orderlens.operators.audit import audit_orders, flag_duplicates, kept_rows
 from orderlens.operators.cleaning import clean_rows
 from orderlens.operators.duplicates import is_conflict, mark_duplicates
 from orderlens.operators.rules import ROW_RULES, RULES, flag_text
+from orderlens.operators.sieve import first_of_each_key
 from orderlens.operators.versions import FEED, HISTORY, ORIGIN_KEY, has_usable_order_id, with_origin
 from orderlens.schema import CLEANED_COLUMNS, CONTENT_COLUMNS, ORDER_COLUMNS, ROW_ID, VALUE_COLUMNS, published_schema
 from orderlens.settings import DEFAULTS, Settings
@@ -65,12 +66,10 @@ class MergedOrders:
             .select(*ORIGIN_KEY, *VALUE_COLUMNS, *ROW_RULES)
             .transform(stored_as_table, "messages")
         )
-        touched = self.table.find(messages)
-        # A message meets its repeats here, and itself if it is stored. The stored row, which has a flag text, stays.
-        stored_first = Window.partitionBy(*ORIGIN_KEY).orderBy(F.asc_nulls_last("data_quality_flag"))
+        touched = stored_as_table(self.table.find(messages), "touched")
         pool = touched.unionByName(messages, allowMissingColumns=True)
-        pool = pool.withColumn("seen", F.row_number().over(stored_first)).where("seen = 1").drop("seen")
-        pool = stored_as_table(pool, "pool")
+        # A message meets its repeats here, and itself if it is stored. The stored row, which has a flag text, stays.
+        pool = first_of_each_key(pool, ORIGIN_KEY, F.asc_nulls_last("data_quality_flag"))
         buckets = bucket_count(pool.count())
         self.table.commit(self._changes(pool, buckets), buckets=buckets, in_place=has_usable_order_id(self.settings))
         self._store_placeholder_counts()

@@ -75,6 +75,24 @@ def test_orders_without_a_message_are_shuffled_once(spark, padded_dir, name):
     assert 0.9 < shuffled / (PADDED_ORDERS * PADDING) < 1.5
 
 
+def test_messages_without_a_repeat_are_shuffled_once(spark, tmp_path):
+    rng, name = random.Random(4), "restate_monthly_sales"
+    history = orders(*({"order_id": f"F{n}"} for n in range(200)))
+    feed = [message(n, order_id=f"F{n}", customer_id=rng.randbytes(PADDING // 2).hex()) for n in range(PADDED_ORDERS)]
+    data_dir = write_tables(tmp_path, raw_orders=history, order_feed=feed + feed[:60])
+    rows, shuffled = with_shuffled_bytes(spark, lambda: rows_of(QUERIES[name](spark, data_dir)))
+    assert_same_rows(rows, rows_of(sql_result(name, data_dir)))
+    assert 0.9 < shuffled / (PADDED_ORDERS * PADDING) < 1.5
+
+
+@pytest.mark.parametrize("max_blocks", [sieve.MAX_BLOCKS, 1])
+def test_each_key_keeps_its_first_row_even_if_it_is_null_or_the_sieve_is_overfull(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", max_blocks)
+    rows = spark.range(5000).withColumn("key", F.nullif(F.col("id") % 4500, F.lit(0)))
+    firsts = sieve.first_of_each_key(rows, ["key"], F.desc("id"))
+    assert sorted(rows_of(firsts)) == [(n, n % 4500 or None) for n in range(500, 5000)]
+
+
 @pytest.mark.parametrize(("max_blocks", "most_doubtful"), [(sieve.MAX_BLOCKS, 2400), (1, 20_000)])
 def test_a_sieve_loses_no_match_even_when_it_is_overfull(spark, monkeypatch, max_blocks, most_doubtful):
     monkeypatch.setattr(sieve, "MAX_BLOCKS", max_blocks)
